@@ -35,7 +35,7 @@ def _subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 def _published(spark: SparkSession, data_dir: str, exchanges: Sequence[str]) -> DataFrame:
     output = new_output(spark, "ingest")
     frames = stream_table(spark, data_dir, "feed_frames")
-    ingest.start_ingest(frames, _subscriptions(spark, data_dir), output, exchanges, BACKLOG).finish()
+    ingest.start_ingest(frames, _subscriptions(spark, data_dir), output, exchanges, settings=BACKLOG).finish()
     records = decode_records(TopicFolders(spark, output).read())
     return records.select("seq", "topic", F.col("record_key").cast("string"), *TICK_FIELDS)
 

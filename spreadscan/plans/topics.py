@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadscan.analytics import topics
+from spreadscan.sinks import delivery
 from spreadscan.sinks.topics import TopicFolders
 from spreadscan.sources.records import tick_records
 from spreadscan.sources.tables import read_table
-from spreadscan.workspace import new_output
+from spreadscan.streaming.relay import relay_messages
+from spreadscan.workspace import Folder, materialize, new_output
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +46,14 @@ def hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records offered, sent and failed when the backlog is relayed in batches of 100."""
     return topics.delivery_stats(_records(spark, data_dir), read_table(spark, data_dir, "put_refusals"))
+
+
+def deliver_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send the backlog in one batch to a folder that answers with the recorded refusals; list each fate."""
+    policy = delivery.DeliveryPolicy(first_wait_seconds=0)
+    answers = topics.refusal_answers(read_table(spark, data_dir, "put_refusals"), policy.max_attempts)
+    messages = relay_messages(_records(spark, data_dir)).where(F.col("data").isNotNull())
+    offered = messages.select("record_id", "partition_key", "data").distinct().join(answers, "record_id", "left")
+    folder = delivery.FolderDestination(Folder(spark, new_output(spark, "downstream")).create().uri)
+    outcomes = delivery.deliver_records(offered, delivery.RecordedRefusals(folder), policy)
+    return materialize(outcomes.select("record_id", "partition_key", "status", "attempts", "error_code"), "outcomes")

@@ -1,4 +1,6 @@
-"""Publish ticks as keyed JSON records, one topic per exchange. Here a topic is a folder."""
+"""Publish ticks as keyed JSON records, one topic per exchange, in folders or in Kafka."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,3 +55,31 @@ class TopicFolders:
 
     def stream(self) -> DataFrame:
         return self._spark.readStream.schema(_STORED).parquet(self.folder.path)
+
+
+@dataclass(frozen=True)
+class KafkaTopics:
+    """The topics of a Kafka cluster. Needs Spark's ``spark-sql-kafka`` connector on the class path.
+
+    A batch that is repeated is sent again; consumers can recognise its records by their ``seq`` header.
+    """
+
+    bootstrap_servers: str
+
+    def publish(self, ticks: DataFrame, batch_id: int) -> None:
+        options = {"kafka.bootstrap.servers": self.bootstrap_servers, "kafka.acks": "all", "kafka.linger.ms": "10"}
+        kafka_messages(ticks).write.format("kafka").options(**options).save()
+
+
+def kafka_messages(ticks: DataFrame) -> DataFrame:
+    """The connector's columns. A key is sent by one task in ``seq`` order, unless it is too large for one."""
+    order = ("topic", "record_key", "seq")
+    header = F.struct(F.lit("seq").alias("key"), F.col("seq").cast("string").cast("binary").alias("value"))
+    return (
+        encode_ticks(ticks)
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .select(
+            "topic", F.col("record_key").alias("key"), F.col("record_value").alias("value"), F.array(header).alias("headers")
+        )
+    )

@@ -10,7 +10,7 @@ from spreadscan.market import EXCHANGES
 from spreadscan.session import run_together
 from spreadscan.sinks.catalog import REJECTED_FRAMES
 from spreadscan.sinks.table import TableSpec
-from spreadscan.sinks.topics import TopicFolders
+from spreadscan.sinks.topics import KafkaTopics, TopicFolders
 from spreadscan.sources import schemas
 from spreadscan.sources.frames import frame_rejects, frame_ticks, parse_frames, without_sound_payloads
 from spreadscan.streaming.runtime import Memory, Stage, StreamJob, StreamSettings
@@ -46,16 +46,19 @@ def start_ingest(
     subscriptions: DataFrame,
     output: str,
     exchanges: Sequence[str] = EXCHANGES,
+    broker: KafkaTopics | None = None,
     settings: StreamSettings = StreamSettings(),
 ) -> StreamJob:
     """Parse the frames of ``exchanges`` and publish the subscribed markets' price changes to their topics.
 
     ``subscriptions`` holds the wanted ``exchange`` and ``symbol`` and is read once, at the start. Frames
     that can't be parsed go to quarantine. Micro-batches must follow one another in ``seq`` order.
+    Without a ``broker``, the topics are folders under ``output``.
     """
     stage = Stage(frames.sparkSession, output, f"ingest/{_job_name(exchanges)}", settings)
     last_prices = Memory(stage, _LAST_PRICES)
     wanted = materialize(subscriptions.select(*MARKET), "subscriptions")
+    topics = broker or TopicFolders(frames.sparkSession, output)
 
     def write(parsed: DataFrame, batch_id: int) -> None:
         spark = parsed.sparkSession
@@ -63,7 +66,7 @@ def start_ingest(
         changes = _changes(ticks, batch_id, last_prices)
         run_together(
             spark,
-            lambda: TopicFolders(spark, output).publish(changes, batch_id),
+            lambda: topics.publish(changes, batch_id),
             lambda: rejected_frames_of(exchanges).at(spark, output).append_batch(frame_rejects(parsed), batch_id),
         )
 

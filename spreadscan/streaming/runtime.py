@@ -1,5 +1,6 @@
 """What all streaming jobs share: settings, checkpoints, the end of the input, starting and stopping."""
 
+import threading
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -13,6 +14,7 @@ from spreadscan.session import default_settings
 from spreadscan.sinks.table import Table
 from spreadscan.workspace import Folder, scratch_scope
 
+_POLL_SECONDS = 0.2
 _END_OF_TIME = "9000-01-01T00:00:00Z"
 _ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -135,14 +137,21 @@ class StreamJob:
                 stage.end_input()
                 stage.query.processAllAvailable()
 
-    def run_until(self, should_stop: Callable[[], bool], poll_seconds: float = 0.5) -> None:
-        """Return when asked to, or raise as soon as a stage fails."""
-        while not should_stop():
-            for stage in self.stages:
-                if not stage.query.isActive:
-                    stage.query.awaitTermination()
-                    return
-            time.sleep(poll_seconds)
+    def run_until(self, should_stop: Callable[[], bool], grace_seconds: float = 30) -> None:
+        """Run until asked to stop, and raise as soon as a stage fails.
+
+        What has arrived by then is still processed, for at most ``grace_seconds``. Anything left over
+        is taken up by the next start.
+        """
+        with self:
+            while not should_stop() and all(stage.query.isActive for stage in self.stages):
+                time.sleep(_POLL_SECONDS)
+            deadline = threading.Timer(grace_seconds, self.stop)
+            deadline.start()
+            try:
+                self.catch_up()
+            finally:
+                deadline.cancel()
 
     def stop(self) -> None:
         """Stop all stages. A job started on the same output resumes where this one left off."""
