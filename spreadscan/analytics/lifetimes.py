@@ -10,7 +10,7 @@ from spreadscan.analytics.spreads import SYMBOL_AND_PAIR, standard_spreads, usab
 from spreadscan.functions.prices import opportunity_sign, percent_above
 from spreadscan.functions.time import seconds_between, shifted
 from spreadscan.market import EXCHANGES, FALLBACK_USD_KRW, THRESHOLD_PCT, TOLERANCE_SECONDS
-from spreadscan.operators.ordered import RANGE, range_of, tick_order
+from spreadscan.operators.ordered import RANGE, with_ranges
 
 
 def opportunity_episodes(
@@ -30,9 +30,9 @@ def opportunity_episodes(
     matches = standard_spreads(ticks, tolerance_seconds, usd_krw).select(
         *SYMBOL_AND_PAIR, F.col("seq_left").alias("seq"), "timestamp", pct
     )
-    singles = matches.select(
+    singles = with_ranges(matches, F.unix_micros("timestamp"), F.col("seq"), like=usable_ticks(ticks)).select(
         *SYMBOL_AND_PAIR,
-        range_of(usable_ticks(ticks), tick_order()).alias(RANGE),
+        RANGE,
         opportunity_sign(pct, threshold_pct).alias("sign"),
         F.col("seq").alias("first_seq"),
         F.col("timestamp").alias("started_at"),

@@ -2,9 +2,10 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from spreadscan.analytics.spreads import is_opportunity
-from spreadscan.functions.decimals import exact_mean
+from spreadscan.functions.decimals import exact_mean, fits_decimal
 from spreadscan.functions.time import HOUR, local_date, period_index, utc_date
 from spreadscan.market import THRESHOLD_PCT
 from spreadscan.sources.schemas import MAX_NAME_LENGTH
@@ -12,12 +13,13 @@ from spreadscan.sources.schemas import MAX_NAME_LENGTH
 ROUTE = ("buy_exchange", "sell_exchange")
 SYMBOL_AND_ROUTE = ("symbol", *ROUTE)
 
-_STORAGE_TYPES = {
-    "buy_price_krw": "decimal(20,2)",
-    "sell_price_krw": "decimal(20,2)",
-    "spread_krw": "decimal(20,2)",
-    "spread_pct": "decimal(8,4)",
-    "exchange_rate": "decimal(15,6)",
+# Precision and scale of the table's decimal columns.
+_DECIMALS = {
+    "buy_price_krw": (20, 2),
+    "sell_price_krw": (20, 2),
+    "spread_krw": (20, 2),
+    "spread_pct": (8, 4),
+    "exchange_rate": (15, 6),
 }
 
 
@@ -42,14 +44,14 @@ def opportunity_candidates(spreads: DataFrame, threshold_pct: float = THRESHOLD_
     faults = [
         *[F.when(F.col(name).isNull(), f"{name}_missing") for name in rows.columns],
         *[F.when(F.length(name) > MAX_NAME_LENGTH, f"{name}_too_long") for name in SYMBOL_AND_ROUTE],
-        *[F.when(F.col(name).try_cast(kind).isNull(), f"{name}_overflow") for name, kind in _STORAGE_TYPES.items()],
+        *[F.when(~fits_decimal(F.col(name), *digits), f"{name}_overflow") for name, digits in _DECIMALS.items()],
     ]
     return rows.withColumn("reason", F.coalesce(*faults))
 
 
 def storable(candidates: DataFrame) -> DataFrame:
     """The candidates that fit, rounded half away from zero to the storage types, with their ``date``."""
-    rounded = {name: F.col(name).try_cast(kind) for name, kind in _STORAGE_TYPES.items()}
+    rounded = {name: F.col(name).cast(DecimalType(*digits)) for name, digits in _DECIMALS.items()}
     fitting = candidates.where(F.col("reason").isNull()).drop("reason")
     return fitting.withColumns({**rounded, "date": utc_date("detected_at")})
 

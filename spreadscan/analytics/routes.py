@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spreadscan.analytics.series import closes
 from spreadscan.analytics.spreads import usable_ticks
+from spreadscan.functions.columns import computed_once
 from spreadscan.functions.prices import percent_above, tick_price_krw
 from spreadscan.functions.time import HOUR, MICROS
 from spreadscan.market import FALLBACK_USD_KRW, TOLERANCE_SECONDS
@@ -39,8 +40,7 @@ def best_route(
     newest_of_each = F.filter(
         "newest_first", lambda quote, index: F.array_position("newest_first.exchange", quote["exchange"]) == index + 1
     )
-    # As a generator, the quotes are sorted once and not again for the filter that follows.
-    boards = instants.select("symbol", "timestamp", F.explode(F.array(F.sort_array(newest_of_each))).alias("rising"))
+    boards = instants.select("symbol", "timestamp", computed_once(F.sort_array(newest_of_each)).alias("rising"))
 
     count = F.size("rising")
     buy, others = F.get("rising", 0), F.slice("rising", 2, count)

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from spreadscan.analytics.feeds import MARKET
 from spreadscan.analytics.spreads import usable_ticks
+from spreadscan.functions.columns import computed_once, one_row_each
 from spreadscan.functions.prices import tick_price_krw
 from spreadscan.functions.time import DAY, HOUR, MICROS, MINUTE, floor_div, period_start, seconds_between, utc_date
 from spreadscan.market import EXCHANGES, FALLBACK_USD_KRW
 from spreadscan.operators.blocks import BLOCK, in_own_block, with_blocks
-from spreadscan.operators.ordered import RANGE, range_of, tick_order
+from spreadscan.operators.ordered import RANGE, with_ranges
 
 
 def last_in_time(value: Column, among: Column | None = None) -> Column:
@@ -55,13 +56,10 @@ def price_candles(ticks: DataFrame) -> DataFrame:
             F.count("*").alias("tick_count"),
         )
     )
-    periods = F.create_map(
-        *(F.lit("hour"), period_start("minute", HOUR)),
-        *(F.lit("day"), period_start("minute", DAY)),
-    )
+    periods = {"hour": period_start("minute", HOUR), "day": period_start("minute", DAY)}
     coarser = (
         minutes.withColumnRenamed("period_start", "minute")
-        .select("*", F.explode(periods).alias("resolution", "period_start"))
+        .select("*", one_row_each(periods, "resolution", "period_start"))
         .groupBy("resolution", *MARKET, "period_start")
         .agg(
             F.min_by("open_price", "minute").alias("open_price"),
@@ -165,9 +163,9 @@ def distinct_price_levels(ticks: DataFrame, sketch_bits: int = 14) -> DataFrame:
         .groupBy(utc_date("timestamp").alias("date"), *MARKET)
         .agg(F.count("*").alias("tick_count"), F.hll_sketch_agg(F.xxhash64("price"), sketch_bits).alias("sketch"))
     )
-    periods = F.create_map(*(F.lit("day"), "date"), *(F.lit("week"), F.trunc("date", "week")))
+    periods = {"day": F.col("date"), "week": F.trunc("date", "week")}
     return (
-        days.select("*", F.explode(periods).alias("resolution", "period_start"))
+        days.select("*", one_row_each(periods, "resolution", "period_start"))
         .groupBy("period_start", "resolution", *MARKET)
         .agg(
             F.sum("tick_count").alias("tick_count"),
@@ -188,39 +186,37 @@ def price_spikes(
     """
     used = usable_ticks(ticks).select("seq", *MARKET, "timestamp", "price")
     in_range = Window.partitionBy(RANGE, *MARKET).orderBy("timestamp", "seq")
+    price, around, at_end, near_end = (F.col(name) for name in ("price", "around", "at_end", "near_end"))
+    offsets = {f"_neighbour_{reach + offset}": offset for offset in range(-reach, reach + 1) if offset != 0}
+    neighbours = {name: _price_if_near(in_range, offset, within_seconds) for name, offset in offsets.items()}
 
     def among_outer(count: int) -> Column:
-        return F.lag("seq", count).over(in_range).isNull() | F.lead("seq", count).over(in_range).isNull()
+        return F.lag("timestamp", count).over(in_range).isNull() | F.lead("timestamp", count).over(in_range).isNull()
+
+    def is_far(below: Column, above: Column) -> Column:
+        return (price > (1 + deviation) * below) | (price < (1 - deviation) * above)
 
-    around, price = F.col("around"), F.col("price")
-    count = F.size(around)
+    # A tick that is close to all its neighbours is close to their median, so most need no sorting.
+    far_from_some = is_far(F.least(*neighbours), F.greatest(*neighbours))
+    rising = F.when(far_from_some, F.sort_array(F.array_compact(F.array(*neighbours))))
+    count = F.array_size(around)
     median = (F.get(around, F.shiftright(count - 1, 1)) + F.get(around, F.shiftright(count, 1))) / 2
-    is_spike = (count >= min_neighbours) & ((price > (1 + deviation) * median) | (price < (1 - deviation) * median))
-    at_end, near_end = F.col("at_end"), F.col("near_end")
-
-    first_pass = used.withColumn(RANGE, range_of(used, tick_order())).withColumns(
-        {
-            "around": _neighbour_prices(in_range, reach, within_seconds),
-            "at_end": among_outer(reach),
-            "near_end": among_outer(2 * reach),
-        }
+    is_spike = (count >= min_neighbours) & is_far(median, median)
+
+    first_pass = (
+        with_ranges(used, F.unix_micros("timestamp"), F.col("seq"))
+        .withColumns({**neighbours, "at_end": among_outer(reach), "near_end": among_outer(2 * reach)})
+        .withColumn("around", computed_once(rising))
     )
     second_pass = (
         first_pass.where(near_end | is_spike)
         .withColumn(RANGE, F.when(~near_end, F.col(RANGE)))
-        .withColumn("around", F.when(at_end, _neighbour_prices(in_range, reach, within_seconds)).otherwise(around))
+        .withColumns(neighbours)
+        .withColumn("around", computed_once(F.when(at_end, rising).otherwise(around)))
     )
     return second_pass.where(is_spike).select(*used.columns, median.alias("median_price"), count.alias("neighbours"))
 
 
-def _neighbour_prices(in_order: WindowSpec, reach: int, within_seconds: int) -> Column:
-    """The sorted prices of a tick's neighbours."""
-    prices = [
-        F.when(
-            F.abs(seconds_between("timestamp", F.lead("timestamp", offset).over(in_order))) <= within_seconds,
-            F.lead("price", offset).over(in_order),
-        )
-        for offset in range(-reach, reach + 1)
-        if offset != 0
-    ]
-    return F.sort_array(F.array_compact(F.array(*prices)))
+def _price_if_near(in_order: WindowSpec, offset: int, within_seconds: int) -> Column:
+    distance = F.abs(seconds_between("timestamp", F.lead("timestamp", offset).over(in_order)))
+    return F.when(distance <= within_seconds, F.lead("price", offset).over(in_order))

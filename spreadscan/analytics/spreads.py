@@ -13,7 +13,8 @@ from spreadscan.functions.prices import finite_or_null, is_tradable, percent_abo
 from spreadscan.market import FALLBACK_USD_KRW, KRW, STANDARD_PAIRS, THRESHOLD_PCT, TOLERANCE_SECONDS, USDT
 from spreadscan.operators.blocks import BLOCK, in_own_block, with_blocks
 from spreadscan.operators.interval import interval_join
-from spreadscan.operators.nearest import nearest_join
+from spreadscan.operators.nearest import is_crowded, nearest_join
+from spreadscan.session import run_together
 
 # A list of (left, right) exchanges, or a table of ``exchange_left`` and ``exchange_right`` per scope.
 Pairs = Sequence[tuple[str, str]] | DataFrame
@@ -68,26 +69,35 @@ def listed_if_few(pairs: DataFrame) -> Pairs:
 
 def nearest_matches(
     ticks: DataFrame,
-    pairs: Pairs,
+    pairs: Pairs | None = None,
     tolerance_seconds: int = TOLERANCE_SECONDS,
     scope: Sequence[str] = (),
     keep_unmatched: bool = False,
 ) -> DataFrame:
     """For every pair, each left tick with the right tick of its symbol that is nearest in time.
 
-    If that tick has no finite price there is no match: a farther tick is not tried.
+    If that tick has no finite price there is no match: a farther tick is not tried. Without ``pairs``,
+    they are found in the ticks themselves.
     """
-    left, right = _sides(ticks, pairs, scope)
-    matches = nearest_join(left, right, [*scope, "symbol", "exchange_right"], tolerance_seconds, keep_unmatched)
+
+    def find_pairs() -> Pairs:
+        if pairs is not None:
+            return pairs
+        return exchange_pairs(ticks, scope) if scope else listed_if_few(exchange_pairs(ticks))
+
+    key = [*scope, "symbol"]
+    paired, crowded = run_together(ticks.sparkSession, find_pairs, lambda: is_crowded(ticks, key, tolerance_seconds))
+    left, right = _sides(ticks, paired, scope)
+    matches = nearest_join(left, right, [*key, "exchange_right"], tolerance_seconds, keep_unmatched, crowded)
     return matches if keep_unmatched else matches.where(F.col("price_right").isNotNull())
 
 
 def interval_matches(
-    ticks: DataFrame, pairs: Pairs, tolerance_seconds: int = TOLERANCE_SECONDS, salts: int = 1
+    ticks: DataFrame, pairs: Pairs, tolerance_seconds: int = TOLERANCE_SECONDS, scope: Sequence[str] = ()
 ) -> DataFrame:
     """For every pair, each left tick with every right tick of its symbol within the tolerance."""
-    left, right = _sides(ticks, pairs, scope=())
-    return interval_join(left, right, ["symbol", "exchange_right"], tolerance_seconds, salts)
+    left, right = _sides(ticks, pairs, scope)
+    return interval_join(left, right, [*scope, "symbol", "exchange_right"], tolerance_seconds)
 
 
 def _sides(ticks: DataFrame, pairs: Pairs, scope: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -158,8 +168,6 @@ def detect_spreads(
     scope: Sequence[str] = (),
 ) -> DataFrame:
     """Every nearest match, priced. Without ``pairs``, they are found in the ticks themselves."""
-    if pairs is None:
-        pairs = exchange_pairs(ticks, scope) if scope else listed_if_few(exchange_pairs(ticks))
     return with_spreads(nearest_matches(ticks, pairs, tolerance_seconds, scope), usd_krw)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spreadscan.functions.json import utf8_text
 from spreadscan.functions.time import floor_div, period_start, utc_date
-from spreadscan.operators.ordered import RANGE, range_of, total, with_preceding
+from spreadscan.operators.ordered import RANGE, total, with_preceding, with_ranges
 from spreadscan.sinks.delivery import DeliveryPolicy
 from spreadscan.sources.records import decode_records
 from spreadscan.workspace import materialize
@@ -17,9 +17,8 @@ def offset_audit(records: DataFrame) -> DataFrame:
     """Per topic partition: the records read twice, and the offsets that were never read."""
     offset = F.col("offset_no")
     offsets = records.groupBy(*_PARTITION, "offset_no").agg(F.count("*").alias("rows_read"))
-    spans = offsets.withColumns(
+    spans = with_ranges(offsets, offset, like=records).withColumns(
         {
-            RANGE: range_of(records, offset),
             "first_offset": offset,
             "last_offset": offset,
             "offsets_seen": F.lit(1),

@@ -7,6 +7,7 @@ is done on arrays within one row and runs spread freely over the cluster.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spreadscan.functions.columns import one_row_each
 from spreadscan.market import BINANCE, BITHUMB, EXCHANGES, KRW_MARKET_PREFIX, UNIVERSE_LIMIT, UPBIT, USDT_STREAM_SUFFIX
 from spreadscan.operators.asof import with_version_in_force
 from spreadscan.operators.ordered import latest, total, with_preceding
@@ -70,13 +71,10 @@ def subscriptions(runs: DataFrame) -> DataFrame:
     Upbit and binance take the whole universe. Bithumb takes the part that it lists, or all of it if
     its lookup failed.
     """
-    targets = F.create_map(
-        *(F.lit(BINANCE), "universe"),
-        *(F.lit(UPBIT), "universe"),
-        *(F.lit(BITHUMB), F.coalesce(F.array_intersect("universe", BITHUMB), "universe")),
-    )
+    universe = F.col("universe")
+    targets = {BINANCE: universe, UPBIT: universe, BITHUMB: F.coalesce(F.array_intersect(universe, BITHUMB), universe)}
     return (
-        runs.select("run_id", F.explode(targets).alias("exchange", "symbols"))
+        runs.select("run_id", one_row_each(targets, "exchange", "symbols"))
         .select("run_id", "exchange", F.explode("symbols").alias("symbol"))
         .withColumn("market_code", market_code(F.col("exchange"), F.col("symbol")))
     )
@@ -103,15 +101,15 @@ def universe_changes(runs: DataFrame) -> DataFrame:
     """
     decided = materialize(runs.where(F.col("common").isNotNull()).select("run_id", "common", "universe"), "runs")
     compared = with_preceding(decided, [], F.col("run_id"), {"previous": latest(F.struct(*decided.columns))})
-    movements = F.create_map(
-        *(F.lit("entered"), F.array_except("universe", "previous.universe")),
-        *(F.lit("left"), F.array_except("previous.universe", "universe")),
-    )
+    movements = {
+        "entered": F.array_except("universe", "previous.universe"),
+        "left": F.array_except("previous.universe", "universe"),
+    }
     moved = compared.select(
         "run_id",
         F.col("previous.run_id").alias("previous_run_id"),
         F.array_intersect("common", "previous.common").alias("still_common"),
-        F.explode(movements).alias("movement", "symbols"),
+        one_row_each(movements, "movement", "symbols"),
     ).withColumn("symbol", F.explode("symbols"))
     cause = F.when(F.array_contains("still_common", F.col("symbol")), "cut").otherwise("listing")
     return moved.select("run_id", "previous_run_id", "symbol", "movement", cause.alias("cause"))
@@ -131,12 +129,9 @@ def listing_periods(lookups: DataFrame) -> DataFrame:
     before = {"previous": latest(F.struct("run_id", "symbols")), "number": total(F.lit(1))}
     numbered = with_preceding(lookups, ["exchange"], F.col("run_id"), before)
     previous = F.coalesce("previous.symbols", F.array())
-    differences = F.create_map(
-        *(F.lit(True), F.array_except("symbols", previous)),
-        *(F.lit(False), F.array_except(previous, "symbols")),
-    )
+    differences = {True: F.array_except("symbols", previous), False: F.array_except(previous, "symbols")}
     moment = F.struct("run_id", "fetched_at", "number", F.col("previous.run_id").alias("previous_run_id"))
-    events = numbered.select("exchange", moment.alias("start"), F.explode(differences).alias("listed", "symbols"))
+    events = numbered.select("exchange", moment.alias("start"), one_row_each(differences, "listed", "symbols"))
     periods = (
         events.select("exchange", F.explode("symbols").alias("symbol"), "start", "listed")
         .withColumn("end", F.lead("start").over(Window.partitionBy("exchange", "symbol").orderBy("start.run_id")))

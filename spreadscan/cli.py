@@ -62,7 +62,7 @@ _OPTIONS = {
     "exchanges": dict(nargs="+", choices=market.EXCHANGES, default=market.EXCHANGES, help="feeds to ingest"),
     "destination": dict(required=True, metavar="DIR", help="folder that receives the records"),
     "retry-wait": dict(type=float, default=DeliveryPolicy.first_wait_seconds, help="seconds before the first resend"),
-    "salts": dict(type=int, default=1, help="tasks that share one symbol's ticks of the same moment"),
+    "immediate": dict(action="store_true", help="write each pair at once, at a higher cost"),
     "until": dict(
         choices=("stopped", "caught-up", "end"),
         default="stopped",
@@ -238,11 +238,11 @@ def _live_spreads(spark, args):
     return spreads.start_spreads(ticks, args.output, args.tolerance, args.threshold, args.rate, settings=_settings(args))
 
 
-@_stream("live-join", "tolerance", "rate", "salts")
+@_stream("live-join", "tolerance", "rate", "immediate")
 def _live_join(spark, args):
     """Join live ticks within the tolerance and price every pair."""
     ticks = _follow(spark, args, "ticks")
-    return spreads.start_interval_join(ticks, args.output, args.tolerance, args.rate, args.salts, _settings(args))
+    return spreads.start_interval_join(ticks, args.output, args.tolerance, args.rate, args.immediate, _settings(args))
 
 
 @_stream("live-changes")

@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 _WHOLE = "decimal(38,0)"
 
 
+def fits_decimal(value: Column, precision: int, scale: int) -> Column:
+    """Whether a double fits the type once it is rounded; much cheaper than trying the cast."""
+    return F.abs(value) < float(Decimal(10) ** (precision - scale) - Decimal(5).scaleb(-scale - 1))
+
+
 def to_units(value: Column, scale: int) -> Column:
     """A decimal with ``scale`` places as a whole number of its smallest units."""
     return (value * 10**scale).cast(_WHOLE)

@@ -1,17 +1,22 @@
-"""Strict JSON on top of ``from_json``.
+"""Strict JSON on top of ``from_json``, which by itself ignores whatever follows the first value.
 
-``from_json`` alone ignores whatever follows the first value and turns numbers into strings on request.
-Here a text must be exactly one value, and fields declared as ``variant`` keep their JSON type, so that
-``7`` and ``"7"``, or a null and an absent key, can be told apart.
+A field declared as ``string`` holds the text of a value of any JSON type, and is the fastest to read. A
+field declared as ``variant`` keeps the type, and tells a null from an absent key.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spreadscan.functions.prices import finite_or_null, parse_number
+from spreadscan.functions.columns import computed_once
+from spreadscan.functions.prices import finite_or_null
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "spreadscan_end_of_text"
+# What the text of an object, array, number or boolean can start with. An infinite number is quoted.
+_NON_STRING_STARTS = '{[-0123456789tf"'
+_END_KEY = "spreadscan_end_of_text"
+_END_MARK = f'{{"{_END_KEY}":true}}'
 
 
 def utf8_text(payload: Column) -> Column:
@@ -22,41 +27,25 @@ def utf8_text(payload: Column) -> Column:
 def json_object(text: Column, fields: str) -> Column:
     """A struct of ``fields`` (DDL) if the text is exactly one JSON object, otherwise null.
 
-    Give the result a column of its own: see ``_only_value``.
+    The result is ``computed_once``, so give it a column of its own.
     """
-    return _only_value(
-        text, f"struct<{fields}, {_END_MARK} boolean>", f'{{"{_END_MARK}":true}}', lambda last: last[_END_MARK]
-    )
-
+    return _only_value(text, f"struct<{fields}, {_END_KEY} boolean>", _END_MARK, lambda last: last[_END_KEY])
 
-def json_array(text: Column) -> Column:
-    """The entries, as variants, if the text is exactly one JSON array, otherwise null.
-
-    Give the result a column of its own: see ``_only_value``.
-    """
-    return _only_value(
-        text, "array<variant>", f'["{_END_MARK}"]', lambda last: json_string(F.get(last, 0)) == _END_MARK
-    )
 
+def json_objects(text: Column, fields: str) -> Column:
+    """Like ``json_object``, for a text that is exactly one JSON array of such objects."""
+    schema = f"array<struct<{fields}, {_END_KEY} boolean>>"
+    return _only_value(text, schema, f"[{_END_MARK}]", lambda last: F.get(last, 0)[_END_KEY])
 
-def _only_value(text, schema, end_mark, is_end_mark) -> Column:
-    """Parse ``[text, end_mark]``: the mark comes second only if the text is one complete value.
 
-    The result is a generator of one row. Filters can't be pushed through that, so the text is parsed
-    once, however many conditions later look at its fields.
-    """
+def _only_value(text: Column, schema: str, end_mark: str, is_end_mark: Callable[[Column], Column]) -> Column:
+    """Parse ``[text, end_mark]``: the mark comes second only if the text is one complete value."""
     parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f",{end_mark}]")), f"array<{schema}>", _STRICT)
-    return F.explode(
-        F.transform(
-            F.array(parsed),
-            lambda values: F.when((F.size(values) == 2) & is_end_mark(F.get(values, 1)), F.get(values, 0)),
-        )
-    )
 
+    def first_if_complete(values: Column) -> Column:
+        return F.when((F.size(values) == 2) & is_end_mark(F.get(values, 1)), F.get(values, 0))
 
-def json_member(value: Column, key: str) -> Column:
-    """A member of a variant object; null if the value is no object or lacks the key."""
-    return F.try_variant_get(value, f"$.{key}", "variant")
+    return computed_once(F.transform(F.array(parsed), first_if_complete)[0])
 
 
 def is_json_missing(value: Column) -> Column:
@@ -77,6 +66,10 @@ def json_number(value: Column) -> Column:
     return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), finite_or_null(value.try_cast("double")))
 
 
-def json_amount(value: Column) -> Column:
-    """A finite number, whether the sender quoted it or not."""
-    return parse_number(value.try_cast("string"))
+def string_field(text: Column, parsed: Column, key: str) -> Column:
+    """A ``string`` field of ``json_object(text, ...)``, but null unless the value really was a JSON string.
+
+    The first character almost always tells. Only where it doesn't is the text parsed again.
+    """
+    in_doubt = F.contains(F.lit(_NON_STRING_STARTS), F.left(parsed[key], F.lit(1)))
+    return F.when(in_doubt, json_string(F.from_json(text, f"{key} variant")[key])).otherwise(parsed[key])

@@ -29,6 +29,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A larger step from one tick to the next is taken for a bad print.
 _MAX_STEP = 0.02
 
+# Less variation than this in some direction is rounding noise: one variable follows from the others.
+_MIN_VARIATION = 1e-14
+_MIN_VARIATION_SHARE = 1e-10
+
 _SHARES = ("information_share", "lowest_share", "highest_share", "component_share")
 
 
@@ -105,7 +109,7 @@ def _shares(upper_triangle: list[float], size: int) -> tuple[np.ndarray, ...] |
     products = np.zeros((size, size))
     products[np.triu_indices(size)] = upper_triangle
     products += np.triu(products, 1).T
-    if np.linalg.matrix_rank(products) < size:
+    if np.linalg.eigvalsh(products)[0] <= max(_MIN_VARIATION, _MIN_VARIATION_SHARE * np.trace(products)):
         return None
 
     count = len(EXCHANGES)

@@ -5,7 +5,8 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from spreadscan.functions.time import MICROS
 
@@ -16,19 +17,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def with_cooldown(rows: DataFrame, keys: Sequence[str], order: str, time: str, seconds: int) -> DataFrame:
     """Keep each key's first row by ``order``, and every row at least ``seconds`` after the last one kept.
 
-    Each decision depends on the one before, so a key's rows stream through one task, in constant
-    memory. Reduce a busy key to one row per instant first.
+    Each decision depends on the one before, so a key's rows stream through one task.
+    Reduce a busy key to one row per instant first.
     """
 
     def keep_due(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_key, due = None, None
+        due = 0
         for batch in batches:
-            row_keys = zip(*[batch[name].to_pylist() for name in keys])
-            kept = []
-            for key, now in zip(row_keys, batch[time].cast(pa.int64()).to_pylist()):
-                kept.append(key != current_key or now >= due)
-                if kept[-1]:
-                    current_key, due = key, now + seconds * MICROS
-            yield batch.filter(pa.array(kept, pa.bool_()))
-
-    return rows.repartition(*keys).sortWithinPartitions(*keys, order).mapInArrow(keep_due, rows.schema)
+            times = batch[time].cast(pa.int64()).to_numpy().tolist()
+            kept = batch["_is_first"].to_numpy(zero_copy_only=False).tolist()
+            for row, now in enumerate(times):
+                if kept[row] or now >= due:
+                    kept[row], due = True, now + seconds * MICROS
+            yield batch.drop_columns("_is_first").filter(pa.array(kept, pa.bool_()))
+
+    marked = rows.withColumn("_is_first", F.row_number().over(Window.partitionBy(*keys).orderBy(order)) == 1)
+    return marked.sortWithinPartitions(*keys, order).mapInArrow(keep_due, rows.schema)

@@ -7,35 +7,24 @@ from pyspark.sql import functions as F
 
 from spreadscan.operators.blocks import BLOCK, with_blocks
 
-_SALT = "_salt"
 
-
-def interval_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], tolerance_seconds: int, salts: int = 1
-) -> DataFrame:
+def interval_join(left: DataFrame, right: DataFrame, on: Sequence[str], tolerance_seconds: int) -> DataFrame:
     """Join rows with equal ``on`` columns whose ``timestamp`` differs by at most the tolerance.
 
     Columns other than ``on`` come back with the suffix ``_left`` or ``_right``. A short time block is
     part of the join key, so a busy key spreads over all tasks and each row meets only near neighbours.
-    Streams must carry a watermark on ``timestamp``, which lets Spark drop old rows from its state.
-
-    Adaptive execution splits an overfull block of a table. It does not run on streams; there,
-    ``salts`` deals every block's left rows out to that many tasks by their ``seq``.
+    On tables, adaptive execution also splits a single overfull block. Streams must carry a watermark
+    on ``timestamp``, which lets Spark drop old rows from its state.
     """
     if tolerance_seconds < 0:
         raise ValueError("the tolerance can't be negative")
     block_seconds = max(1, 4 * tolerance_seconds)
     lefts = with_blocks(left, "timestamp", block_seconds)
     rights = with_blocks(right, "timestamp", block_seconds, tolerance_seconds, tolerance_seconds)
-    keys = [BLOCK, *on]
-    if salts > 1:
-        lefts = lefts.withColumn(_SALT, F.pmod(F.hash("seq"), F.lit(salts)))
-        rights = rights.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        keys.append(_SALT)
 
     tolerance = F.expr(f"INTERVAL {tolerance_seconds} SECONDS")
     left_time = F.col("l.timestamp")
-    conditions = [F.col(f"l.{key}") == F.col(f"r.{key}") for key in keys]
+    conditions = [F.col(f"l.{key}") == F.col(f"r.{key}") for key in (BLOCK, *on)]
     conditions.append(F.col("r.timestamp").between(left_time - tolerance, left_time + tolerance))
     joined = lefts.alias("l").join(rights.alias("r"), conditions)
     return joined.select(

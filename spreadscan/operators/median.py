@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spreadscan.operators.ordered import RANGE, range_of
+from spreadscan.operators.ordered import RANGE, with_ranges
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -15,7 +15,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     ranges of the value instead, and then sorts only the range that holds the middle. Keys must not be
     null and values must be finite. The input is read more than once.
     """
-    ranged = rows.select(*keys, value).withColumn(RANGE, range_of(rows, F.col(value)))
+    ranged = with_ranges(rows.select(*keys, value), F.col(value))
     size, before, count = F.col("_size"), F.col("_before"), F.col("count")
     holds_middle = (2 * before <= count) & (2 * (before + size) >= count)
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spreadscan.functions.columns import computed_once
 from spreadscan.functions.time import MICROS
 from spreadscan.operators.blocks import BLOCK, with_blocks
 
@@ -15,7 +16,12 @@ _MIN_BLOCK_SECONDS = 300
 
 
 def nearest_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], tolerance_seconds: int, keep_unmatched: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    tolerance_seconds: int,
+    keep_unmatched: bool = False,
+    crowded: bool = True,
 ) -> DataFrame:
     """Give each left row the right row with equal ``on`` columns that is nearest in time.
 
@@ -24,22 +30,20 @@ def nearest_join(
     the time is not after the left row's, otherwise the first. Rows with a null key or time take no
     part. Columns other than ``on`` come back with the suffix ``_left`` or ``_right``.
 
-    No candidate pairs are formed: both sides are merged in time order within blocks of a few minutes,
-    in one shuffle. If a sample shows that some block is too crowded for one task, both sides are first
-    reduced to their distinct instants, and the matches are joined back to the left rows.
+    No candidate pairs are formed: both sides are merged in time order within blocks of a few minutes.
+    So that no block overloads a task, they are first reduced to their distinct instants, and the
+    matches are joined back. Where ``is_crowded`` finds no need for that, turn ``crowded`` off: the
+    result is the same, in one shuffle and about half the time.
     """
     if tolerance_seconds < 0:
         raise ValueError("the tolerance can't be negative")
     instant = [*on, "timestamp"]
     left, right = (_without_nulls(side, instant) for side in (left, right))
-    block_seconds = max(_MIN_BLOCK_SECONDS, 20 * tolerance_seconds)
-
-    if _is_crowded(left.select(instant).unionByName(right.select(instant)), on, block_seconds):
-        instants = left.select(instant).distinct()
-        found = _merge(instants, _first_and_last(right, instant), on, tolerance_seconds, block_seconds)
+    if crowded:
+        found = _merge(left.select(instant).distinct(), _first_and_last(right, instant), on, tolerance_seconds)
         joined = left.join(found, instant)
     else:
-        joined = _merge(left, right, on, tolerance_seconds, block_seconds)
+        joined = _merge(left, right, on, tolerance_seconds)
 
     if not keep_unmatched:
         joined = joined.where(F.col("_match").isNotNull())
@@ -50,18 +54,25 @@ def nearest_join(
     )
 
 
+def is_crowded(rows: DataFrame, on: Sequence[str], tolerance_seconds: int) -> bool:
+    """Whether a sample shows a key with more rows in one time block than ``CROWDED_ROWS_SETTING``."""
+    limit = int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(_CROWDED_ROWS)))
+    fraction = min(1.0, _SAMPLED_ROWS_PER_CROWD / max(limit, 1))
+    sample = _without_nulls(rows, [*on, "timestamp"]).select(*on, "timestamp").sample(fraction, seed=1)
+    sizes = with_blocks(sample, "timestamp", _block_seconds(tolerance_seconds)).groupBy(*on, BLOCK).count()
+    return not sizes.where(F.col("count") > limit * fraction).isEmpty()
+
+
+def _block_seconds(tolerance_seconds: int) -> int:
+    """Long enough that at most a tenth of the right rows are copied across an edge."""
+    return max(_MIN_BLOCK_SECONDS, 20 * tolerance_seconds)
+
+
 def _without_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Unlike ``dropna``, this condition is pushed down to the scan."""
     return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
-def _is_crowded(instants: DataFrame, on: Sequence[str], block_seconds: int) -> bool:
-    limit = int(instants.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(_CROWDED_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_CROWD / max(limit, 1))
-    sample = with_blocks(instants.sample(fraction, seed=1), "timestamp", block_seconds)
-    return not sample.groupBy(*on, BLOCK).count().where(F.col("count") > limit * fraction).isEmpty()
-
-
 def _first_and_last(rows: DataFrame, instant: Sequence[str]) -> DataFrame:
     """Keep the only two rows of each instant that can be somebody's nearest."""
     values = [name for name in rows.columns if name not in instant]
@@ -70,10 +81,9 @@ def _first_and_last(rows: DataFrame, instant: Sequence[str]) -> DataFrame:
     return per_instant.select(*instant, F.inline("_ends"))
 
 
-def _merge(
-    left: DataFrame, right: DataFrame, on: Sequence[str], tolerance_seconds: int, block_seconds: int
-) -> DataFrame:
+def _merge(left: DataFrame, right: DataFrame, on: Sequence[str], tolerance_seconds: int) -> DataFrame:
     """The left rows with ``_match``: the nearest right row as a struct, or null."""
+    block_seconds = _block_seconds(tolerance_seconds)
     offers = right.select(*on, "timestamp", F.struct(*right.drop(*on).columns).alias("_offer"))
     timeline = with_blocks(left, "timestamp", block_seconds).unionByName(
         with_blocks(offers, "timestamp", block_seconds, tolerance_seconds, tolerance_seconds),
@@ -91,6 +101,5 @@ def _merge(
     back = now - F.unix_micros("_earlier.timestamp")
     ahead = F.unix_micros("_later.timestamp") - now
     nearest = F.when(back.isNull() | (ahead < back), F.col("_later")).otherwise(F.col("_earlier"))
-    return around.where(F.col("_offer").isNull()).select(
-        *left.columns, F.when(F.least(back, ahead) <= tolerance_seconds * MICROS, nearest).alias("_match")
-    )
+    match = F.when(F.least(back, ahead) <= tolerance_seconds * MICROS, nearest)
+    return around.where(F.col("_offer").isNull()).select(*left.columns, computed_once(match).alias("_match"))

@@ -5,13 +5,13 @@ cut into ranges of about equal size. Windows run inside each key and range, and
 range arrives through a summary with one row per key and range.
 """
 
-import json
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 RANGE = "_range"
 
@@ -20,31 +20,36 @@ _MAX_RANGES = 20_000
 _SAMPLES_PER_RANGE = 20
 
 
-def tick_order(timestamp: str = "timestamp", seq: str = "seq") -> Column:
-    """Position by time, then by arrival, as one comparable value."""
-    return F.array(F.unix_micros(timestamp), F.col(seq))
-
-
-def range_of(rows: DataFrame, position: Column) -> Column:
-    """An expression that numbers consecutive ranges of ``position`` holding similar shares of ``rows``.
+def with_ranges(
+    rows: DataFrame, position: Column, tie_break: Column | None = None, like: DataFrame | None = None
+) -> DataFrame:
+    """Add ``RANGE``, which rises with the numeric ``position`` and gives each value a similar share of rows.
 
-    ``position`` is a finite number or an array of them. The cuts come from a sample of bounded size
-    and are fixed in the expression, so every task and every retry puts a row in the same range.
+    Rows at one position share a range, unless a ``tie_break`` orders them and can cut a crowded
+    position further. The cuts come from a sample of bounded size, drawn from ``like`` if that is
+    cheaper to read. They are then fixed, so every task and every retry puts a row in the same range.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = min(_RANGES_PER_PARTITION * partitions, _MAX_RANGES)
-    positions = rows.select(position.alias("position"))
-    fraction = min(1.0, ranges * _SAMPLES_PER_RANGE / max(positions.count(), 1))
-    sample = sorted(row.position for row in positions.sample(fraction, seed=1).collect())
-    cuts = sample[:: max(1, len(sample) // ranges)]
-
-    cut_array = F.from_json(F.lit(json.dumps(cuts)), ArrayType(positions.schema[0].dataType))
-    halving_steps = F.lit([1 << bit for bit in reversed(range(max(1, len(cuts).bit_length())))])
-    return F.aggregate(
-        halving_steps,
-        F.lit(0),
-        lambda below, step: F.when(F.get(cut_array, below + step - 1) <= position, below + step).otherwise(below),
-    )
+    order = [position] if tie_break is None else [position, tie_break]
+    population = (rows if like is None else like).select([column.cast("double") for column in order])
+    fraction = min(1.0, ranges * _SAMPLES_PER_RANGE / max(population.count(), 1))
+    sample = sorted(row for row in population.sample(fraction, seed=1).collect() if math.isfinite(row[0]))
+    cuts = sample[:: max(1, len(sample) // ranges)] or [(0.0, 0.0)]
+
+    edges = [cut[0] for cut in cuts]
+    if tie_break is None:
+        return _with_bucket(rows, RANGE, position, edges)
+    # Every position that is cut at gets a bucket to itself; those are the odd ones.
+    major = _with_bucket(rows, RANGE, position, edges + [math.nextafter(edge, math.inf) for edge in edges])
+    minor = _with_bucket(major, "_tie", tie_break, [cut[1] for cut in cuts])
+    return minor.withColumn(RANGE, F.col(RANGE) * (len(cuts) + 1) + F.col(RANGE) % 2 * F.col("_tie")).drop("_tie")
+
+
+def _with_bucket(rows: DataFrame, name: str, value: Column, edges: Sequence[float]) -> DataFrame:
+    splits = [-math.inf, *sorted(set(edges)), math.inf]
+    buckets = Bucketizer(splits=splits, inputCol="_value", outputCol="_bucket", handleInvalid="keep")
+    return buckets.transform(rows.withColumn("_value", value)).select(*rows.columns, F.col("_bucket").cast("long").alias(name))
 
 
 @dataclass(frozen=True)
@@ -97,7 +102,7 @@ def with_preceding(
     Pass ``ranges`` to skip the sampling where a bound is known, such as the hour of rows that are
     already reduced to one per second. It must never fall as the position rises.
     """
-    ranged = rows.withColumn(RANGE, range_of(rows, position) if ranges is None else ranges)
+    ranged = with_ranges(rows, position) if ranges is None else rows.withColumn(RANGE, ranges)
     summaries = ranged.groupBy(*keys, RANGE).agg(
         *[running.over_group(running.value, position).alias(name) for name, running in columns.items()]
     )

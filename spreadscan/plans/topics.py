@@ -16,6 +16,10 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "topic_records")
 
 
+def _envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "topic_records", for_parsing=False)
+
+
 def read_tick_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each broker record once, decoded into a tick and labelled with its feed."""
     return tick_records(_records(spark, data_dir))
@@ -30,17 +34,17 @@ def write_tick_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost and twice-read records per topic partition."""
-    return topics.offset_audit(_records(spark, data_dir))
+    return topics.offset_audit(_envelopes(spark, data_dir))
 
 
 def peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily volume, busiest second and worst single-key burst, for sizing the downstream stream."""
-    return topics.peak_load(_records(spark, data_dir))
+    return topics.peak_load(_envelopes(spark, data_dir))
 
 
 def hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that carry at least two percent of their topic."""
-    return topics.hot_keys(_records(spark, data_dir))
+    return topics.hot_keys(_envelopes(spark, data_dir))
 
 
 def delivery_stats(spark: SparkSession, data_dir: str) -> DataFrame:

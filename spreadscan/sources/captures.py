@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spreadscan.functions.columns import computed_once
 from spreadscan.functions.prices import parse_number
 from spreadscan.functions.time import parse_utc_second
 from spreadscan.sources.schemas import TICK_FIELDS
@@ -47,8 +48,7 @@ def parse_capture_lines(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line")
     parsed = F.when(line.rlike(_WELL_FORMED), F.from_csv(line, _TEXT_FIELDS, CSV_DIALECT))
-    # As a generator, the line is split once even if later filters look at its fields.
-    split = lines.where(~line.isin("", HEADER)).withColumn("fields", F.explode(F.array(parsed)))
+    split = lines.where(~line.isin("", HEADER)).withColumn("fields", computed_once(parsed))
 
     text = {name: F.nullif(F.col("fields")[name], F.lit("")) for name in TICK_FIELDS}
     typed = {**text, "price": parse_number(text["price"]), "timestamp": parse_utc_second(text["timestamp"])}

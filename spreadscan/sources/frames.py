@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spreadscan.functions.json import is_json_missing, json_amount, json_integer, json_object, json_string, utf8_text
+from spreadscan.functions.json import json_integer, json_object, string_field, utf8_text
+from spreadscan.functions.prices import parse_number
 from spreadscan.functions.time import period_start
 from spreadscan.market import BINANCE, BITHUMB, EXCHANGES, KRW, KRW_MARKET_PREFIX, UPBIT, USDT
 from spreadscan.sources.schemas import TICK_COLUMNS
@@ -11,8 +12,8 @@ from spreadscan.sources.schemas import TICK_COLUMNS
 # The event names that mark a ticker, and the keys read from the two message formats.
 _USDT_TICKER = "24hrMiniTicker"
 _KRW_TICKER = "ticker"
-_USDT_FIELDS = "e variant, s variant, c variant, result variant, id variant"
-_KRW_FIELDS = "type variant, code variant, trade_price variant, trade_volume variant"
+_USDT_FIELDS = "e string, s string, c string, result variant, id variant"
+_KRW_FIELDS = "type string, code string, trade_price string, trade_volume string"
 
 
 def with_frame_text(frames: DataFrame) -> DataFrame:
@@ -35,10 +36,10 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     is_acknowledgement = message["result"].isNotNull() | message["id"].isNotNull()
     fields = messages.withColumns(
         {
-            "is_ticker": F.when(in_usdt, (json_string(message["e"]) == _USDT_TICKER) & ~is_acknowledgement).when(
-                exchange.isin(UPBIT, BITHUMB), json_string(message["type"]) == _KRW_TICKER
+            "is_ticker": F.when(in_usdt, (message["e"] == _USDT_TICKER) & ~is_acknowledgement).when(
+                exchange.isin(UPBIT, BITHUMB), message["type"] == _KRW_TICKER
             ),
-            "market": json_string(F.when(in_usdt, message["s"]).otherwise(message["code"])),
+            "market": F.when(in_usdt, message["s"]).otherwise(message["code"]),
             "quoted": F.when(in_usdt, message["c"]).otherwise(message["trade_price"]),
         }
     )
@@ -48,17 +49,17 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("payload").isNotNull() & F.col("text").isNull(), "bad_encoding")
         .when(message.isNull(), "bad_json")
-        .when(in_usdt & is_ticker & market.isNull(), "missing_symbol")
-        .when(wanted & is_json_missing(quoted), "missing_price")
-        .when(wanted & json_amount(quoted).isNull(), "bad_price")
+        .when(in_usdt & is_ticker & string_field(F.col("text"), message, "s").isNull(), "missing_symbol")
+        .when(wanted & quoted.isNull(), "missing_price")
+        .when(wanted & parse_number(quoted).isNull(), "bad_price")
     )
     return fields.select(
         *frames.columns,
         F.replace(market, F.when(in_usdt, USDT).otherwise(KRW_MARKET_PREFIX)).alias("symbol"),
-        F.when(wanted, json_amount(quoted)).alias("price"),
+        F.when(wanted, parse_number(quoted)).alias("price"),
         F.when(in_usdt, USDT).otherwise(KRW).alias("currency"),
         period_start("received_at", 1).alias("timestamp"),
-        F.when(~in_usdt, json_amount(message["trade_volume"])).alias("volume"),
+        F.when(~in_usdt, parse_number(message["trade_volume"])).alias("volume"),
         F.when(exchange.isin(*EXCHANGES), reason).alias("reason"),
     )
 

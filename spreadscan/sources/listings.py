@@ -5,9 +5,14 @@ from http import HTTPStatus
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spreadscan.functions.json import json_array, json_member, json_object, json_string
+from spreadscan.functions.json import json_object, json_objects, json_string
 from spreadscan.market import BINANCE, BITHUMB, KRW_MARKET_PREFIX, UPBIT, USDT
 
+# The parts of each answer that are read: upbit sends an array of such objects, the others one object.
+_UPBIT_ENTRY = "market string"
+_BINANCE_ANSWER = "symbols array<struct<baseAsset variant, quoteAsset string, status string>>"
+_BITHUMB_ANSWER = "data map<string, string>"
+
 
 def parse_listings(snapshots: DataFrame) -> DataFrame:
     """One row per lookup, with its distinct ``symbols`` as an array.
@@ -21,9 +26,9 @@ def parse_listings(snapshots: DataFrame) -> DataFrame:
         return F.when((exchange == name) & (F.col("http_status") == HTTPStatus.OK.value), F.col("payload"))
 
     answers = (
-        snapshots.withColumn("upbit", json_array(body_of(UPBIT)))
-        .withColumn("binance", json_object(body_of(BINANCE), "symbols array<variant>"))
-        .withColumn("bithumb", json_object(body_of(BITHUMB), "data map<string, string>"))
+        snapshots.withColumn("upbit", json_objects(body_of(UPBIT), _UPBIT_ENTRY))
+        .withColumn("binance", json_object(body_of(BINANCE), _BINANCE_ANSWER))
+        .withColumn("bithumb", json_object(body_of(BITHUMB), _BITHUMB_ANSWER))
     )
     symbols = F.coalesce(
         _upbit_symbols(F.col("upbit")),
@@ -33,20 +38,15 @@ def parse_listings(snapshots: DataFrame) -> DataFrame:
     return answers.select("run_id", "exchange", "fetched_at", F.array_distinct(symbols).alias("symbols"))
 
 
-def _text(entry: Column, key: str) -> Column:
-    return json_string(json_member(entry, key))
-
-
 def _upbit_symbols(entries: Column) -> Column:
-    markets = F.transform(entries, lambda entry: _text(entry, "market"))
-    in_krw = F.filter(markets, lambda market: market.startswith(KRW_MARKET_PREFIX))
+    in_krw = F.filter(entries["market"], lambda market: market.startswith(KRW_MARKET_PREFIX))
     return F.transform(in_krw, lambda market: F.replace(market, F.lit(KRW_MARKET_PREFIX)))
 
 
 def _binance_symbols(entries: Column) -> Column:
     def traded_asset(entry: Column) -> Column:
-        tradable = (_text(entry, "quoteAsset") == USDT) & (_text(entry, "status") == "TRADING")
-        return F.when(tradable, _text(entry, "baseAsset"))
+        tradable = (entry["quoteAsset"] == USDT) & (entry["status"] == "TRADING")
+        return F.when(tradable, json_string(entry["baseAsset"]))
 
     return F.array_compact(F.transform(entries, traded_asset))
 

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spreadscan.functions.json import json_amount, json_object, json_string, utf8_text
+from spreadscan.functions.json import json_object, string_field, utf8_text
+from spreadscan.functions.prices import parse_number
 from spreadscan.functions.time import parse_instant
 from spreadscan.market import TOPIC_PREFIX
 from spreadscan.sources.schemas import TICK_FIELDS
 
-_MESSAGE = ", ".join(f"{name} variant" for name in TICK_FIELDS)
+_MESSAGE = ", ".join(f"{name} string" for name in TICK_FIELDS)
 
 
 def decode_records(records: DataFrame) -> DataFrame:
@@ -17,16 +18,15 @@ def decode_records(records: DataFrame) -> DataFrame:
     A value is decodable if it is one JSON object in UTF-8. A field that is missing or unreadable is
     null, so no record can fail a job.
     """
-    messages = records.withColumn("message", json_object(utf8_text(F.col("record_value")), _MESSAGE))
-    message = F.col("message")
-    return messages.select(
+    text, message = utf8_text(F.col("record_value")), F.col("message")
+    return records.withColumn("message", json_object(text, _MESSAGE)).select(
         *records.columns,
         message.isNotNull().alias("decodable"),
-        json_string(message["exchange"]).alias("exchange"),
-        json_string(message["symbol"]).alias("symbol"),
-        json_amount(message["price"]).alias("price"),
-        json_string(message["currency"]).alias("currency"),
-        parse_instant(json_string(message["timestamp"])).alias("timestamp"),
+        string_field(text, message, "exchange").alias("exchange"),
+        string_field(text, message, "symbol").alias("symbol"),
+        parse_number(message["price"]).alias("price"),
+        string_field(text, message, "currency").alias("currency"),
+        parse_instant(message["timestamp"]).alias("timestamp"),
     )
 
 

@@ -3,10 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spreadscan.sources.schemas import INPUT_TABLES
+from spreadscan.workspace import Folder
 
+# Tables of raw text take far longer to parse than to read.
+_RAW_TABLES = ("feed_frames", "topic_records", "capture_lines", "listing_snapshots")
+_WORTH_SPREADING_BYTES = range(256 << 10, 128 << 20)
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+
+def read_table(spark: SparkSession, data_dir: str, name: str, for_parsing: bool = True) -> DataFrame:
+    """A table with its declared schema. Turn ``for_parsing`` off if its payloads will not be parsed."""
+    table = Folder(spark, f"{data_dir}/{name}.parquet")
+    rows = spark.read.schema(INPUT_TABLES[name]).parquet(table.path)
+    return _on_all_cores(rows, table) if for_parsing and name in _RAW_TABLES else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None) -> DataFrame:
@@ -19,4 +27,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
     if batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # The file source accepts a single file only if its path is written as a pattern.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    rows = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return _on_all_cores(rows, Folder(spark, f"{data_dir}/{name}.parquet")) if name in _RAW_TABLES else rows
+
+
+def _on_all_cores(rows: DataFrame, table: Folder) -> DataFrame:
+    """A table that is one file of about one row group would be parsed by a single task."""
+    if table.file_bytes() in _WORTH_SPREADING_BYTES:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return rows

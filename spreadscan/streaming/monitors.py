@@ -35,21 +35,30 @@ def start_feed_rates(
 ) -> StreamJob:
     """Append each exchange's ticks, distinct symbols and bad prices per sliding window, once it is final.
 
-    A first aggregation per symbol makes the distinct count exact and spreads an exchange over tasks.
+    Ticks are first summed into panes of one slide, and the windows are put together from those, so no
+    tick is handled more than once. A pane's set of symbols is no larger than the exchange's listing.
     """
+    if window_seconds % slide_seconds:
+        raise ValueError("the window must be a whole number of slides")
     stage = Stage(ticks.sparkSession, output, "feed_rates", settings)
-    window = F.window("timestamp", f"{window_seconds} seconds", f"{slide_seconds} seconds")
-    per_symbol = (
+    panes = (
         stage.with_closing_watermark(ticks.where(F.col("timestamp").isNotNull()), "timestamp")
-        .groupBy(window, *MARKET)
-        .agg(F.count("*").alias("ticks"), F.count_if(is_tradable(F.col("price"))).alias("sound"))
+        .groupBy(F.window("timestamp", f"{slide_seconds} seconds"), "exchange")
+        .agg(
+            F.count("*").alias("ticks"),
+            F.count_if(is_tradable(F.col("price"))).alias("sound"),
+            F.collect_set("symbol").alias("symbols"),
+        )
     )
-    per_exchange = per_symbol.groupBy("window", "exchange").agg(
-        F.sum("ticks").alias("tick_count"),
-        F.count("symbol").alias("symbols"),
-        F.sum(F.col("ticks") - F.col("sound")).alias("bad_prices"),
+    rates = (
+        panes.groupBy(F.window("window", f"{window_seconds} seconds", f"{slide_seconds} seconds"), "exchange")
+        .agg(
+            F.sum("ticks").alias("tick_count"),
+            F.size(F.array_distinct(F.flatten(F.collect_list("symbols")))).cast("long").alias("symbols"),
+            F.sum(F.col("ticks") - F.col("sound")).alias("bad_prices"),
+        )
+        .withColumn("window_start", F.col("window.start"))
     )
-    rates = per_exchange.withColumn("window_start", F.col("window.start"))
     return stage.append_to(rates, FEED_RATES.at(ticks.sparkSession, output), large_state=True)
 
 

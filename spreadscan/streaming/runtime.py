@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spreadscan.functions.time import DAY
-from spreadscan.session import default_settings
+from spreadscan.session import temporary_settings
 from spreadscan.sinks.table import Table
 from spreadscan.workspace import Folder, scratch_scope
 
 _POLL_SECONDS = 0.2
 _END_OF_TIME = "9000-01-01T00:00:00Z"
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,15 +31,17 @@ class StreamSettings:
     """How often a job looks for input, and how long it waits for rows that are behind in event time.
 
     Jobs that wait for results to become final may drop rows later than ``lateness_seconds``. Jobs that
-    revise their tables take any row, however late.
+    revise their tables take any row, however late. Ticks are matched in slices of ``slice_seconds``:
+    short ones give results sooner, long ones cost less.
     """
 
     trigger_seconds: float = 1
     lateness_seconds: int = 10
+    slice_seconds: int = 10
 
 
 # For working off stored history, whose files may come in any order: no row is ever too late.
-BACKLOG = StreamSettings(trigger_seconds=0, lateness_seconds=200 * 365 * DAY)
+BACKLOG = StreamSettings(trigger_seconds=0, lateness_seconds=200 * 365 * DAY, slice_seconds=300)
 
 
 class Stage:
@@ -48,11 +51,11 @@ class Stage:
         self.folder = Folder(spark, output) / "checkpoints" / name
         self.query: StreamingQuery | None = None
         self._spark = spark
-        self._settings = settings
+        self.settings = settings
         self._end_marks: Folder | None = None
 
     def with_watermark(self, rows: DataFrame, event_time: str) -> DataFrame:
-        return rows.withWatermark(event_time, f"{self._settings.lateness_seconds} seconds")
+        return rows.withWatermark(event_time, f"{self.settings.lateness_seconds} seconds")
 
     def with_closing_watermark(self, rows: DataFrame, event_time: str) -> DataFrame:
         """A watermark that ``end_input`` can move past everything, which releases all open windows.
@@ -85,11 +88,13 @@ class Stage:
 
         The batch is cached for the call, and what the call materializes is removed when it returns.
         """
+        # Spark turns adaptive execution off for a stateful stream, but the batch work relies on it.
+        adaptive = {_ADAPTIVE: self._spark.conf.get(_ADAPTIVE)}
 
         def write_once_computed(batch: DataFrame, batch_id: int) -> None:
             batch.persist()
             try:
-                with scratch_scope():
+                with scratch_scope(), temporary_settings(batch.sparkSession, adaptive):
                     write(batch, batch_id)
             finally:
                 batch.unpersist()
@@ -97,15 +102,16 @@ class Stage:
         return self._start(rows.writeStream.outputMode(mode).foreachBatch(write_once_computed), large_state)
 
     def _start(self, writer: DataStreamWriter, large_state: bool) -> "StreamJob":
-        """A query keeps the settings it starts with, so the session's own are put back right away."""
+        """Start with defaults for what the session leaves unset. A query keeps its own copy of them."""
         defaults = {
             "spark.sql.shuffle.partitions": str(self._spark.sparkContext.defaultParallelism),
             "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
             **(_ROCKSDB if large_state else {}),
         }
+        unset = {key: value for key, value in defaults.items() if self._spark.conf.get(key, None) is None}
         writer = writer.option("checkpointLocation", (self.folder / "query").path)
-        with default_settings(self._spark, defaults):
-            self.query = writer.trigger(processingTime=f"{self._settings.trigger_seconds} seconds").start()
+        with temporary_settings(self._spark, unset):
+            self.query = writer.trigger(processingTime=f"{self.settings.trigger_seconds} seconds").start()
         return StreamJob([self])
 
 

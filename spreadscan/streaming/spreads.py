@@ -24,8 +24,6 @@ INTERVAL_MATCHES = TableSpec(
 )
 LIVE_OPPORTUNITIES = TableSpec("live_opportunities", f"seq_left bigint, seq_right bigint, {schemas.SPREAD}")
 
-SLICE_SECONDS = 30
-
 # ``seq`` is unique, so ticks that agree in all but this many low bits are a group of bounded size.
 _BUNDLE_BITS = 18
 
@@ -35,17 +33,25 @@ def start_interval_join(
     output: str,
     tolerance_seconds: int = TOLERANCE_SECONDS,
     usd_krw: float = FALLBACK_USD_KRW,
-    salts: int = 1,
+    immediate: bool = False,
     settings: StreamSettings = StreamSettings(),
 ) -> StreamJob:
-    """Append every pair of same-symbol ticks within the tolerance, priced, as soon as both have arrived.
+    """Append every pair of same-symbol ticks within the tolerance, priced.
 
-    Raise ``salts`` if a single symbol's ticks of a few seconds are too many for one task.
+    Pairs are written slice by slice as the watermark passes. With ``immediate``, a stream-stream join
+    writes each as soon as both ticks have arrived. That looks up every candidate in the state store,
+    which is about ten times the work, and leaves a symbol's ticks of any one moment to a single task.
     """
     stage = Stage(ticks.sparkSession, output, "interval_join", settings)
-    timely = stage.with_watermark(usable_ticks(ticks), "timestamp")
-    spreads = with_spreads(interval_matches(timely, STANDARD_PAIRS, tolerance_seconds, salts), usd_krw)
-    return stage.append_to(spreads, INTERVAL_MATCHES.at(ticks.sparkSession, output), large_state=True)
+    if immediate:
+        timely = stage.with_watermark(usable_ticks(ticks), "timestamp")
+        spreads = with_spreads(interval_matches(timely, STANDARD_PAIRS, tolerance_seconds), usd_krw)
+        return stage.append_to(spreads, INTERVAL_MATCHES.at(ticks.sparkSession, output), large_state=True)
+
+    def write(matches: DataFrame, batch_id: int) -> None:
+        INTERVAL_MATCHES.at(matches.sparkSession, output).append_batch(with_spreads(matches, usd_krw), batch_id)
+
+    return _start_matching(stage, ticks, interval_matches, write, tolerance_seconds)
 
 
 def start_spreads(
@@ -54,12 +60,11 @@ def start_spreads(
     tolerance_seconds: int = TOLERANCE_SECONDS,
     threshold_pct: float = THRESHOLD_PCT,
     usd_krw: float = FALLBACK_USD_KRW,
-    slice_seconds: int = SLICE_SECONDS,
     settings: StreamSettings = StreamSettings(),
 ) -> StreamJob:
     """Append each opportunity once no nearer tick can arrive, so that no row is ever superseded.
 
-    A row appears at most ``slice_seconds`` plus the tolerance plus the allowed lateness after its tick.
+    A row appears at most a slice plus the tolerance plus the allowed lateness after its tick.
     """
 
     def write(matches: DataFrame, batch_id: int) -> None:
@@ -67,7 +72,7 @@ def start_spreads(
         LIVE_OPPORTUNITIES.at(matches.sparkSession, output).append_batch(found, batch_id)
 
     stage = Stage(ticks.sparkSession, output, "spreads", settings)
-    return _start_matching(stage, ticks, write, tolerance_seconds, slice_seconds)
+    return _start_matching(stage, ticks, nearest_matches, write, tolerance_seconds)
 
 
 def start_feeds_to_gold(
@@ -77,7 +82,6 @@ def start_feeds_to_gold(
     output: str,
     tolerance_seconds: int = TOLERANCE_SECONDS,
     threshold_pct: float = THRESHOLD_PCT,
-    slice_seconds: int = SLICE_SECONDS,
     settings: StreamSettings = StreamSettings(),
 ) -> StreamJob:
     """The whole live system: one stage feeds the tick topics, another fills the opportunity table from them.
@@ -93,7 +97,7 @@ def start_feeds_to_gold(
     ingest = start_ingest(frames, subscriptions, output, settings=settings)
     try:
         stage = Stage(spark, output, "opportunities", settings)
-        detect = _start_matching(stage, published, write, tolerance_seconds, slice_seconds)
+        detect = _start_matching(stage, published, nearest_matches, write, tolerance_seconds)
     except BaseException:
         ingest.stop()
         raise
@@ -101,14 +105,19 @@ def start_feeds_to_gold(
 
 
 def _start_matching(
-    stage: Stage, ticks: DataFrame, write: Callable[[DataFrame, int], None], tolerance_seconds: int, slice_seconds: int
+    stage: Stage,
+    ticks: DataFrame,
+    find_matches: Callable[..., DataFrame],
+    write: Callable[[DataFrame, int], None],
+    tolerance_seconds: int,
 ) -> StreamJob:
-    """Hand each slice of event time's nearest matches to ``write`` once the watermark has passed it.
+    """Hand the matches of each slice of event time to ``write`` once the watermark has passed it.
 
     Ticks wait in sliding windows that reach the tolerance beyond their slice on both sides, so a closed
     window holds every possible partner of the slice's ticks. They wait in bundles by arrival, not by
     symbol, so a busy symbol weighs on no single task or state entry.
     """
+    slice_seconds = stage.settings.slice_seconds
     window = F.window("timestamp", f"{slice_seconds + 2 * tolerance_seconds} seconds", f"{slice_seconds} seconds")
     bundles = (
         stage.with_closing_watermark(usable_ticks(ticks), "timestamp")
@@ -120,7 +129,7 @@ def _start_matching(
         if closed.count() == 0:
             return
         settled = closed.select(F.col("window.start").alias("opened_at"), F.inline("ticks"))
-        matches = nearest_matches(settled, STANDARD_PAIRS, tolerance_seconds, scope=["opened_at"])
+        matches = find_matches(settled, STANDARD_PAIRS, tolerance_seconds, scope=["opened_at"])
         into_slice = seconds_between("opened_at", "timestamp_left") - tolerance_seconds
         write(matches.where((into_slice >= 0) & (into_slice < slice_seconds)).drop("opened_at"), batch_id)
 

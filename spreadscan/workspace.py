@@ -35,6 +35,10 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._location)
 
+    def file_bytes(self) -> int:
+        """The size if the path is a single file, otherwise 0."""
+        return self._fs.getFileStatus(self._location).getLen() if self._fs.isFile(self._location) else 0
+
     def children(self) -> list[str]:
         """Names of the entries directly inside; none if the folder is absent."""
         if not self.exists():

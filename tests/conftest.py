@@ -4,6 +4,18 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward import write_awkward_tables
+
+
+def pytest_addoption(parser):
+    parser.addoption("--thorough", action="store_true", help="also run every query on the sample and on empty tables")
+
+
+def pytest_collection_modifyitems(config, items):
+    if not config.getoption("--thorough"):
+        config.hook.pytest_deselected(items=[item for item in items if item.get_closest_marker("thorough")])
+        items[:] = [item for item in items if not item.get_closest_marker("thorough")]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -11,6 +23,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
@@ -29,6 +42,31 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_data(spark, tmp_path_factory) -> Path:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder)
+    return folder
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def fail_once(monkeypatch):
+    """Make the next call of ``owner.name`` raise, before or after it has done its work."""
+
+    def arm(owner, name: str, after: bool = False) -> None:
+        original = getattr(owner, name)
+
+        def failing(*args, **kwargs):
+            monkeypatch.setattr(owner, name, original)
+            if after:
+                original(*args, **kwargs)
+            raise RuntimeError("failure injected by the test")
+
+        monkeypatch.setattr(owner, name, failing)
+
+    return arm

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,6 +33,19 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
+def write_table(data_dir: Path, name: str, rows: Iterable[Sequence] | pa.Table) -> None:
+    """Add a file to an input table. It appears all at once, so a stream may be following the table."""
+    folder = data_dir / f"{name}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(name, rows), folder / ".incoming")
+    (folder / ".incoming").rename(folder / f"{len(list(folder.glob('*.parquet'))):04}.parquet")
+
+
+def data_files(folder: Path | str) -> set[Path]:
+    """The data files of a table. Every write gives them new names, so these show what was rewritten."""
+    return set(Path(folder).rglob("part-*"))
+
+
 def tick(seq: int, exchange: str, price: float | None, second: float | None, symbol: str | None = "AAA") -> tuple:
     return seq, exchange, symbol, price, "USDT" if exchange == "binance" else "KRW", at(second)
 
