@@ -87,7 +87,9 @@ def late_ticks(ticks: DataFrame, allowances_seconds: Sequence[int] = (0, 3, 10,
         for allowed in allowances_seconds
     ]
     per_exchange = clocked.groupBy("exchange").agg(
-        F.count("*").alias("tick_count"), F.max(lateness).alias("max_lateness_seconds"), F.array(*losses).alias("losses")
+        F.count("*").alias("tick_count"),
+        F.max(lateness).alias("max_lateness_seconds"),
+        F.array(*losses).alias("losses"),
     )
     return per_exchange.select("*", F.inline("losses")).select(
         "exchange", "allowed_seconds", "tick_count", "late_count", "max_lateness_seconds"

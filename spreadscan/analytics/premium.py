@@ -156,9 +156,8 @@ def _exponential_average(premiums: DataFrame, weight: float) -> DataFrame:
         return F.coalesce(weight * premium + retained * level, premium)
 
     points = F.sort_array(F.collect_list(F.struct("bucket_start", "premium_pct")))
-    hours = materialize(
-        premiums.groupBy(period_index("bucket_start", HOUR).alias("hour"), "symbol").agg(points.alias("points")), "hours"
-    )
+    by_hour = premiums.groupBy(period_index("bucket_start", HOUR).alias("hour"), "symbol").agg(points.alias("points"))
+    hours = materialize(by_hour, "hours")
     values = F.col("points.premium_pct")
     effect = F.struct(
         F.pow(F.lit(retained), F.size(values)).alias("decay"),

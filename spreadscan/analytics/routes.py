@@ -1,6 +1,6 @@
 """Trades that involve all exchanges at once rather than one pair."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadscan.analytics.series import closes
@@ -64,18 +64,18 @@ def round_trip_cycles(ticks: DataFrame, bucket_seconds: int = 10, min_factor: fl
     in the same currency, so no exchange rate is involved. It is listed from its alphabetically first
     exchange.
     """
-    legs = _best_legs(closes(ticks, bucket_seconds))
-    tours = legs.select(
-        "bucket_start", "all_legs", F.explode(F.filter("all_legs", lambda leg: leg["source"] < leg["target"])).alias("leg")
-    ).select("bucket_start", "all_legs", F.array("leg").alias("path"))
+    first_legs = F.filter("all_legs", lambda leg: leg["source"] < leg["target"])
+    tours = _best_legs(closes(ticks, bucket_seconds)).withColumn("first_leg", F.explode(first_legs))
+    tours = tours.select("bucket_start", "all_legs", F.array("first_leg").alias("path"))
 
     path = F.col("path")
     home, here = path[0]["source"], F.element_at(path, -1)["target"]
-    onward = F.filter(
-        "all_legs",
-        lambda leg: (leg["source"] == here) & (leg["target"] >= home) & ~F.array_contains(path["target"], leg["target"]),
-    )
-    longer = F.when(here == home, F.array(path)).otherwise(F.transform(onward, lambda leg: F.array_append(path, leg)))
+
+    def can_follow(leg: Column) -> Column:
+        return (leg["source"] == here) & (leg["target"] >= home) & ~F.array_contains(path["target"], leg["target"])
+
+    extended = F.transform(F.filter("all_legs", can_follow), lambda leg: F.array_append(path, leg))
+    longer = F.when(here == home, F.array(path)).otherwise(extended)
     for _ in range(ticks.select("exchange").distinct().count() - 1):
         tours = tours.withColumn("path", F.explode(longer))
 

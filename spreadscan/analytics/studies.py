@@ -2,10 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spreadscan.analytics.spreads import PAIR, SYMBOL_AND_PAIR, is_opportunity, nearest_matches, usable_ticks, with_spreads
+from spreadscan.analytics.spreads import (
+    PAIR,
+    SYMBOL_AND_PAIR,
+    is_opportunity,
+    nearest_matches,
+    usable_ticks,
+    with_spreads,
+)
 from spreadscan.functions.time import MICROS, period_index, seconds_between
 from spreadscan.market import FALLBACK_USD_KRW, STANDARD_PAIRS, THRESHOLD_PCT
 from spreadscan.operators.median import exact_median
@@ -103,7 +110,7 @@ def spread_anomalies(
         F.max("spread_pct").alias("highest"),
     )
 
-    def z_score(pct: str):
+    def z_score(pct: str) -> Column:
         return F.try_divide(F.col(pct) - F.col("history_mean"), F.col("history_deviation"))
 
     suspicious = _with_history(instants, history_seconds).where(

@@ -19,7 +19,7 @@ from spreadscan.jobs import backfill, captures, daily, listings, opportunities,
 from spreadscan.plans import named_queries
 from spreadscan.session import get_session
 from spreadscan.sinks.csv import write_spreads_csv
-from spreadscan.sinks.delivery import DeliveryPolicy, FolderDestination
+from spreadscan.sinks.delivery import DeliveryPolicy, FolderDestination, KinesisDestination
 from spreadscan.sinks.topics import KafkaTopics
 from spreadscan.sources.captures import read_capture_files
 from spreadscan.sources.kafka import read_kafka_records, stream_kafka_records
@@ -60,7 +60,7 @@ _OPTIONS = {
     "from-scratch": dict(action="store_true", help="don't continue a run that stopped half-way"),
     "kafka": dict(metavar="HOST:PORT", help="use the topics of these brokers"),
     "exchanges": dict(nargs="+", choices=market.EXCHANGES, default=market.EXCHANGES, help="feeds to ingest"),
-    "destination": dict(required=True, metavar="DIR", help="folder that receives the records"),
+    "destination": dict(required=True, help="a folder, or kinesis://STREAM"),
     "retry-wait": dict(type=float, default=DeliveryPolicy.first_wait_seconds, help="seconds before the first resend"),
     "immediate": dict(action="store_true", help="write each pair at once, at a higher cost"),
     "until": dict(
@@ -156,7 +156,7 @@ def _detect(spark, args):
     """Match the tick history, export all spreads as CSV and store the opportunities."""
     found = detect_spreads(read_table(spark, args.data, "ticks"), args.tolerance, args.rate, args.pairs)
     found = materialize(found, "spreads")
-    write_spreads_csv(found, f"{args.output}/spreads")
+    write_spreads_csv(found, (Folder(spark, args.output) / "spreads").next_numbered().path)
     opportunities.store_opportunities(found, args.output, args.threshold)
 
 
@@ -219,8 +219,12 @@ def _ingest(spark, args):
 
 @_stream("relay", "destination", "retry-wait", "kafka")
 def _relay(spark, args):
-    """Forward the tick topics to a downstream folder, keyed by symbol."""
-    destination = FolderDestination(Folder(spark, args.destination).create().uri)
+    """Forward the tick topics to a downstream stream or folder, keyed by symbol."""
+    scheme, _, stream = args.destination.partition("://")
+    if scheme == "kinesis":
+        destination = KinesisDestination(stream)
+    else:
+        destination = FolderDestination(Folder(spark, args.destination).create().uri)
     policy, settings = DeliveryPolicy(first_wait_seconds=args.retry_wait), _settings(args, relay.RELAY_SETTINGS)
     return relay.start_relay(_follow_topics(spark, args), destination, args.output, policy, settings=settings)
 
@@ -235,7 +239,9 @@ def _archive(spark, args):
 def _live_spreads(spark, args):
     """Match live ticks to their nearest counterpart and append the opportunities."""
     ticks = _follow(spark, args, "ticks")
-    return spreads.start_spreads(ticks, args.output, args.tolerance, args.threshold, args.rate, settings=_settings(args))
+    return spreads.start_spreads(
+        ticks, args.output, args.tolerance, args.threshold, args.rate, settings=_settings(args)
+    )
 
 
 @_stream("live-join", "tolerance", "rate", "immediate")
@@ -262,7 +268,9 @@ def _live_krw(spark, args):
 def _live_candles(spark, args):
     """Keep one-minute spread candles."""
     ticks = _follow(spark, args, "ticks")
-    return dashboards.start_spread_candles(ticks, args.output, args.tolerance, args.threshold, args.rate, _settings(args))
+    return dashboards.start_spread_candles(
+        ticks, args.output, args.tolerance, args.threshold, args.rate, _settings(args)
+    )
 
 
 @_stream("live-board", "rate")

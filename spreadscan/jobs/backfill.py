@@ -48,10 +48,10 @@ def backfill(frames: DataFrame, output: str, resume: bool = True) -> DataFrame:
 
 def _progress_folder(spark: SparkSession, output: str, resume: bool) -> Folder:
     runs = Folder(spark, output) / "checkpoints" / "backfill"
-    earlier = runs.children()
-    if resume and earlier and not (runs / earlier[-1] / _STAGES[-1]).exists():
-        return runs / earlier[-1]
-    return (runs / f"{int(earlier[-1]) + 1 if earlier else 0:08d}").create()
+    previous = runs.last_numbered()
+    if resume and previous is not None and not (previous / _STAGES[-1]).exists():
+        return previous
+    return runs.next_numbered().create()
 
 
 def _rebuild_ticks(frames: DataFrame, output: str, dates: Collection[date]) -> None:

@@ -18,7 +18,7 @@ from spreadscan.sinks.table import TableSpec
 from spreadscan.sources.captures import capture_line_ticks, parse_capture_lines
 from spreadscan.sources.records import tick_records
 from spreadscan.sources.schemas import SPREAD_FIELDS
-from spreadscan.workspace import materialize
+from spreadscan.workspace import Folder, materialize
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +46,7 @@ class Capture:
 class Analysis:
     """The matches of all captures, and the report tables by name, each with rows per capture."""
 
+    path: str
     spreads: DataFrame
     reports: dict[str, DataFrame]
 
@@ -53,9 +54,10 @@ class Analysis:
 def capture_ticks(
     records: DataFrame, output: str, start: datetime | None = None, seconds: int = CAPTURE_SECONDS
 ) -> Capture:
-    """Save the ticks appended to the topics in ``seconds`` from ``start`` as CSV in ``<output>/capture``.
+    """Save the ticks appended to the topics in ``seconds`` from ``start`` as CSV, the end excluded.
 
-    Without a start, the capture begins with the earliest record. The end is excluded.
+    Without a start, the capture begins with the earliest record. Each capture gets a new numbered
+    folder in ``<output>/captures``.
     """
     if start is None:
         begin = F.timestamp_micros(F.lit(records.agg(F.unix_micros(F.min("appended_at"))).first()[0]).cast("long"))
@@ -64,7 +66,7 @@ def capture_ticks(
     in_period = (F.col("appended_at") >= begin) & (F.col("appended_at") < shifted(begin, seconds))
     decoded = materialize(tick_records(records.where(in_period)), "records")
 
-    path = f"{output}/capture"
+    path = (Folder(records.sparkSession, output) / "captures").next_numbered().path
     write_ticks_csv(decoded.where("decodable"), path, order="record_id")
     counts = decoded.groupBy("decodable", "exchange").agg(F.count("*").alias("records")).collect()
     capture = Capture(
@@ -98,7 +100,8 @@ def analyze_captures(
 ) -> Analysis:
     """Find the spreads of every capture on its own, all captures in one pass.
 
-    The matches go to ``<output>/spreads`` as CSV, and the report tables to ``<output>/reports``.
+    A new numbered folder in ``<output>/analyses`` gets the matches as CSV in ``spreads``, and the
+    report tables in ``reports``.
     """
     spark = lines.sparkSession
     ticks = capture_line_ticks(import_captures(lines, output))
@@ -113,10 +116,11 @@ def analyze_captures(
         "top_symbols": reports.top_symbols(spreads, scope=_PER_CAPTURE),
         "top_opportunities": reports.top_opportunities(spreads, threshold_pct=threshold_pct, scope=_PER_CAPTURE),
     }
-    tables = {name: TableSpec(f"reports/{name}", rows.schema.toDDL()).at(spark, output) for name, rows in figures.items()}
+    path = (Folder(spark, output) / "analyses").next_numbered().path
+    tables = {name: TableSpec(f"reports/{name}", rows.schema.toDDL()).at(spark, path) for name, rows in figures.items()}
     run_together(
         spark,
-        partial(write_spreads_csv, spreads, f"{output}/spreads", _PER_CAPTURE),
+        partial(write_spreads_csv, spreads, f"{path}/spreads", _PER_CAPTURE),
         *[partial(tables[name].replace, rows) for name, rows in figures.items()],
     )
-    return Analysis(spreads, {name: table.read() for name, table in tables.items()})
+    return Analysis(path, spreads, {name: table.read() for name, table in tables.items()})

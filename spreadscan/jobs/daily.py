@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadscan.analytics.opportunities import daily_stats
@@ -43,5 +43,5 @@ def upsert_daily_stats(
     return marked.select(*table.columns, action.alias("action"))
 
 
-def _midnight(day: date, zone: str):
+def _midnight(day: date, zone: str) -> Column:
     return F.to_utc_timestamp(F.lit(f"{day.isoformat()}T00:00:00Z").cast("timestamp"), zone)

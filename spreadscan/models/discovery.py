@@ -14,7 +14,7 @@ from itertools import combinations_with_replacement, permutations
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadscan.analytics.premium import MAX_PLAUSIBLE_PCT
@@ -53,7 +53,8 @@ def price_discovery_shares(
     observations, names = _observations(ticks, lags, max_age_seconds)
     # Centring within each hour lets the usual level of the premium wander over time.
     products = [
-        F.sum(F.col(a) * F.col(b)) - F.sum(a) * F.sum(b) / F.count("*") for a, b in combinations_with_replacement(names, 2)
+        F.sum(F.col(a) * F.col(b)) - F.sum(a) * F.sum(b) / F.count("*")
+        for a, b in combinations_with_replacement(names, 2)
     ]
     hours = observations.groupBy(BLOCK, "symbol").agg(F.count("*").alias("n"), F.array(*products).alias("products"))
     symbols = hours.groupBy("symbol").agg(
@@ -86,10 +87,10 @@ def _observations(ticks: DataFrame, lags: int, max_age_seconds: int) -> tuple[Da
     )
     in_order = Window.partitionBy(BLOCK, "symbol").orderBy("timestamp")
 
-    def back(name: str, rows: int):
+    def back(name: str, rows: int) -> Column:
         return F.lag(name, rows).over(in_order) if rows else F.col(name)
 
-    def steps(lag: int) -> dict:
+    def steps(lag: int) -> dict[str, Column]:
         return {f"step_{lag}_{name}": back(name, lag) - back(name, lag + 1) for name in EXCHANGES}
 
     gaps = {f"gap_{name}": back(name, 1) - back(EXCHANGES[0], 1) for name in EXCHANGES[1:]}

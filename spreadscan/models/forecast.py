@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from spreadscan.functions.time import shifted
 from spreadscan.models.holdout import DEFAULT_CUTOFF, RECENT_MEANS, Evaluation, evaluate, with_history_and_outcome
-from spreadscan.workspace import materialize
+from spreadscan.workspace import Folder, materialize
 
 HORIZON_SECONDS = 60
 
 
 def train_forecast(premiums: DataFrame, output: str, cutoff: datetime = DEFAULT_CUTOFF) -> Evaluation:
-    """Learn from outcomes known before ``cutoff``, save the model, and forecast the buckets from then on."""
+    """Learn from outcomes known before ``cutoff``, save a new model, and forecast the buckets from then on."""
     known = with_history_and_outcome(premiums, HORIZON_SECONDS).where(F.col("later_pct").isNotNull())
     examples = _with_features(materialize(known, "examples"))
     training = examples.where(shifted("bucket_start", HORIZON_SECONDS) < cutoff)
@@ -27,8 +27,9 @@ def train_forecast(premiums: DataFrame, output: str, cutoff: datetime = DEFAULT_
     model, path = None, None
     if not training.isEmpty():
         labelled = training.withColumn("label", F.col("later_pct") - F.col("premium_pct"))
-        model, path = LinearRegression(solver="normal", regParam=0.01).fit(labelled), f"{output}/models/premium_forecast"
-        model.write().overwrite().save(path)
+        model = LinearRegression(solver="normal", regParam=0.01).fit(labelled)
+        path = (Folder(premiums.sparkSession, output) / "models" / "premium_forecast").next_numbered().path
+        model.save(path)
 
     scored = _forecast(examples.where(F.col("bucket_start") >= cutoff), model)
     return evaluate(scored, path, F.col("actual_pct"), F.col("forecast_pct"), baseline=F.col("premium_pct"))
@@ -42,7 +43,8 @@ def apply_forecast(premiums: DataFrame, model_path: str) -> DataFrame:
 
 def _with_features(rows: DataFrame) -> DataFrame:
     premium = F.col("premium_pct")
-    return rows.withColumn("features", array_to_vector(F.array(premium, *[F.col(mean) - premium for mean in RECENT_MEANS])))
+    distances = [F.col(mean) - premium for mean in RECENT_MEANS]
+    return rows.withColumn("features", array_to_vector(F.array(premium, *distances)))
 
 
 def _forecast(rows: DataFrame, model: LinearRegressionModel | None) -> DataFrame:

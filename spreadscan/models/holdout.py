@@ -51,7 +51,9 @@ def with_history_and_outcome(premiums: DataFrame, horizon_seconds: int) -> DataF
     )
 
 
-def evaluate(scored: DataFrame, model_path: str | None, truth: Column, prediction: Column, baseline: Column) -> Evaluation:
+def evaluate(
+    scored: DataFrame, model_path: str | None, truth: Column, prediction: Column, baseline: Column
+) -> Evaluation:
     errors = scored.agg(*[F.avg((guess - truth) ** 2) for guess in (prediction, baseline)]).first()
     log.info("%s: held-out mean squared error %s, baseline %s", model_path or "no training data", *errors)
     return Evaluation(scored, model_path, *errors)

@@ -15,13 +15,13 @@ from spreadscan.analytics.premium import BUCKET_SECONDS
 from spreadscan.functions.prices import opportunity_sign
 from spreadscan.market import THRESHOLD_PCT
 from spreadscan.models.holdout import DEFAULT_CUTOFF, RECENT_MEANS, Evaluation, evaluate, with_history_and_outcome
-from spreadscan.workspace import materialize
+from spreadscan.workspace import Folder, materialize
 
 _EVEN_ODDS = 0.5
 
 
 def train_persistence(premiums: DataFrame, output: str, cutoff: datetime = DEFAULT_CUTOFF) -> Evaluation:
-    """Learn from the opportunities before ``cutoff``, save the model, and score those from then on."""
+    """Learn from the opportunities before ``cutoff``, save a new model, and score those from then on."""
     examples = _with_features(materialize(_open_buckets(premiums).where(F.col("persisted").isNotNull()), "examples"))
     outcome = F.col("persisted").cast("double")
     training = examples.where(F.col("bucket_start") < cutoff).withColumn("label", outcome)
@@ -29,8 +29,9 @@ def train_persistence(premiums: DataFrame, output: str, cutoff: datetime = DEFAU
 
     model, path = None, None
     if share is not None:
-        model, path = LogisticRegression(regParam=0.005, tol=1e-5).fit(training), f"{output}/models/persistence"
-        model.write().overwrite().save(path)
+        model = LogisticRegression(regParam=0.005, tol=1e-5).fit(training)
+        path = (Folder(premiums.sparkSession, output) / "models" / "persistence").next_numbered().path
+        model.save(path)
 
     scored = _score(examples.where(F.col("bucket_start") >= cutoff), model)
     return evaluate(scored, path, outcome, F.col("probability"), baseline=F.lit(_EVEN_ODDS if share is None else share))
@@ -51,7 +52,9 @@ def _with_features(rows: DataFrame) -> DataFrame:
     """Features are in units of the threshold, and turned so that the opportunity's direction is positive."""
     size, direction = F.abs("premium_pct") / THRESHOLD_PCT, F.signum("premium_pct")
     # Beyond twice the threshold, or past the opposite one, a trailing mean says nothing more.
-    standing = [F.greatest(F.lit(-1), F.least(F.lit(2), F.col(mean) * direction / THRESHOLD_PCT)) for mean in RECENT_MEANS]
+    standing = [
+        F.greatest(F.lit(-1), F.least(F.lit(2), F.col(mean) * direction / THRESHOLD_PCT)) for mean in RECENT_MEANS
+    ]
     features = F.array(
         F.log(size),
         F.log(size - 0.95),

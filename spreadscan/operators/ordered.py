@@ -49,7 +49,8 @@ def with_ranges(
 def _with_bucket(rows: DataFrame, name: str, value: Column, edges: Sequence[float]) -> DataFrame:
     splits = [-math.inf, *sorted(set(edges)), math.inf]
     buckets = Bucketizer(splits=splits, inputCol="_value", outputCol="_bucket", handleInvalid="keep")
-    return buckets.transform(rows.withColumn("_value", value)).select(*rows.columns, F.col("_bucket").cast("long").alias(name))
+    bucketed = buckets.transform(rows.withColumn("_value", value))
+    return bucketed.select(*rows.columns, F.col("_bucket").cast("long").alias(name))
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,9 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def named_queries() -> dict[str, Query]:
     """All queries by name: the public functions of this package's modules."""
-    modules = [importlib.import_module(f"{__name__}.{info.name}") for info in pkgutil.iter_modules(__path__) if not info.ispkg]
+    modules = [
+        importlib.import_module(f"{__name__}.{info.name}") for info in pkgutil.iter_modules(__path__) if not info.ispkg
+    ]
     return {
         name: function
         for module in modules

@@ -102,7 +102,9 @@ def merge_late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     ticks = materialize(late_ticks.with_lateness_mark(read_table(spark, data_dir, "ticks")), "ticks")
     late_ticks.load_spreads(ticks.where(~F.col("is_late")), output)
     corrections = late_ticks.merge_late_ticks(ticks, ticks.where("is_late"), output)
-    return corrections.select("seq_left", "exchange_right", "symbol", "action", "old_seq_right", "seq_right", "spread_pct")
+    return corrections.select(
+        "seq_left", "exchange_right", "symbol", "action", "old_seq_right", "seq_right", "spread_pct"
+    )
 
 
 def tolerance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

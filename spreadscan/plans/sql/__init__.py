@@ -15,4 +15,6 @@ def statement(name: str) -> str:
 
 
 def statement_names() -> set[str]:
-    return {file.name.removesuffix(".sql") for file in resources.files(__name__).iterdir() if file.name.endswith(".sql")}
+    return {
+        file.name.removesuffix(".sql") for file in resources.files(__name__).iterdir() if file.name.endswith(".sql")
+    }

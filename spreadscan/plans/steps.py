@@ -30,12 +30,13 @@ def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pairs_of_kind(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    return core.exchange_pairs(read_table(spark, data_dir, "ticks")).where(F.col("pair_kind") == kind).select(*core.PAIR)
+    pairs = core.exchange_pairs(read_table(spark, data_dir, "ticks"))
+    return pairs.where(F.col("pair_kind") == kind).select(*core.PAIR)
 
 
 def read_raw_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed frames with their payload as text, null where it is not UTF-8."""
-    return frames.with_frame_text(read_table(spark, data_dir, "feed_frames")).drop("payload")
+    return frames.with_frame_text(read_table(spark, data_dir, "feed_frames", for_parsing=False)).drop("payload")
 
 
 def binance_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +77,8 @@ def bithumb_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def symbol_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's universe: the first hundred symbols that upbit and binance share."""
-    return universe.common_symbols(_runs(spark, data_dir)).where("in_universe").select("run_id", "symbol", "sort_position")
+    common = universe.common_symbols(_runs(spark, data_dir))
+    return common.where("in_universe").select("run_id", "symbol", "sort_position")
 
 
 def three_way_symbols(spark: SparkSession, data_dir: str) -> DataFrame:

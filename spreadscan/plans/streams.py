@@ -15,18 +15,11 @@ from spreadscan.sinks.topics import TopicFolders
 from spreadscan.sources.listings import parse_listings
 from spreadscan.sources.records import decode_records
 from spreadscan.sources.schemas import TICK_FIELDS
-from spreadscan.sources.tables import read_table, stream_table
+from spreadscan.sources.tables import read_table, stream_backlog
 from spreadscan.streaming import alerts, archive, conversion, dashboards, ingest, monitors, relay, spreads
 from spreadscan.streaming.runtime import BACKLOG
 from spreadscan.workspace import Folder, materialize, new_output
 
-_BATCH_BYTES_PER_CORE = 64 << 20
-
-
-def _in_portions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as a stream of bounded micro-batches, for jobs to which the order of files is all the same."""
-    return stream_table(spark, data_dir, name, _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
-
 
 def _subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_subscriptions(lookup_runs(parse_listings(read_table(spark, data_dir, "listing_snapshots"))))
@@ -34,7 +27,7 @@ def _subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _published(spark: SparkSession, data_dir: str, exchanges: Sequence[str]) -> DataFrame:
     output = new_output(spark, "ingest")
-    frames = stream_table(spark, data_dir, "feed_frames")
+    frames = stream_backlog(spark, data_dir, "feed_frames", order="seq")
     ingest.start_ingest(frames, _subscriptions(spark, data_dir), output, exchanges, settings=BACKLOG).finish()
     records = decode_records(TopicFolders(spark, output).read())
     return records.select("seq", "topic", F.col("record_key").cast("string"), *TICK_FIELDS)
@@ -63,7 +56,7 @@ def stream_ingest_bithumb(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on the ticks that change their market's price, with the previous price."""
     output = new_output(spark, "price_changes")
-    ingest.start_price_changes(stream_table(spark, data_dir, "ticks"), output, BACKLOG).finish()
+    ingest.start_price_changes(stream_backlog(spark, data_dir, "ticks", order="seq"), output, BACKLOG).finish()
     return ingest.PRICE_CHANGES.at(spark, output).read()
 
 
@@ -75,7 +68,7 @@ def stream_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     answers = materialize(refusal_answers(read_table(spark, data_dir, "put_refusals"), policy.max_attempts), "answers")
     destination = RecordedRefusals(FolderDestination((Folder(spark, output) / "downstream").create().uri))
     settings = replace(relay.RELAY_SETTINGS, lateness_seconds=BACKLOG.lateness_seconds)
-    records = _in_portions(spark, data_dir, "topic_records")
+    records = stream_backlog(spark, data_dir, "topic_records")
     relay.start_relay(records, destination, output, policy, answers, settings).finish()
     outcomes = relay.OUTCOMES.at(spark, output).read()
     return outcomes.select("record_id", "partition_key", "data", "status", "attempts", "error_code")
@@ -84,21 +77,21 @@ def stream_relay(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the topics, each record once, and summarise the archive per topic, symbol and day."""
     output = new_output(spark, "archive")
-    archive.start_archive(_in_portions(spark, data_dir, "topic_records"), output, BACKLOG).finish()
+    archive.start_archive(stream_backlog(spark, data_dir, "topic_records"), output, BACKLOG).finish()
     return archive.archive_summary(archive.ARCHIVE.at(spark, output).read())
 
 
 def stream_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the feeds on symbol within three seconds either way, and price every pair."""
     output = new_output(spark, "interval_join")
-    spreads.start_interval_join(_in_portions(spark, data_dir, "ticks"), output, settings=BACKLOG).finish()
+    spreads.start_interval_join(stream_backlog(spark, data_dir, "ticks"), output, settings=BACKLOG).finish()
     return spreads.INTERVAL_MATCHES.at(spark, output).read()
 
 
 def stream_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match ticks to their nearest counterpart and keep the spreads of at least one percent."""
     output = new_output(spark, "spreads")
-    spreads.start_spreads(_in_portions(spark, data_dir, "ticks"), output, settings=BACKLOG).finish()
+    spreads.start_spreads(stream_backlog(spark, data_dir, "ticks"), output, settings=BACKLOG).finish()
     return spreads.LIVE_OPPORTUNITIES.at(spark, output).read()
 
 
@@ -106,7 +99,7 @@ def stream_feeds_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run raw frames through the tick topics into the opportunity table, at the cached rates."""
     output = new_output(spark, "live")
     spreads.start_feeds_to_gold(
-        stream_table(spark, data_dir, "feed_frames"),
+        stream_backlog(spark, data_dir, "feed_frames", order="seq"),
         _subscriptions(spark, data_dir),
         lambda session: read_table(session, data_dir, "exchange_rates"),
         output,
@@ -118,7 +111,7 @@ def stream_feeds_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ticks_to_krw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert a stream of ticks to KRW against a stream of rates, by event time."""
     output = new_output(spark, "conversion")
-    ticks, rates = (_in_portions(spark, data_dir, name) for name in ("ticks", "exchange_rates"))
+    ticks, rates = (stream_backlog(spark, data_dir, name) for name in ("ticks", "exchange_rates"))
     conversion.start_ticks_to_krw(ticks, rates, output, BACKLOG).finish()
     converted = conversion.KRW_TICKS.at(spark, output).read()
     return converted.select("seq", "exchange", "symbol", "timestamp", "rate_id", "usd_krw", "price_krw")
@@ -127,21 +120,21 @@ def stream_ticks_to_krw(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_spread_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one-minute candles of the spread per symbol and pair."""
     output = new_output(spark, "candles")
-    dashboards.start_spread_candles(_in_portions(spark, data_dir, "ticks"), output, settings=BACKLOG).finish()
+    dashboards.start_spread_candles(stream_backlog(spark, data_dir, "ticks"), output, settings=BACKLOG).finish()
     return dashboards.SPREAD_CANDLES.at(spark, output).read().drop("date")
 
 
 def stream_price_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a board of each market's latest price and premium."""
     output = new_output(spark, "board")
-    dashboards.start_price_board(_in_portions(spark, data_dir, "ticks"), output, settings=BACKLOG).finish()
+    dashboards.start_price_board(stream_backlog(spark, data_dir, "ticks"), output, settings=BACKLOG).finish()
     return dashboards.PRICE_BOARD.at(spark, output).read().drop("shard")
 
 
 def stream_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the opportunity figures per symbol and Korean calendar day."""
     output = new_output(spark, "daily")
-    opportunities = _in_portions(spark, data_dir, "stored_opportunities")
+    opportunities = stream_backlog(spark, data_dir, "stored_opportunities")
     dashboards.start_daily_stats(opportunities, output, settings=BACKLOG).finish()
     return dashboards.LOCAL_DAILY_STATS.at(spark, output).read()
 
@@ -149,7 +142,7 @@ def stream_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_opportunity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group opportunities into sessions per symbol and route, which a quiet minute ends."""
     output = new_output(spark, "sessions")
-    opportunities = _in_portions(spark, data_dir, "stored_opportunities")
+    opportunities = stream_backlog(spark, data_dir, "stored_opportunities")
     alerts.start_opportunity_sessions(opportunities, output, settings=BACKLOG).finish()
     return alerts.SESSIONS.at(spark, output).read()
 
@@ -157,19 +150,20 @@ def stream_opportunity_sessions(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise alerts with a five-minute cooldown per symbol and route."""
     output = new_output(spark, "alerts")
-    alerts.start_alerts(stream_table(spark, data_dir, "stored_opportunities"), output, settings=BACKLOG).finish()
+    opportunities = stream_backlog(spark, data_dir, "stored_opportunities", order="id")
+    alerts.start_alerts(opportunities, output, settings=BACKLOG).finish()
     return alerts.ALERTS.at(spark, output).read()
 
 
 def stream_feed_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticks, active symbols and bad prices per feed over a minute that slides every 15 seconds."""
     output = new_output(spark, "feed_rates")
-    monitors.start_feed_rates(_in_portions(spark, data_dir, "ticks"), output, settings=BACKLOG).finish()
+    monitors.start_feed_rates(stream_backlog(spark, data_dir, "ticks"), output, settings=BACKLOG).finish()
     return monitors.FEED_RATES.at(spark, output).read()
 
 
 def stream_stale_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warn of markets that have gone over a minute without a tick, and note when they resume."""
     output = new_output(spark, "stale_symbols")
-    monitors.start_stale_symbols(_in_portions(spark, data_dir, "ticks"), output, settings=BACKLOG).finish()
+    monitors.start_stale_symbols(stream_backlog(spark, data_dir, "ticks"), output, settings=BACKLOG).finish()
     return monitors.stale_warnings(monitors.MARKET_ACTIVITY.at(spark, output).read())

@@ -29,7 +29,9 @@ def write_tick_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the stored ticks onto their exchanges' topics, and read the records back as text."""
     folders = TopicFolders(spark, new_output(spark, "replay"))
     folders.publish(read_table(spark, data_dir, "ticks"), batch_id=0)
-    return folders.read().select("seq", "topic", *[F.col(name).cast("string") for name in ("record_key", "record_value")])
+    return folders.read().select(
+        "seq", "topic", *[F.col(name).cast("string") for name in ("record_key", "record_value")]
+    )
 
 
 def offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:

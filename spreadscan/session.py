@@ -21,6 +21,11 @@ def get_session(name: str = "spreadscan") -> SparkSession:
     )
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process rather than on a cluster."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the duration of the block."""

@@ -1,4 +1,7 @@
-"""Headered UTF-8 CSV files of ticks and of spreads. An empty input writes nothing."""
+"""Headered UTF-8 CSV files of ticks and of spreads.
+
+A writer makes a new folder of part files and refuses one that exists. An empty input writes nothing.
+"""
 
 from collections.abc import Sequence
 
@@ -34,4 +37,4 @@ def read_written_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def _write(rows: DataFrame, path: str) -> None:
-    rows.write.options(**_OPTIONS).csv(path, mode="overwrite")
+    rows.write.options(**_OPTIONS).csv(path)

@@ -1,11 +1,13 @@
 """Send records to a downstream service in chunks, and resend those that it refuses."""
 
+import importlib
 import sys
 import time
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from functools import cached_property
+from typing import Any, Protocol
 
 import pyarrow as pa
 import pyarrow.fs
@@ -54,6 +56,29 @@ class FolderDestination:
         return [None] * chunk.num_rows
 
 
+class KinesisDestination:
+    """An Amazon Kinesis stream. Executors need ``boto3``, which finds region and credentials by itself."""
+
+    # The service rejects a whole call that holds an empty key.
+    _EMPTY_KEY = "-"
+
+    def __init__(self, stream: str, connect: Callable[[], Any] | None = None):
+        self._stream = stream
+        self._connect = connect or (lambda: importlib.import_module("boto3").client("kinesis"))
+
+    @cached_property
+    def _client(self) -> Any:
+        return self._connect()
+
+    def __call__(self, chunk: pa.RecordBatch, attempt: int) -> list[str | None]:
+        records = [
+            {"PartitionKey": key or self._EMPTY_KEY, "Data": data.encode()}
+            for key, data in zip(chunk["partition_key"].to_pylist(), chunk["data"].to_pylist())
+        ]
+        answers = self._client.put_records(StreamName=self._stream, Records=records)["Records"]
+        return [answer.get("ErrorCode") for answer in answers]
+
+
 @dataclass(frozen=True)
 class RecordedRefusals:
     """Replays a destination's recorded refusals, which each row carries as ``answers``, one per attempt.

@@ -1,4 +1,8 @@
-"""Parquet tables with writes that can be repeated safely. Each table has one writer at a time."""
+"""Parquet tables with writes that can be repeated safely.
+
+Each table has one writer at a time. A folder that holds anything the library did not put there is never
+written to, so a mistaken output path can't cost data.
+"""
 
 import random
 from collections.abc import Collection
@@ -23,16 +27,17 @@ class TableSpec:
     partition_by: tuple[str, ...] = ()
 
     def at(self, spark: SparkSession, root: str) -> "Table":
-        return Table(self, Folder(spark, root) / self.name)
+        return Table(self, Folder(spark, root))
 
 
 class Table:
-    """A ``TableSpec`` in a folder. Below, a *partition* is a value of the first layout column."""
+    """A ``TableSpec`` under an output folder. Below, a *partition* is a value of the first layout column."""
 
-    def __init__(self, spec: TableSpec, folder: Folder):
+    def __init__(self, spec: TableSpec, root: Folder):
         self.spec = spec
-        self.folder = folder
-        self._spark = folder.spark
+        self.folder = root / spec.name
+        self._ownership = root / "_tables" / spec.name
+        self._spark = root.spark
         self._no_rows = self._spark.createDataFrame([], spec.schema).limit(0)
         self.columns = self._no_rows.columns
 
@@ -40,6 +45,13 @@ class Table:
         """Whether nothing has been written yet."""
         return all(name.startswith(("_", ".")) for name in self.folder.children())
 
+    def claim(self) -> None:
+        """Record that the folder is this table's, or refuse if it already holds something else."""
+        if not self._ownership.exists():
+            if self.folder.children():
+                raise FileExistsError(f"{self.folder.path} exists and is not a table of this library")
+            self._ownership.create()
+
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The rows as of now, of all partitions or of the given ones."""
         if not self.folder.exists():
@@ -84,6 +96,7 @@ class Table:
         """Add a micro-batch as a whole, unless it is there already, and return it as stored."""
         target = self.folder / f"{BATCH_ID}={batch_id}"
         if not target.exists():
+            self.claim()
             staged = ScratchFolder(self.folder, "_batch")
             columns = [name for name in self.columns if name != BATCH_ID]
             rows.select(columns).write.parquet(staged.path, mode="append")
@@ -135,6 +148,7 @@ class Table:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Check ``rows`` against the declared types; gather small partitions and split large ones."""
+        self.claim()
         typed = rows.select(self.columns).to(self._no_rows.schema)
         layout = self.spec.partition_by
         return typed.hint("rebalance", *layout).write.partitionBy(*layout) if layout else typed.write

@@ -80,6 +80,9 @@ def kafka_messages(ticks: DataFrame) -> DataFrame:
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .select(
-            "topic", F.col("record_key").alias("key"), F.col("record_value").alias("value"), F.array(header).alias("headers")
+            "topic",
+            F.col("record_key").alias("key"),
+            F.col("record_value").alias("value"),
+            F.array(header).alias("headers"),
         )
     )

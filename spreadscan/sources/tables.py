@@ -1,6 +1,7 @@
 """Read the input tables of a data folder, where each is a Parquet file or folder ``<name>.parquet``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from spreadscan.sources.schemas import INPUT_TABLES
 from spreadscan.workspace import Folder
@@ -9,6 +10,8 @@ from spreadscan.workspace import Folder
 _RAW_TABLES = ("feed_frames", "topic_records", "capture_lines", "listing_snapshots")
 _WORTH_SPREADING_BYTES = range(256 << 10, 128 << 20)
 
+_BATCH_BYTES_PER_CORE = 64 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str, for_parsing: bool = True) -> DataFrame:
     """A table with its declared schema. Turn ``for_parsing`` off if its payloads will not be parsed."""
@@ -20,8 +23,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, for_parsing: bool
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None) -> DataFrame:
     """Follow a table as files are added to it, oldest file first.
 
-    ``batch_bytes`` bounds a micro-batch. Without it, all waiting files form one micro-batch, which is
-    what jobs that depend on arrival order need for a backlog whose files are in no particular order.
+    ``batch_bytes`` bounds a micro-batch. Without it, all waiting files form one.
     """
     reader = spark.readStream.schema(INPUT_TABLES[name])
     if batch_bytes is not None:
@@ -31,6 +33,33 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
     return _on_all_cores(rows, Folder(spark, f"{data_dir}/{name}.parquet")) if name in _RAW_TABLES else rows
 
 
+def stream_backlog(
+    spark: SparkSession, data_dir: str, name: str, order: str | None = None, batch_bytes: int | None = None
+) -> DataFrame:
+    """A stored table as a stream, in micro-batches sized for the cluster.
+
+    A job that depends on arrival ``order`` names that column. If the files were not written in that
+    order, they all form one micro-batch, within which the job sorts in parallel.
+    """
+    limit = batch_bytes or _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    fits = Folder(spark, f"{data_dir}/{name}.parquet").total_bytes() <= limit
+    at_once = fits or (order is not None and not _written_in_order(spark, data_dir, name, order))
+    return stream_table(spark, data_dir, name, None if at_once else limit)
+
+
+def _written_in_order(spark: SparkSession, data_dir: str, name: str, order: str) -> bool:
+    """Whether every file is newer than the one before it and starts behind that one's last row."""
+    written_at = F.unix_millis("_metadata.file_modification_time").alias("written_at")
+    files = (
+        read_table(spark, data_dir, name, for_parsing=False)
+        .groupBy("_metadata.file_path", written_at)
+        .agg(F.min(order).alias("first"), F.max(order).alias("last"))
+    )
+    by_age = Window.orderBy("written_at")
+    clash = (F.lag("written_at").over(by_age) == F.col("written_at")) | (F.lag("last").over(by_age) >= F.col("first"))
+    return files.withColumn("clash", clash).where("clash").isEmpty()
+
+
 def _on_all_cores(rows: DataFrame, table: Folder) -> DataFrame:
     """A table that is one file of about one row group would be parsed by a single task."""
     if table.file_bytes() in _WORTH_SPREADING_BYTES:

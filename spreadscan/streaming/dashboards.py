@@ -124,7 +124,9 @@ def start_spread_candles(
 def _around(history: Table, batch: DataFrame, seconds: int) -> DataFrame:
     """A superset of the stored ticks within ``seconds`` of the batch's, chosen so that files are skipped."""
     first, last = batch.agg(F.unix_micros(F.min("timestamp")), F.unix_micros(F.max("timestamp"))).first()
-    bounds = [shifted(F.timestamp_micros(F.lit(end).cast("long")), by) for end, by in ((first, -seconds), (last, seconds))]
+    bounds = [
+        shifted(F.timestamp_micros(F.lit(end).cast("long")), by) for end, by in ((first, -seconds), (last, seconds))
+    ]
     dates = F.array(*[utc_date(shifted("timestamp", by)) for by in (-seconds, seconds)])
     touched = history.partitions_of(batch.select(F.explode(dates).alias("date")))
     return history.read(touched).where(F.col("timestamp").between(*bounds))

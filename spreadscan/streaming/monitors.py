@@ -91,7 +91,9 @@ def stale_warnings(activity: DataFrame) -> DataFrame:
 
 
 def _revised_spells(stored: DataFrame, ticks: DataFrame, silence_seconds: int, clock_micros: int) -> DataFrame:
-    last_tick = F.struct(F.col("timestamp").alias("last_seen"), F.col("seq").alias("last_seq"), F.col("price").alias("last_price"))
+    last_tick = F.struct(
+        F.col("timestamp").alias("last_seen"), F.col("seq").alias("last_seq"), F.col("price").alias("last_price")
+    )
     # No silence fits inside a period of its own length, so each period's ticks are one spell already.
     periods = ticks.groupBy(period_index("timestamp", silence_seconds), *MARKET).agg(
         F.min("timestamp").alias("first_seen"), F.max(last_tick).alias("last")

@@ -3,7 +3,7 @@
 import logging
 from collections import Counter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadscan.functions.json import utf8_text
@@ -65,7 +65,9 @@ def start_relay(
         messages = batch.where(F.col("data").isNotNull()).select("record_id", "partition_key", "data")
         if attachments is not None:
             messages = messages.join(attachments, "record_id", "left")
-        skipped = batch.where(F.col("data").isNull()).withColumns({"status": F.lit("undecodable"), "attempts": F.lit(0)})
+        skipped = batch.where(F.col("data").isNull()).withColumns(
+            {"status": F.lit("undecodable"), "attempts": F.lit(0)}
+        )
         outcomes = deliver_records(messages, destination, policy).unionByName(skipped, allowMissingColumns=True)
         stored = OUTCOMES.at(batch.sparkSession, output).append_batch(outcomes, batch_id)
         counts = stored.agg(*_counts()).first()
@@ -84,7 +86,7 @@ def relay_report(spark: SparkSession, output: str) -> DataFrame:
     return OUTCOMES.at(spark, output).read().rollup(BATCH_ID).agg(*_counts())
 
 
-def _counts():
+def _counts() -> tuple[Column, ...]:
     status = F.col("status")
     return (
         F.count_if(status != "undecodable").alias("offered"),

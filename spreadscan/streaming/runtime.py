@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spreadscan.functions.time import DAY
-from spreadscan.session import temporary_settings
+from spreadscan.session import is_local, temporary_settings
 from spreadscan.sinks.table import Table
 from spreadscan.workspace import Folder, scratch_scope
 
@@ -74,6 +74,7 @@ class Stage:
 
     def append_to(self, rows: DataFrame, table: Table, large_state: bool = False) -> "StreamJob":
         """Start appending ``rows`` to ``table``, exactly once."""
+        table.claim()
         writer = rows.select(table.columns).writeStream.format("parquet").option("path", table.folder.path)
         return self._start(writer, large_state)
 
@@ -103,8 +104,10 @@ class Stage:
 
     def _start(self, writer: DataStreamWriter, large_state: bool) -> "StreamJob":
         """Start with defaults for what the session leaves unset. A query keeps its own copy of them."""
+        # State keeps its number of partitions for life, and a cluster may still be starting its executors.
+        partitions = max(self._spark.sparkContext.defaultParallelism, 1 if is_local(self._spark) else 200)
         defaults = {
-            "spark.sql.shuffle.partitions": str(self._spark.sparkContext.defaultParallelism),
+            "spark.sql.shuffle.partitions": str(partitions),
             "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
             **(_ROCKSDB if large_state else {}),
         }

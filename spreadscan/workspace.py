@@ -8,6 +8,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spreadscan.session import is_local
+
 _scoped_scratch: ContextVar[list["ScratchFolder"] | None] = ContextVar("scoped_scratch", default=None)
 
 
@@ -39,12 +41,24 @@ class Folder:
         """The size if the path is a single file, otherwise 0."""
         return self._fs.getFileStatus(self._location).getLen() if self._fs.isFile(self._location) else 0
 
+    def total_bytes(self) -> int:
+        return self._fs.getContentSummary(self._location).getLength()
+
     def children(self) -> list[str]:
         """Names of the entries directly inside; none if the folder is absent."""
         if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._location))
 
+    def last_numbered(self) -> "Folder | None":
+        """The newest of the folders that ``next_numbered`` has named."""
+        numbers = [name for name in self.children() if name.isdigit()]
+        return self / max(numbers, key=int) if numbers else None
+
+    def next_numbered(self) -> "Folder":
+        """An unused place inside, for the results of one run: ``000001``, ``000002`` and so on."""
+        return self / f"{max((int(name) for name in self.children() if name.isdigit()), default=0) + 1:06}"
+
     def create(self) -> "Folder":
         self._fs.mkdirs(self._location)
         return self
@@ -74,7 +88,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if path is None:
-        if context.master.split("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         path = tempfile.mkdtemp(prefix="spreadscan-")
         context.setCheckpointDir(path)

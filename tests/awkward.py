@@ -53,7 +53,9 @@ def _sometimes(draw: random.Random, usual, *odd, chance: float = 0.03):
 
 
 def _ticks(draw: random.Random) -> list[tuple]:
-    moments = [(_second(draw) + _sometimes(draw, 0, 0.25, 0.5, 0.999999, chance=0.2), _symbol(draw)) for _ in range(5_000)]
+    moments = [
+        (_second(draw) + _sometimes(draw, 0, 0.25, 0.5, 0.999999, chance=0.2), _symbol(draw)) for _ in range(5_000)
+    ]
     moments += [(0, "HOT")] * 300
     moments.sort(key=lambda moment: moment[0] + _sometimes(draw, 0, 2, 10, 11, 70, 700, 90_000))
     ticks, seq = [], -(2**40)
@@ -63,8 +65,12 @@ def _ticks(draw: random.Random) -> list[tuple]:
         drift = 0 if symbol == "FLAT" else round(6 * math.sin(second / 25) + draw.gauss(0, 1.5))
         price = (100 + drift / 2) * (1370 if CURRENCIES[exchange] == "KRW" else 1)
         price = _sometimes(draw, price, None, math.nan, math.inf, 0.0, -price, price * 3, price * 1e3)
-        currency = _sometimes(draw, CURRENCIES[exchange], None, "KRW", "USDT") if len(ticks) > 300 else CURRENCIES[exchange]
-        ticks.append((seq, exchange, _sometimes(draw, symbol, None), price, currency, at(_sometimes(draw, second, None))))
+        currency = _sometimes(
+            draw, CURRENCIES[exchange], None, "KRW", "USDT"
+        ) if len(ticks) > 300 else CURRENCIES[exchange]
+        ticks.append(
+            (seq, exchange, _sometimes(draw, symbol, None), price, currency, at(_sometimes(draw, second, None)))
+        )
     return ticks
 
 
@@ -102,7 +108,9 @@ def _records(draw: random.Random, ticks: list[tuple]) -> list[tuple]:
         place = (f"crypto-prices-{exchange}", draw.randrange(2))
         offsets[place] = offsets.get(place, 0) + _sometimes(draw, 1, 2, 50)
         message = {"exchange": exchange, "symbol": symbol, "price": _json_price(draw, price), "currency": currency}
-        message["timestamp"] = _sometimes(draw, timestamp and timestamp.isoformat(), "2026-02-30T00:00:00Z", "2026-02-02T00:00:00")
+        message["timestamp"] = _sometimes(
+            draw, timestamp and timestamp.isoformat(), "2026-02-30T00:00:00Z", "2026-02-02T00:00:00"
+        )
         key = _sometimes(draw, symbol and symbol.encode(), b"\xff")
         record = (seq, *place, offsets[place], at(number / 8 - 70), key or None, _damaged(draw, message))
         records += [record] * _sometimes(draw, 1, 2, 40)
@@ -125,7 +133,13 @@ def _capture_lines(draw: random.Random, ticks: list[tuple]) -> list[tuple]:
         lines.append((file_id, 1, header))
         for line_no, (_, *values, timestamp) in enumerate(ticks[file_id * 250 : file_id * 250 + 400], start=2):
             line = ",".join(map(field, [*values, timestamp and timestamp.strftime("%Y-%m-%dT%H:%M:%SZ")]))
-            lines.append((file_id, line_no, _sometimes(draw, line, "", header, line[:-4], line + ",x", '"' + line, line[line.find(",") :])))
+            lines.append(
+                (
+                    file_id,
+                    line_no,
+                    _sometimes(draw, line, "", header, line[:-4], line + ",x", '"' + line, line[line.find(",") :]),
+                )
+            )
     return lines
 
 
@@ -137,7 +151,9 @@ def _listings(draw: random.Random) -> list[tuple]:
             listed = [name for name in names if draw.random() < 0.95]
             body = {
                 "upbit": [{"market": f"KRW-{name}"} for name in listed * 2] + [{"market": "HOT-AAA"}, {}],
-                "binance": {"symbols": [{"baseAsset": n, "quoteAsset": "USDT", "status": "TRADING"} for n in listed] + [{}]},
+                "binance": {
+                    "symbols": [{"baseAsset": n, "quoteAsset": "USDT", "status": "TRADING"} for n in listed] + [{}]
+                },
             }.get(exchange, {"data": {**dict.fromkeys(listed, {}), "date": "1"}})
             text = json.dumps(body)
             payload = _sometimes(draw, text, None, "<html>", text[:-1], "{}", "[]", chance=0.15)
@@ -149,9 +165,19 @@ def _listings(draw: random.Random) -> list[tuple]:
 
 def _responses(draw: random.Random) -> list[tuple]:
     values = ("1365.1234565", "1380", "1.3712e3", "0", "-1", "0.0000004", "999999999.9999996", '"1370"', "null", "true")
-    payloads = [f'{{"rates":{{"KRW":{value}}}}}' for value in values * 4] + [None, "{}", '{"rates":[]}', '{"rates":{"krw":1}}']
+    payloads = [f'{{"rates":{{"KRW":{value}}}}}' for value in values * 4] + [
+        None,
+        "{}",
+        '{"rates":[]}',
+        '{"rates":{"krw":1}}',
+    ]
     responses = [
-        (number, at(draw.randrange(-800, 0, 40) + draw.choice((0, 0.5))), _sometimes(draw, 200, 429, None, chance=0.1), payload)
+        (
+            number,
+            at(draw.randrange(-800, 0, 40) + draw.choice((0, 0.5))),
+            _sometimes(draw, 200, 429, None, chance=0.1),
+            payload,
+        )
         for number, payload in enumerate(payloads)
     ]
     return [*responses, (-2, at(5), 200, "<html>"), (-1, at(5), 200, '{"rates":{"KRW":1377.25}}')]
@@ -162,14 +188,18 @@ def _rates(draw: random.Random) -> list[tuple]:
     pairs += [("EUR", "JPY"), ("EUR", "CHF"), ("GBP", "CHF"), ("AAA", "BBB"), ("USD", "USD"), ("usd", "KRW")]
     rates = []
     for id_ in range(120):
-        rate = _sometimes(draw, Decimal(draw.randrange(1_360_000_000, 1_380_000_000)) / 10**6, Decimal(0), Decimal(-1), chance=0.1)
+        rate = _sometimes(
+            draw, Decimal(draw.randrange(1_360_000_000, 1_380_000_000)) / 10**6, Decimal(0), Decimal(-1), chance=0.1
+        )
         rates.append((id_ * 5, *draw.choice(pairs), rate, at(max(-600, _second(draw) // 40 * 40))))
     return rates
 
 
 def _opportunities(draw: random.Random) -> list[tuple]:
     rows = []
-    seconds = sorted((_second(draw) // 5 * 5 for _ in range(900)), key=lambda second: second + _sometimes(draw, 0, 100, 5_000))
+    seconds = sorted(
+        (_second(draw) // 5 * 5 for _ in range(900)), key=lambda second: second + _sometimes(draw, 0, 100, 5_000)
+    )
     for second in seconds:
         buy, sell = draw.choices(("binance", "upbit", "bithumb"), k=2)
         price = _sometimes(draw, Decimal(draw.randrange(1, 10**7)) / 100, Decimal(0), Decimal("6.85"), Decimal(10**15))

@@ -60,7 +60,9 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 def _sort_key(row: Sequence) -> tuple:
     """Exact values first, so that rounding in a float can't reorder rows."""
     ordered = sorted(row, key=lambda value: isinstance(value, float))
-    return tuple((type(value).__name__, value if value == value and value is not None else math.inf) for value in ordered)
+    return tuple(
+        (type(value).__name__, value if value == value and value is not None else math.inf) for value in ordered
+    )
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable[Sequence]) -> None:

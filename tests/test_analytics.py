@@ -27,8 +27,19 @@ def domestic_ticks(spark, price_pairs, seconds_apart=10):
 
 
 def test_pairs_follow_first_currency_and_order_of_appearance(spark):
-    firsts = [("b", "KRW"), ("u1", "USDT"), ("a", "KRW"), ("u2", "USDT"), ("e", "EUR"), ("n", None), ("n", "KRW"), ("b", "USDT")]
-    ticks = frame(spark, "ticks", [(seq, name, "A", 1.0, currency, at(-seq * 60)) for seq, (name, currency) in enumerate(firsts)])
+    firsts = [
+        ("b", "KRW"),
+        ("u1", "USDT"),
+        ("a", "KRW"),
+        ("u2", "USDT"),
+        ("e", "EUR"),
+        ("n", None),
+        ("n", "KRW"),
+        ("b", "USDT"),
+    ]
+    ticks = frame(
+        spark, "ticks", [(seq, name, "A", 1.0, currency, at(-seq * 60)) for seq, (name, currency) in enumerate(firsts)]
+    )
     pairs = spreads.exchange_pairs(ticks)
     crossing = [(left, right, "cross_currency") for left in "ab" for right in ("u1", "u2")]
     stats = reports.pair_stats(spreads.detect_spreads(ticks), pairs)
@@ -36,13 +47,20 @@ def test_pairs_follow_first_currency_and_order_of_appearance(spark):
 
 
 def test_a_nearest_tick_without_a_price_hides_the_second_nearest(spark):
-    ticks = [tick(1, "upbit", 1.0, 0), tick(2, "bithumb", math.nan, 1), tick(3, "bithumb", 1.0, 2), tick(4, "upbit", None, 5)]
+    ticks = [
+        tick(1, "upbit", 1.0, 0),
+        tick(2, "bithumb", math.nan, 1),
+        tick(3, "bithumb", 1.0, 2),
+        tick(4, "upbit", None, 5),
+    ]
     matches = spreads.nearest_matches(frame(spark, "ticks", ticks), DOMESTIC)
     assert rows_of(matches, "seq_left", "seq_right") == [(4, 3)]
 
 
 def test_spread_direction_and_threshold(spark):
-    ticks = domestic_ticks(spark, [(101.0, 100.0), (99.0, 100.0), (100.99, 100.0), (100.0, 100.0), (5.0, 0.0), (None, 1.0)])
+    ticks = domestic_ticks(
+        spark, [(101.0, 100.0), (99.0, 100.0), (100.99, 100.0), (100.0, 100.0), (5.0, 0.0), (None, 1.0)]
+    )
     found = spreads.detect_spreads(ticks).select("seq_left", "spread_pct", "buy_exchange", spreads.is_opportunity())
     assert_same_rows(
         found.fillna(-7.0).fillna(False),
@@ -67,7 +85,9 @@ def test_tolerance_rate_and_pairs_are_settings(spark):
 def test_storage_rounds_the_decimal_form_and_names_what_does_not_fit(spark):
     ticks = domestic_ticks(spark, [(1.005, 2.675), (101.0, 1.0), (2e18, 1.9e18)])
     candidates = opportunities.opportunity_candidates(spreads.detect_spreads(ticks))
-    assert rows_of(opportunities.storable(candidates), "buy_price_krw", "sell_price_krw") == [(Decimal("1.01"), Decimal("2.68"))]
+    assert rows_of(opportunities.storable(candidates), "buy_price_krw", "sell_price_krw") == [
+        (Decimal("1.01"), Decimal("2.68"))
+    ]
     assert rows_of(opportunities.unstorable(candidates), "seq_left", "reason") == [
         (1, "spread_pct_overflow"),
         (2, "buy_price_krw_overflow"),
@@ -76,15 +96,21 @@ def test_storage_rounds_the_decimal_form_and_names_what_does_not_fit(spark):
 
 def test_only_consecutive_equal_prices_are_dropped(spark):
     prices = [1.0, 1.0, None, math.nan, 1.0, 2.0, 1.0, 0.0, -0.0]
-    changes = feeds.price_changes(frame(spark, "ticks", [tick(seq, "upbit", price, -seq) for seq, price in enumerate(prices)]))
+    changes = feeds.price_changes(
+        frame(spark, "ticks", [tick(seq, "upbit", price, -seq) for seq, price in enumerate(prices)])
+    )
     assert rows_of(changes, "seq") == [(0,), (5,), (6,), (7,)]
     assert_same_rows(feeds.price_changes(changes), changes)
 
 
 def test_an_episode_runs_through_many_ranges_and_ends_for_three_reasons(spark):
     lefts = [102.0] * 500 + [100.5] + [103.0, 104.0] + [97.0]
-    episodes = lifetimes.opportunity_episodes(domestic_ticks(spark, [(left, 100.0) for left in lefts], seconds_apart=60))
-    assert_same_rows(episodes.select("first_seq", "matches", "peak_pct"), [(0, 500, 2.0), (501, 2, 4.0), (503, 1, -3.0)])
+    episodes = lifetimes.opportunity_episodes(
+        domestic_ticks(spark, [(left, 100.0) for left in lefts], seconds_apart=60)
+    )
+    assert_same_rows(
+        episodes.select("first_seq", "matches", "peak_pct"), [(0, 500, 2.0), (501, 2, 4.0), (503, 1, -3.0)]
+    )
     assert lifetimes.opportunity_episodes(domestic_ticks(spark, [(102.0, 100.0)] * 3, seconds_apart=61)).count() == 3
 
 
@@ -97,12 +123,16 @@ def test_a_wild_spread_does_not_blur_the_anomalies_after_it(spark):
     calm = [100 + 0.01 * (number % 2) for number in range(70)]
     ticks = domestic_ticks(spark, [(left, 100.0) for left in [1e12, *calm, 100.1]])
     found = studies.spread_anomalies(spreads.standard_spreads(ticks))
-    assert_same_rows(found.select("seq_left", "history_count", "z_score"), [(71, 60, 0.095 / (0.005 * math.sqrt(60 / 59)))])
+    assert_same_rows(
+        found.select("seq_left", "history_count", "z_score"), [(71, 60, 0.095 / (0.005 * math.sqrt(60 / 59)))]
+    )
 
 
 def test_equal_quotes_buy_and_sell_by_name(spark):
     ticks = frame(spark, "ticks", [tick(seq, name, 5.0, 0) for seq, name in enumerate("cab")])
-    assert rows_of(routes.best_route(ticks), "quotes", "buy_exchange", "sell_exchange", "gain_pct") == [(3, "a", "b", 0.0)]
+    assert rows_of(
+        routes.best_route(ticks), "quotes", "buy_exchange", "sell_exchange", "gain_pct"
+    ) == [(3, "a", "b", 0.0)]
 
 
 def test_a_grid_price_stands_for_less_than_its_maximum_age(spark):
@@ -116,7 +146,9 @@ def test_a_grid_price_stands_for_less_than_its_maximum_age(spark):
 
 
 def test_time_with_a_premium_is_split_at_midnight(spark):
-    ticks = frame(spark, "ticks", [tick(1, "binance", 1.0, -20), tick(2, "upbit", 1370 * 1.5, -5), tick(3, "upbit", 1370.0, 4)])
+    ticks = frame(
+        spark, "ticks", [tick(1, "binance", 1.0, -20), tick(2, "upbit", 1370 * 1.5, -5), tick(3, "upbit", 1370.0, 4)]
+    )
     days = premium.time_weighted_premium(ticks).drop("symbol")
     assert_same_rows(days, [(at(-1).date(), 5.0, 5.0, 50.0), (at(0).date(), 10.0, 4.0, 20.0)])
 
@@ -174,7 +206,9 @@ def test_price_levels_are_within_five_percent(spark, data_dir):
     exact = {row[:5]: row[5] for row in rows_of(run_sql("exact_price_levels", data_dir))}
     estimates = {row[:5]: row[5] for row in rows_of(named_queries()["distinct_price_levels"](spark, data_dir))}
     assert estimates.keys() == exact.keys()
-    assert all(estimates[key] >= 1 and abs(estimates[key] - count) <= max(2, 0.05 * count) for key, count in exact.items())
+    assert all(
+        estimates[key] >= 1 and abs(estimates[key] - count) <= max(2, 0.05 * count) for key, count in exact.items()
+    )
 
 
 def test_a_weeks_many_price_levels_count_once(spark):

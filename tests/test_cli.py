@@ -60,8 +60,8 @@ def test_detect_takes_rate_and_pairs(spark, run, output):
 
 def test_a_capture_can_be_analysed(run, output, capsys):
     run("capture --start 2026-02-01T23:59:00 --seconds 120")
-    run("analyze --input {output}/capture --per-folder --tolerance 5")
-    assert data_files(Path(output, "spreads")) and "|1377.25|5 " in capsys.readouterr().out
+    run("analyze --input {output}/captures/* --per-folder --tolerance 5")
+    assert data_files(Path(output, "analyses", "000001", "spreads")) and "|1377.25|5 " in capsys.readouterr().out
 
 
 def test_a_stream_over_unordered_files_runs_to_its_end(spark, run, awkward_data, output):

@@ -56,12 +56,19 @@ def test_numbers_are_finite_and_decimal(spark):
 
 def test_json_must_be_exactly_one_object(spark):
     # The broken texts are made up for the test.
-    cases = {'{"a":"x"}': "x", ' {\n"b":[{"a":1}], "a":"\\u00e9"}\n': "é", '{"a":"x","a":"y"}': "y", '{"A":"x"}': "absent"}
+    cases = {
+        '{"a":"x"}': "x",
+        ' {\n"b":[{"a":1}], "a":"\\u00e9"}\n': "é",
+        '{"a":"x","a":"y"}': "y",
+        '{"A":"x"}': "absent",
+    }
     cases |= dict.fromkeys(
         ['{"a":"x"} z', '{"a":"x"}{}', '{"a":"x"},{}', '{"a":"x"}]', "{'a':'x'}", '{"a":NaN}', '{"a":01}', '{"a":"x",}']
     )
     cases |= dict.fromkeys(['{"a":"\t"}', '[{"a":"x"}]', '{"a":"x"', "null", "5", '"x"', "", None])
-    texts = frame(spark, "value string", [(text,) for text in cases]).withColumn("parsed", json.json_object(F.col("value"), "a string"))
+    texts = frame(spark, "value string", [(text,) for text in cases]).withColumn(
+        "parsed", json.json_object(F.col("value"), "a string")
+    )
     found = texts.select(F.col("value"), F.when(F.col("parsed").isNotNull(), F.coalesce("parsed.a", F.lit("absent"))))
     assert dict(found.collect()) == cases
 
@@ -70,19 +77,27 @@ def test_string_fields_refuse_other_json_types(spark):
     cases = {'"7"': "7", '"true"': "true", '"{}"': "{}", '""': "", '"BTC"': "BTC", '"\\"q"': '"q'}
     cases |= dict.fromkeys(["7", "-1.5", "1e999", "true", "false", "null", "{}", '["x"]'])
     text = F.concat(F.lit('{"a":'), F.col("value"), F.lit("}"))
-    parsed = frame(spark, "value string", [(value,) for value in cases]).withColumn("parsed", json.json_object(text, "a string"))
+    parsed = frame(spark, "value string", [(value,) for value in cases]).withColumn(
+        "parsed", json.json_object(text, "a string")
+    )
     assert dict(parsed.select(F.col("value"), json.string_field(text, F.col("parsed"), "a")).collect()) == cases
 
 
 def test_quotients_round_once_and_away_from_zero(spark):
     pairs = [(5, 2), (-5, 2), (7, 3), (-1, 3), (0, 9), (4_999_999_999_999, 10**13), (10**34 + 685 * 10**6, 137 * 10**7)]
-    rows = frame(spark, "n decimal(38,0), d decimal(38,0)", [tuple(map(Decimal, pair)) for pair in [*pairs, (1, 0), (1, -1)]])
+    rows = frame(
+        spark, "n decimal(38,0), d decimal(38,0)", [tuple(map(Decimal, pair)) for pair in [*pairs, (1, 0), (1, -1)]]
+    )
     expected = [int(math.copysign(1, n)) * math.floor(Fraction(abs(n), d) + Fraction(1, 2)) for n, d in pairs]
-    assert [row[0] for row in rows.select(decimals.rounded_quotient(rows.n, rows.d)).collect()] == [*expected, None, None]
+    assert [
+        row[0] for row in rows.select(decimals.rounded_quotient(rows.n, rows.d)).collect()
+    ] == [*expected, None, None]
 
 
 @pytest.mark.parametrize("precision, scale, limit", [(8, 4, 9999.99995), (15, 6, 999999999.9999995), (20, 2, 1e18)])
 def test_the_overflow_check_agrees_with_the_cast(spark, precision, scale, limit):
     values = [limit, -limit, math.nextafter(limit, 0), math.nextafter(limit, math.inf), 0.0, math.inf, math.nan]
     castable = F.col("value").try_cast(f"decimal({precision},{scale})").isNotNull()
-    assert all(evaluate(spark, "double", values, decimals.fits_decimal(F.col("value"), precision, scale) == castable).values())
+    assert all(
+        evaluate(spark, "double", values, decimals.fits_decimal(F.col("value"), precision, scale) == castable).values()
+    )

@@ -25,8 +25,8 @@ def given(spark, awkward_data):
 
 
 def stored(id_, second, pct="2", buy=("binance", "1370"), sell=("upbit", "1400"), rate="1370"):
-    prices = Decimal(buy[1]), Decimal(sell[1])
-    return id_, "A", buy[0], prices[0], sell[0], prices[1], prices[1] - prices[0], Decimal(pct), Decimal(rate), at(second)
+    low, high = Decimal(buy[1]), Decimal(sell[1])
+    return id_, "A", buy[0], low, sell[0], high, high - low, Decimal(pct), Decimal(rate), at(second)
 
 
 def test_every_opportunity_is_stored_or_quarantined_once(spark, given, awkward_data, output):
@@ -34,7 +34,9 @@ def test_every_opportunity_is_stored_or_quarantined_once(spark, given, awkward_d
         opportunities.store_opportunities(detect_spreads(given("ticks")), output)
     kept, omitted = (spec.at(spark, output) for spec in (catalog.OPPORTUNITIES, catalog.UNSTORABLE_OPPORTUNITIES))
     key = kept.spec.key
-    assert sorted(rows_of(kept.read(), *key) + rows_of(omitted.read(), *key)) == rows_of(run_sql("opportunities", awkward_data), *key)
+    assert sorted(rows_of(kept.read(), *key) + rows_of(omitted.read(), *key)) == rows_of(
+        run_sql("opportunities", awkward_data), *key
+    )
     assert set(rows_of(omitted.read(), "reason")) == {("symbol_too_long",), ("spread_pct_overflow",)}
     assert "date=2026-02-01" in kept.folder.children()
 
@@ -65,7 +67,11 @@ def test_a_capture_holds_its_period_in_record_order(spark, output):
     capture = captures.capture_ticks(records, output, start=at(10), seconds=5)
     assert (capture.ticks_per_exchange, capture.total_ticks, capture.undecodable_records) == ({"upbit": 2}, 2, 1)
     (file,) = data_files(capture.path)
-    assert file.read_text().splitlines() == [HEADER, "upbit,A,2.0,,2026-02-02T00:00:00Z", "upbit,A,4.0,,2026-02-02T00:00:00Z"]
+    assert file.read_text().splitlines() == [
+        HEADER,
+        "upbit,A,2.0,,2026-02-02T00:00:00Z",
+        "upbit,A,4.0,,2026-02-02T00:00:00Z",
+    ]
 
 
 def test_each_capture_gets_its_own_pairs_and_report(spark, output):
@@ -74,17 +80,24 @@ def test_each_capture_gets_its_own_pairs_and_report(spark, output):
         return [(file_id, number, text) for number, text in enumerate(texts, start=1)]
 
     lonely = lines(3, ("upbit", 1), ("upbit", "oops"))
-    assert captures.analyze_captures(frame(spark, "capture_lines", lonely), 1400.0, output).spreads.isEmpty()
-    assert not Path(output, "spreads").exists()
+    fruitless = captures.analyze_captures(frame(spark, "capture_lines", lonely), 1400.0, output)
+    assert fruitless.spreads.isEmpty() and not Path(fruitless.path, "spreads").exists()
 
     rows = lines(1, ("upbit", 125), ("bithumb", 100)) + lines(2, ("bithumb", 100), ("upbit", 125)) + lonely
-    reports = captures.analyze_captures(frame(spark, "capture_lines", rows), 1400.0, output).reports
+    analysis = captures.analyze_captures(frame(spark, "capture_lines", rows), 1400.0, output)
+    reports = analysis.reports
     assert rows_of(reports["summary"]) == [(1, 1400, 3, 2, 1, 1), (2, 1400, 3, 2, 1, 1), (3, 1400, 3, 1, 0, 0)]
-    assert rows_of(reports["pair_stats"], "file_id", "exchange_left", "avg_pct") == [(1, "upbit", 25), (2, "bithumb", -20)]
+    assert rows_of(reports["pair_stats"], "file_id", "exchange_left", "avg_pct") == [
+        (1, "upbit", 25),
+        (2, "bithumb", -20),
+    ]
     assert rows_of(reports["top_symbols"], "file_id", "place", "symbol") == [(1, 1, "A"), (2, 1, "A")]
-    assert rows_of(reports["top_opportunities"], "file_id", "place", "buy_exchange") == [(1, 1, "bithumb"), (2, 1, "bithumb")]
+    assert rows_of(reports["top_opportunities"], "file_id", "place", "buy_exchange") == [
+        (1, 1, "bithumb"),
+        (2, 1, "bithumb"),
+    ]
     assert reports["tick_counts"].count() == 5
-    exported = read_written_csv(spark, f"{output}/spreads", f"file_id bigint, {schemas.SPREAD}")
+    exported = read_written_csv(spark, f"{analysis.path}/spreads", f"file_id bigint, {schemas.SPREAD}")
     assert rows_of(exported, "file_id", "spread_krw", "timestamp") == [(1, 25, at(0)), (2, -25, at(0))]
     assert rows_of(captures.BAD_LINES.at(spark, output).read()) == [(3, 3, "bad_price", lonely[2][2])]
 
@@ -93,19 +106,30 @@ def test_daily_merge_keeps_other_days_and_survives_a_rerun(spark, given, awkward
     run = partial(daily.upsert_daily_stats, given("stored_opportunities"), given("stored_daily_stats"), output)
     run()
     old_day = data_files(f"{output}/daily_stats/date=2026-01-24")
-    merged = run().select("symbol", "date", "avg_spread_pct", "max_spread_pct", "min_spread_pct", "opportunity_count", "action", "id")
+    merged = run().select(
+        "symbol", "date", "avg_spread_pct", "max_spread_pct", "min_spread_pct", "opportunity_count", "action", "id"
+    )
     assert_same_rows(merged, run_sql("upsert_daily_stats", awkward_data))
     assert old_day and data_files(f"{output}/daily_stats/date=2026-01-24") == old_day
 
 
 def test_daily_merge_for_one_local_day(spark, output):
     midnight = 15 * 3_600
-    rows = [stored(1, midnight - 1), stored(2, midnight, "-1.0001"), stored(3, midnight + 86_399, "-1"), stored(4, midnight + 86_400)]
+    rows = [
+        stored(1, midnight - 1),
+        stored(2, midnight, "-1.0001"),
+        stored(3, midnight + 86_399, "-1"),
+        stored(4, midnight + 86_400),
+    ]
     day = at(86_400).date()
     merged = daily.upsert_daily_stats(
-        frame(spark, "stored_opportunities", rows), frame(spark, "stored_daily_stats", []), output, day, day, "Asia/Seoul"
+        frame(spark, "stored_opportunities", rows), frame(
+            spark, "stored_daily_stats", []
+        ), output, day, day, "Asia/Seoul"
     )
-    assert rows_of(merged, "date", "avg_spread_pct", "opportunity_count", "action") == [(day, Decimal("-1.0001"), 2, "inserted")]
+    assert rows_of(merged, "date", "avg_spread_pct", "opportunity_count", "action") == [
+        (day, Decimal("-1.0001"), 2, "inserted")
+    ]
 
 
 def test_refreshing_the_rate_cache_twice_adds_nothing(spark, given, awkward_data, output):
@@ -176,4 +200,6 @@ def test_backfill_resumes_after_a_failure_and_a_rerun_replaces_its_dates(spark,
     expected = rows_of(run_sql("backfill_daily_stats", awkward_data))
     remaining = [row for row in expected if row[1] < at(5 * 86_400).date()]
     assert rows_of(days) == remaining != expected
-    assert_same_rows(catalog.REJECTED_FRAMES.at(spark, output).read().drop("payload"), run_sql("rejected_frames", awkward_data))
+    assert_same_rows(
+        catalog.REJECTED_FRAMES.at(spark, output).read().drop("payload"), run_sql("rejected_frames", awkward_data)
+    )

@@ -23,7 +23,13 @@ from spreadscan.workspace import materialize
 from tests.support import assert_same_rows, at, frame, rows_of, run_sql, tick, write_table
 
 PREMIUMS = "symbol string, bucket_start timestamp, premium_pct double"
-MODELS = ["premium_forecast", "opportunity_persistence_model", "symbol_segments", "premium_regimes", "price_discovery_shares"]
+MODELS = [
+    "premium_forecast",
+    "opportunity_persistence_model",
+    "symbol_segments",
+    "premium_regimes",
+    "price_discovery_shares",
+]
 
 
 @pytest.fixture(scope="module")
@@ -65,7 +71,9 @@ def test_the_forecast_beats_no_change(premiums, known, output):
 
 def test_persistence_beats_the_training_share(premiums, known, output):
     evaluation = train_persistence(premiums, output)
-    expected = [(*row, math.copysign(1, row[2]) * later >= 1) for *row, later in held_out(known, 10) if abs(row[2]) >= 1]
+    expected = [
+        (*row, math.copysign(1, row[2]) * later >= 1) for *row, later in held_out(known, 10) if abs(row[2]) >= 1
+    ]
     assert_same_rows(evaluation.scored.drop("probability"), expected)
     assert all(0 <= chance <= 1 for (chance,) in rows_of(evaluation.scored, "probability"))
     assert evaluation.model_error <= 0.95 * evaluation.baseline_error
@@ -113,7 +121,9 @@ def test_planted_regimes_are_recovered(spark):
 def followed_walk(draw, leader, seconds):
     """Log prices per second and exchange: the leader shows a random walk, the others a second later."""
     path = np.cumsum([draw.gauss(0, 1e-3) for _ in range(seconds + 1)])
-    return np.array([[path[now + (name == leader)] + draw.gauss(0, 1e-4) for name in EXCHANGES] for now in range(seconds)])
+    return np.array(
+        [[path[now + (name == leader)] + draw.gauss(0, 1e-4) for name in EXCHANGES] for now in range(seconds)]
+    )
 
 
 def shares_of(spark, log_prices):

@@ -53,15 +53,22 @@ def test_nearest_join_equals_brute_force(spark, crowded, left, right, tolerance)
         return ranked[0][0] if ranked else None
 
     joined = nearest_join(frame(spark, EVENTS, lefts), frame(spark, EVENTS, rights), ["key"], tolerance, True, crowded)
-    assert_same_rows(joined.select("seq_left", "seq_right"), [(row[0], nearest(row)) for row in lefts if None not in row])
+    assert_same_rows(
+        joined.select("seq_left", "seq_right"), [(row[0], nearest(row)) for row in lefts if None not in row]
+    )
 
 
 @pytest.mark.parametrize("crowded", [False, True])
 def test_nearest_join_equals_pandas_merge_asof(spark, crowded):
     draw = random.Random(1)
     lefts, rights = ([(seq, draw.choice("ab"), at(draw.randint(-400, 400))) for seq in range(900)] for _ in range(2))
-    sides = [pd.DataFrame(rows, columns=["seq", "key", "timestamp"]).sort_values(["timestamp", "seq"]) for rows in (lefts, rights)]
-    expected = pd.merge_asof(*sides, on="timestamp", by="key", direction="nearest", tolerance=pd.Timedelta(seconds=3)).dropna()
+    sides = [
+        pd.DataFrame(rows, columns=["seq", "key", "timestamp"]).sort_values(["timestamp", "seq"])
+        for rows in (lefts, rights)
+    ]
+    expected = pd.merge_asof(
+        *sides, on="timestamp", by="key", direction="nearest", tolerance=pd.Timedelta(seconds=3)
+    ).dropna()
     joined = nearest_join(frame(spark, EVENTS, lefts), frame(spark, EVENTS, rights), ["key"], 3, crowded=crowded)
     assert_same_rows(joined.select("seq_left", "seq_right"), zip(expected.seq_x, expected.seq_y.astype(int)))
 
@@ -95,7 +102,10 @@ def test_ranges_keep_the_order_and_split_a_crowded_position(spark):
 def test_preceding_values_equal_a_sequential_pass(spark, keys):
     draw = random.Random(2)
     positions = sorted({draw.choice((-1, 1)) * (2**62 - draw.randrange(5_000)) for _ in range(600)})
-    rows = [(position, draw.choice("aaaaaaab" * 9 + "c"), draw.choice([None, draw.randint(-9, 99)])) for position in positions]
+    rows = [
+        (position, draw.choice("aaaaaaab" * 9 + "c"), draw.choice([None, draw.randint(-9, 99)]))
+        for position in positions
+    ]
     expected = []
     for index, row in enumerate(rows):
         values = [value for _, key, value in rows[:index] if value is not None and (not keys or key == row[1])]

@@ -43,7 +43,9 @@ def test_ticks_are_sorted_only_within_ranges(plan_of):
     assert by_seq and all("_range" in partitioning for partitioning in by_seq)
 
 
-@pytest.mark.parametrize("name, unread", [("offset_audit", "record_value"), ("hot_keys", "record_value"), ("late_ticks", "price")])
+@pytest.mark.parametrize(
+    "name, unread", [("offset_audit", "record_value"), ("hot_keys", "record_value"), ("late_ticks", "price")]
+)
 def test_unused_columns_are_not_read(plan_of, name, unread):
     schemas = re.findall("ReadSchema: .*", plan_of(name))
     assert schemas and not any(unread in schema for schema in schemas)

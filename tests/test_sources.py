@@ -45,7 +45,9 @@ def test_frames_are_ticks_rejects_or_ignored(spark):
         ("upbit", b'{"type":"ticker","code":"KRW-X","trade_price":true}', "bad_price"),
         ("upbit", b'{"type":"ticker","code":"KRW-X","trade_price":1e999}', "bad_price"),
     ]
-    parsed = parse_frames(frame(spark, "feed_frames", [(seq, case[0], at(1.9), case[1]) for seq, case in enumerate(cases)]))
+    parsed = parse_frames(
+        frame(spark, "feed_frames", [(seq, case[0], at(1.9), case[1]) for seq, case in enumerate(cases)])
+    )
     fates = list(enumerate(case[2] for case in cases))
     assert rows_of(frame_ticks(parsed), "seq", "symbol", "price", "currency", "timestamp") == [
         (seq, *fate, at(1)) for seq, fate in fates if isinstance(fate, tuple)
@@ -75,7 +77,9 @@ def test_kafka_messages_carry_seq_and_keep_a_keys_order(spark):
 
 
 def test_kafka_record_ids_are_unique_and_rise_with_the_offset(spark):
-    places = [(topic, partition, offset) for offset in (0, 1, 2**40) for topic in TICK_TOPICS for partition in (0, 16_383)]
+    places = [
+        (topic, partition, offset) for offset in (0, 1, 2**40) for topic in TICK_TOPICS for partition in (0, 16_383)
+    ]
     schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     records = as_topic_records(frame(spark, schema, [(b"k", b"{}", *place, at(0)) for place in places]))
     assert records.dtypes == frame(spark, "topic_records", []).dtypes
@@ -103,16 +107,37 @@ def test_capture_lines_get_their_first_fault(spark):
 
 
 def test_capture_fields_are_read_as_pythons_csv_module_reads_them(spark):
-    fields = ["#a", " a ", '"a,b"', '"a""b"', '""""', '"""a"""', 'a"b', "a\\", '"a\\"', "\ta", '" "', "null", "x" * 50_000]
+    fields = [
+        "#a",
+        " a ",
+        '"a,b"',
+        '"a""b"',
+        '""""',
+        '"""a"""',
+        'a"b',
+        "a\\",
+        '"a\\"',
+        "\ta",
+        '" "',
+        "null",
+        "x" * 50_000,
+    ]
     lines = [f"{field},{field},1,{field}," for field in fields]
-    parsed = parse_capture_lines(frame(spark, "capture_lines", [(1, number, line) for number, line in enumerate(lines)]))
-    expected = [(number, row[0], row[1], row[3]) for number, row in enumerate(csv.reader(io.StringIO("\n".join(lines))))]
+    parsed = parse_capture_lines(
+        frame(spark, "capture_lines", [(1, number, line) for number, line in enumerate(lines)])
+    )
+    expected = [
+        (number, row[0], row[1], row[3]) for number, row in enumerate(csv.reader(io.StringIO("\n".join(lines))))
+    ]
     assert rows_of(parsed, "line_no", "exchange", "symbol", "currency") == expected
 
 
 def test_a_written_capture_reads_back_in_order_across_files_and_splits(spark, output):
     ticks = ODD_TICKS + [tick(seq, "upbit", float(seq), -seq) for seq in range(5, 400)]
-    small_pieces = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxPartitionBytes": "900"}
+    small_pieces = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.maxPartitionBytes": "900",
+    }
     with temporary_settings(spark, small_pieces):
         write_ticks_csv(frame(spark, "ticks", ticks[::-1]), output)
         lines = read_capture_files(spark, output, per_file=False)
@@ -147,7 +172,9 @@ def test_listings_tell_a_failure_from_an_empty_answer(spark):
         ("bithumb", 200, "[]", None),
         ("bithumb", None, None, None),
     ]
-    snapshots = [(run_id, exchange, at(0), status, payload) for run_id, (exchange, status, payload, _) in enumerate(cases)]
+    snapshots = [
+        (run_id, exchange, at(0), status, payload) for run_id, (exchange, status, payload, _) in enumerate(cases)
+    ]
     parsed = rows_of(parse_listings(frame(spark, "listing_snapshots", snapshots)), "run_id", "symbols")
     assert parsed == [(run_id, case[3]) for run_id, case in enumerate(cases)]
 
@@ -157,7 +184,11 @@ def test_bithumb_takes_the_whole_universe_only_after_a_failed_lookup(spark):
     rows += [(1, "bithumb", at(0), ["B", "C"]), (2, "bithumb", at(0), []), (3, "bithumb", at(0), None)]
     listings = frame(spark, "run_id bigint, exchange string, fetched_at timestamp, symbols array<string>", rows)
     subscribed = subscriptions(lookup_runs(listings, limit=2))
-    assert rows_of(subscribed.where("exchange = 'bithumb'"), "run_id", "market_code") == [(1, "KRW-B"), (3, "KRW-A"), (3, "KRW-B")]
+    assert rows_of(subscribed.where("exchange = 'bithumb'"), "run_id", "market_code") == [
+        (1, "KRW-B"),
+        (3, "KRW-A"),
+        (3, "KRW-B"),
+    ]
     assert rows_of(subscribed.where("exchange = 'binance' AND run_id = 1"), "market_code") == [
         ("ausdt@miniTicker",),
         ("busdt@miniTicker",),

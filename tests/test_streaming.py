@@ -1,5 +1,6 @@
 """The streaming jobs over several micro-batches, with restarts and with batches that come twice."""
 
+import os
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
@@ -18,7 +19,7 @@ from spreadscan.sinks.delivery import DeliveryPolicy, FolderDestination, Recorde
 from spreadscan.sinks.table import Table
 from spreadscan.sinks.topics import TopicFolders
 from spreadscan.sources.records import decode_records
-from spreadscan.sources.tables import read_table, stream_table
+from spreadscan.sources.tables import read_table, stream_backlog, stream_table
 from spreadscan.streaming import alerts, archive, conversion, dashboards, ingest, monitors, relay, spreads
 from spreadscan.streaming.runtime import BACKLOG, StreamJob, StreamSettings
 from spreadscan.workspace import Folder
@@ -114,7 +115,9 @@ CASES = {
     "stream_ingest": Case(("feed_frames",), start_ingest, published),
     "stream_feeds_to_gold": Case(("feed_frames",), start_feeds_to_gold, lambda site: site.read(OPPORTUNITIES)),
     "stream_relay": Case(("topic_records",), start_relay, relayed),
-    "stream_archive_records": simple(archive.start_archive, archive.ARCHIVE, "topic_records", view=archive.archive_summary),
+    "stream_archive_records": simple(
+        archive.start_archive, archive.ARCHIVE, "topic_records", view=archive.archive_summary
+    ),
     "stream_price_changes": simple(ingest.start_price_changes, ingest.PRICE_CHANGES, "ticks"),
     "stream_spreads": simple(spreads.start_spreads, spreads.LIVE_OPPORTUNITIES, "ticks"),
     "stream_interval_join": simple(spreads.start_interval_join, spreads.INTERVAL_MATCHES, "ticks"),
@@ -128,7 +131,9 @@ CASES = {
     "stream_alerts": simple(alerts.start_alerts, alerts.ALERTS, "stored_opportunities"),
     "stream_opportunity_sessions": simple(alerts.start_opportunity_sessions, alerts.SESSIONS, "stored_opportunities"),
     "stream_feed_rates": simple(monitors.start_feed_rates, monitors.FEED_RATES, "ticks"),
-    "stream_stale_symbols": simple(monitors.start_stale_symbols, monitors.MARKET_ACTIVITY, "ticks", view=monitors.stale_warnings),
+    "stream_stale_symbols": simple(
+        monitors.start_stale_symbols, monitors.MARKET_ACTIVITY, "ticks", view=monitors.stale_warnings
+    ),
 }
 
 
@@ -155,6 +160,18 @@ def test_batches_a_restart_and_a_repeated_batch_do_not_change_the_result(site, n
     assert_same_rows(case.result(site).select(expected.column_names), expected)
 
 
+@pytest.mark.parametrize("ages, batches", [((1, 2, 3), 3), ((2, 1, 3), 1), ((1, 1, 3), 1)])
+def test_a_backlog_is_cut_into_batches_only_if_its_files_are_in_order(site, ages, batches):
+    for seq, price in enumerate([1.0, 2.0, 1.0]):
+        site.land("ticks", [tick(seq, "upbit", price, 0)])
+    for file, written_at in zip(sorted(site.landing.glob("*/*.parquet")), ages, strict=True):
+        os.utime(file, (written_at, written_at))
+    backlog = stream_backlog(site.spark, str(site.landing), "ticks", order="seq", batch_bytes=1)
+    ingest.start_price_changes(backlog, site.output, BACKLOG).finish()
+    assert rows_of(site.read(ingest.PRICE_CHANGES), "seq", "previous_price") == [(0, None), (1, 1.0), (2, 2.0)]
+    assert len(ingest.PRICE_CHANGES.at(site.spark, site.output).folder.children()) == batches
+
+
 def test_last_prices_survive_a_failure_between_the_two_writes(site, fail_once):
     site.land("ticks", [tick(1, "upbit", 1.0, 0)])
     with ingest.start_price_changes(site.follow("ticks"), site.output, LIVE) as job:
@@ -210,7 +227,9 @@ def test_the_relay_flushes_on_shutdown_and_skips_records_read_again(site):
     folder = (Folder(site.spark, site.output) / "downstream").create()
     site.land("topic_records", [record(1, b'{"symbol":""}')])
     settings = replace(relay.RELAY_SETTINGS, trigger_seconds=0.5)
-    with relay.start_relay(site.follow("topic_records"), FolderDestination(folder.uri), site.output, settings=settings) as job:
+    with relay.start_relay(
+        site.follow("topic_records"), FolderDestination(folder.uri), site.output, settings=settings
+    ) as job:
         job.catch_up()
         site.land("topic_records", [record(1, b'{"symbol":""}'), record(2, b'{"symbol":7}'), record(3, b"\xff")])
         job.run_until(lambda: True)

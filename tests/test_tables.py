@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from spreadscan.sinks.delivery import DeliveryPolicy, FolderDestination, deliver_records
+from spreadscan.sinks.delivery import DeliveryPolicy, FolderDestination, KinesisDestination, deliver_records
 from spreadscan.sinks.table import Table, TableSpec
 from spreadscan.workspace import Folder, materialize, scratch_scope
 from tests.support import data_files, frame, rows_of
@@ -71,6 +71,15 @@ def test_rows_of_the_wrong_type_are_refused(spark, table):
     assert rows_of(table.read()) == ROWS
 
 
+def test_a_foreign_folder_is_never_overwritten(spark, tmp_path):
+    foreign = tmp_path / SPEC.name / "notes.txt"
+    foreign.parent.mkdir()
+    foreign.write_text("mine")
+    with pytest.raises(FileExistsError):
+        SPEC.at(spark, str(tmp_path)).replace(frame(spark, SPEC.schema, ROWS))
+    assert foreign.read_text() == "mine"
+
+
 def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
     with scratch_scope():
         files = [Path(uri.removeprefix("file://")) for uri in materialize(spark.range(3), "numbers").inputFiles()]
@@ -96,6 +105,17 @@ def test_only_refused_records_are_resent_after_doubling_waits(spark, tmp_path):
     assert times[1] - times[0] >= 0.2 and times[2] - times[1] >= 0.4
 
 
+def test_kinesis_answers_become_outcomes(spark):
+    class StandInClient:
+        def put_records(self, **request):
+            assert request["StreamName"] == "ticks" and all(record["PartitionKey"] for record in request["Records"])
+            return {"Records": [{"ErrorCode": "Busy"} if row["Data"] == b"2" else {} for row in request["Records"]]}
+
+    records = frame(spark, MESSAGES, [(1, "", "1"), (2, "A", "2")])
+    outcomes = deliver_records(records, KinesisDestination("ticks", StandInClient), DeliveryPolicy(max_attempts=1))
+    assert rows_of(outcomes, "record_id", "error_code") == [(1, None), (2, "Busy")]
+
+
 def test_a_folder_destination_receives_every_record(spark, tmp_path):
     folder = Folder(spark, str(tmp_path / "down stream")).create()
     rows = [(id_, "열쇠", '{"a":1}') for id_ in range(7)]
