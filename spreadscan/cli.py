@@ -27,7 +27,7 @@ from spreadscan.sources.listings import parse_listings
 from spreadscan.sources.rate_service import current_rate
 from spreadscan.sources.tables import read_table, stream_table
 from spreadscan.streaming import alerts, archive, conversion, dashboards, ingest, monitors, relay, spreads
-from spreadscan.streaming.runtime import BACKLOG, StreamJob, StreamSettings
+from spreadscan.streaming.runtime import BACKLOG, EVERY_MINUTE, StreamJob, StreamSettings
 from spreadscan.workspace import Folder, materialize
 
 
@@ -69,7 +69,7 @@ _OPTIONS = {
         help="run until a signal, until the input so far is done, or to the end of an input that is complete",
     ),
     "lateness": dict(type=int, help="seconds to wait for late rows; unlimited with --until end"),
-    "trigger": dict(type=float, default=StreamSettings.trigger_seconds, help="seconds between micro-batches"),
+    "trigger": dict(type=float, help="seconds between micro-batches, instead of the job's usual 1 or 60"),
     "batch-bytes": dict(type=int, help="most input bytes per micro-batch"),
     "name": dict(required=True, help="the query; see the command 'queries'"),
     "save": dict(metavar="DIR", help="write the result to this new folder as Parquet, instead of showing it"),
@@ -95,8 +95,9 @@ def _stream(name: str, *options: str) -> Callable:
 
 
 def _settings(args: Namespace, usual: StreamSettings = StreamSettings()) -> StreamSettings:
-    settings = replace(BACKLOG if args.until == "end" else usual, trigger_seconds=args.trigger)
-    return settings if args.lateness is None else replace(settings, lateness_seconds=args.lateness)
+    settings = {"stopped": usual, "caught-up": replace(usual, trigger_seconds=0), "end": BACKLOG}[args.until]
+    chosen = {"trigger_seconds": args.trigger, "lateness_seconds": args.lateness}
+    return replace(settings, **{name: value for name, value in chosen.items() if value is not None})
 
 
 def _follow(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
@@ -108,6 +109,10 @@ def _follow_topics(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _subscribed(spark: SparkSession, args: Namespace) -> DataFrame:
+    """What the command ``subscribe`` published for all feeds, or else what the listings say."""
+    published = listings.subscriptions_in_force(spark, args.output)
+    if published is not None:
+        return published
     snapshots = read_table(spark, args.data, "listing_snapshots")
     return current_subscriptions(lookup_runs(parse_listings(snapshots), args.limit))
 
@@ -232,7 +237,7 @@ def _relay(spark, args):
 @_stream("archive", "kafka")
 def _archive(spark, args):
     """Land the tick topics in a dated archive."""
-    return archive.start_archive(_follow_topics(spark, args), args.output, _settings(args))
+    return archive.start_archive(_follow_topics(spark, args), args.output, _settings(args, EVERY_MINUTE))
 
 
 @_stream("live-spreads", "tolerance", "threshold", "rate")
@@ -261,7 +266,7 @@ def _live_changes(spark, args):
 def _live_krw(spark, args):
     """Convert live ticks to KRW against live rates."""
     ticks, rates = _follow(spark, args, "ticks"), _follow(spark, args, "exchange_rates")
-    return conversion.start_ticks_to_krw(ticks, rates, args.output, _settings(args))
+    return conversion.start_ticks_to_krw(ticks, rates, args.output, _settings(args, EVERY_MINUTE))
 
 
 @_stream("live-candles", "tolerance", "threshold", "rate")
@@ -269,7 +274,7 @@ def _live_candles(spark, args):
     """Keep one-minute spread candles."""
     ticks = _follow(spark, args, "ticks")
     return dashboards.start_spread_candles(
-        ticks, args.output, args.tolerance, args.threshold, args.rate, _settings(args)
+        ticks, args.output, args.tolerance, args.threshold, args.rate, _settings(args, EVERY_MINUTE)
     )
 
 

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadscan.analytics.universe import listing_periods, lookup_runs, sound_lookups, subscriptions
@@ -43,6 +43,13 @@ def publish_subscriptions(snapshots: DataFrame, output: str, limit: int = UNIVER
     return table.read()
 
 
+def subscriptions_in_force(spark: SparkSession, output: str) -> DataFrame | None:
+    """The newest run's rows of the shared subscription table; None if none was published."""
+    published = SUBSCRIPTIONS.at(spark, output).read()
+    newest = published.agg(F.max("run_id")).first()[0]
+    return None if newest is None else published.where(F.col("run_id") == newest)
+
+
 def update_listing_history(snapshots: DataFrame, output: str) -> DataFrame:
     """Extend the history of when each symbol was tradable with the runs it has not seen, and return it.
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadscan.functions.prices import finite_or_null
+from spreadscan.session import no_rows
 from spreadscan.sources import schemas
 from spreadscan.sources.captures import CSV_DIALECT
 from spreadscan.workspace import Folder
@@ -32,7 +33,7 @@ def write_spreads_csv(spreads: DataFrame, path: str, leading: Sequence[str] = ()
 def read_written_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read back what one of the writers wrote; no rows if it wrote nothing."""
     if not Folder(spark, path).exists():
-        return spark.createDataFrame([], schema).limit(0)
+        return no_rows(spark, schema)
     return spark.read.schema(schema).options(**_OPTIONS, multiLine="true").csv(path)
 
 

@@ -7,10 +7,13 @@ written to, so a mistaken output path can't cost data.
 import random
 from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from spreadscan.session import no_rows
 from spreadscan.workspace import Folder, ScratchFolder, materialize
 
 BATCH_ID = "batch_id"
@@ -38,8 +41,8 @@ class Table:
         self.folder = root / spec.name
         self._ownership = root / "_tables" / spec.name
         self._spark = root.spark
-        self._no_rows = self._spark.createDataFrame([], spec.schema).limit(0)
-        self.columns = self._no_rows.columns
+        self._schema = StructType.fromDDL(spec.schema)
+        self.columns = self._schema.names
 
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
@@ -53,11 +56,21 @@ class Table:
             self._ownership.create()
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
-        """The rows as of now, of all partitions or of the given ones."""
-        if not self.folder.exists():
-            return self._no_rows
-        rows = self._read(self.folder)
-        return rows if partitions is None else rows.where(F.col(self.spec.partition_by[0]).isin(*partitions))
+        """The rows as of now. If ``partitions`` are given, the files of the others are not even listed."""
+        if partitions is None:
+            folders = [self.folder] if self.folder.exists() else []
+        else:
+            folders = [self._partition(value) for value in sorted(self.partitions() & set(map(str, partitions)))]
+        return self._read(self.folder, folders) if folders else no_rows(self._spark, self.spec.schema)
+
+    def partitions(self) -> set[str]:
+        """The partitions that exist, as text."""
+        prefix = f"{self.spec.partition_by[0]}="
+        return {name.removeprefix(prefix) for name in self.folder.children() if name.startswith(prefix)}
+
+    def read_since(self, first: date) -> DataFrame:
+        """The rows of a table laid out by date, from that date on."""
+        return self.read([day for day in self.partitions() if day >= first.isoformat()])
 
     def partitions_of(self, rows: DataFrame) -> set:
         """The partitions that ``rows`` belong to: one value per folder."""
@@ -69,13 +82,13 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, covering: Collection = ()) -> None:
         """Replace the partitions that ``rows`` belong to, and empty those of ``covering`` that get none."""
-        emptied = set(covering) - self.partitions_of(rows) if covering and not self.is_new() else ()
+        emptied = self.partitions() & set(map(str, covering))
+        if emptied:
+            emptied -= set(map(str, self.partitions_of(rows)))
         self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.folder.path, mode="overwrite")
-        column = self.spec.partition_by[0]
         for value in emptied:
-            partition = self.folder / f"{column}={value}"
-            if partition.exists():
-                self._no_rows.drop(column).write.parquet(partition.path, mode="overwrite")
+            nothing = no_rows(self._spark, self.spec.schema).drop(self.spec.partition_by[0])
+            nothing.write.parquet(self._partition(value).path, mode="overwrite")
 
     def append_missing(self, rows: DataFrame) -> None:
         """Append the rows whose key the table lacks. ``rows`` is read more than once.
@@ -84,10 +97,10 @@ class Table:
         looked at, so the cost follows the new rows and not the table.
         """
         if not self.is_new():
-            leading = F.col(self.spec.key[0])
-            bounds = rows.agg(F.min(leading), F.max(leading)).first()
-            stored = self.read(self.partitions_of(rows) if self.spec.partition_by else None)
-            rows = rows.join(stored.where(leading.between(*bounds)), list(self.spec.key), "left_anti")
+            leading, layout = F.col(self.spec.key[0]), self.spec.partition_by[:1]
+            first, last, *touched = rows.agg(F.min(leading), F.max(leading), *map(F.collect_set, layout)).first()
+            stored = self.read(*touched).where(leading.between(first, last))
+            rows = rows.join(stored, list(self.spec.key), "left_anti")
         # With an attempt number of its own, the commit can't pick up files that a crashed run left behind.
         writer = self._writer(rows).option("mapreduce.job.application.attempt.id", random.randrange(1, 2**31))
         writer.parquet(self.folder.path, mode="append")
@@ -143,12 +156,16 @@ class Table:
             self._writer(rows).parquet(staged.path, mode="append")
             staged.move_to(self.folder)
 
-    def _read(self, folder: Folder) -> DataFrame:
-        return self._spark.read.schema(self.spec.schema).parquet(folder.path).select(self.columns)
+    def _partition(self, value: str) -> Folder:
+        return self.folder / f"{self.spec.partition_by[0]}={value}"
+
+    def _read(self, base: Folder, parts: Collection[Folder] = ()) -> DataFrame:
+        reader = self._spark.read.schema(self._schema).option("basePath", base.path)
+        return reader.parquet(*[folder.path for folder in parts or [base]]).select(self.columns)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Check ``rows`` against the declared types; gather small partitions and split large ones."""
         self.claim()
-        typed = rows.select(self.columns).to(self._no_rows.schema)
+        typed = rows.select(self.columns).to(self._schema)
         layout = self.spec.partition_by
         return typed.hint("rebalance", *layout).write.partitionBy(*layout) if layout else typed.write

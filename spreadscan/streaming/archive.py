@@ -8,7 +8,7 @@ from spreadscan.session import run_together
 from spreadscan.sinks.table import TableSpec
 from spreadscan.sources import schemas
 from spreadscan.sources.records import decode_records
-from spreadscan.streaming.runtime import Stage, StreamJob, StreamSettings
+from spreadscan.streaming.runtime import EVERY_MINUTE, Stage, StreamJob, StreamSettings
 
 ARCHIVE = TableSpec(
     "tick_archive",
@@ -19,7 +19,7 @@ ARCHIVE = TableSpec(
 UNARCHIVED = TableSpec("quarantine/records", f"{schemas.INPUT_TABLES['topic_records']}, reason string", ("record_id",))
 
 
-def start_archive(records: DataFrame, output: str, settings: StreamSettings = StreamSettings()) -> StreamJob:
+def start_archive(records: DataFrame, output: str, settings: StreamSettings = EVERY_MINUTE) -> StreamJob:
     """Archive every record that is a complete tick exactly once, and quarantine the others with their bytes.
 
     The archive itself says which records are known. That needs no state, recognises a record that is

@@ -10,7 +10,7 @@ from spreadscan.market import KRW
 from spreadscan.sinks.catalog import BY_DATE
 from spreadscan.sinks.table import Table, TableSpec
 from spreadscan.sources import schemas
-from spreadscan.streaming.runtime import Stage, StreamJob, StreamSettings
+from spreadscan.streaming.runtime import EVERY_MINUTE, Stage, StreamJob, StreamSettings
 
 KRW_TICKS = TableSpec(
     "krw_ticks", f"{schemas.TICKS}, rate_id bigint, usd_krw double, price_krw double, date date", ("seq",), BY_DATE
@@ -19,7 +19,7 @@ RECEIVED_RATES = TableSpec("received_rates", schemas.INPUT_TABLES["exchange_rate
 
 
 def start_ticks_to_krw(
-    ticks: DataFrame, rates: DataFrame, output: str, settings: StreamSettings = StreamSettings()
+    ticks: DataFrame, rates: DataFrame, output: str, settings: StreamSettings = EVERY_MINUTE
 ) -> StreamJob:
     """Keep a table of the usable non-KRW ticks, priced at the rate in force at each tick's own time.
 
@@ -34,10 +34,9 @@ def start_ticks_to_krw(
         converted, received = KRW_TICKS.at(spark, output), RECEIVED_RATES.at(spark, output)
         converted.complete_interrupted_merge()
         new_rates = batch.where(F.col("id").isNotNull())
-        earliest = new_rates.agg(F.unix_micros(F.min("fetched_at"))).first()[0]
-        if earliest is not None:
+        if not new_rates.isEmpty():
             received.append_batch(new_rates, batch_id)
-            _reprice(converted, received.read(), earliest)
+            _reprice(converted, received.read(), new_rates)
         new_ticks = batch.where(F.col("seq").isNotNull()).select(*schemas.TICK_COLUMNS)
         converted.append_missing(_convert(new_ticks, received.read()))
 
@@ -48,10 +47,11 @@ def _convert(ticks: DataFrame, rates: DataFrame) -> DataFrame:
     return ticks_to_krw(ticks, rates).withColumn("date", utc_date("timestamp"))
 
 
-def _reprice(converted: Table, rates: DataFrame, since_micros: int) -> None:
+def _reprice(converted: Table, rates: DataFrame, new_rates: DataFrame) -> None:
     if converted.is_new():
         return
-    since = F.timestamp_micros(F.lit(since_micros))
-    exposed = converted.read().where((F.col("date") >= utc_date(since)) & (F.col("timestamp") >= since))
+    earliest = F.min("fetched_at")
+    first_day, since = new_rates.agg(utc_date(earliest), F.unix_micros(earliest)).first()
+    exposed = converted.read_since(first_day).where(F.col("timestamp") >= F.timestamp_micros(F.lit(since)))
     again = _convert(exposed.select(*schemas.TICK_COLUMNS, F.col("rate_id").alias("old_rate_id")), rates)
     converted.merge(again.where(~F.col("rate_id").eqNullSafe(F.col("old_rate_id"))))

@@ -12,7 +12,7 @@ from spreadscan.market import BINANCE, FALLBACK_USD_KRW, THRESHOLD_PCT, TOLERANC
 from spreadscan.sinks.catalog import BY_DATE
 from spreadscan.sinks.table import Table, TableSpec
 from spreadscan.sources import schemas
-from spreadscan.streaming.runtime import Stage, StreamJob, StreamSettings
+from spreadscan.streaming.runtime import EVERY_MINUTE, Stage, StreamJob, StreamSettings
 
 PRICE_BOARD = TableSpec(
     "price_board",
@@ -97,7 +97,7 @@ def start_spread_candles(
     tolerance_seconds: int = TOLERANCE_SECONDS,
     threshold_pct: float = THRESHOLD_PCT,
     usd_krw: float = FALLBACK_USD_KRW,
-    settings: StreamSettings = StreamSettings(),
+    settings: StreamSettings = EVERY_MINUTE,
 ) -> StreamJob:
     """Keep one-minute spread candles current, the running minute included.
 

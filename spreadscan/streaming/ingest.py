@@ -36,7 +36,13 @@ def start_price_changes(ticks: DataFrame, output: str, settings: StreamSettings
     last_prices = Memory(stage, _LAST_PRICES)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        PRICE_CHANGES.at(batch.sparkSession, output).append_batch(_changes(batch, batch_id, last_prices), batch_id)
+        spark = batch.sparkSession
+        known = _with_remembered(batch, last_prices.read(spark, batch_id))
+        run_together(
+            spark,
+            lambda: PRICE_CHANGES.at(spark, output).append_batch(_new_changes(known), batch_id),
+            lambda: last_prices.write(_last_ticks(known), batch_id),
+        )
 
     return stage.for_each_batch(priced_ticks(ticks), write)
 
@@ -57,31 +63,35 @@ def start_ingest(
     """
     stage = Stage(frames.sparkSession, output, f"ingest/{_job_name(exchanges)}", settings)
     last_prices = Memory(stage, _LAST_PRICES)
-    wanted = materialize(subscriptions.select(*MARKET), "subscriptions")
+    wanted = materialize(subscriptions.select(*MARKET).distinct(), "subscriptions").withColumn("wanted", F.lit(True))
     topics = broker or TopicFolders(frames.sparkSession, output)
 
     def write(parsed: DataFrame, batch_id: int) -> None:
         spark = parsed.sparkSession
-        ticks = frame_ticks(parsed).join(wanted, list(MARKET), "left_semi")
-        changes = _changes(ticks, batch_id, last_prices)
+        known = _with_remembered(frame_ticks(parsed.where("wanted")), last_prices.read(spark, batch_id))
         run_together(
             spark,
-            lambda: topics.publish(changes, batch_id),
+            lambda: topics.publish(_new_changes(known), batch_id),
+            lambda: last_prices.write(_last_ticks(known), batch_id),
             lambda: rejected_frames_of(exchanges).at(spark, output).append_batch(frame_rejects(parsed), batch_id),
         )
 
-    own_frames = frames.where(F.col("exchange").isin(*exchanges))
-    return stage.for_each_batch(without_sound_payloads(parse_frames(own_frames)), write)
+    own_frames = without_sound_payloads(parse_frames(frames.where(F.col("exchange").isin(*exchanges))))
+    return stage.for_each_batch(own_frames.join(wanted, list(MARKET), "left"), write)
 
 
 def _job_name(exchanges: Sequence[str]) -> str:
     return "-".join(sorted(exchanges))
 
 
-def _changes(ticks: DataFrame, batch_id: int, last_prices: Memory) -> DataFrame:
-    """A micro-batch's price changes. Each market's remembered last tick is compared but not returned."""
-    remembered = last_prices.read(ticks.sparkSession, batch_id).withColumn("remembered", F.lit(True))
-    known = ticks.unionByName(remembered, allowMissingColumns=True)
-    newest = known.groupBy(*MARKET).agg(F.max("seq").alias("seq"), F.max_by("price", "seq").alias("price"))
-    last_prices.write(newest, batch_id)
+def _with_remembered(ticks: DataFrame, last_ticks: DataFrame) -> DataFrame:
+    """A micro-batch's ticks together with each market's last tick from the batches before."""
+    return ticks.unionByName(last_ticks.withColumn("remembered", F.lit(True)), allowMissingColumns=True)
+
+
+def _new_changes(known: DataFrame) -> DataFrame:
     return with_previous_price(known).where(is_price_change() & F.col("remembered").isNull()).drop("remembered")
+
+
+def _last_ticks(known: DataFrame) -> DataFrame:
+    return known.groupBy(*MARKET).agg(F.max("seq").alias("seq"), F.max_by("price", "seq").alias("price"))

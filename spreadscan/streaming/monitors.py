@@ -69,16 +69,16 @@ def start_stale_symbols(
 
     The clock is the latest tick of any market, so a market that falls silent is flagged without waiting
     for its next tick. A late tick can split a warning or withdraw it. A micro-batch revises only the
-    spells whose silence had not ended before its earliest tick.
+    spells whose silence had not ended before the day of its earliest tick.
     """
 
     def write(batch: DataFrame, _: int) -> None:
-        earliest, newest = batch.agg(F.unix_micros(F.min("timestamp")), F.unix_micros(F.max("timestamp"))).first()
-        if earliest is None:
+        first_day, newest = batch.agg(utc_date(F.min("timestamp")), F.unix_micros(F.max("timestamp"))).first()
+        if first_day is None:
             return
         table = MARKET_ACTIVITY.at(batch.sparkSession, output)
         table.complete_interrupted_merge()
-        exposed = table.read().where(F.col("resumed_on") >= utc_date(F.timestamp_micros(F.lit(earliest))))
+        exposed = table.read_since(first_day)
         clock = exposed.agg(F.greatest(F.unix_micros(F.max("last_seen")), F.lit(newest))).first()[0]
         table.merge(_revised_spells(exposed, batch, silence_seconds, clock), deletes=exposed)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spreadscan.functions.time import DAY
-from spreadscan.session import is_local, temporary_settings
+from spreadscan.session import is_local, no_rows, temporary_settings
 from spreadscan.sinks.table import Table
 from spreadscan.workspace import Folder, scratch_scope
 
@@ -40,6 +40,9 @@ class StreamSettings:
     slice_seconds: int = 10
 
 
+# For jobs whose every micro-batch adds files to a table that they also read.
+EVERY_MINUTE = StreamSettings(trigger_seconds=60)
+
 # For working off stored history, whose files may come in any order: no row is ever too late.
 BACKLOG = StreamSettings(trigger_seconds=0, lateness_seconds=200 * 365 * DAY, slice_seconds=300)
 
@@ -182,7 +185,7 @@ class Memory:
 
     def read(self, spark: SparkSession, batch_id: int) -> DataFrame:
         if batch_id == 0:
-            return spark.createDataFrame([], self._schema).limit(0)
+            return no_rows(spark, self._schema)
         return spark.read.schema(self._schema).parquet(self._path(batch_id - 1))
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
