@@ -13,7 +13,7 @@ from spreadscan.functions.prices import finite_or_null, is_tradable, percent_abo
 from spreadscan.market import FALLBACK_USD_KRW, KRW, STANDARD_PAIRS, THRESHOLD_PCT, TOLERANCE_SECONDS, USDT
 from spreadscan.operators.blocks import BLOCK, in_own_block, with_blocks
 from spreadscan.operators.interval import interval_join
-from spreadscan.operators.nearest import is_crowded, nearest_join
+from spreadscan.operators.nearest import is_crowded, nearest_across_sources, nearest_join
 from spreadscan.session import run_together
 
 # A list of (left, right) exchanges, or a table of ``exchange_left`` and ``exchange_right`` per scope.
@@ -22,7 +22,7 @@ Pairs = Sequence[tuple[str, str]] | DataFrame
 PAIR = ("exchange_left", "exchange_right")
 SYMBOL_AND_PAIR = ("symbol", *PAIR)
 
-_MAX_LISTED_PAIRS = 200
+_MAX_LISTED_PAIRS = 32
 
 
 def usable_ticks(ticks: DataFrame) -> DataFrame:
@@ -61,10 +61,12 @@ def exchange_pairs(ticks: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def listed_if_few(pairs: DataFrame) -> Pairs:
-    """A short table of pairs as a list, which becomes a scan filter instead of a join."""
-    first_rows = pairs.select(*PAIR).take(_MAX_LISTED_PAIRS + 1)
-    return [tuple(row) for row in first_rows] if len(first_rows) <= _MAX_LISTED_PAIRS else pairs
+def listed_if_few(pairs: Pairs) -> Pairs:
+    """A table's distinct pairs as a list if they are few, which turns a join into a filter on the scan."""
+    if not isinstance(pairs, DataFrame):
+        return pairs
+    first_rows = pairs.select(*PAIR).distinct().take(_MAX_LISTED_PAIRS + 1)
+    return sorted(map(tuple, first_rows)) if len(first_rows) <= _MAX_LISTED_PAIRS else pairs
 
 
 def nearest_matches(
@@ -79,16 +81,21 @@ def nearest_matches(
     If that tick has no finite price there is no match: a farther tick is not tried. Without ``pairs``,
     they are found in the ticks themselves.
     """
-
-    def find_pairs() -> Pairs:
-        if pairs is not None:
-            return pairs
-        return exchange_pairs(ticks, scope) if scope else listed_if_few(exchange_pairs(ticks))
-
     key = [*scope, "symbol"]
-    paired, crowded = run_together(ticks.sparkSession, find_pairs, lambda: is_crowded(ticks, key, tolerance_seconds))
-    left, right = _sides(ticks, paired, scope)
-    matches = nearest_join(left, right, [*key, "exchange_right"], tolerance_seconds, keep_unmatched, crowded)
+    pairs = exchange_pairs(ticks, scope) if pairs is None else pairs
+    listed, crowded = run_together(
+        ticks.sparkSession, lambda: listed_if_few(pairs), lambda: is_crowded(ticks, key, tolerance_seconds)
+    )
+    vary_by_scope = bool(scope) and isinstance(pairs, DataFrame)
+    if crowded or isinstance(listed, DataFrame) or not listed:
+        left, right = _sides(ticks, pairs if vary_by_scope else listed, scope)
+        matches = nearest_join(left, right, [*key, "exchange_right"], tolerance_seconds, keep_unmatched)
+    else:
+        matches = nearest_across_sources(
+            _quotes(ticks, scope), "exchange", listed, key, tolerance_seconds, keep_unmatched
+        )
+        if vary_by_scope:
+            matches = matches.join(pairs, [*scope, *PAIR], "left_semi")
     return matches if keep_unmatched else matches.where(F.col("price_right").isNotNull())
 
 
@@ -100,18 +107,14 @@ def interval_matches(
     return interval_join(left, right, [*scope, "symbol", "exchange_right"], tolerance_seconds)
 
 
+def _quotes(ticks: DataFrame, scope: Sequence[str]) -> DataFrame:
+    price, in_krw = finite_or_null(F.col("price")), F.col("currency").eqNullSafe(KRW)
+    return ticks.select(*scope, "symbol", "exchange", "seq", "timestamp", price.alias("price"), in_krw.alias("in_krw"))
+
+
 def _sides(ticks: DataFrame, pairs: Pairs, scope: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Left and right ticks, both keyed by ``exchange_right``, so that one join serves all pairs."""
-    exchange = F.col("exchange")
-    quotes = ticks.select(
-        *scope,
-        "symbol",
-        "exchange",
-        "seq",
-        "timestamp",
-        finite_or_null(F.col("price")).alias("price"),
-        F.col("currency").eqNullSafe(KRW).alias("in_krw"),
-    )
+    exchange, quotes = F.col("exchange"), _quotes(ticks, scope)
     if isinstance(pairs, DataFrame):
         partners = pairs.select(*scope, F.col("exchange_left").alias("exchange"), "exchange_right")
         return quotes.join(partners, [*scope, "exchange"]), quotes.withColumnRenamed("exchange", "exchange_right")

@@ -1,13 +1,23 @@
-"""Nearest as-of join."""
+"""Nearest as-of joins.
 
-from collections.abc import Sequence
+Each left row gets the right row with equal ``on`` columns that is nearest in time. The tolerance is
+inclusive, and at equal distance the earlier time wins. Of right rows sharing that time, the last by
+``seq`` is taken if the time is not after the left row's, otherwise the first. Rows need ``timestamp``
+and a unique ``seq``; those with a null key or time take no part. Columns other than ``on`` come back
+with the suffix ``_left`` or ``_right``.
 
-from pyspark.sql import DataFrame, Window
+No candidate pairs are formed: rows are merged in time order within blocks of a few minutes.
+"""
+
+from collections.abc import Collection, Mapping, Sequence
+from graphlib import CycleError, TopologicalSorter
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spreadscan.functions.columns import computed_once
+from spreadscan.functions.columns import one_row_each
 from spreadscan.functions.time import MICROS
-from spreadscan.operators.blocks import BLOCK, with_blocks
+from spreadscan.operators.blocks import BLOCK, in_own_block, with_blocks
 
 CROWDED_ROWS_SETTING = "spark.spreadscan.crowdedBlockRows"
 _CROWDED_ROWS = 50_000
@@ -16,55 +26,95 @@ _MIN_BLOCK_SECONDS = 300
 
 
 def nearest_join(
-    left: DataFrame,
-    right: DataFrame,
+    left: DataFrame, right: DataFrame, on: Sequence[str], tolerance_seconds: int, keep_unmatched: bool = False
+) -> DataFrame:
+    """Join two tables, however many rows share a key and an instant.
+
+    Both sides are reduced to their distinct instants before the merge, and the matches are joined back
+    to the left rows, where adaptive execution splits any instant that is too large.
+    """
+    instant = [*on, "timestamp"]
+    left, right = (_without_nulls(side, instant) for side in (left, right))
+    offered = right.drop(*on).columns
+    ends = [F.struct(*[pick(name, "seq").alias(name) for name in offered]) for pick in (F.min_by, F.max_by)]
+    offers = (
+        right.groupBy(*instant)
+        .agg(F.array_distinct(F.array(*ends)).alias("_ends"))
+        .select(*instant, F.explode("_ends").alias("_match"))
+    )
+    timeline = offers.unionByName(left.select(instant).distinct(), allowMissingColumns=True)
+    offers_first = [F.col("_match.seq").asc_nulls_last()]
+    merged = _merge(timeline, on, tolerance_seconds, offers_first, {"_nearest": F.col("_match")})
+    found = merged.where(F.col("_match").isNull()).select(*instant, F.col("_nearest").alias("_match"))
+    return _side_by_side(left.join(found, instant), on, left.columns, offered, keep_unmatched)
+
+
+def nearest_across_sources(
+    rows: DataFrame,
+    source: str,
+    pairs: Collection[tuple[str, str]],
     on: Sequence[str],
     tolerance_seconds: int,
     keep_unmatched: bool = False,
-    crowded: bool = True,
 ) -> DataFrame:
-    """Give each left row the right row with equal ``on`` columns that is nearest in time.
+    """Join one table to itself, for a few (left, right) ``pairs`` of values of its ``source`` column.
 
-    Both sides need ``timestamp`` and a unique ``seq``. The tolerance is inclusive, and at equal
-    distance the earlier time wins. Of right rows sharing that time, the last by ``seq`` is taken if
-    the time is not after the left row's, otherwise the first. Rows with a null key or time take no
-    part. Columns other than ``on`` come back with the suffix ``_left`` or ``_right``.
-
-    No candidate pairs are formed: both sides are merged in time order within blocks of a few minutes.
-    So that no block overloads a task, they are first reduced to their distinct instants, and the
-    matches are joined back. Where ``is_crowded`` finds no need for that, turn ``crowded`` off: the
-    result is the same, in one shuffle and about half the time.
+    Every row is read and shuffled once, whatever number of pairs it is in, which is about three times
+    as fast as ``nearest_join``. A key's block goes to one task, so ask ``is_crowded`` first.
     """
-    if tolerance_seconds < 0:
-        raise ValueError("the tolerance can't be negative")
-    instant = [*on, "timestamp"]
-    left, right = (_without_nulls(side, instant) for side in (left, right))
-    if crowded:
-        found = _merge(left.select(instant).distinct(), _first_and_last(right, instant), on, tolerance_seconds)
-        joined = left.join(found, instant)
-    else:
-        joined = _merge(left, right, on, tolerance_seconds)
-
-    if not keep_unmatched:
-        joined = joined.where(F.col("_match").isNotNull())
-    return joined.select(
-        *on,
-        *[F.col(name).alias(f"{name}_left") for name in left.columns if name not in on],
-        *[F.col("_match")[name].alias(f"{name}_right") for name in right.columns if name not in on],
+    if any(left == right for left, right in pairs):
+        raise ValueError("a source can't be paired with itself")
+    rights_of = {left: [right for other, right in pairs if other == left] for left, _ in pairs}
+    try:
+        rights_first = list(TopologicalSorter(rights_of).static_order())
+    except CycleError:
+        halves = [pair for pair in pairs if pair[0] < pair[1]], [pair for pair in pairs if pair[0] > pair[1]]
+        one, other = (
+            nearest_across_sources(rows, source, half, on, tolerance_seconds, keep_unmatched) for half in halves
+        )
+        return one.unionByName(other)
+
+    # A source travels as its place in that order, which also sorts the rows of an instant.
+    names, place = F.lit(rights_first).cast("array<string>"), F.col("_place")
+    offered = rows.drop(*on, source).columns
+    placed = (
+        _without_nulls(rows, [*on, "timestamp"])
+        .where(F.col(source).isin(rights_first))
+        .select(*on, *offered, F.array_position(names, F.col(source)).cast("int").alias("_place"))
+    )
+    places = {right: rights_first.index(right) + 1 for _, right in pairs}
+    offers = {f"_nearest_{number}": F.when(place == number, F.struct(*offered)) for number in places.values()}
+    merged = _merge(placed, on, tolerance_seconds, [place, F.col("seq")], offers)
+
+    partner = f"{source}_right"
+    nearest = {right: F.col(f"_nearest_{number}") for right, number in places.items()}
+    candidates = merged.where(place.isin([rights_first.index(left) + 1 for left in rights_of])).select(
+        *on, *offered, F.element_at(names, place).alias(source), one_row_each(nearest, partner, "_match")
     )
+    is_pair = F.lit(False)
+    for left, rights in rights_of.items():
+        is_pair |= (F.col(source) == left) & F.col(partner).isin(rights)
+    return _side_by_side(candidates.where(is_pair), [*on, partner], rows.columns, offered, keep_unmatched)
 
 
 def is_crowded(rows: DataFrame, on: Sequence[str], tolerance_seconds: int) -> bool:
-    """Whether a sample shows a key with more rows in one time block than ``CROWDED_ROWS_SETTING``."""
-    limit = int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(_CROWDED_ROWS)))
+    """Whether a sample shows a key with so many rows in one time block that its task would lag.
+
+    That takes more rows than ``CROWDED_ROWS_SETTING``, and more than a tenth of an average task's.
+    """
+    settings = rows.sparkSession.conf
+    limit = int(settings.get(CROWDED_ROWS_SETTING, str(_CROWDED_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_CROWD / max(limit, 1))
     sample = _without_nulls(rows, [*on, "timestamp"]).select(*on, "timestamp").sample(fraction, seed=1)
     sizes = with_blocks(sample, "timestamp", _block_seconds(tolerance_seconds)).groupBy(*on, BLOCK).count()
-    return not sizes.where(F.col("count") > limit * fraction).isEmpty()
+    largest, sampled = (size or 0 for size in sizes.agg(F.max("count"), F.sum("count")).first())
+    return largest > max(limit * fraction, 0.1 * sampled / int(settings.get("spark.sql.shuffle.partitions")))
 
 
 def _block_seconds(tolerance_seconds: int) -> int:
-    """Long enough that at most a tenth of the right rows are copied across an edge."""
+    """Long enough that at most a tenth of the rows are copied across an edge."""
+    if tolerance_seconds < 0:
+        raise ValueError("the tolerance can't be negative")
     return max(_MIN_BLOCK_SECONDS, 20 * tolerance_seconds)
 
 
@@ -73,33 +123,40 @@ def _without_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
-def _first_and_last(rows: DataFrame, instant: Sequence[str]) -> DataFrame:
-    """Keep the only two rows of each instant that can be somebody's nearest."""
-    values = [name for name in rows.columns if name not in instant]
-    ends = [F.struct(*[pick(name, "seq").alias(name) for name in values]) for pick in (F.min_by, F.max_by)]
-    per_instant = rows.groupBy(*instant).agg(F.array_distinct(F.array(*ends)).alias("_ends"))
-    return per_instant.select(*instant, F.inline("_ends"))
-
+def _merge(
+    rows: DataFrame, on: Sequence[str], tolerance_seconds: int, ties: Sequence[Column], offers: Mapping[str, Column]
+) -> DataFrame:
+    """For each named offer, a struct on the right rows, give every row the nearest one or null.
 
-def _merge(left: DataFrame, right: DataFrame, on: Sequence[str], tolerance_seconds: int) -> DataFrame:
-    """The left rows with ``_match``: the nearest right row as a struct, or null."""
+    ``ties`` orders an instant. Its right rows must come by ``seq`` and before the rows that look for
+    them, so that they count as earlier.
+    """
     block_seconds = _block_seconds(tolerance_seconds)
-    offers = right.select(*on, "timestamp", F.struct(*right.drop(*on).columns).alias("_offer"))
-    timeline = with_blocks(left, "timestamp", block_seconds).unionByName(
-        with_blocks(offers, "timestamp", block_seconds, tolerance_seconds, tolerance_seconds),
-        allowMissingColumns=True,
-    )
-    # Left rows sort behind the right rows of their own instant, so those count as earlier.
-    in_order = Window.partitionBy(BLOCK, *on).orderBy("timestamp", F.col("_offer.seq").asc_nulls_last())
-    around = timeline.withColumns(
-        {
-            "_earlier": F.last("_offer", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
-            "_later": F.expr("lead(_offer) IGNORE NULLS").over(in_order),
-        }
-    )
+    blocks = with_blocks(rows, "timestamp", block_seconds, tolerance_seconds, tolerance_seconds)
+    # Sorting before the offers are built keeps those copies out of the shuffle.
+    ordered = blocks.repartition(BLOCK, *on).sortWithinPartitions(BLOCK, *on, "timestamp", *ties).withColumns(offers)
+
+    in_order = Window.partitionBy(BLOCK, *on).orderBy("timestamp", *ties)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    earlier = {f"{name}_earlier": F.last(name, ignorenulls=True).over(so_far) for name in offers}
+    later = {f"{name}_later": F.expr(f"lead({name}) IGNORE NULLS").over(in_order) for name in offers}
+    nearest = {name: _nearer(F.col(f"{name}_earlier"), F.col(f"{name}_later"), tolerance_seconds) for name in offers}
+    return ordered.withColumns(earlier | later).where(in_own_block("timestamp", block_seconds)).withColumns(nearest)
+
+
+def _nearer(earlier: Column, later: Column, tolerance_seconds: int) -> Column:
     now = F.unix_micros("timestamp")
-    back = now - F.unix_micros("_earlier.timestamp")
-    ahead = F.unix_micros("_later.timestamp") - now
-    nearest = F.when(back.isNull() | (ahead < back), F.col("_later")).otherwise(F.col("_earlier"))
-    match = F.when(F.least(back, ahead) <= tolerance_seconds * MICROS, nearest)
-    return around.where(F.col("_offer").isNull()).select(*left.columns, computed_once(match).alias("_match"))
+    back, ahead = now - F.unix_micros(earlier["timestamp"]), F.unix_micros(later["timestamp"]) - now
+    nearer = F.when(back.isNull() | (ahead < back), later).otherwise(earlier)
+    return F.when(F.least(back, ahead) <= tolerance_seconds * MICROS, nearer)
+
+
+def _side_by_side(
+    joined: DataFrame, shared: Sequence[str], left: Sequence[str], right: Sequence[str], keep_unmatched: bool
+) -> DataFrame:
+    match = F.col("_match")
+    return (joined if keep_unmatched else joined.where(match.isNotNull())).select(
+        *shared,
+        *[F.col(name).alias(f"{name}_left") for name in left if name not in shared],
+        *[match[name].alias(f"{name}_right") for name in right],
+    )

@@ -14,6 +14,7 @@ from spreadscan.session import is_local, no_rows, temporary_settings
 from spreadscan.sinks.table import Table
 from spreadscan.workspace import Folder, scratch_scope
 
+_STARTING = threading.Lock()
 _POLL_SECONDS = 0.2
 _END_OF_TIME = "9000-01-01T00:00:00Z"
 _ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -114,10 +115,11 @@ class Stage:
             "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
             **(_ROCKSDB if large_state else {}),
         }
-        unset = {key: value for key, value in defaults.items() if self._spark.conf.get(key, None) is None}
         writer = writer.option("checkpointLocation", (self.folder / "query").path)
-        with temporary_settings(self._spark, unset):
-            self.query = writer.trigger(processingTime=f"{self.settings.trigger_seconds} seconds").start()
+        with _STARTING:
+            unset = {key: value for key, value in defaults.items() if self._spark.conf.get(key, None) is None}
+            with temporary_settings(self._spark, unset):
+                self.query = writer.trigger(processingTime=f"{self.settings.trigger_seconds} seconds").start()
         return StreamJob([self])
 
 

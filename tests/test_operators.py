@@ -17,7 +17,7 @@ from spreadscan.operators.cooldown import with_cooldown
 from spreadscan.operators.correlation import pairwise_correlations
 from spreadscan.operators.interval import interval_join
 from spreadscan.operators.median import exact_median
-from spreadscan.operators.nearest import is_crowded, nearest_join
+from spreadscan.operators.nearest import is_crowded, nearest_across_sources, nearest_join
 from spreadscan.operators.ordered import RANGE, highest, latest, total, with_preceding, with_ranges
 from spreadscan.session import temporary_settings
 from tests.support import assert_same_rows, at, frame, rows_of
@@ -39,10 +39,15 @@ def partners(row, rights, tolerance):
     return [right for right in complete if right[1] == key and abs((right[2] - time).total_seconds()) <= tolerance]
 
 
-@pytest.mark.parametrize("crowded", [False, True])
+def as_one_table(left, right, on, tolerance, keep_unmatched=False):
+    rows = left.withColumn("source", F.lit("l")).union(right.withColumn("source", F.lit("r")))
+    return nearest_across_sources(rows, "source", [("l", "r")], on, tolerance, keep_unmatched)
+
+
+@pytest.mark.parametrize("join", [nearest_join, as_one_table])
 @few_examples
 @given(left=events, right=events, tolerance=st.integers(0, 3))
-def test_nearest_join_equals_brute_force(spark, crowded, left, right, tolerance):
+def test_nearest_join_equals_brute_force(spark, join, left, right, tolerance):
     lefts, rights = numbered(left), numbered(right)
 
     def nearest(row):
@@ -52,14 +57,14 @@ def test_nearest_join_equals_brute_force(spark, crowded, left, right, tolerance)
         )
         return ranked[0][0] if ranked else None
 
-    joined = nearest_join(frame(spark, EVENTS, lefts), frame(spark, EVENTS, rights), ["key"], tolerance, True, crowded)
+    joined = join(frame(spark, EVENTS, lefts), frame(spark, EVENTS, rights), ["key"], tolerance, keep_unmatched=True)
     assert_same_rows(
         joined.select("seq_left", "seq_right"), [(row[0], nearest(row)) for row in lefts if None not in row]
     )
 
 
-@pytest.mark.parametrize("crowded", [False, True])
-def test_nearest_join_equals_pandas_merge_asof(spark, crowded):
+@pytest.mark.parametrize("join", [nearest_join, as_one_table])
+def test_nearest_join_equals_pandas_merge_asof(spark, join):
     draw = random.Random(1)
     lefts, rights = ([(seq, draw.choice("ab"), at(draw.randint(-400, 400))) for seq in range(900)] for _ in range(2))
     sides = [
@@ -69,10 +74,21 @@ def test_nearest_join_equals_pandas_merge_asof(spark, crowded):
     expected = pd.merge_asof(
         *sides, on="timestamp", by="key", direction="nearest", tolerance=pd.Timedelta(seconds=3)
     ).dropna()
-    joined = nearest_join(frame(spark, EVENTS, lefts), frame(spark, EVENTS, rights), ["key"], 3, crowded=crowded)
+    joined = join(frame(spark, EVENTS, lefts), frame(spark, EVENTS, rights), ["key"], 3)
     assert_same_rows(joined.select("seq_left", "seq_right"), zip(expected.seq_x, expected.seq_y.astype(int)))
 
 
+def test_sources_can_be_paired_in_a_circle(spark):
+    draw = random.Random(7)
+    events = [(seq, "k", at(draw.randint(-20, 20)), draw.choice("abcd")) for seq in range(200)]
+    rows = frame(spark, f"{EVENTS}, source string", events)
+    pairs = [("a", "b"), ("b", "c"), ("c", "a"), ("b", "a")]
+    sides = {name: rows.where(F.col("source") == name) for name in "abc"}
+    together = nearest_across_sources(rows, "source", pairs, ["key"], 1)
+    apart = [rows_of(nearest_join(sides[left], sides[right], ["key"], 1), *together.columns) for left, right in pairs]
+    assert_same_rows(together, itertools.chain(*apart))
+
+
 @few_examples
 @given(left=events, right=events, tolerance=st.integers(0, 3))
 def test_interval_join_equals_brute_force(spark, left, right, tolerance):

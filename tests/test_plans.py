@@ -20,9 +20,9 @@ def operators(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
-def test_spread_detection_is_one_shuffle_by_symbol_and_time_block(plan_of):
+def test_spread_detection_is_one_scan_and_one_shuffle_by_symbol_and_time_block(plan_of):
     plan = plan_of("detect_spreads")
-    assert operators(plan).count("Exchange") == 1
+    assert operators(plan).count("Exchange") == operators(plan).count("Scan") == 1
     assert re.search(r"hashpartitioning\(_block#\d+L, symbol#", plan)
     assert not re.search("Join|Python|Arrow", " ".join(operators(plan)))
     assert all("In(exchange" in filters for filters in re.findall("PushedFilters: .*", plan))

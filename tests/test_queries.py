@@ -1,5 +1,7 @@
 """Every named query with an exactly stated result, against its SQL statement run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from spreadscan.operators.nearest import CROWDED_ROWS_SETTING
@@ -43,9 +45,17 @@ def empty_data(spark, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def awkward_checks(request, spark, awkward_data):
+    """The selected queries' checks, run side by side: on so little data, one query keeps no core busy."""
+    names = [item.callspec.params["name"] for item in request.session.items if "awkward_checks" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, spark, name, awkward_data) for name in names}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_awkward_data(spark, awkward_data, name):
-    assert check(spark, name, awkward_data).num_rows > 0
+def test_awkward_data(awkward_checks, name):
+    assert awkward_checks[name].result().num_rows > 0
 
 
 @pytest.mark.parametrize("name", CORE_OR_THOROUGH)
