@@ -1,4 +1,4 @@
-"""How long opportunities last."""
+"""How long opportunities last, and what is left of them by the time a trader can act."""
 
 from collections.abc import Sequence
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spreadscan.analytics.series import standing_quotes
 from spreadscan.analytics.spreads import SYMBOL_AND_PAIR, standard_spreads, usable_ticks
-from spreadscan.functions.prices import opportunity_sign, percent_above
+from spreadscan.functions.prices import BREAK_EVEN_PCT, net_gain_pct, opportunity_sign, percent_above
 from spreadscan.functions.time import seconds_between, shifted
 from spreadscan.market import EXCHANGES, FALLBACK_USD_KRW, THRESHOLD_PCT, TOLERANCE_SECONDS
 from spreadscan.operators.ordered import RANGE, with_ranges
@@ -91,30 +91,73 @@ def opportunity_decay(
     tolerance_seconds: int = TOLERANCE_SECONDS,
     usd_krw: float = FALLBACK_USD_KRW,
 ) -> DataFrame:
-    """How many opportunities per symbol and pair are still open, in the same direction, after each delay.
-
-    A match is known only once the tolerance has passed, so no delay may be shorter than that. Both of
-    its ticks are then in the past, which bounds how far back each side's last price can lie.
-    """
-    if min(delays_seconds) < tolerance_seconds:
-        raise ValueError("a delay can't be shorter than the tolerance")
+    """How many opportunities per symbol and pair are still open, in the same direction, after each delay."""
     sign = opportunity_sign(F.col("spread_pct"), threshold_pct)
-    probes = (
+    instants = (
         standard_spreads(ticks, tolerance_seconds, usd_krw)
         .where(sign != 0)
         .groupBy(*SYMBOL_AND_PAIR, "timestamp", sign.alias("sign"))
         .count()
-        .withColumn("delay_seconds", F.explode(F.lit(list(delays_seconds))))
-        .withColumn("timestamp", shifted("timestamp", F.col("delay_seconds")))
     )
-    later = standing_quotes(ticks, EXCHANGES, max(delays_seconds) + tolerance_seconds, usd_krw, probes)
-    left, right = (F.col("quotes")[F.col(side)]["price_krw"] for side in ("exchange_left", "exchange_right"))
-    still_open = opportunity_sign(percent_above(left, right), threshold_pct) == F.col("sign")
+    still_open = opportunity_sign(percent_above(F.col("left_krw"), F.col("right_krw")), threshold_pct) == F.col("sign")
     return (
-        later.where(F.col("delay_seconds").isNotNull())
+        _with_later_prices(instants, ticks, delays_seconds, tolerance_seconds, usd_krw)
         .groupBy(*SYMBOL_AND_PAIR, "delay_seconds")
         .agg(
             F.sum("count").alias("opportunities"),
             F.sum(F.when(still_open, F.col("count")).otherwise(0)).alias("still_open"),
         )
     )
+
+
+def paper_trades(
+    ticks: DataFrame,
+    delay_seconds: int = 5,
+    fee_bps: float = 10,
+    threshold_pct: float = THRESHOLD_PCT,
+    tolerance_seconds: int = TOLERANCE_SECONDS,
+    usd_krw: float = FALLBACK_USD_KRW,
+) -> DataFrame:
+    """What one trade per episode would have netted, per symbol and route.
+
+    Each is filled ``delay_seconds`` after its episode began, at the prices standing then, whether or
+    not the gap is still there. Unlike counting spreads that pay, this includes the losses.
+    """
+    episodes = opportunity_episodes(
+        ticks, threshold_pct=threshold_pct, tolerance_seconds=tolerance_seconds, usd_krw=usd_krw
+    )
+    orders = episodes.select(*SYMBOL_AND_PAIR, F.col("started_at").alias("timestamp"), "peak_pct")
+
+    def bought_and_sold(left: str, right: str) -> tuple[Column, Column]:
+        buys_left = F.col("peak_pct") < 0
+        return tuple(F.when(buys_left, F.col(a)).otherwise(F.col(b)) for a, b in ((left, right), (right, left)))
+
+    bought_on, sold_on = bought_and_sold("exchange_left", "exchange_right")
+    net = net_gain_pct(*bought_and_sold("left_krw", "right_krw"), fee_bps)
+    return (
+        _with_later_prices(orders, ticks, [delay_seconds], tolerance_seconds, usd_krw)
+        .groupBy("symbol", bought_on.alias("buy_exchange"), sold_on.alias("sell_exchange"))
+        .agg(
+            F.count("*").alias("trades"),
+            F.count_if(net > BREAK_EVEN_PCT).alias("winners"),
+            F.avg(net).alias("avg_net_pct"),
+            F.min(net).alias("worst_net_pct"),
+        )
+    )
+
+
+def _with_later_prices(
+    matches: DataFrame, ticks: DataFrame, delays_seconds: Sequence[int], tolerance_seconds: int, usd_krw: float
+) -> DataFrame:
+    """Each match once per ``delay_seconds``, with the prices ``left_krw`` and ``right_krw`` standing then.
+
+    A match is known only once the tolerance has passed, so no delay may be shorter than that. Both of
+    its ticks are then in the past, which bounds how far back each side's last price can lie.
+    """
+    if min(delays_seconds) < tolerance_seconds:
+        raise ValueError("a delay can't be shorter than the tolerance")
+    delayed = matches.withColumn("delay_seconds", F.explode(F.lit(list(delays_seconds))))
+    probes = delayed.withColumn("timestamp", shifted("timestamp", F.col("delay_seconds")))
+    later = standing_quotes(ticks, EXCHANGES, max(delays_seconds) + tolerance_seconds, usd_krw, probes)
+    prices = {f"{side}_krw": F.col("quotes")[F.col(f"exchange_{side}")]["price_krw"] for side in ("left", "right")}
+    return later.where(F.col("delay_seconds").isNotNull()).withColumns(prices)

@@ -13,14 +13,12 @@ from spreadscan.analytics.spreads import (
     usable_ticks,
     with_spreads,
 )
+from spreadscan.functions.prices import BREAK_EVEN_PCT, net_gain_pct
 from spreadscan.functions.time import MICROS, period_index, seconds_between
 from spreadscan.market import FALLBACK_USD_KRW, STANDARD_PAIRS, THRESHOLD_PCT
 from spreadscan.operators.median import exact_median
 from spreadscan.workspace import materialize
 
-# A net gain must exceed this, so that rounding can't turn breaking even into a profit.
-_BREAK_EVEN_PCT = 0.000001
-
 
 def tolerance_sweep(
     ticks: DataFrame,
@@ -57,9 +55,8 @@ def fee_sweep(spreads: DataFrame, fees_bps: Sequence[int] = (5, 10, 25, 50)) ->
     buy, sell = F.least("price_left_krw", "price_right_krw"), F.greatest("price_left_krw", "price_right_krw")
     outcomes = []
     for fee_bps in fees_bps:
-        fee = fee_bps / 10_000
-        net = (sell * (1 - fee) / (buy * (1 + fee)) - 1) * 100
-        profit = F.when(net > _BREAK_EVEN_PCT, net)
+        net = net_gain_pct(buy, sell, fee_bps)
+        profit = F.when(net > BREAK_EVEN_PCT, net)
         outcomes.append(
             F.struct(
                 F.lit(fee_bps).alias("fee_bps"),

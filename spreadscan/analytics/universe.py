@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadscan.functions.columns import one_row_each
+from spreadscan.functions.time import utc_date
 from spreadscan.market import BINANCE, BITHUMB, EXCHANGES, KRW_MARKET_PREFIX, UNIVERSE_LIMIT, UPBIT, USDT_STREAM_SUFFIX
 from spreadscan.operators.asof import with_version_in_force
 from spreadscan.operators.ordered import latest, total, with_preceding
@@ -87,19 +88,57 @@ def current_subscriptions(runs: DataFrame) -> DataFrame:
 
 def ticks_in_universe(ticks: DataFrame, runs: DataFrame) -> DataFrame:
     """The ticks whose market was subscribed in the run in force at their time, with that ``run_id``."""
-    decided = materialize(runs.where(F.col("universe").isNotNull()).drop(UPBIT, BINANCE, "common"), "runs")
-    dated = with_version_in_force(ticks, "timestamp", decided.select("run_id", "started_at"), "started_at", "run_id")
+    decided = _decided(runs)
+    dated = _with_run_in_force(ticks, decided)
     subscribed = dated.join(subscriptions(decided), ["run_id", "exchange", "symbol"], "left_semi")
     return subscribed.select(*ticks.columns, "run_id")
 
 
+def universe_coverage(opportunities: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each day's opportunities by their symbol's ``standing`` in the run in force: what the limit costs.
+
+    The standing is ``in_universe``, ``cut`` by the limit, ``not_common`` to upbit and binance, or
+    ``no_run`` before the first usable run.
+    """
+    decided = _decided(runs)
+    per_symbol = (
+        _with_run_in_force(opportunities, decided)
+        .groupBy("run_id", "symbol", utc_date("timestamp").alias("date"))
+        .agg(F.count("*").alias("rows"), F.sum(F.abs("spread_pct")).alias("total_pct"))
+    )
+    standing = (
+        F.when(F.col("run_id").isNull(), "no_run")
+        .when(F.col("in_universe"), "in_universe")
+        .when(~F.col("in_universe"), "cut")
+        .otherwise("not_common")
+    )
+    return (
+        per_symbol.join(common_symbols(decided), ["run_id", "symbol"], "left")
+        .groupBy("date", standing.alias("standing"))
+        .agg(
+            F.count_distinct("symbol").alias("symbols"),
+            F.sum("rows").alias("opportunities"),
+            (F.sum("total_pct") / F.sum("rows")).alias("avg_abs_pct"),
+        )
+    )
+
+
+def _decided(runs: DataFrame) -> DataFrame:
+    """The runs that have a universe, parsed once for several uses."""
+    return materialize(runs.where(F.col("common").isNotNull()).drop(UPBIT, BINANCE), "runs")
+
+
+def _with_run_in_force(rows: DataFrame, decided: DataFrame) -> DataFrame:
+    return with_version_in_force(rows, "timestamp", decided.select("run_id", "started_at"), "started_at", "run_id")
+
+
 def universe_changes(runs: DataFrame) -> DataFrame:
     """Symbols that ``entered`` or ``left`` the universe since the previous usable run.
 
     The cause is ``cut`` if the symbol was on both exchanges both times and only its place in the
     alphabet moved across the limit, otherwise ``listing``.
     """
-    decided = materialize(runs.where(F.col("common").isNotNull()).select("run_id", "common", "universe"), "runs")
+    decided = _decided(runs).select("run_id", "common", "universe")
     compared = with_preceding(decided, [], F.col("run_id"), {"previous": latest(F.struct(*decided.columns))})
     movements = {
         "entered": F.array_except("universe", "previous.universe"),

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from spreadscan.market import FALLBACK_USD_KRW, KRW
 
+# A net gain must exceed this, so that rounding can't turn breaking even into a profit.
+BREAK_EVEN_PCT = 0.000001
+
 _DECIMAL_NUMBER = r"\A[+-]?(\d++(\.\d*+)?|\.\d++)([eE][+-]?\d++)?\z"
 
 
@@ -44,6 +47,12 @@ def percent_above(price: Column, base: Column) -> Column:
     return F.try_divide(price - base, base) * 100
 
 
+def net_gain_pct(buy: Column, sell: Column, fee_bps: float) -> Column:
+    """The gain in percent from buying and selling at these prices, if each trade costs a fee."""
+    fee = fee_bps / 10_000
+    return (sell * (1 - fee) / (buy * (1 + fee)) - 1) * 100
+
+
 def opportunity_sign(pct: Column, threshold_pct: float) -> Column:
     """1 or -1 if a spread reaches the threshold in that direction, otherwise 0."""
     return F.when(pct >= threshold_pct, 1).when(pct <= -threshold_pct, -1).otherwise(0)

@@ -23,7 +23,7 @@ _SAMPLES_PER_RANGE = 20
 def with_ranges(
     rows: DataFrame, position: Column, tie_break: Column | None = None, like: DataFrame | None = None
 ) -> DataFrame:
-    """Add ``RANGE``, which rises with the numeric ``position`` and gives each value a similar share of rows.
+    """Add ``RANGE``, which rises with ``position``, a number on every row, in steps of similar size.
 
     Rows at one position share a range, unless a ``tie_break`` orders them and can cut a crowded
     position further. The cuts come from a sample of bounded size, drawn from ``like`` if that is

@@ -142,6 +142,11 @@ def opportunity_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifetimes.opportunity_decay(read_table(spark, data_dir, "ticks"))
 
 
+def paper_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The net result of one trade per episode, filled five seconds late and with fees."""
+    return lifetimes.paper_trades(read_table(spark, data_dir, "ticks"))
+
+
 def best_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cheapest and the dearest exchange in every active second of a symbol."""
     return routes.best_route(read_table(spark, data_dir, "ticks"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spreadscan.analytics import universe
+from spreadscan.analytics.spreads import is_opportunity, standard_spreads
 from spreadscan.jobs import listings
 from spreadscan.sources.listings import parse_listings
 from spreadscan.sources.tables import read_table
@@ -42,6 +43,12 @@ def ticks_in_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     return universe.ticks_in_universe(read_table(spark, data_dir, "ticks"), _runs(spark, data_dir))
 
 
+def universe_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's opportunities the universe covers, and how many its alphabetical cut loses."""
+    opportunities = standard_spreads(read_table(spark, data_dir, "ticks")).where(is_opportunity())
+    return universe.universe_coverage(opportunities, _runs(spark, data_dir))
+
+
 def build_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every run's subscription codes for the three feeds, and read the table back."""
     return listings.publish_subscriptions(_snapshots(spark, data_dir), new_output(spark, "subscriptions"))

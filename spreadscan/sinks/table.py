@@ -122,6 +122,7 @@ class Table:
         The new partitions are saved in full before they replace the old ones. If a run dies during
         that swap, the next merge completes it first, so no stored row is lost.
         """
+        self.claim()
         self.complete_interrupted_merge()
         if self.is_new():
             self.replace_partitions(upserts)

@@ -16,7 +16,7 @@ from spreadscan.workspace import Folder, scratch_scope
 
 _STARTING = threading.Lock()
 _POLL_SECONDS = 0.2
-_END_OF_TIME = "9000-01-01T00:00:00Z"
+_END_OF_TIME = "+100000-01-01T00:00:00Z"
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -45,7 +45,7 @@ class StreamSettings:
 EVERY_MINUTE = StreamSettings(trigger_seconds=60)
 
 # For working off stored history, whose files may come in any order: no row is ever too late.
-BACKLOG = StreamSettings(trigger_seconds=0, lateness_seconds=200 * 365 * DAY, slice_seconds=300)
+BACKLOG = StreamSettings(trigger_seconds=0, lateness_seconds=10_000 * 365 * DAY, slice_seconds=300)
 
 
 class Stage:

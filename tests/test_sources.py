@@ -2,9 +2,12 @@
 
 import csv
 import io
+import json
+import math
 from decimal import Decimal
 
 from spreadscan.analytics.universe import lookup_runs, subscriptions
+from spreadscan.plans.topics import write_tick_records
 from spreadscan.session import temporary_settings
 from spreadscan.sinks.csv import read_written_csv, write_ticks_csv
 from spreadscan.sinks.topics import encode_ticks, kafka_messages
@@ -15,6 +18,7 @@ from spreadscan.sources.kafka import TICK_TOPICS, as_topic_records
 from spreadscan.sources.listings import parse_listings
 from spreadscan.sources.rate_service import current_rate, parse_rate_responses
 from spreadscan.sources.records import decode_records
+from spreadscan.sources.tables import read_table
 from tests.support import assert_same_rows, at, frame, rows_of, tick
 
 ODD_TICKS = [
@@ -68,6 +72,16 @@ def test_record_values_spell_out_nulls_and_keep_unicode(spark):
     assert rows_of(encode_ticks(ticks)) == [(1, "crypto-prices-upbit", None, value.encode())]
 
 
+def test_every_replayed_tick_reads_back_with_a_plain_json_parser(spark, awkward_data):
+    ticks = rows_of(read_table(spark, str(awkward_data), "ticks"))
+    records = rows_of(write_tick_records(spark, str(awkward_data)))
+    for (seq, exchange, symbol, price, currency, time), (*envelope, value) in zip(ticks, records, strict=True):
+        price = price if price is not None and math.isfinite(price) else None
+        fields = (exchange, symbol, price, currency, time and time.strftime("%Y-%m-%dT%H:%M:%SZ"))
+        assert envelope == [seq, f"crypto-prices-{exchange}", symbol or None]
+        assert list(json.loads(value).items()) == list(zip(schemas.TICK_FIELDS, fields)) and "\\u" not in value
+
+
 def test_kafka_messages_carry_seq_and_keep_a_keys_order(spark):
     ticks = frame(spark, "ticks", [tick(seq, "upbit", 1.0, 0) for seq in (30, 4, 100)])
     messages = kafka_messages(ticks).collect()
