@@ -112,7 +112,7 @@ class Table:
             self.claim()
             staged = ScratchFolder(self.folder, "_batch")
             columns = [name for name in self.columns if name != BATCH_ID]
-            rows.select(columns).write.parquet(staged.path, mode="append")
+            rows.select(columns).write.partitionBy(*self.spec.partition_by).parquet(staged.path, mode="append")
             staged.move_to(target)
         return self._read(target).drop(BATCH_ID)
 

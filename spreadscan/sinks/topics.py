@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from spreadscan.functions.prices import finite_or_null
 from spreadscan.functions.time import format_instant
 from spreadscan.market import TOPIC_PREFIX
-from spreadscan.workspace import Folder, ScratchFolder
+from spreadscan.sinks.table import BATCH_ID, TableSpec
+from spreadscan.workspace import Folder
 
-_STORED = "seq bigint, record_key binary, record_value binary, topic string, batch_id bigint"
+_RECORD = "seq bigint, record_key binary, record_value binary"
+_STORED = f"{_RECORD}, publisher string, {BATCH_ID} bigint, topic string"
 
 
 def encode_ticks(ticks: DataFrame) -> DataFrame:
@@ -35,20 +37,20 @@ def encode_ticks(ticks: DataFrame) -> DataFrame:
 
 
 class TopicFolders:
-    """The topics under ``<root>/topics``. A batch appears in a topic as a whole and only once."""
+    """Topics as folders: ``<root>/topics/publisher=P/batch_id=N/topic=T``. Readers see all publishers.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A batch appears only once, and in all its topics at the same instant. Otherwise a reader's watermark
+    could run ahead on one exchange's ticks and make the others' count as late.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, publisher: str = "replay"):
         self._spark = spark
         self.folder = (Folder(spark, root) / "topics").create()
+        spec = TableSpec(f"topics/publisher={publisher}", f"{_RECORD}, topic string", partition_by=("topic",))
+        self._batches = spec.at(spark, root)
 
     def publish(self, ticks: DataFrame, batch_id: int) -> None:
-        staged = ScratchFolder(self.folder, "_batch")
-        encode_ticks(ticks).write.partitionBy("topic").parquet(staged.path, mode="append")
-        for topic in staged.children():
-            target = self.folder / topic / f"batch_id={batch_id}"
-            if topic.startswith("topic=") and not target.exists():
-                (staged / topic).move_to(target)
-        staged.discard()
+        self._batches.append_batch(encode_ticks(ticks), batch_id)
 
     def read(self) -> DataFrame:
         return self._spark.read.schema(_STORED).parquet(self.folder.path)

@@ -64,7 +64,7 @@ def start_ingest(
     stage = Stage(frames.sparkSession, output, f"ingest/{_job_name(exchanges)}", settings)
     last_prices = Memory(stage, _LAST_PRICES)
     wanted = materialize(subscriptions.select(*MARKET).distinct(), "subscriptions").withColumn("wanted", F.lit(True))
-    topics = broker or TopicFolders(frames.sparkSession, output)
+    topics = broker or TopicFolders(frames.sparkSession, output, publisher=_job_name(exchanges))
 
     def write(parsed: DataFrame, batch_id: int) -> None:
         spark = parsed.sparkSession

@@ -41,6 +41,7 @@ def start_feed_rates(
     if window_seconds % slide_seconds:
         raise ValueError("the window must be a whole number of slides")
     stage = Stage(ticks.sparkSession, output, "feed_rates", settings)
+    stage.require_unchanged(window_seconds=window_seconds, slide_seconds=slide_seconds)
     panes = (
         stage.with_closing_watermark(ticks.where(F.col("timestamp").isNotNull()), "timestamp")
         .groupBy(F.window("timestamp", f"{slide_seconds} seconds"), "exchange")

@@ -33,7 +33,7 @@ class StreamSettings:
 
     Jobs that wait for results to become final may drop rows later than ``lateness_seconds``. Jobs that
     revise their tables take any row, however late. Ticks are matched in slices of ``slice_seconds``:
-    short ones give results sooner, long ones cost less.
+    short ones give results sooner, long ones cost less. A resumed job keeps the length it began with.
     """
 
     trigger_seconds: float = 1
@@ -58,6 +58,21 @@ class Stage:
         self.settings = settings
         self._end_marks: Folder | None = None
 
+    def first_value(self, setting: str, value: int) -> int:
+        """What ``setting`` was when this checkpoint began, for settings that shape its state."""
+        record = self.folder / "settings" / setting
+        if not record.children():
+            (record / str(value)).create()
+        return int(record.children()[0])
+
+    def require_unchanged(self, **settings: int) -> None:
+        for setting, value in settings.items():
+            first = self.first_value(setting, value)
+            if value != first:
+                raise ValueError(
+                    f"{self.folder.path} was started with {setting} {first}; use a new output to change it"
+                )
+
     def with_watermark(self, rows: DataFrame, event_time: str) -> DataFrame:
         return rows.withWatermark(event_time, f"{self.settings.lateness_seconds} seconds")
 

@@ -43,6 +43,7 @@ def start_interval_join(
     which is about ten times the work, and leaves a symbol's ticks of any one moment to a single task.
     """
     stage = Stage(ticks.sparkSession, output, "interval_join", settings)
+    stage.require_unchanged(tolerance_seconds=tolerance_seconds, immediate=int(immediate))
     if immediate:
         timely = stage.with_watermark(usable_ticks(ticks), "timestamp")
         spreads = with_spreads(interval_matches(timely, STANDARD_PAIRS, tolerance_seconds), usd_krw)
@@ -117,7 +118,8 @@ def _start_matching(
     window holds every possible partner of the slice's ticks. They wait in bundles by arrival, not by
     symbol, so a busy symbol weighs on no single task or state entry.
     """
-    slice_seconds = stage.settings.slice_seconds
+    stage.require_unchanged(tolerance_seconds=tolerance_seconds)
+    slice_seconds = stage.first_value("slice_seconds", stage.settings.slice_seconds)
     window = F.window("timestamp", f"{slice_seconds + 2 * tolerance_seconds} seconds", f"{slice_seconds} seconds")
     bundles = (
         stage.with_closing_watermark(usable_ticks(ticks), "timestamp")

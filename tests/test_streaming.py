@@ -204,6 +204,17 @@ def test_a_match_is_written_only_once_it_is_final(site):
     assert found() == [(1, 3), (4, 5)]
 
 
+def test_a_resumed_job_keeps_its_slices_and_refuses_another_tolerance(site):
+    site.land("ticks", [tick(1, "upbit", 1500.0, 14), tick(2, "binance", 1.0, 14), tick(3, "upbit", 1500.0, 20)])
+    with spreads.start_spreads(site.follow("ticks"), site.output, settings=LIVE) as job:
+        job.catch_up()
+    with pytest.raises(ValueError, match="tolerance"):
+        spreads.start_spreads(site.follow("ticks"), site.output, tolerance_seconds=5)
+    site.land("ticks", [tick(4, "binance", 1.0, 21)])
+    spreads.start_spreads(site.follow("ticks"), site.output, settings=BACKLOG).finish()
+    assert rows_of(site.read(spreads.LIVE_OPPORTUNITIES), "seq_left", "seq_right") == [(1, 2), (3, 4)]
+
+
 def test_warnings_are_raised_by_the_clock_then_split_and_withdrawn(site):
     def after(*ticks):
         site.land("ticks", ticks)
