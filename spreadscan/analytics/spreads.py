@@ -15,6 +15,7 @@ from spreadscan.operators.blocks import BLOCK, in_own_block, with_blocks
 from spreadscan.operators.interval import interval_join
 from spreadscan.operators.nearest import is_crowded, nearest_across_sources, nearest_join
 from spreadscan.session import run_together
+from spreadscan.workspace import materialize
 
 # A list of (left, right) exchanges, or a table of ``exchange_left`` and ``exchange_right`` per scope.
 Pairs = Sequence[tuple[str, str]] | DataFrame
@@ -196,7 +197,7 @@ def spreads_around(
     def by_period(rows: DataFrame) -> DataFrame:
         return with_blocks(usable_ticks(rows), "timestamp", period_seconds, tolerance_seconds, tolerance_seconds)
 
-    affected = by_period(arrivals).select("symbol", BLOCK).distinct()
+    affected = materialize(by_period(arrivals).select("symbol", BLOCK).distinct(), "periods")
     nearby = by_period(ticks).join(affected, ["symbol", BLOCK], "left_semi").withColumnRenamed(BLOCK, "period")
     spreads = detect_spreads(nearby, tolerance_seconds, usd_krw, STANDARD_PAIRS, scope=["period"])
     return spreads.withColumnRenamed("period", BLOCK).where(in_own_block("timestamp", period_seconds)).drop(BLOCK)

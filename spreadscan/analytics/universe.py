@@ -12,6 +12,7 @@ from spreadscan.functions.time import utc_date
 from spreadscan.market import BINANCE, BITHUMB, EXCHANGES, KRW_MARKET_PREFIX, UNIVERSE_LIMIT, UPBIT, USDT_STREAM_SUFFIX
 from spreadscan.operators.asof import with_version_in_force
 from spreadscan.operators.ordered import latest, total, with_preceding
+from spreadscan.operators.sizing import sized_for_join
 from spreadscan.workspace import materialize
 
 
@@ -90,7 +91,7 @@ def ticks_in_universe(ticks: DataFrame, runs: DataFrame) -> DataFrame:
     """The ticks whose market was subscribed in the run in force at their time, with that ``run_id``."""
     decided = _decided(runs)
     dated = _with_run_in_force(ticks, decided)
-    subscribed = dated.join(subscriptions(decided), ["run_id", "exchange", "symbol"], "left_semi")
+    subscribed = dated.join(sized_for_join(subscriptions(decided)), ["run_id", "exchange", "symbol"], "left_semi")
     return subscribed.select(*ticks.columns, "run_id")
 
 
@@ -113,7 +114,7 @@ def universe_coverage(opportunities: DataFrame, runs: DataFrame) -> DataFrame:
         .otherwise("not_common")
     )
     return (
-        per_symbol.join(common_symbols(decided), ["run_id", "symbol"], "left")
+        per_symbol.join(sized_for_join(common_symbols(decided)), ["run_id", "symbol"], "left")
         .groupBy("date", standing.alias("standing"))
         .agg(
             F.count_distinct("symbol").alias("symbols"),

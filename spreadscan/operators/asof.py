@@ -1,13 +1,13 @@
 """Backward as-of lookup in a timeline of versions that never expire."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spreadscan.functions.time import HOUR, MICROS, floor_div
 from spreadscan.operators.ordered import latest, with_preceding
+from spreadscan.operators.sizing import MAX_BROADCAST_ROWS
 from spreadscan.workspace import materialize
 
-MAX_BROADCAST_ROWS = 500_000
 _MAX_VERSIONS_PER_SLOT = 32
 _SLOT = HOUR * MICROS
 
@@ -47,8 +47,10 @@ def with_version_in_force(
 
 
 def _look_up(facts: DataFrame, timeline: DataFrame, last_slot: int) -> DataFrame:
-    """List each version under every hour it is valid in; later facts look into the last hour."""
-    spans = timeline.withColumn("_until", F.lead("_since").over(Window.orderBy("_since")))
+    """List a short timeline's versions under every hour they are valid in. Later facts use the last hour."""
+    in_order = timeline.agg(F.sort_array(F.collect_list(F.struct("_since", "_version"))).alias("all"))
+    next_starts = F.slice("all._since", 2, F.size("all"))
+    spans = in_order.select(F.inline(F.zip_with("all", next_starts, lambda span, end: span.withField("_until", end))))
     final_slot = F.coalesce(floor_div(F.col("_until") - 1, _SLOT), F.lit(last_slot))
     by_slot = spans.withColumn("_slot", F.explode(F.sequence(floor_div(F.col("_since"), _SLOT), final_slot)))
     at = F.col("_at")

@@ -26,7 +26,8 @@ def interval_join(left: DataFrame, right: DataFrame, on: Sequence[str], toleranc
     left_time = F.col("l.timestamp")
     conditions = [F.col(f"l.{key}") == F.col(f"r.{key}") for key in (BLOCK, *on)]
     conditions.append(F.col("r.timestamp").between(left_time - tolerance, left_time + tolerance))
-    joined = lefts.alias("l").join(rights.alias("r"), conditions)
+    # Both sides grow with the data, so neither is broadcast, however small its files look.
+    joined = lefts.alias("l").join(rights.alias("r").hint("merge"), conditions)
     return joined.select(
         *[F.col(f"l.{key}") for key in on],
         *[F.col(f"l.{name}").alias(f"{name}_left") for name in left.columns if name not in on],

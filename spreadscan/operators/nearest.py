@@ -101,10 +101,13 @@ def is_crowded(rows: DataFrame, on: Sequence[str], tolerance_seconds: int) -> bo
     """Whether a sample shows a key with so many rows in one time block that its task would lag.
 
     That takes more rows than ``CROWDED_ROWS_SETTING``, and more than a tenth of an average task's.
+    Where data is known to be dense, a setting of 0 saves the look.
     """
     settings = rows.sparkSession.conf
     limit = int(settings.get(CROWDED_ROWS_SETTING, str(_CROWDED_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_CROWD / max(limit, 1))
+    if limit <= 0:
+        return True
+    fraction = min(1.0, _SAMPLED_ROWS_PER_CROWD / limit)
     sample = _without_nulls(rows, [*on, "timestamp"]).select(*on, "timestamp").sample(fraction, seed=1)
     sizes = with_blocks(sample, "timestamp", _block_seconds(tolerance_seconds)).groupBy(*on, BLOCK).count()
     largest, sampled = (size or 0 for size in sizes.agg(F.max("count"), F.sum("count")).first())

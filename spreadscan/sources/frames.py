@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spreadscan.functions.columns import computed_once
 from spreadscan.functions.json import json_integer, json_object, string_field, utf8_text
 from spreadscan.functions.prices import parse_number
 from spreadscan.functions.time import period_start
@@ -46,21 +47,22 @@ def parse_frames(frames: DataFrame) -> DataFrame:
 
     is_ticker, market, quoted = F.col("is_ticker"), F.col("market"), F.col("quoted")
     wanted = is_ticker & F.when(in_usdt, market.endswith(USDT)).otherwise(market.startswith(KRW_MARKET_PREFIX))
+    priced = fields.withColumn("price", computed_once(F.when(wanted, parse_number(quoted))))
     reason = (
         F.when(F.col("payload").isNotNull() & F.col("text").isNull(), "bad_encoding")
         .when(message.isNull(), "bad_json")
         .when(in_usdt & is_ticker & string_field(F.col("text"), message, "s").isNull(), "missing_symbol")
         .when(wanted & quoted.isNull(), "missing_price")
-        .when(wanted & parse_number(quoted).isNull(), "bad_price")
+        .when(wanted, "bad_price")
     )
-    return fields.select(
+    return priced.select(
         *frames.columns,
         F.replace(market, F.when(in_usdt, USDT).otherwise(KRW_MARKET_PREFIX)).alias("symbol"),
-        F.when(wanted, parse_number(quoted)).alias("price"),
+        "price",
         F.when(in_usdt, USDT).otherwise(KRW).alias("currency"),
         period_start("received_at", 1).alias("timestamp"),
         F.when(~in_usdt, parse_number(message["trade_volume"])).alias("volume"),
-        F.when(exchange.isin(*EXCHANGES), reason).alias("reason"),
+        F.when(F.col("price").isNull() & exchange.isin(*EXCHANGES), reason).alias("reason"),
     )
 
 

@@ -8,7 +8,8 @@ from spreadscan.workspace import Folder
 
 # Tables of raw text take far longer to parse than to read.
 _RAW_TABLES = ("feed_frames", "topic_records", "capture_lines", "listing_snapshots")
-_WORTH_SPREADING_BYTES = range(256 << 10, 128 << 20)
+_WORTH_SPREADING_BYTES = range(256 << 10, 32 << 20)
+_MAX_SPREAD_TASKS = 64
 
 _BATCH_BYTES_PER_CORE = 64 << 20
 
@@ -61,7 +62,7 @@ def _written_in_order(spark: SparkSession, data_dir: str, name: str, order: str)
 
 
 def _on_all_cores(rows: DataFrame, table: Folder) -> DataFrame:
-    """A table that is one file of about one row group would be parsed by a single task."""
+    """Spark reads a single small file in very few tasks, which would then do all the parsing."""
     if table.file_bytes() in _WORTH_SPREADING_BYTES:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_SPREAD_TASKS))
     return rows

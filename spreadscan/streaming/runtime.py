@@ -17,7 +17,6 @@ from spreadscan.workspace import Folder, scratch_scope
 _STARTING = threading.Lock()
 _POLL_SECONDS = 0.2
 _END_OF_TIME = "+100000-01-01T00:00:00Z"
-_ADAPTIVE = "spark.sql.adaptive.enabled"
 _ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -108,13 +107,12 @@ class Stage:
 
         The batch is cached for the call, and what the call materializes is removed when it returns.
         """
-        # Spark turns adaptive execution off for a stateful stream, but the batch work relies on it.
-        adaptive = {_ADAPTIVE: self._spark.conf.get(_ADAPTIVE)}
+        batch_settings = _batch_settings(self._spark)
 
         def write_once_computed(batch: DataFrame, batch_id: int) -> None:
             batch.persist()
             try:
-                with scratch_scope(), temporary_settings(batch.sparkSession, adaptive):
+                with scratch_scope(), temporary_settings(batch.sparkSession, batch_settings):
                     write(batch, batch_id)
             finally:
                 batch.unpersist()
@@ -138,6 +136,21 @@ class Stage:
         return StreamJob([self])
 
 
+def _batch_settings(spark: SparkSession) -> dict[str, str]:
+    """Let the work on a micro-batch go by measured sizes only.
+
+    Spark turns adaptive execution off for a stateful stream. It also estimates a micro-batch by its
+    input, which can be nothing while the state releases millions of rows, and would broadcast those.
+    """
+    adaptive, estimated = "spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold"
+    measured = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    return {
+        adaptive: spark.conf.get(adaptive),
+        measured: spark.conf.get(measured, None) or spark.conf.get(estimated),
+        estimated: "-1",
+    }
+
+
 class StreamJob:
     """Running stages, upstream first. Leaving a ``with`` block stops them."""
 
