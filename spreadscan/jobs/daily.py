@@ -26,7 +26,6 @@ def upsert_daily_stats(
     """
     table = DAILY_STATS.at(opportunities.sparkSession, output)
     table.seed(stored)
-    table.complete_interrupted_merge()
 
     # Bounds on the timestamp itself, unlike bounds on its date, reach the scan.
     if first_date is not None:

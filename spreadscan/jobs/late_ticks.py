@@ -42,7 +42,7 @@ def merge_late_ticks(ticks: DataFrame, late: DataFrame, output: str) -> DataFram
     Only the seconds around late ticks are matched again, and only dates that change are rewritten.
     """
     table = SPREADS.at(ticks.sparkSession, output)
-    table.complete_interrupted_merge()
+    table.recover()
     rematched = spreads_around(ticks, late, _REMATCH_SECONDS).withColumn("date", utc_date("timestamp"))
     current = materialize(rematched.select(table.columns), "rematched")
     stored = table.read(table.partitions_of(current)).select(*SPREADS.key, F.col("seq_right").alias("old_seq_right"))

@@ -56,7 +56,7 @@ def update_listing_history(snapshots: DataFrame, output: str) -> DataFrame:
     Merging runs piece by piece, in order, gives the same table as one pass over all of them.
     """
     table = LISTING_HISTORY.at(snapshots.sparkSession, output)
-    table.complete_interrupted_merge()
+    table.recover()
     history = table.read()
     merged = history.groupBy("exchange").agg(F.max("last_run_id").alias("merged_through"))
     unseen = snapshots.join(merged, "exchange", "left").where("merged_through IS NULL OR run_id > merged_through")

@@ -53,7 +53,6 @@ def restate_fallback_rows(
     """
     table = OPPORTUNITY_HISTORY.at(stored.sparkSession, output)
     table.seed(stored.withColumn("date", utc_date("detected_at")))
-    table.complete_interrupted_merge()
     restated = materialize(_restated(table.read(), rates, threshold_pct), "restated")
     table.merge(restated.where(F.col("action") == "updated"), deletes=restated.where(F.col("action") == "deleted"))
     return restated

@@ -59,8 +59,8 @@ def nearest_across_sources(
 ) -> DataFrame:
     """Join one table to itself, for a few (left, right) ``pairs`` of values of its ``source`` column.
 
-    Every row is read and shuffled once, whatever number of pairs it is in, which is about three times
-    as fast as ``nearest_join``. A key's block goes to one task, so ask ``is_crowded`` first.
+    Every row is read and shuffled once, whatever number of pairs it is in, which on sparse data is over
+    twice as fast as ``nearest_join``. A key's block goes to one task, so ask ``is_crowded`` first.
     """
     if any(left == right for left, right in pairs):
         raise ValueError("a source can't be paired with itself")

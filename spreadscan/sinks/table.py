@@ -1,11 +1,13 @@
 """Parquet tables with writes that can be repeated safely.
 
-Each table has one writer at a time. A folder that holds anything the library did not put there is never
-written to, so a mistaken output path can't cost data.
+Each table has one writer at a time. No write can cost data: a folder that the library did not create is
+refused, and what an earlier run wrote is never deleted. When such rows are replaced, their files are kept
+in ``<output>/_tables/<name>/replaced`` until an operator lets them go.
 """
 
 import random
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -17,7 +19,10 @@ from spreadscan.session import no_rows
 from spreadscan.workspace import Folder, ScratchFolder, materialize
 
 BATCH_ID = "batch_id"
-_MERGE_PREFIX = "_merge"
+_SWAP = "swap"
+
+# Tables and partitions that this process wrote in full, and so need not keep when it replaces them.
+_written_by_this_run: set[str] = set()
 
 
 @dataclass(frozen=True)
@@ -39,21 +44,22 @@ class Table:
     def __init__(self, spec: TableSpec, root: Folder):
         self.spec = spec
         self.folder = root / spec.name
-        self._ownership = root / "_tables" / spec.name
+        self._records = root / "_tables" / spec.name
         self._spark = root.spark
         self._schema = StructType.fromDDL(spec.schema)
         self.columns = self._schema.names
 
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
-        return all(name.startswith(("_", ".")) for name in self.folder.children())
+        return not _visible(self.folder)
 
     def claim(self) -> None:
         """Record that the folder is this table's, or refuse if it already holds something else."""
-        if not self._ownership.exists():
+        if not self._records.exists():
             if self.folder.children():
                 raise FileExistsError(f"{self.folder.path} exists and is not a table of this library")
-            self._ownership.create()
+            self._records.create()
+            _written_by_this_run.add(self.folder.path)
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The rows as of now. If ``partitions`` are given, the files of the others are not even listed."""
@@ -78,17 +84,15 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.folder.path, mode="overwrite")
+        with self._swapping() as swap:
+            self._writer(rows).parquet((swap / "table").path)
 
     def replace_partitions(self, rows: DataFrame, covering: Collection = ()) -> None:
         """Replace the partitions that ``rows`` belong to, and empty those of ``covering`` that get none."""
-        emptied = self.partitions() & set(map(str, covering))
-        if emptied:
-            emptied -= set(map(str, self.partitions_of(rows)))
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.folder.path, mode="overwrite")
-        for value in emptied:
-            nothing = no_rows(self._spark, self.spec.schema).drop(self.spec.partition_by[0])
-            nothing.write.parquet(self._partition(value).path, mode="overwrite")
+        with self._swapping() as swap:
+            self._writer(rows).parquet((swap / "partitions").path)
+            for value in self.partitions() & set(map(str, covering)):
+                (swap / "partitions" / self._partition(value).name).create()
 
     def append_missing(self, rows: DataFrame) -> None:
         """Append the rows whose key the table lacks. ``rows`` is read more than once.
@@ -117,13 +121,8 @@ class Table:
         return self._read(target).drop(BATCH_ID)
 
     def merge(self, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
-        """Insert or replace ``upserts`` and remove ``deletes`` by key, rewriting only their partitions.
-
-        The new partitions are saved in full before they replace the old ones. If a run dies during
-        that swap, the next merge completes it first, so no stored row is lost.
-        """
-        self.claim()
-        self.complete_interrupted_merge()
+        """Insert or replace ``upserts`` and remove ``deletes`` by key, rewriting only their partitions."""
+        self.recover()
         if self.is_new():
             self.replace_partitions(upserts)
             return
@@ -136,26 +135,42 @@ class Table:
         if not touched:
             return
         unchanged = self.read(touched).join(changes, list(self.spec.key), "left_anti")
-        staged = ScratchFolder(self.folder, _MERGE_PREFIX)
-        unchanged.unionByName(changes.where("_kept").drop("_kept")).write.parquet((staged / "rows").path)
-        self.replace_partitions(self._read(staged / "rows"), covering=touched)
-        (staged / "applied").create()
-        staged.discard()
-
-    def complete_interrupted_merge(self) -> None:
-        for name in self.folder.children():
-            if name.startswith(_MERGE_PREFIX):
-                staged = self.folder / name
-                if (staged / "rows" / "_SUCCESS").exists() and not (staged / "applied").exists():
-                    self.replace_partitions(self._read(staged / "rows"))
-                    (staged / "applied").create()
+        self.replace_partitions(unchanged.unionByName(changes.where("_kept").drop("_kept")), covering=touched)
 
     def seed(self, rows: DataFrame) -> None:
         """Create the table from ``rows``, all at once, unless it exists."""
+        self.recover()
         if not self.folder.exists():
-            staged = ScratchFolder(self.folder.parent, "_seed")
-            self._writer(rows).parquet(staged.path, mode="append")
-            staged.move_to(self.folder)
+            self.replace(rows)
+
+    def recover(self) -> None:
+        """Complete a replacement that a failed run left half done. Do so before reading in order to write."""
+        for name in self._records.children():
+            if name.startswith(_SWAP) and (self._records / name / "ready").exists():
+                self._move_in(self._records / name)
+
+    @contextmanager
+    def _swapping(self) -> Iterator[Folder]:
+        """A folder to write new files into. They move into the table only once all of them are there."""
+        self.claim()
+        self.recover()
+        swap = ScratchFolder(self._records, _SWAP)
+        yield swap
+        (swap / "ready").create()
+        self._move_in(swap)
+        swap.discard()
+
+    def _move_in(self, swap: Folder) -> None:
+        moves = [(swap / "partitions" / name, self.folder / name) for name in _visible(swap / "partitions")]
+        if (swap / "table").exists():
+            moves.append((swap / "table", self.folder))
+        for new, place in moves:
+            if place.exists():
+                is_own = {place.path, self.folder.path} & _written_by_this_run
+                place.move_to((swap / "old" if is_own else self._records / "replaced" / swap.name) / place.name)
+            new.move_to(place)
+            if isinstance(swap, ScratchFolder):
+                _written_by_this_run.add(place.path)
 
     def _partition(self, value: str) -> Folder:
         return self.folder / f"{self.spec.partition_by[0]}={value}"
@@ -170,3 +185,8 @@ class Table:
         typed = rows.select(self.columns).to(self._schema)
         layout = self.spec.partition_by
         return typed.hint("rebalance", *layout).write.partitionBy(*layout) if layout else typed.write
+
+
+def _visible(folder: Folder) -> list[str]:
+    """The entries that Spark would read."""
+    return [name for name in folder.children() if not name.startswith(("_", "."))]

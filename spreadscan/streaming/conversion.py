@@ -32,7 +32,7 @@ def start_ticks_to_krw(
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         converted, received = KRW_TICKS.at(spark, output), RECEIVED_RATES.at(spark, output)
-        converted.complete_interrupted_merge()
+        converted.recover()
         new_rates = batch.where(F.col("id").isNotNull())
         if not new_rates.isEmpty():
             received.append_batch(new_rates, batch_id)

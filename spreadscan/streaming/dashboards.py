@@ -51,7 +51,7 @@ def start_price_board(
 
     def write(changed: DataFrame, _: int) -> None:
         board = PRICE_BOARD.at(changed.sparkSession, output)
-        board.complete_interrupted_merge()
+        board.recover()
         # A new binance price changes the premium of the symbol's other markets, which share its shard.
         others = board.read(board.partitions_of(changed)).join(changed, list(MARKET), "left_anti")
         on_binance = F.col("exchange") == BINANCE

@@ -78,7 +78,7 @@ def start_stale_symbols(
         if first_day is None:
             return
         table = MARKET_ACTIVITY.at(batch.sparkSession, output)
-        table.complete_interrupted_merge()
+        table.recover()
         exposed = table.read_since(first_day)
         clock = exposed.agg(F.greatest(F.unix_micros(F.max("last_seen")), F.lit(newest))).first()[0]
         table.merge(_revised_spells(exposed, batch, silence_seconds, clock), deletes=exposed)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spreadscan.functions.time import DAY
-from spreadscan.session import is_local, no_rows, temporary_settings
-from spreadscan.sinks.table import Table
+from spreadscan.session import is_local, temporary_settings
+from spreadscan.sinks.table import Table, TableSpec
 from spreadscan.workspace import Folder, scratch_scope
 
 _STARTING = threading.Lock()
@@ -210,16 +210,11 @@ class Memory:
     """
 
     def __init__(self, stage: Stage, schema: str):
-        self._folder = stage.folder / "memory"
-        self._schema = schema
+        self._root = (stage.folder / "memory").path
+        self._places = TableSpec("even", schema), TableSpec("odd", schema)
 
     def read(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        if batch_id == 0:
-            return no_rows(spark, self._schema)
-        return spark.read.schema(self._schema).parquet(self._path(batch_id - 1))
+        return self._places[(batch_id - 1) % 2].at(spark, self._root).read()
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.parquet(self._path(batch_id), mode="overwrite")
-
-    def _path(self, batch_id: int) -> str:
-        return f"{self._folder.path}/{batch_id % 2}"
+        self._places[batch_id % 2].at(rows.sparkSession, self._root).replace(rows)

@@ -33,8 +33,8 @@ class Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
     @property
-    def parent(self) -> "Folder":
-        return Folder(self.spark, self._fs.makeQualified(self._location).getParent().toString())
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
 
     @property
     def uri(self) -> str:
@@ -71,7 +71,7 @@ class Folder:
         return self
 
     def move_to(self, target: "Folder") -> None:
-        target.parent.create()
+        self._fs.mkdirs(target._location.getParent())
         if not self._fs.rename(self._location, target._location):
             raise OSError(f"could not move {self.path} to {target.path}")
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from spreadscan.sinks.delivery import DeliveryPolicy, FolderDestination, KinesisDestination, deliver_records
-from spreadscan.sinks.table import Table, TableSpec
+from spreadscan.sinks.table import TableSpec
 from spreadscan.workspace import Folder, materialize, scratch_scope
 from tests.support import data_files, frame, rows_of
 
@@ -40,24 +40,31 @@ def test_merging_rewrites_only_touched_partitions_and_can_empty_one(spark, table
     table.merge(frame(spark, SPEC.schema, [(2, "new", 1), (5, "e", 4)]), deletes=frame(spark, SPEC.schema, [ROWS[2]]))
     assert rows_of(table.read()) == [(1, "a", 1), (2, "new", 1), (4, "d", 3), (5, "e", 4)]
     assert data_files(f"{table.folder.path}/day=3") == untouched
-    assert not [name for name in table.folder.children() if name.startswith("_merge")]
+    assert data_files(Path(table.folder.path).parent) == data_files(table.folder.path)
 
 
 def test_a_merge_that_dies_while_swapping_loses_no_row(spark, table, fail_once):
-    change = frame(spark, SPEC.schema, [(2, "new", 1)])
-    fail_once(Table, "replace_partitions")
+    fail_once(Folder, "move_to", after=True)
     with pytest.raises(RuntimeError):
-        table.merge(change)
+        table.merge(frame(spark, SPEC.schema, [(2, "new", 1)]))
     # The worst moment: the old partition is gone and the new one is not yet in place.
-    for file in data_files(f"{table.folder.path}/day=1"):
-        file.unlink()
+    assert rows_of(table.read()) == ROWS[2:]
 
-    table.merge(change)
     table.merge(frame(spark, SPEC.schema, [(2, "newer", 1)]))
-    table.complete_interrupted_merge()
+    table.recover()
     assert rows_of(table.read()) == [(1, "a", 1), (2, "newer", 1), *ROWS[2:]]
 
 
+def test_what_an_earlier_run_wrote_is_kept_when_it_is_replaced(spark, table, output, monkeypatch):
+    earlier = {file.name for file in data_files(table.folder.path)}
+    monkeypatch.setattr("spreadscan.sinks.table._written_by_this_run", set())
+    for value in ("new", "newer"):
+        table.replace_partitions(frame(spark, SPEC.schema, [(1, value, 1)]), covering=[1, 2, 3])
+    assert rows_of(table.read()) == [(1, "newer", 1)]
+    kept = data_files(Path(output, "_tables", SPEC.name, "replaced"))
+    assert len(kept) == 3 and {file.name for file in kept} == earlier
+
+
 def test_a_repeated_batch_is_stored_once(spark, output):
     log = TableSpec("log", "id int").at(spark, output)
     for batch_id, value in [(0, 1), (1, 2), (1, 3)]:
