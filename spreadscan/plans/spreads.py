@@ -65,7 +65,7 @@ def pair_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches and mean spread of every exchange pair, including pairs that never matched."""
     ticks = read_table(spark, data_dir, "ticks")
     pairs = materialize(core.exchange_pairs(ticks), "pairs")
-    return reports.pair_stats(core.detect_spreads(ticks, pairs=core.listed_if_few(pairs)), pairs)
+    return reports.pair_stats(core.detect_spreads(ticks, pairs=pairs), pairs)
 
 
 def symbol_stats(spark: SparkSession, data_dir: str) -> DataFrame:
