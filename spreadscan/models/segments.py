@@ -1,12 +1,14 @@
 """Cluster symbols by how active they are and how their premium behaves."""
 
-from pyspark.ml import Pipeline
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spreadscan.analytics.spreads import is_opportunity
+from spreadscan.session import run_together
 from spreadscan.workspace import materialize
 
 
@@ -21,17 +23,18 @@ def symbol_profiles(premiums: DataFrame, min_buckets: int = 5) -> DataFrame:
     return profiles.where(F.col("buckets") >= min_buckets)
 
 
-def symbol_segments(premiums: DataFrame, segments: int = 4, seed: int = 1) -> DataFrame:
-    """``symbol_profiles`` with a ``segment`` from k-means over the standardised figures."""
+def symbol_segments(premiums: DataFrame, segments: int = 4, starts: int = 3) -> DataFrame:
+    """``symbol_profiles`` with a ``segment`` from k-means over the standardised figures.
+
+    K-means can settle on a poor split, so the tightest of several seeded ``starts`` is kept.
+    """
     profiles = materialize(symbol_profiles(premiums), "profiles")
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
-    points = profiles.withColumn("activity", F.log("buckets"))
-    clustering = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=["activity", "avg_pct", "stddev_pct", "open_share"], outputCol="figures"),
-            StandardScaler(inputCol="figures", outputCol="features", withMean=True),
-            KMeans(k=segments, predictionCol="segment", maxIter=100, seed=seed),
-        ]
-    )
-    return clustering.fit(points).transform(points).select(*profiles.columns, "segment")
+    figures = VectorAssembler(inputCols=["activity", "avg_pct", "stddev_pct", "open_share"], outputCol="figures")
+    raw = figures.transform(profiles.withColumn("activity", F.log("buckets")))
+    points = StandardScaler(inputCol="figures", outputCol="features", withMean=True).fit(raw).transform(raw)
+    attempts = [KMeans(k=segments, predictionCol="segment", maxIter=100, seed=seed) for seed in range(starts)]
+    models = run_together(points.sparkSession, *[partial(attempt.fit, points) for attempt in attempts])
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return tightest.transform(points).select(*profiles.columns, "segment")

@@ -1,0 +1,20 @@
+"""Thin out copies of rows ahead of a shuffle."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def drop_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per numeric ``key`` within each Arrow batch of a task. Copies elsewhere remain.
+
+    On a stream, ``dropDuplicates`` has no partial step, so all copies of a row would meet in one task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return rows.mapInArrow(first_of_each, rows.schema)

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 RANGE = "_range"
 
 _RANGES_PER_PARTITION = 4
+_ROWS_WORTH_A_RANGE = 10_000
+_MIN_RANGES = 32
 _MAX_RANGES = 20_000
 _SAMPLES_PER_RANGE = 20
 
@@ -29,11 +31,11 @@ def with_ranges(
     position further. The cuts come from a sample of bounded size, drawn from ``like`` if that is
     cheaper to read. They are then fixed, so every task and every retry puts a row in the same range.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = min(_RANGES_PER_PARTITION * partitions, _MAX_RANGES)
     order = [position] if tie_break is None else [position, tie_break]
     population = (rows if like is None else like).select([column.cast("double") for column in order])
-    fraction = min(1.0, ranges * _SAMPLES_PER_RANGE / max(population.count(), 1))
+    size, partitions = population.count(), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = max(_MIN_RANGES, min(_RANGES_PER_PARTITION * partitions, size // _ROWS_WORTH_A_RANGE, _MAX_RANGES))
+    fraction = min(1.0, ranges * _SAMPLES_PER_RANGE / max(size, 1))
     sample = sorted(row for row in population.sample(fraction, seed=1).collect() if math.isfinite(row[0]))
     cuts = sample[:: max(1, len(sample) // ranges)] or [(0.0, 0.0)]
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from spreadscan.functions.json import utf8_text
 from spreadscan.functions.time import DAY
+from spreadscan.operators.copies import drop_nearby_copies
 from spreadscan.sinks.delivery import DeliveryPolicy, Destination, deliver_records
 from spreadscan.sinks.table import BATCH_ID, TableSpec
 from spreadscan.sources.records import decode_records
@@ -77,7 +78,8 @@ def start_relay(
             *(batch_id, counts.sent, counts.offered, totals["sent"], totals["offered"]),
         )
 
-    fresh = stage.with_watermark(relay_messages(records), "appended_at").dropDuplicates(["record_id", "appended_at"])
+    thinned = drop_nearby_copies(records.select("record_id", "appended_at", "record_value"), "record_id")
+    fresh = stage.with_watermark(relay_messages(thinned), "appended_at").dropDuplicates(["record_id", "appended_at"])
     return stage.for_each_batch(fresh, write, large_state=True)
 
 

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from spreadscan.operators.asof import with_version_in_force
 from spreadscan.operators.components import connected_components
 from spreadscan.operators.cooldown import with_cooldown
+from spreadscan.operators.copies import drop_nearby_copies
 from spreadscan.operators.correlation import pairwise_correlations
 from spreadscan.operators.interval import interval_join
 from spreadscan.operators.median import exact_median
 from spreadscan.operators.nearest import is_crowded, nearest_across_sources, nearest_join
 from spreadscan.operators.ordered import RANGE, highest, latest, total, with_preceding, with_ranges
+from spreadscan.operators.sizing import sized_for_join
 from spreadscan.session import temporary_settings
 from tests.support import assert_same_rows, at, frame, rows_of
 
@@ -184,6 +186,20 @@ def test_correlations_use_shared_slots_only_across_tiles(spark, series_per_tile)
     assert_same_rows(pairwise_correlations(points, "market", 5, series_per_tile), expected)
 
 
+def test_a_flood_of_copies_shrinks_to_one_per_batch_and_no_key_is_lost(spark):
+    rows = spark.range(30_000, numPartitions=3).select(
+        F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
+    )
+    keys = drop_nearby_copies(rows, "key").toArrow()["key"].to_pylist()
+    assert keys.count(0) == 3 and len(set(keys)) == 20_001
+
+
+@pytest.mark.parametrize("limit, strategy", [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
+def test_the_counted_size_decides_the_join(spark, capsys, limit, strategy):
+    spark.range(100).join(sized_for_join(spark.range(10), limit), "id").explain()
+    assert strategy in capsys.readouterr().out
+
+
 def test_cooldown_counts_from_the_last_kept_row_across_batches(spark):
     times = {"a": [0, 9, 10, 5, 19, 21, 30, 31], "b": [3, 12, 13]}
     rows = frame(spark, EVENTS, [(seq, key, at(second)) for key in times for seq, second in enumerate(times[key])])
