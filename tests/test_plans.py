@@ -3,8 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from spreadscan.analytics.feeds import price_changes
+from spreadscan.analytics.spreads import detect_spreads
 from spreadscan.plans import named_queries
+from spreadscan.session import temporary_settings
 
 
 @pytest.fixture
@@ -33,6 +37,22 @@ def test_no_nested_loops(plan_of, name):
     assert not {"BroadcastNestedLoopJoin", "CartesianProduct"} & set(operators(plan_of(name)))
 
 
+@pytest.mark.parametrize("transform", [detect_spreads, price_changes])
+def test_a_single_symbol_spreads_over_all_tasks(spark, transform):
+    ticks = spark.range(100_000).selectExpr(
+        "id AS seq",
+        "if(id % 2 = 0, 'upbit', 'bithumb') AS exchange",
+        "'HOT' AS symbol",
+        "double(id + 1) AS price",
+        "'KRW' AS currency",
+        "timestamp_seconds(id) AS timestamp",
+    )
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        per_task = transform(ticks).withColumn("task", F.spark_partition_id()).groupBy("task").count()
+        sizes = [size for _, size in per_task.collect()]
+    assert len(sizes) == 8 and max(sizes) < sum(sizes) / 3
+
+
 def test_frames_are_parsed_once_and_never_shuffled(plan_of):
     plan = plan_of("normalize_ticks")
     assert plan.count("from_json(") == 1 and "Exchange" not in operators(plan)

@@ -9,7 +9,7 @@ from spreadscan.plans import named_queries
 from spreadscan.plans.sql import statement_names
 from spreadscan.session import temporary_settings
 from spreadscan.sources.schemas import INPUT_TABLES
-from tests.support import assert_same_rows, run_sql, write_table
+from tests.support import assert_same_rows, run_sql, tick, write_table
 
 QUERIES = named_queries()
 STATED = sorted(QUERIES.keys() & statement_names())
@@ -68,6 +68,12 @@ def test_empty_tables(spark, empty_data, name):
     check(spark, name, empty_data)
 
 
+@pytest.mark.parametrize("name", ["detect_spreads", "interval_join"])
+def test_more_exchange_pairs_than_are_worth_listing(spark, tmp_path, name):
+    write_table(tmp_path, "ticks", [tick(seq, f"venue{seq % 11}", 100.0 + seq % 7, seq // 9) for seq in range(200)])
+    assert check(spark, name, tmp_path).num_rows > 0
+
+
 @pytest.mark.parametrize("name", ["detect_spreads", "tolerance_sweep", "analyze_captures", "stream_spreads"])
 def test_plan_for_crowded_blocks(spark, awkward_data, name):
     with temporary_settings(spark, {CROWDED_ROWS_SETTING: "0"}):
