@@ -70,6 +70,14 @@ class Folder:
         self._fs.mkdirs(self._location)
         return self
 
+    def write_bytes(self, content: bytes) -> None:
+        """Make the path a new file that holds ``content``."""
+        stream = self._fs.create(self._location, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def move_to(self, target: "Folder") -> None:
         self._fs.mkdirs(target._location.getParent())
         if not self._fs.rename(self._location, target._location):
