@@ -25,11 +25,12 @@ _WORDS_AT_ONCE = 1 << 15
 _TAPS = (np.arange(max(WIDTHS)) < np.repeat(WIDTHS, FILTERS_PER_WIDTH)[:, None])[:, :, None].astype(np.float32)
 
 _BATCH_DOCS = 32
-_EPOCHS = 4
+_EPOCHS = 6
 _MIN_STEPS = 300
 _DENSE_RATE = 0.05
-_EMBEDDING_RATE = 0.5
+_EMBEDDING_RATE = 5.0
 _PRIOR_DOCS = 50
+_INITIAL_SPREAD = 0.01
 
 
 def embedding_rows(words: Words) -> Ragged:
@@ -83,7 +84,7 @@ class TextCnn:
         share = (labels.sum() + 1) / (len(labels) + 2)
         evidence = np.log1p(found_in[1] / (_PRIOR_DOCS * share)) - np.log1p(found_in[0] / (_PRIOR_DOCS * (1 - share)))
 
-        embeddings = 0.01 * random.standard_normal((_PADDING + 1, DIMENSIONS), np.float32)
+        embeddings = _INITIAL_SPREAD * random.standard_normal((_PADDING + 1, DIMENSIONS), np.float32)
         embeddings[:, 0] = evidence / texts.values.shape[1]
         embeddings[_PADDING] = 0
         filters = 0.2 * random.standard_normal((len(_TAPS), max(WIDTHS), DIMENSIONS), np.float32)
