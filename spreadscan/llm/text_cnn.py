@@ -28,7 +28,8 @@ _BATCH_DOCS = 32
 _EPOCHS = 6
 _MIN_STEPS = 300
 _DENSE_RATE = 0.05
-_EMBEDDING_RATE = 5.0
+_EMBEDDING_RATE = 0.2
+_FIRST_SQUARE = 1e-3
 _PRIOR_DOCS = 50
 _INITIAL_SPREAD = 0.01
 
@@ -53,11 +54,12 @@ class TextCnn:
 
     @classmethod
     def fit(cls, texts: Ragged, labels: np.ndarray, seed: int = 0) -> "TextCnn":
-        """Minimise the log loss on ``embedding_rows`` of texts with 0/1 labels, by mini-batch gradient descent."""
+        """Minimise the log loss on ``embedding_rows`` of texts with 0/1 labels, by AdaGrad on mini-batches."""
         random = np.random.default_rng(seed)
         network = cls._initial(texts, labels, random)
         dense = (network.filters, network.filter_bias, network.output, network.output_bias)
-        squares = [np.full_like(weights, 1e-3) for weights in dense]
+        squares = [np.full_like(weights, _FIRST_SQUARE) for weights in dense]
+        row_squares = np.full_like(network.embeddings[:, :1], _FIRST_SQUARE)
         batches = -(-texts.size // _BATCH_DOCS)
         for _ in range(max(_EPOCHS, _MIN_STEPS // batches) if batches else 0):
             for batch in np.array_split(random.permutation(texts.size), batches):
@@ -67,7 +69,8 @@ class TextCnn:
                 for weights, slope, square in zip(dense, dense_slopes, squares):
                     square += slope**2
                     weights -= _DENSE_RATE * slope / np.sqrt(square)
-                np.subtract.at(network.embeddings, rows, _EMBEDDING_RATE * row_slopes)
+                row_squares[rows] += (row_slopes**2).sum(1, keepdims=True)
+                network.embeddings[rows] -= _EMBEDDING_RATE * row_slopes / np.sqrt(row_squares[rows])
                 network.embeddings[_PADDING] = 0
         return network
 
@@ -114,8 +117,10 @@ class TextCnn:
 
         rows = texts.values[strongest[:, :, None] + np.arange(max(WIDTHS))]
         at_filters = np.einsum("df,dftk->ftk", at_hidden, self.embeddings[rows].sum(3)) * _TAPS
-        at_rows = at_hidden[:, :, None, None, None] * self.filters[:, :, None, :]
-        return [at_filters, at_hidden.sum(0), at_logit @ hidden, at_logit.sum(keepdims=True)], rows, at_rows
+        used, places = np.unique(rows, return_inverse=True)
+        at_rows = np.zeros_like(self.embeddings[used])
+        np.add.at(at_rows, places, at_hidden[:, :, None, None, None] * self.filters[:, :, None, :])
+        return [at_filters, at_hidden.sum(0), at_logit @ hidden, at_logit.sum(keepdims=True)], used, at_rows
 
     def _responses(self, texts: Ragged, start: int, stop: int) -> np.ndarray:
         """Each filter's response to the windows that begin from ``start`` up to ``stop``."""
