@@ -4,6 +4,7 @@ A field declared as ``string`` holds the text of a value of any JSON type, and i
 field declared as ``variant`` keeps the type, and tells a null from an absent key.
 """
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -15,7 +16,8 @@ from spreadscan.functions.prices import finite_or_null
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # What the text of an object, array, number or boolean can start with. An infinite number is quoted.
 _NON_STRING_STARTS = '{[-0123456789tf"'
-_END_KEY = "spreadscan_end_of_text"
+# Drawn anew by every process, so that no input can imitate the mark.
+_END_KEY = f"end_{secrets.token_hex(12)}"
 _END_MARK = f'{{"{_END_KEY}":true}}'
 
 

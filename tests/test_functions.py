@@ -66,6 +66,7 @@ def test_json_must_be_exactly_one_object(spark):
         ['{"a":"x"} z', '{"a":"x"}{}', '{"a":"x"},{}', '{"a":"x"}]', "{'a':'x'}", '{"a":NaN}', '{"a":01}', '{"a":"x",}']
     )
     cases |= dict.fromkeys(['{"a":"\t"}', '[{"a":"x"}]', '{"a":"x"', "null", "5", '"x"', "", None])
+    cases['{"a":"x"},{"spreadscan_end_of_text":true}] junk'] = None
     texts = frame(spark, "value string", [(text,) for text in cases]).withColumn(
         "parsed", json.json_object(F.col("value"), "a string")
     )
