@@ -1,27 +1,31 @@
 """Each exchange's share in setting a symbol's price.
 
-The three log prices follow one hidden efficient price. A vector error-correction model explains each
-step of the three by the two gaps to the first exchange and by the steps before. An exchange that does
+A symbol's log prices follow one hidden efficient price. A vector error-correction model explains each
+step of those prices by the gaps to the first exchange and by the steps before. An exchange that does
 not move to close a gap is the one that the others follow.
 
 Spark reduces a symbol's history to one matrix of cross products; only that is solved in Python.
 """
 
 import sys
-from collections.abc import Iterator
-from itertools import combinations_with_replacement, permutations
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import combinations, combinations_with_replacement, permutations
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from spreadscan.analytics.premium import MAX_PLAUSIBLE_PCT
 from spreadscan.analytics.series import standing_quotes
 from spreadscan.functions.time import HOUR, seconds_between
 from spreadscan.market import EXCHANGES
 from spreadscan.operators.blocks import BLOCK, in_own_block
+from spreadscan.workspace import materialize
 
 # Tasks receive this module's code, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -39,7 +43,7 @@ _SHARES = ("information_share", "lowest_share", "highest_share", "component_shar
 def price_discovery_shares(
     ticks: DataFrame, lags: int = 2, max_age_seconds: int = 30, min_observations: int = 50
 ) -> DataFrame:
-    """Per symbol with enough ``observations``, and per exchange:
+    """For every symbol and each exchange that has a tick of it:
 
     * ``information_share``: its part in the variance of the efficient price (Hasbrouck, 1995). Moves
       that happen together can be credited in any order of the exchanges; this is the mean over all
@@ -47,10 +51,37 @@ def price_discovery_shares(
     * ``component_share``: its weight in the efficient price (Gonzalo and Granger, 1995), which can be
       negative.
 
-    Both add up to 1 over a symbol's exchanges. An observation is an instant with a tick at which all
-    three prices, and those of the steps before, are at most ``max_age_seconds`` old.
+    Both add up to 1 over the exchanges in a symbol's model. That has all three if they can be fitted, and
+    otherwise the two with most ``observations``: instants with a tick at which all the model's prices, and
+    those of the steps before, are at most ``max_age_seconds`` old. Other rows have null shares and a
+    ``reason``: ``not_in_model``, ``single_exchange``, ``too_few_observations`` or ``no_variation``.
     """
-    observations, names = _observations(ticks, lags, max_age_seconds)
+    settings = lags, max_age_seconds, min_observations
+    of_all = materialize(_fitted(ticks, EXCHANGES, *settings), "models")
+    unfitted = ticks.join(of_all.where(F.col("shares").isNotNull()).select("symbol"), "symbol", "left_anti")
+    models = reduce(DataFrame.union, [_fitted(unfitted, two, *settings) for two in combinations(EXCHANGES, 2)], of_all)
+    preference = F.struct(F.col("shares").isNotNull(), "observations", "shares")
+    best = models.groupBy("symbol").agg(F.max(preference).alias("model"))
+
+    markets = ticks.where(F.col("symbol").isNotNull()).select("symbol", "exchange").distinct()
+    venues = F.count_if(F.col("exchange").isin(*EXCHANGES)).over(Window.partitionBy("symbol"))
+    own = F.get(F.filter("model.shares", lambda share: share["exchange"] == F.col("exchange")), 0)
+    observations = F.zeroifnull("model.observations")
+    reason = (
+        F.when(F.col("model.shares").isNotNull(), F.when(own.isNull(), "not_in_model"))
+        .when(F.col("venues") < 2, "single_exchange")
+        .when(observations < min_observations, "too_few_observations")
+        .otherwise("no_variation")
+    )
+    figures = {"observations": observations, **{name: own[name] for name in _SHARES}, "reason": reason}
+    return markets.withColumn("venues", venues).join(best, "symbol", "left").withColumns(figures).drop("venues", "model")
+
+
+def _fitted(
+    ticks: DataFrame, exchanges: Sequence[str], lags: int, max_age_seconds: int, min_observations: int
+) -> DataFrame:
+    """Each symbol's ``observations`` on these exchanges, and their ``shares`` if the model can be solved."""
+    observations, names = _observations(ticks, exchanges, lags, max_age_seconds)
     # Centring within each hour lets the usual level of the premium wander over time.
     products = [
         F.sum(F.col(a) * F.col(b)) - F.sum(a) * F.sum(b) / F.count("*")
@@ -64,21 +95,25 @@ def price_discovery_shares(
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                shares = _shares(row["products"], len(names))
-                if shares is not None:
-                    same = {name: [row[name]] * len(EXCHANGES) for name in ("symbol", "observations")}
-                    yield pa.record_batch({**same, "exchange": list(EXCHANGES), **dict(zip(_SHARES, shares))})
-
-    schema = "symbol string, observations bigint, exchange string, " + ", ".join(f"{name} double" for name in _SHARES)
-    solved = symbols.where(F.col("observations") >= min_observations).mapInArrow(solve, schema)
-    return solved.select("symbol", "exchange", "observations", *_SHARES)
-
-
-def _observations(ticks: DataFrame, lags: int, max_age_seconds: int) -> tuple[DataFrame, list[str]]:
+            rows = batch.to_pylist()
+            for row in rows:
+                enough = row["observations"] >= min_observations
+                if enough and (shares := _shares(row["products"], len(names), len(exchanges))):
+                    row["shares"] = list(zip(exchanges, *shares))
+            yield pa.RecordBatch.from_pylist(rows, fields)
+
+    share = ", ".join(f"{name} double" for name in _SHARES)
+    schema = StructType.fromDDL(f"symbol string, observations bigint, shares array<struct<exchange string, {share}>>")
+    fields = to_arrow_schema(schema)
+    return symbols.mapInArrow(solve, schema)
+
+
+def _observations(
+    ticks: DataFrame, exchanges: Sequence[str], lags: int, max_age_seconds: int
+) -> tuple[DataFrame, list[str]]:
     """Complete rows of the model's variables, and their names: the steps, the gaps, the earlier steps."""
-    board = standing_quotes(ticks, EXCHANGES, (lags + 2) * max_age_seconds)
-    quotes = {name: F.col("quotes")[name] for name in EXCHANGES}
+    board = standing_quotes(ticks, exchanges, (lags + 2) * max_age_seconds)
+    quotes = {name: F.col("quotes")[name] for name in exchanges}
     levels = board.withColumns(
         {
             name: F.when(seconds_between(quote["timestamp"], "timestamp") <= max_age_seconds, F.log(quote["price_krw"]))
@@ -91,9 +126,9 @@ def _observations(ticks: DataFrame, lags: int, max_age_seconds: int) -> tuple[Da
         return F.lag(name, rows).over(in_order) if rows else F.col(name)
 
     def steps(lag: int) -> dict[str, Column]:
-        return {f"step_{lag}_{name}": back(name, lag) - back(name, lag + 1) for name in EXCHANGES}
+        return {f"step_{lag}_{name}": back(name, lag) - back(name, lag + 1) for name in exchanges}
 
-    gaps = {f"gap_{name}": back(name, 1) - back(EXCHANGES[0], 1) for name in EXCHANGES[1:]}
+    gaps = {f"gap_{name}": back(name, 1) - back(exchanges[0], 1) for name in exchanges[1:]}
     variables = steps(0) | gaps
     for lag in range(1, lags + 1):
         variables |= steps(lag)
@@ -105,18 +140,17 @@ def _observations(ticks: DataFrame, lags: int, max_age_seconds: int) -> tuple[Da
     return rows.where(plausible), list(variables)
 
 
-def _shares(upper_triangle: list[float], size: int) -> tuple[np.ndarray, ...] | None:
-    """The values of ``_SHARES`` from the cross products; None if some price or gap never moved."""
+def _shares(upper_triangle: list[float], size: int, count: int) -> tuple[np.ndarray, ...] | None:
+    """The values of ``_SHARES`` for ``count`` exchanges; None if some price or gap never moved."""
     products = np.zeros((size, size))
     products[np.triu_indices(size)] = upper_triangle
     products += np.triu(products, 1).T
     if np.linalg.eigvalsh(products)[0] <= max(_MIN_VARIATION, _MIN_VARIATION_SHARE * np.trace(products)):
         return None
 
-    count = len(EXCHANGES)
     coefficients = np.linalg.solve(products[count:, count:], products[count:, :count])
     residual_scatter = products[:count, :count] - products[:count, count:] @ coefficients
-    # The efficient price is the mix of the three that no gap pulls on.
+    # The efficient price is the mix of the prices that no gap pulls on.
     weights = np.linalg.svd(coefficients[: count - 1])[2][-1]
 
     by_order = []

@@ -4,10 +4,12 @@ The regimes are the states of a hidden Markov model. A bucket shows two things:
 and the jump from the bucket before. All symbols share one set of parameters, so that a regime means the
 same everywhere and thinly traded symbols get sound labels too.
 
-The history is cut into one sequence per symbol and hour, at most 360 buckets. In each pass of
-expectation maximisation, tasks weigh their sequences and Spark adds up one short vector of totals.
+A symbol's whole history is one chain, but it is worked on in hours of at most 360 buckets. An hour is
+reduced to a 3 x 3 matrix, and chaining those tells every hour what all earlier and later buckets imply. In
+each pass of expectation maximisation, tasks then weigh their hours and Spark adds up one short vector.
 """
 
+import logging
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -16,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadscan.analytics.premium import BUCKET_SECONDS
@@ -27,6 +29,8 @@ from spreadscan.workspace import materialize
 # Tasks receive this module's code, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+log = logging.getLogger(__name__)
+
 REGIMES = ("calm", "lasting_premium", "dislocated")
 
 # After a longer pause, a change says nothing about how restless the premium is.
@@ -60,18 +64,23 @@ _START = RegimeModel(
 def premium_regimes(premiums: DataFrame, max_passes: int = 30, min_gain: float = 1e-3) -> DataFrame:
     """A ``premium_series`` with each bucket's most likely ``regime`` and that regime's ``probability``.
 
-    Learning stops once a pass raises the log-likelihood per bucket by less than ``min_gain``. A label
-    draws on the whole hour, later buckets included, so it describes history and is no trading signal.
+    Learning stops once a pass raises the log-likelihood per bucket by less than ``min_gain``; ``converged``
+    is false if that took more than ``max_passes``. A label draws on the symbol's whole history, later
+    buckets included, so it describes the past and is no trading signal.
     """
     points = F.sort_array(F.collect_list(F.struct("bucket_start", "premium_pct"))).alias("points")
-    by_hour = premiums.groupBy(period_index("bucket_start", HOUR), "symbol").agg(points)
-    sequences = materialize(by_hour.select("symbol", "points"), "sequences")
-    model = _fit(sequences, max_passes, min_gain)
+    by_hour = premiums.groupBy(period_index("bucket_start", HOUR).alias("hour"), "symbol").agg(points)
+    hours = materialize(by_hour, "hours")
+    previous = F.lag(F.element_at("points", -1)).over(Window.partitionBy("symbol").orderBy("hour")).alias("previous")
+    sequences = materialize(hours.join(hours.select("symbol", "hour", previous), ["symbol", "hour"]), "sequences")
+    model, converged = _fit(sequences, max_passes, min_gain)
+    if not converged:
+        log.warning("the regimes were still changing after %d passes", max_passes)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             buckets = batch["points"].flatten()
-            chances = _Posterior(model, batch["points"]).chances
+            chances = _Posterior(model, batch).chances
             yield pa.record_batch(
                 {
                     "symbol": batch["symbol"].take(pc.list_parent_indices(batch["points"])),
@@ -82,17 +91,16 @@ def premium_regimes(premiums: DataFrame, max_passes: int = 30, min_gain: float =
                 }
             )
 
-    return sequences.mapInArrow(
-        label, "symbol string, bucket_start timestamp, premium_pct double, regime string, probability double"
-    )
+    schema = "symbol string, bucket_start timestamp, premium_pct double, regime string, probability double"
+    return _in_context(sequences, model).mapInArrow(label, schema).withColumn("converged", F.lit(converged))
 
 
-def _fit(sequences: DataFrame, max_passes: int, min_gain: float) -> RegimeModel:
+def _fit(sequences: DataFrame, max_passes: int, min_gain: float) -> tuple[RegimeModel, bool]:
     model, likelihood = _START, -np.inf
     for _ in range(max_passes):
         totals = _expected_totals(sequences, model)
         if totals is None:
-            break
+            return model, True
         buckets, sizes, squared_sizes, jumps, squared_jumps, evidence, *moves_into = totals
         weight = buckets + _PRIOR_BUCKETS
         means = (sizes + _PRIOR_BUCKETS * _START.size_means) / weight
@@ -106,51 +114,98 @@ def _fit(sequences: DataFrame, max_passes: int, min_gain: float) -> RegimeModel:
         )
         previous, likelihood = likelihood, evidence.sum() / buckets.sum()
         if likelihood - previous < min_gain:
-            break
-    return model
+            return model, True
+    return model, False
+
+
+def _in_context(sequences: DataFrame, model: RegimeModel) -> DataFrame:
+    """Add to each hour the regimes' chances ``before`` it, and how well each explains all that comes ``after``."""
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrices = _Hours(model, batch).transfers().reshape(batch.num_rows, -1)
+            yield batch.select(["symbol", "hour"]).append_column("transfer", pa.array(list(matrices)))
+
+    def chain(hours: pa.Table) -> pa.Table:
+        hours = hours.sort_by("hour")
+        transfers = np.reshape(hours["transfer"].to_pylist(), (-1, *model.transitions.shape))
+        before, after = [model.shares], [np.ones(len(REGIMES))]
+        for earlier, later in zip(transfers[:-1], transfers[:0:-1]):
+            before.append(_normalised(before[-1] @ earlier))
+            after.append(_normalised(later @ after[-1]))
+        return pa.table({"symbol": hours["symbol"], "hour": hours["hour"], "before": before, "after": after[::-1]})
+
+    summaries = sequences.mapInArrow(summarise, "symbol string, hour bigint, transfer array<double>")
+    schema = "symbol string, hour bigint, before array<double>, after array<double>"
+    return sequences.join(summaries.groupBy("symbol").applyInArrow(chain, schema).hint("merge"), ["symbol", "hour"])
 
 
 def _expected_totals(sequences: DataFrame, model: RegimeModel) -> np.ndarray | None:
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            totals = _Posterior(model, batch["points"]).totals().ravel()
+            totals = _Posterior(model, batch).totals().ravel()
             yield pa.record_batch({"cell": np.arange(len(totals)), "total": totals})
 
-    cells = sequences.select("points").mapInArrow(weigh, "cell bigint, total double").groupBy("cell").sum("total")
+    cells = _in_context(sequences, model).mapInArrow(weigh, "cell bigint, total double").groupBy("cell").sum("total")
     sums = [total for _, total in sorted(cells.collect())]
     return np.reshape(sums, (-1, len(REGIMES))) if sums else None
 
 
-class _Posterior:
-    """The forward-backward pass over many sequences at once, one place in the sequences at a time."""
+class _Hours:
+    """Many hours at once: each bucket's chance under each regime, and the transitions that lead up to it."""
+
+    def __init__(self, model: RegimeModel, hours: pa.RecordBatch):
+        lengths = hours["points"].value_lengths().to_numpy()
+        self._hour = np.repeat(np.arange(len(lengths)), lengths)
+        place = np.arange(lengths.sum()) - (np.cumsum(lengths) - lengths)[self._hour]
+        self._rows_by_place = np.split(np.argsort(place, kind="stable"), np.cumsum(np.bincount(place))[:-1])
 
-    def __init__(self, model: RegimeModel, sequences: pa.ListArray):
-        buckets, lengths = sequences.flatten(), sequences.value_lengths().to_numpy()
-        premium = buckets.field("premium_pct").to_numpy() / THRESHOLD_PCT
-        slot = buckets.field("bucket_start").cast(pa.int64()).to_numpy() // (BUCKET_SECONDS * MICROS)
-        place = np.arange(len(slot)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        # A symbol's very first bucket stands in for the one before it, which makes a gap of 0.
+        buckets = hours["points"].flatten()
+        previous = pc.coalesce(hours["previous"].cast(buckets.type), buckets.filter(place == 0))
+        (slot, premium), earlier = (_slots_and_premiums(points) for points in (buckets, previous))
+        self._gap, jump = np.diff(slot, prepend=0), np.diff(premium, prepend=0)
+        self._gap[place == 0], jump[place == 0] = slot[place == 0] - earlier[0], premium[place == 0] - earlier[1]
 
-        self._gap = np.where(place > 0, np.diff(slot, prepend=0), 0)
         self._size = np.tanh(np.abs(premium))
         self._has_jump = (self._gap > 0) & (self._gap <= _MAX_JUMP_BUCKETS)
-        self._squared_jump = self._has_jump * np.diff(premium, prepend=0) ** 2
+        self._squared_jump = self._has_jump * jump**2
         log_fit = _log_normal((self._size[:, None] - model.size_means) ** 2, model.size_variances)
         log_fit += self._has_jump[:, None] * _log_normal(self._squared_jump[:, None], model.jump_variances)
-        fit = np.exp(log_fit - log_fit.max(axis=1, keepdims=True))
+        self._log_scale = log_fit.max(axis=1)
+        self._fit = np.exp(log_fit - self._log_scale[:, None])
 
         gaps, which = np.unique(self._gap, return_inverse=True)
-        step = np.array([np.linalg.matrix_power(model.transitions, gap) for gap in gaps])[which]
-        rows_by_place = np.split(np.argsort(place, kind="stable"), np.cumsum(np.bincount(place))[:-1])
-        forward, backward = fit * model.shares, np.ones_like(fit)
-        for rows in rows_by_place[1:]:
-            forward[rows] = fit[rows] * np.einsum("ni,nij->nj", _normalised(forward[rows - 1]), step[rows])
-        for rows in reversed(rows_by_place[1:]):
+        self._step = np.array([np.linalg.matrix_power(model.transitions, gap) for gap in gaps])[which]
+
+    def transfers(self) -> np.ndarray:
+        """Per hour, and up to a factor: the chance of its buckets and of each last regime, given the regime before."""
+        matrices = np.tile(np.eye(len(REGIMES)), (len(self._rows_by_place[0]), 1, 1))
+        for rows in self._rows_by_place:
+            longer = matrices[self._hour[rows]] @ self._step[rows] * self._fit[rows, None, :]
+            matrices[self._hour[rows]] = longer / longer.sum(axis=(1, 2), keepdims=True)
+        return matrices
+
+
+class _Posterior(_Hours):
+    """The forward-backward pass over hours in their context, one place in the hours at a time."""
+
+    def __init__(self, model: RegimeModel, hours: pa.RecordBatch):
+        super().__init__(model, hours)
+        fit, step = self._fit, self._step
+        earlier, backward = (np.array(hours[name].to_pylist())[self._hour] for name in ("before", "after"))
+        forward = np.empty_like(fit)
+        for place, rows in enumerate(self._rows_by_place):
+            if place:
+                earlier[rows] = _normalised(forward[rows - 1])
+            forward[rows] = fit[rows] * np.einsum("ni,nij->nj", earlier[rows], step[rows])
+        for rows in reversed(self._rows_by_place[1:]):
             backward[rows - 1] = _normalised(np.einsum("nij,nj->ni", step[rows], fit[rows] * backward[rows]))
 
         self.chances = _normalised(forward * backward)
-        self._evidence = np.log(forward.sum(axis=1)) + log_fit.max(axis=1)
+        self._evidence = np.log(forward.sum(axis=1)) + self._log_scale
         adjacent = np.flatnonzero(self._gap == 1)
-        moves = forward[adjacent - 1, :, None] * model.transitions * (fit * backward)[adjacent, None, :]
+        moves = earlier[adjacent, :, None] * model.transitions * (fit * backward)[adjacent, None, :]
         self._moves = (moves / moves.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
 
     def totals(self) -> np.ndarray:
@@ -160,9 +215,14 @@ class _Posterior:
         return np.vstack([figures @ self.chances, self._moves.T])
 
 
+def _slots_and_premiums(points: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    slots = points.field("bucket_start").cast(pa.int64()).to_numpy() // (BUCKET_SECONDS * MICROS)
+    return slots, points.field("premium_pct").to_numpy() / THRESHOLD_PCT
+
+
 def _log_normal(squared_distance: np.ndarray, variances: np.ndarray) -> np.ndarray:
     return -0.5 * (squared_distance / variances + np.log(2 * np.pi * variances))
 
 
 def _normalised(rows: np.ndarray) -> np.ndarray:
-    return rows / rows.sum(axis=1, keepdims=True)
+    return rows / rows.sum(axis=-1, keepdims=True)

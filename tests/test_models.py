@@ -111,13 +111,22 @@ def test_planted_regimes_are_recovered(spark):
             if draw.random() < 0.85:
                 rows.append((symbol, at(10 * number), sign * draw.gauss(level, noise)))
                 truth[rows[-1][:2]] = name
-    found = rows_of(premium_regimes(frame(spark, PREMIUMS, rows)))
+    found = rows_of(premium_regimes(frame(spark, PREMIUMS, rows)).where("converged").drop("converged"))
     assert [row[:3] for row in found] == rows
     recognised = Counter(regime for symbol, start, _, regime, _ in found if truth[symbol, start] == regime)
     assert all(recognised[name] >= 0.9 * count for name, count in Counter(truth.values()).items())
     assert all(1 / 3 <= row[-1] <= 1 for row in found)
 
 
+def test_regimes_do_not_depend_on_where_the_hours_begin(spark):
+    draw = random.Random(3)
+    values = [(second, draw.gauss(0.7, 0.1)) for second in range(0, 4 * 3_600, 10) if draw.random() < 0.3]
+    rows = [(str(shift), at(second + shift), value) for shift in (0, 1_800) for second, value in values]
+    found = rows_of(premium_regimes(frame(spark, PREMIUMS, rows), max_passes=1))
+    for one, moved in zip(found[: len(values)], found[len(values) :], strict=True):
+        assert moved[3:] == (one[3], pytest.approx(one[4]), False)
+
+
 def followed_walk(draw, leader, seconds):
     """Log prices per second and exchange: the leader shows a random walk, the others a second later."""
     path = np.cumsum([draw.gauss(0, 1e-3) for _ in range(seconds + 1)])
@@ -132,6 +141,7 @@ def shares_of(spark, log_prices):
         for symbol, series in log_prices.items()
         for second, levels in enumerate(series)
         for exchange, level in zip(EXCHANGES, levels)
+        if not math.isnan(level)
     ]
     ticks = frame(spark, "ticks", [tick(seq, *row) for seq, row in enumerate(rows)])
     return price_discovery_shares(ticks).toPandas().set_index(["symbol", "exchange"])
@@ -151,6 +161,8 @@ def test_the_planted_leader_gets_the_largest_share(spark):
     # At this length a component share has a standard error of about 0.08.
     walks = {symbol: followed_walk(draw, leader, 30_000) for symbol, leader in leaders.items()}
     shares = shares_of(spark, {**walks, "FROZEN": np.zeros((500, 3))})
+    assert set(shares.reason["FROZEN"]) == {"no_variation"}
+    shares = shares[shares.reason.isna()]
     assert set(shares.index.get_level_values("symbol")) == set(leaders)
     for column in ("information_share", "component_share"):
         assert np.allclose(shares[column].groupby("symbol").sum(), 1)
@@ -158,9 +170,24 @@ def test_the_planted_leader_gets_the_largest_share(spark):
     assert shares.information_share.between(shares.lowest_share, shares.highest_share).all()
 
 
+def test_every_market_gets_shares_or_a_reason(spark):
+    first, second, third = EXCHANGES
+    two, thin, one = (followed_walk(random.Random(4), first, 3_000) for _ in range(3))
+    two[:, 2], thin[1:, 2], one[:, 1:] = math.nan, math.nan, math.nan
+    shares = shares_of(spark, {"TWO": two, "THIN": thin, "ONE": one, "SHORT": two[:20]})
+    assert shares.reason.dropna().to_dict() == {
+        ("THIN", third): "not_in_model",
+        ("ONE", first): "single_exchange",
+        **{("SHORT", name): "too_few_observations" for name in (first, second)},
+    }
+    assert len(shares) == 8 and (shares.reason.isna() == shares.information_share.notna()).all()
+    assert all(shares.information_share[symbol, first] > 0.75 for symbol in ("TWO", "THIN"))
+
+
 @pytest.mark.parametrize("name", MODELS)
 def test_models_run_on_awkward_and_on_empty_ticks(spark, awkward_data, tmp_path, name):
-    result = named_queries()[name](spark, str(awkward_data)).toArrow()
-    assert all(column.null_count == 0 for column in result.columns)
+    result = named_queries()[name](spark, str(awkward_data))
+    explained = result.where("reason IS NULL").drop("reason") if "reason" in result.columns else result
+    assert all(column.null_count == 0 for column in explained.toArrow().columns)
     write_table(tmp_path, "ticks", [])
     assert named_queries()[name](spark, str(tmp_path)).isEmpty()
