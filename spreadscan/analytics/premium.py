@@ -9,7 +9,17 @@ from spreadscan.analytics.rates import with_rate_in_force
 from spreadscan.analytics.series import closes, last_in_time, standing_quotes
 from spreadscan.analytics.spreads import usable_ticks
 from spreadscan.functions.prices import percent_above, tick_price_krw
-from spreadscan.functions.time import DAY, HOUR, MICROS, MINUTE, period_index, period_start, seconds_between, utc_date
+from spreadscan.functions.time import (
+    DAY,
+    HOUR,
+    MICROS,
+    MINUTE,
+    floor_div,
+    period_index,
+    period_start,
+    seconds_between,
+    utc_date,
+)
 from spreadscan.market import BINANCE, FALLBACK_USD_KRW, KRW, THRESHOLD_PCT, UPBIT, USDT
 from spreadscan.operators.blocks import BLOCK, in_own_block, with_blocks
 from spreadscan.operators.ordered import latest, with_preceding
@@ -144,8 +154,8 @@ def smoothed_premium(
 def _exponential_average(premiums: DataFrame, weight: float) -> DataFrame:
     """Run the recurrence in all hours at once.
 
-    An hour, at most 360 premiums, turns the level it starts from into ``decay * level + gain``. Chaining
-    those two numbers gives every hour its starting level, and the hours are then independent.
+    An hour, at most 360 premiums, turns the level it starts from into ``decay * level + gain``. So does a
+    day. Chaining all days, and then each day's hours, gives every hour its starting level.
     """
     if not 0 < weight < 1:
         raise ValueError("the weight must lie between 0 and 1")
@@ -164,20 +174,28 @@ def _exponential_average(premiums: DataFrame, weight: float) -> DataFrame:
         F.aggregate(values, F.lit(0.0), blend).alias("gain"),
         values[0].alias("first"),
     )
-    # Every hour shrinks the older ones' weight at least once. This far back it is below 2^-64,
-    # which a double can't resolve.
-    horizon = math.ceil(-64 / math.log2(retained))
-    earlier_hours = Window.partitionBy("symbol").orderBy("hour").rowsBetween(-horizon, -1)
+
+    def after(effects: Column, level: Column) -> Column:
+        return F.aggregate(effects, level, lambda so_far, one: one.decay * F.coalesce(so_far, one["first"]) + one.gain)
+
+    days = hours.groupBy("symbol", floor_div(F.col("hour"), DAY // HOUR).alias("day")).agg(
+        F.sort_array(F.collect_list(F.struct("hour", effect.alias("effect")))).alias("hours")
+    )
+    effects = F.col("hours.effect")
+    whole_day = F.struct(
+        F.aggregate(effects.decay, F.lit(1.0), lambda product, decay: product * decay).alias("decay"),
+        after(effects, F.lit(0.0)).alias("gain"),
+        effects[0]["first"].alias("first"),
+    )
+    earlier_days = Window.partitionBy("symbol").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    hour_starts = F.transform(
+        "hours", lambda one, index: F.struct(one.hour, after(F.slice(effects, 1, index), F.col("level")).alias("level"))
+    )
     starts = (
-        hours.select("symbol", "hour", effect.alias("effect"))
-        .withColumn("effects", F.collect_list("effect").over(earlier_hours))
-        .select(
-            "symbol",
-            "hour",
-            F.aggregate(
-                "effects", unknown, lambda level, hour: hour["decay"] * F.coalesce(level, hour["first"]) + hour["gain"]
-            ).alias("level"),
-        )
+        days.withColumn("effect", whole_day)
+        .withColumn("earlier", F.collect_list("effect").over(earlier_days))
+        .withColumn("level", after(F.col("earlier"), unknown))
+        .select("symbol", F.inline(hour_starts))
     )
     levels = F.aggregate(
         values,

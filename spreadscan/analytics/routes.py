@@ -10,6 +10,7 @@ from spreadscan.functions.prices import percent_above, tick_price_krw
 from spreadscan.functions.time import HOUR, MICROS
 from spreadscan.market import FALLBACK_USD_KRW, TOLERANCE_SECONDS
 from spreadscan.operators.blocks import BLOCK, in_own_block, with_blocks
+from spreadscan.workspace import materialize
 
 # One percent, and a hair more so that rounding can't decide a round trip that gains exactly that.
 MIN_CYCLE_FACTOR = 1.010000001
@@ -64,22 +65,20 @@ def round_trip_cycles(ticks: DataFrame, bucket_seconds: int = 10, min_factor: fl
     in the same currency, so no exchange rate is involved. It is listed from its alphabetically first
     exchange.
     """
-    first_legs = F.filter("all_legs", lambda leg: leg["source"] < leg["target"])
-    tours = _best_legs(closes(ticks, bucket_seconds)).withColumn("first_leg", F.explode(first_legs))
-    tours = tours.select("bucket_start", "all_legs", F.array("first_leg").alias("path"))
-
-    path = F.col("path")
-    home, here = path[0]["source"], F.element_at(path, -1)["target"]
-
-    def can_follow(leg: Column) -> Column:
-        return (leg["source"] == here) & (leg["target"] >= home) & ~F.array_contains(path["target"], leg["target"])
-
-    extended = F.transform(F.filter("all_legs", can_follow), lambda leg: F.array_append(path, leg))
-    longer = F.when(here == home, F.array(path)).otherwise(extended)
-    for _ in range(ticks.select("exchange").distinct().count() - 1):
-        tours = tours.withColumn("path", F.explode(longer))
-
-    cycles = tours.where(here == home).select(
+    legs = materialize(_best_legs(closes(ticks, bucket_seconds)), "legs")
+    path, leg = F.col("path"), F.struct("source", "target", "symbol", "factor")
+    home, here, target = path[0]["source"], F.element_at(path, -1)["target"], F.col("target")
+
+    # Each pass adds a leg to the open tours and sets the closed ones aside, until none is open.
+    tours = legs.where(F.col("source") < target).select("bucket_start", F.array(leg).alias("path"))
+    closed = tours.limit(0)
+    while not tours.isEmpty():
+        onward = tours.withColumn("source", here).join(legs, ["bucket_start", "source"])
+        unvisited = onward.where((target >= home) & ~F.array_contains(path["target"], target))
+        longer = materialize(unvisited.select("bucket_start", F.array_append(path, leg).alias("path")), "tours")
+        closed, tours = closed.union(longer.where(here == home)), longer.where(here != home)
+
+    cycles = closed.select(
         "bucket_start",
         F.concat_ws(">", home, path["target"]).alias("route"),
         F.concat_ws(">", path["symbol"]).alias("symbols"),
@@ -90,7 +89,7 @@ def round_trip_cycles(ticks: DataFrame, bucket_seconds: int = 10, min_factor: fl
 
 
 def _best_legs(bucket_closes: DataFrame) -> DataFrame:
-    """Per bucket, ``all_legs``: for each way from one exchange to another, the coin that gains most."""
+    """Per bucket and for each way from one exchange to another, the coin that gains most."""
     boards = bucket_closes.groupBy("bucket_start", "symbol").agg(
         F.collect_list(F.struct("exchange", "close")).alias("closes")
     )
@@ -106,8 +105,6 @@ def _best_legs(bucket_closes: DataFrame) -> DataFrame:
             (F.col("sold.close") / F.col("bought.close")).alias("factor"),
         )
     )
-    best = carries.groupBy("bucket_start", "source", "target").agg(
+    return carries.groupBy("bucket_start", "source", "target").agg(
         F.min_by("symbol", F.struct(-F.col("factor"), "symbol")).alias("symbol"), F.max("factor").alias("factor")
     )
-    leg = F.struct("source", "target", "symbol", "factor")
-    return best.groupBy("bucket_start").agg(F.collect_list(leg).alias("all_legs"))

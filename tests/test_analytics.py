@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 
 from spreadscan.analytics import feeds, lifetimes, opportunities, premium, reports, routes, series, spreads, studies
+from spreadscan.analytics.universe import lookup_runs, universe_coverage
 from spreadscan.plans import named_queries
 from spreadscan.sources.tables import read_table
 from tests.support import assert_same_rows, at, frame, rows_of, run_sql, tick
@@ -153,17 +154,48 @@ def test_time_with_a_premium_is_split_at_midnight(spark):
     assert_same_rows(days, [(at(-1).date(), 5.0, 5.0, 50.0), (at(0).date(), 10.0, 4.0, 20.0)])
 
 
-def test_smoothing_equals_the_recurrence_over_hundreds_of_sparse_hours(spark):
+def test_paper_trades_count_the_gaps_that_closed_before_the_fill(spark):
+    lasts = [tick(1, "upbit", 103.0, 0), tick(2, "bithumb", 100.0, 0)]
+    closes = [tick(3, "upbit", 102.0, 600), tick(4, "bithumb", 100.0, 600), tick(5, "bithumb", 104.0, 604)]
+    won, lost = (100 * (sell * 0.999 / (buy * 1.001) - 1) for buy, sell in ((100, 103), (104, 102)))
+    trades = lifetimes.paper_trades(frame(spark, "ticks", lasts + closes))
+    assert_same_rows(trades, [("AAA", "bithumb", "upbit", 2, 1, (won + lost) / 2, lost)])
+
+
+def test_coverage_goes_by_the_run_in_force(spark):
+    lookups = [(1, "upbit", at(10), ["A", "B", "C"]), (1, "binance", at(10), ["A", "B"])]
+    listings = frame(spark, "run_id bigint, exchange string, fetched_at timestamp, symbols array<string>", lookups)
+    found = [("A", at(9), 1.0), ("A", at(10), 2.0), ("A", at(11), -4.0), ("B", at(11), 5.0), ("C", at(11), 6.0)]
+    rows = frame(spark, "symbol string, timestamp timestamp, spread_pct double", [*found, ("D", at(11), 8.0)])
+    assert rows_of(universe_coverage(rows, lookup_runs(listings, limit=1)).drop("date")) == [
+        ("cut", 1, 1, 5),
+        ("in_universe", 1, 2, 3),
+        ("no_run", 1, 1, 1),
+        ("not_common", 2, 2, 7),
+    ]
+
+
+def test_exchanges_without_legs_do_not_lengthen_the_search_for_tours(spark):
+    prices = [("a", "X", 1), ("b", "X", 2), ("b", "Y", 1), ("c", "Y", 2), ("c", "Z", 1), ("a", "Z", 2)]
+    ticks = [tick(seq, exchange, float(price), 0, symbol) for seq, (exchange, symbol, price) in enumerate(prices)]
+    junk = [tick(10 + n, f"junk{n}", None, 0) for n in range(100)]
+    plain, cluttered = (routes.round_trip_cycles(frame(spark, "ticks", rows)) for rows in (ticks, ticks + junk))
+    assert rows_of(plain) == rows_of(cluttered) == [(at(0), "a>b>c>a", "X>Y>Z", 3, 8)]
+    assert len({file.rpartition("/")[0] for file in cluttered.inputFiles()}) == 2
+
+
+@pytest.mark.parametrize("weight", [0.2, 0.001])
+def test_smoothing_equals_the_recurrence_over_hundreds_of_sparse_hours(spark, weight):
     draw = random.Random(1)
     seconds = [*range(0, 7_200, 10), *range(7_200, 500 * 3_600, 3_600)]
     rows, expected, level, is_on = [], [], None, False
     for second in seconds:
         value = draw.gauss(0.7, 1)
-        level = value if level is None else 0.2 * value + 0.8 * level
+        level = value if level is None else weight * value + (1 - weight) * level
         is_on = abs(level) >= 1 or (is_on and abs(level) >= 0.5)
         rows.append(("A", at(second), value))
         expected.append((*rows[-1], level, is_on))
-    assert_same_rows(premium.smoothed_premium(frame(spark, PREMIUMS, rows)), expected)
+    assert_same_rows(premium.smoothed_premium(frame(spark, PREMIUMS, rows), weight), expected)
 
 
 @pytest.fixture(params=["awkward", "sample"])
