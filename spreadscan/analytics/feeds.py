@@ -21,9 +21,14 @@ def priced_ticks(ticks: DataFrame) -> DataFrame:
     return ticks.where(F.col("symbol").isNotNull() & is_finite(F.col("price")))
 
 
-def with_previous_price(ticks: DataFrame) -> DataFrame:
+def with_previous_price(ticks: DataFrame, ranges: Column | int | None = None) -> DataFrame:
     """The priced ticks with the ``previous_price`` of their market, in arrival order."""
-    return with_preceding(priced_ticks(ticks), MARKET, F.col("seq"), {"previous_price": latest(F.col("price"))})
+    return with_preceding(priced_ticks(ticks), MARKET, F.col("seq"), {"previous_price": latest(F.col("price"))}, ranges)
+
+
+def last_prices(ticks: DataFrame) -> DataFrame:
+    """Each market's last ``seq`` and ``price``."""
+    return ticks.groupBy(*MARKET).agg(F.max("seq").alias("seq"), F.max_by("price", "seq").alias("price"))
 
 
 def is_price_change() -> Column:

@@ -5,21 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spreadscan.analytics.spreads import PAIR, exchange_currencies, is_opportunity
+from spreadscan.analytics.spreads import PAIR, is_opportunity
 from spreadscan.market import FALLBACK_USD_KRW, THRESHOLD_PCT, TOLERANCE_SECONDS
 
 
-def tick_counts(ticks: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Ticks per exchange and in total, with the exchanges numbered in order of ``appearance``."""
-    exchanges = Window.partitionBy(*scope)
-    return exchange_currencies(ticks, scope).select(
+def tick_counts(exchanges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The ``exchange_currencies`` with the total of ticks, numbered in order of ``appearance``."""
+    together = Window.partitionBy(*scope)
+    return exchanges.select(
         *scope,
         "exchange",
         "currency",
         "first_seq",
-        F.row_number().over(exchanges.orderBy("first_seq")).alias("appearance"),
+        F.row_number().over(together.orderBy("first_seq")).alias("appearance"),
         "tick_count",
-        F.sum("tick_count").over(exchanges).alias("total_ticks"),
+        F.sum("tick_count").over(together).alias("total_ticks"),
     )
 
 
@@ -30,6 +30,19 @@ def pair_stats(spreads: DataFrame, pairs: DataFrame, scope: Sequence[str] = ())
     return pairs.join(figures, key, "left").fillna(0, "matches")
 
 
+def pair_figures(
+    spreads: DataFrame, pairs: DataFrame, exchanges: DataFrame, threshold_pct: float, scope: Sequence[str] = ()
+) -> DataFrame:
+    """``pair_stats`` with each pair's ``opportunities`` and the ticks of both its exchanges."""
+    key = [*scope, *PAIR]
+    found = spreads.where(is_opportunity(threshold_pct)).groupBy(*key).agg(F.count("*").alias("opportunities"))
+    figures = pair_stats(spreads, pairs, scope).join(found, key, "left").fillna(0, "opportunities")
+    for side in ("left", "right"):
+        counts = exchanges.select(*scope, "exchange", "tick_count").toDF(*scope, f"exchange_{side}", f"ticks_{side}")
+        figures = figures.join(counts, [*scope, f"exchange_{side}"])
+    return figures
+
+
 def symbol_stats(spreads: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Signed spread figures per symbol, over all pairs and all matches."""
     return spreads.groupBy(*scope, "symbol").agg(
@@ -41,20 +54,20 @@ def symbol_stats(spreads: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 
 def run_summary(
-    ticks: DataFrame,
+    exchanges: DataFrame,
     spreads: DataFrame,
     usd_krw: float = FALLBACK_USD_KRW,
     tolerance_seconds: int = TOLERANCE_SECONDS,
     threshold_pct: float = THRESHOLD_PCT,
     scope: Sequence[str] = (),
 ) -> DataFrame:
-    """The run's settings with its numbers of ticks, matches and opportunities."""
+    """The run's settings with its numbers of matches, opportunities and ticks, these from ``exchange_currencies``."""
     matches = spreads.select(*scope, F.lit(True).alias("is_match"), is_opportunity(threshold_pct).alias("is_open"))
     totals = (
-        matches.unionByName(ticks.select(*scope, F.lit(False).alias("is_match")), allowMissingColumns=True)
+        matches.unionByName(exchanges.select(*scope, "tick_count"), allowMissingColumns=True)
         .groupBy(*scope)
         .agg(
-            F.count_if(~F.col("is_match")).alias("total_ticks"),
+            F.zeroifnull(F.sum("tick_count")).alias("total_ticks"),
             F.count_if("is_match").alias("total_matches"),
             F.count_if("is_open").alias("total_opportunities"),
         )

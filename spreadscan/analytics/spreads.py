@@ -41,12 +41,17 @@ def exchange_currencies(ticks: DataFrame, scope: Sequence[str] = ()) -> DataFram
 
 
 def exchange_pairs(ticks: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The exchanges worth comparing, with their ``pair_kind``.
+    """The ``pairs_among`` the exchanges that have ticks."""
+    return pairs_among(exchange_currencies(ticks, scope), scope)
+
+
+def pairs_among(exchanges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The pairs of ``exchange_currencies`` that are worth comparing, with their ``pair_kind``.
 
     Each KRW exchange stands left of every USDT exchange (``cross_currency``) and of every KRW exchange
     that appeared after it (``domestic``). Exchanges in other currencies are not compared.
     """
-    quoted = exchange_currencies(ticks, scope).where(F.col("currency").isin(KRW, USDT))
+    quoted = exchanges.where(F.col("currency").isin(KRW, USDT))
     lists = quoted.groupBy(*scope).agg(F.collect_list(F.struct("exchange", "currency", "first_seq")).alias("all"))
     lefts = F.filter("all", lambda exchange: exchange["currency"] == KRW)
     rights = F.filter("all", lambda other: (other["currency"] == USDT) | (other["first_seq"] > F.col("left.first_seq")))

@@ -4,6 +4,7 @@ import argparse
 import logging
 import signal
 import threading
+import time
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -15,20 +16,23 @@ from pyspark.sql import DataFrame, SparkSession
 from spreadscan import market
 from spreadscan.analytics.spreads import detect_spreads
 from spreadscan.analytics.universe import current_subscriptions, lookup_runs
-from spreadscan.jobs import backfill, captures, daily, listings, opportunities, quality, rate_cache, warehouse
+from spreadscan.jobs import backfill, captures, daily, index, listings, opportunities, quality, rate_cache, warehouse
 from spreadscan.plans import named_queries
 from spreadscan.session import get_session
+from spreadscan.sinks.catalog import OPPORTUNITIES, OPPORTUNITY_LOG
 from spreadscan.sinks.csv import write_spreads_csv
-from spreadscan.sinks.delivery import DeliveryPolicy, FolderDestination, KinesisDestination
-from spreadscan.sinks.topics import KafkaTopics
+from spreadscan.sinks.delivery import DeliveryPolicy, Destination, FolderDestination, KinesisDestination
+from spreadscan.sinks.topics import KafkaTopics, TopicFolders
 from spreadscan.sources.captures import read_capture_files
 from spreadscan.sources.kafka import read_kafka_records, stream_kafka_records
 from spreadscan.sources.listings import parse_listings
 from spreadscan.sources.rate_service import current_rate
-from spreadscan.sources.tables import read_table, stream_table
-from spreadscan.streaming import alerts, archive, conversion, dashboards, ingest, monitors, relay, spreads
+from spreadscan.sources.records import decode_records, record_ticks
+from spreadscan.sources.tables import read_table, stream_backlog, stream_table
+from spreadscan.streaming import alerts, archive, chains, conversion, dashboards, ingest, monitors, relay, spreads
 from spreadscan.streaming.runtime import BACKLOG, EVERY_MINUTE, StreamJob, StreamSettings
-from spreadscan.workspace import Folder, materialize
+from spreadscan.streaming.settling import late_counts
+from spreadscan.workspace import Folder, materialize, scratch_scope
 
 
 def _instant(text: str) -> datetime:
@@ -52,13 +56,19 @@ _OPTIONS = {
     "limit": dict(type=int, default=market.UNIVERSE_LIMIT, help="size of the symbol universe"),
     "input": dict(metavar="PATH", help="CSV files to read instead of the table capture_lines"),
     "per-folder": dict(action="store_true", help="take the CSV files of a folder as the parts of one capture"),
-    "start": dict(type=_instant, help="first instant, UTC unless it names a zone; else the earliest record's"),
+    "start": dict(type=_instant, help="first instant, in UTC if it names no zone; else the earliest record's, or now"),
+    "symbol": dict(required=True, help="the symbol, exactly as stored"),
+    "between": dict(type=_instant, nargs=2, required=True, metavar=("START", "END"), help="the end is excluded"),
+    "duration": dict(type=int, help="seconds after the first record from which on nothing is captured"),
+    "from-end": dict(action="store_true", help="leave out what the topics hold already"),
     "seconds": dict(type=int, default=market.CAPTURE_SECONDS, help="length of the capture"),
     "first-date": dict(type=date.fromisoformat, help="first day to recompute"),
     "last-date": dict(type=date.fromisoformat, help="last day to recompute"),
     "zone": dict(default="UTC", help="time zone of the days"),
     "from-scratch": dict(action="store_true", help="don't continue a run that stopped half-way"),
     "kafka": dict(metavar="HOST:PORT", help="use the topics of these brokers"),
+    "topics": dict(metavar="DIR", help="read the topic folders in this output folder of an ingest job"),
+    "opportunities": dict(metavar="DIR", help="read the opportunities in this output folder of a detecting job"),
     "exchanges": dict(nargs="+", choices=market.EXCHANGES, default=market.EXCHANGES, help="feeds to ingest"),
     "destination": dict(required=True, help="a folder, or kinesis://STREAM"),
     "retry-wait": dict(type=float, default=DeliveryPolicy.first_wait_seconds, help="seconds before the first resend"),
@@ -70,7 +80,7 @@ _OPTIONS = {
     ),
     "lateness": dict(type=int, help="seconds to wait for late rows; unlimited with --until end"),
     "trigger": dict(type=float, help="seconds between micro-batches, instead of the job's usual 1 or 60"),
-    "batch-bytes": dict(type=int, help="most input bytes per micro-batch"),
+    "batch-bytes": dict(type=int, help="most input bytes per micro-batch; by default 64 MiB per core"),
     "name": dict(required=True, help="the query; see the command 'queries'"),
     "save": dict(metavar="DIR", help="write the result to this new folder as Parquet, instead of showing it"),
 }
@@ -100,14 +110,54 @@ def _settings(args: Namespace, usual: StreamSettings = StreamSettings()) -> Stre
     return replace(settings, **{name: value for name, value in chosen.items() if value is not None})
 
 
-def _follow(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
+def _follow(spark: SparkSession, args: Namespace, table: str, order: str | None = None) -> DataFrame:
+    """A table as a stream. Complete input is brought into ``order``, unless the job has followed it before."""
+    if order is not None:
+        job = "-".join([args.command, *sorted(getattr(args, "exchanges", ()))])
+        work = Folder(spark, args.output) / "checkpoints" / "input" / job
+        if not work.exists():
+            (work / ("complete" if args.until == "end" else "growing")).create()
+        if (work / "complete").exists():
+            return stream_backlog(spark, args.data, table, order, args.batch_bytes, work.path)
     return stream_table(spark, args.data, table, args.batch_bytes)
 
 
 def _follow_topics(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.topics:
+        return TopicFolders(spark, args.topics).stream(args.batch_bytes)
     return stream_kafka_records(spark, args.kafka) if args.kafka else _follow(spark, args, "topic_records")
 
 
+def _follow_ticks(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.kafka or args.topics:
+        return record_ticks(decode_records(_follow_topics(spark, args)))
+    return _follow(spark, args, "ticks")
+
+
+def _follow_opportunities(spark: SparkSession, args: Namespace, order: str | None = None) -> DataFrame:
+    if args.opportunities:
+        return OPPORTUNITY_LOG.at(spark, args.opportunities).stream_batches(args.batch_bytes)
+    return _follow(spark, args, "stored_opportunities", order)
+
+
+def _destination(spark: SparkSession, args: Namespace) -> Destination:
+    scheme, _, stream = args.destination.partition("://")
+    if scheme == "kinesis":
+        return KinesisDestination(stream)
+    return FolderDestination(Folder(spark, args.destination).create().uri)
+
+
+def _usd_krw(spark: SparkSession, args: Namespace) -> float:
+    return args.fixed_rate or current_rate(read_table(spark, args.data, "rate_responses"))
+
+
+def _print(rows: DataFrame) -> None:
+    """Every row, tab-separated, fetched a partition at a time."""
+    print(*rows.columns, sep="\t")
+    for row in rows.toLocalIterator():
+        print(*row, sep="\t")
+
+
 def _subscribed(spark: SparkSession, args: Namespace) -> DataFrame:
     """What the command ``subscribe`` published for all feeds, or else what the listings say."""
     published = listings.subscriptions_in_force(spark, args.output)
@@ -135,11 +185,19 @@ def _subscribe(spark, args):
     listings.update_listing_history(snapshots, args.output)
 
 
-@_batch("capture", "start", "seconds", "kafka")
+@_batch("capture", "start", "seconds", "kafka", "topics")
 def _capture(spark, args):
-    """Save a period of the tick topics as CSV."""
-    records = read_kafka_records(spark, args.kafka) if args.kafka else read_table(spark, args.data, "topic_records")
-    captures.capture_ticks(records, args.output, args.start, args.seconds)
+    """Save a period of the tick topics as CSV. From Kafka, that is by default the period that begins now."""
+    start, order = args.start, ("appended_at", "record_id")
+    if args.kafka:
+        start = start or datetime.now(UTC)
+        time.sleep(max(start.timestamp() + args.seconds - time.time(), 0))
+        records = read_kafka_records(spark, args.kafka, start, args.seconds)
+    elif args.topics:
+        records = TopicFolders(spark, args.topics).read()
+    else:
+        records, order = read_table(spark, args.data, "topic_records"), ("record_id",)
+    captures.capture_ticks(records, args.output, start, args.seconds, order)
 
 
 @_batch("analyze", "input", "per-folder", "tolerance", "threshold", "fixed-rate")
@@ -152,24 +210,47 @@ def _analyze(spark, args):
     usd_krw = args.fixed_rate or current_rate(read_table(spark, args.data, "rate_responses"))
     analysis = captures.analyze_captures(lines, usd_krw, args.output, args.tolerance, args.threshold)
     for name, report in analysis.reports.items():
-        print(name)
-        report.orderBy(report.columns[:2]).show(truncate=False)
+        print(f"\n{name}")
+        _print(report.orderBy(report.columns[:3]))
 
 
 @_batch("detect", "tolerance", "rate", "pairs", "threshold")
 def _detect(spark, args):
-    """Match the tick history, export all spreads as CSV and store the opportunities."""
-    found = detect_spreads(read_table(spark, args.data, "ticks"), args.tolerance, args.rate, args.pairs)
-    found = materialize(found, "spreads")
-    write_spreads_csv(found, (Folder(spark, args.output) / "spreads").next_numbered().path)
-    opportunities.store_opportunities(found, args.output, args.threshold)
+    """Match the tick history, export all spreads as CSV and replace its dates' opportunities."""
+    ticks = read_table(spark, args.data, "ticks")
+    with scratch_scope():
+        found = materialize(detect_spreads(ticks, args.tolerance, args.rate, args.pairs), "spreads")
+        write_spreads_csv(found, (Folder(spark, args.output) / "spreads").next_numbered().path)
+        opportunities.replace_opportunities(found, opportunities.tick_dates(ticks), args.output, args.threshold)
+
+
+@_batch("index")
+def _index(spark, args):
+    """Bring the copy of the stored opportunities that serves lookups up to date."""
+    index.index_opportunities(read_table(spark, args.data, "stored_opportunities"), args.output)
+
+
+@_command("lookup", "output", "symbol", "between")
+def _lookup(spark, args):
+    """Print a symbol's opportunities in a range of time."""
+    _print(index.look_up(spark, args.output, args.symbol, *args.between))
+
 
+@_command("late", "output")
+def _late(spark, args):
+    """Print how many rows each stream has put in quarantine for coming too late."""
+    _print(late_counts(spark, args.output))
 
-@_batch("daily", "first-date", "last-date", "zone")
+
+@_batch("daily", "first-date", "last-date", "zone", "opportunities")
 def _daily(spark, args):
     """Merge the stored opportunities' figures into the daily table."""
-    tables = [read_table(spark, args.data, name) for name in ("stored_opportunities", "stored_daily_stats")]
-    daily.upsert_daily_stats(*tables, args.output, args.first_date, args.last_date, args.zone)
+    if args.opportunities:
+        found = OPPORTUNITIES.at(spark, args.opportunities).read()
+    else:
+        found = read_table(spark, args.data, "stored_opportunities")
+    stored = read_table(spark, args.data, "stored_daily_stats")
+    daily.upsert_daily_stats(found, stored, args.output, args.first_date, args.last_date, args.zone)
 
 
 @_batch("refresh-rates")
@@ -208,58 +289,77 @@ def _restate(spark, args):
 @_stream("live", "limit", "tolerance", "threshold")
 def _live(spark, args):
     """Run the whole live system, from frames through the topics to the opportunity table."""
-    frames, wanted = _follow(spark, args, "feed_frames"), _subscribed(spark, args)
+    frames, wanted = _follow(spark, args, "feed_frames", "seq"), _subscribed(spark, args)
     rates = partial(read_table, data_dir=args.data, name="exchange_rates")
-    return spreads.start_feeds_to_gold(
+    return chains.start_feeds_to_gold(
         frames, wanted, rates, args.output, args.tolerance, args.threshold, settings=_settings(args)
     )
 
 
+@_stream("collect", "limit", "destination", "retry-wait")
+def _collect(spark, args):
+    """Run the collection chain, from frames through the topics to a downstream stream or folder."""
+    frames, policy = _follow(spark, args, "feed_frames", "seq"), DeliveryPolicy(first_wait_seconds=args.retry_wait)
+    return chains.start_feeds_to_relay(
+        frames, _subscribed(spark, args), _destination(spark, args), args.output, policy, _settings(args)
+    )
+
+
+@_stream("rehearse", "limit", "seconds", "tolerance", "duration", "from-end", "fixed-rate")
+def _rehearse(spark, args):
+    """Publish live frames, capture the topics period by period, and report on every capture."""
+    frames, wanted = _follow(spark, args, "feed_frames", "seq"), _subscribed(spark, args)
+    options = args.seconds, args.tolerance, args.duration, args.from_end
+    return chains.start_feeds_to_report(frames, wanted, _usd_krw(spark, args), args.output, *options, _settings(args))
+
+
+@_stream("live-detect", "kafka", "topics", "tolerance", "threshold", "zone")
+def _live_detect(spark, args):
+    """Detect opportunities on the tick topics, and keep the daily figures and the alerts from them."""
+    rates = partial(read_table, data_dir=args.data, name="exchange_rates")
+    return chains.start_topics_to_daily(
+        _follow_topics(spark, args), rates, args.output, args.tolerance, args.threshold, args.zone, _settings(args)
+    )
+
+
 @_stream("ingest", "exchanges", "limit", "kafka")
 def _ingest(spark, args):
     """Publish the price changes in live frames on the tick topics."""
-    frames, broker = _follow(spark, args, "feed_frames"), KafkaTopics(args.kafka) if args.kafka else None
+    frames, broker = _follow(spark, args, "feed_frames", "seq"), KafkaTopics(args.kafka) if args.kafka else None
     return ingest.start_ingest(frames, _subscribed(spark, args), args.output, args.exchanges, broker, _settings(args))
 
 
-@_stream("relay", "destination", "retry-wait", "kafka")
+@_stream("relay", "destination", "retry-wait", "kafka", "topics")
 def _relay(spark, args):
     """Forward the tick topics to a downstream stream or folder, keyed by symbol."""
-    scheme, _, stream = args.destination.partition("://")
-    if scheme == "kinesis":
-        destination = KinesisDestination(stream)
-    else:
-        destination = FolderDestination(Folder(spark, args.destination).create().uri)
-    policy, settings = DeliveryPolicy(first_wait_seconds=args.retry_wait), _settings(args, relay.RELAY_SETTINGS)
-    return relay.start_relay(_follow_topics(spark, args), destination, args.output, policy, settings=settings)
+    records, policy = _follow_topics(spark, args), DeliveryPolicy(first_wait_seconds=args.retry_wait)
+    return relay.start_relay(records, _destination(spark, args), args.output, policy, settings=_settings(args))
 
 
-@_stream("archive", "kafka")
+@_stream("archive", "kafka", "topics")
 def _archive(spark, args):
     """Land the tick topics in a dated archive."""
     return archive.start_archive(_follow_topics(spark, args), args.output, _settings(args, EVERY_MINUTE))
 
 
-@_stream("live-spreads", "tolerance", "threshold", "rate")
+@_stream("live-spreads", "tolerance", "threshold", "rate", "kafka", "topics")
 def _live_spreads(spark, args):
     """Match live ticks to their nearest counterpart and append the opportunities."""
-    ticks = _follow(spark, args, "ticks")
-    return spreads.start_spreads(
-        ticks, args.output, args.tolerance, args.threshold, args.rate, settings=_settings(args)
-    )
+    options = args.tolerance, args.threshold, args.rate, _settings(args)
+    return spreads.start_spreads(_follow_ticks(spark, args), args.output, *options, may_repeat=bool(args.kafka))
 
 
-@_stream("live-join", "tolerance", "rate", "immediate")
+@_stream("live-join", "tolerance", "rate", "immediate", "kafka", "topics")
 def _live_join(spark, args):
     """Join live ticks within the tolerance and price every pair."""
-    ticks = _follow(spark, args, "ticks")
-    return spreads.start_interval_join(ticks, args.output, args.tolerance, args.rate, args.immediate, _settings(args))
+    options = args.tolerance, args.rate, args.immediate, _settings(args)
+    return spreads.start_interval_join(_follow_ticks(spark, args), args.output, *options, may_repeat=bool(args.kafka))
 
 
 @_stream("live-changes")
 def _live_changes(spark, args):
     """Pass on the live ticks that change a price."""
-    return ingest.start_price_changes(_follow(spark, args, "ticks"), args.output, _settings(args))
+    return ingest.start_price_changes(_follow(spark, args, "ticks", "seq"), args.output, _settings(args))
 
 
 @_stream("live-krw")
@@ -284,24 +384,24 @@ def _live_board(spark, args):
     return dashboards.start_price_board(_follow(spark, args, "ticks"), args.output, args.rate, _settings(args))
 
 
-@_stream("live-daily")
+@_stream("live-daily", "opportunities")
 def _live_daily(spark, args):
     """Keep the opportunity figures per Korean calendar day."""
-    inserted = _follow(spark, args, "stored_opportunities")
+    inserted = _follow_opportunities(spark, args)
     return dashboards.start_daily_stats(inserted, args.output, settings=_settings(args))
 
 
-@_stream("live-alerts", "threshold")
+@_stream("live-alerts", "threshold", "opportunities")
 def _live_alerts(spark, args):
     """Raise alerts with a cooldown."""
-    inserted = _follow(spark, args, "stored_opportunities")
+    inserted = _follow_opportunities(spark, args, "id")
     return alerts.start_alerts(inserted, args.output, threshold_pct=args.threshold, settings=_settings(args))
 
 
-@_stream("live-sessions")
+@_stream("live-sessions", "opportunities")
 def _live_sessions(spark, args):
     """Group opportunities into sessions."""
-    inserted = _follow(spark, args, "stored_opportunities")
+    inserted = _follow_opportunities(spark, args)
     return alerts.start_opportunity_sessions(inserted, args.output, settings=_settings(args))
 
 

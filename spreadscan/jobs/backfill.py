@@ -7,22 +7,33 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spreadscan.analytics.feeds import price_changes
-from spreadscan.analytics.opportunities import daily_stats, opportunity_candidates, storable, unstorable
-from spreadscan.analytics.spreads import detect_spreads
-from spreadscan.functions.time import utc_date
+from spreadscan.analytics.feeds import last_prices, price_changes
+from spreadscan.analytics.opportunities import daily_stats
+from spreadscan.analytics.spreads import PAIR, detect_spreads, exchange_pairs
+from spreadscan.functions.time import shifted, utc_date
+from spreadscan.jobs.opportunities import replace_opportunities
+from spreadscan.market import TOLERANCE_SECONDS
 from spreadscan.session import run_together
-from spreadscan.sinks.catalog import DAILY_STATS, OPPORTUNITIES, REJECTED_FRAMES, TICKS, UNSTORABLE_OPPORTUNITIES
+from spreadscan.sinks.catalog import DAILY_STATS, OPPORTUNITIES, REJECTED_FRAMES, TICKS
+from spreadscan.sinks.table import Table, TableSpec
 from spreadscan.sources.frames import frame_rejects, frame_ticks, parse_frames, without_sound_payloads
-from spreadscan.workspace import Folder, materialize
+from spreadscan.workspace import Folder, materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
-_STAGES = ("ticks", "opportunities", "daily_stats")
+# The pairs that the opportunity table was built with.
+MATCHED_PAIRS = TableSpec("matched_pairs", "exchange_left string, exchange_right string")
 
+_LAST_STAGE = "daily_stats"
 
+
+@scratch_scope()
 def backfill(frames: DataFrame, output: str, resume: bool = True) -> DataFrame:
-    """Replace the dates that ``frames`` cover in all three tables, and return the daily table.
+    """Replace the ticks of the dates that ``frames`` cover, bring the other two tables in line, and return the last.
+
+    The stored ticks of other dates give each market's earlier price and the sides of the pairs. Matches
+    can cross midnight, so the neighbouring dates are matched again too, and all dates if the pairs have
+    changed. Ticks of other dates stay as they are: if a date's last prices change, rerun the next one too.
 
     Each stage reads the table that the one before it wrote, and leaves a mark when it is done. If the
     previous run stopped half-way, this one goes on from there; turn ``resume`` off if the frames have
@@ -30,51 +41,61 @@ def backfill(frames: DataFrame, output: str, resume: bool = True) -> DataFrame:
     """
     spark = frames.sparkSession
     progress = _progress_folder(spark, output, resume)
-    dates = TICKS.at(spark, output).partitions_of(frames.select(utc_date("received_at").alias("date")))
-    stages = (
-        lambda: _rebuild_ticks(frames, output, dates),
-        lambda: _rebuild_opportunities(spark, output, dates),
-        lambda: _rebuild_daily_stats(spark, output, dates),
-    )
-    for name, run in zip(_STAGES, stages, strict=True):
-        if (progress / name).exists():
-            log.info("%s: finished by an earlier run", name)
-            continue
-        run()
-        (progress / name).create()
-        log.info("%s: rebuilt %d dates", name, len(dates))
-    return DAILY_STATS.at(spark, output).read()
+    ticks, daily, matched_pairs = (spec.at(spark, output) for spec in (TICKS, DAILY_STATS, MATCHED_PAIRS))
+    dates = set(map(str, ticks.partitions_of(frames.select(utc_date("received_at").alias("date")))))
+    if not (progress / "ticks").exists():
+        _rebuild_ticks(frames, ticks, dates, output)
+        (progress / "ticks").create()
+
+    pairs = materialize(exchange_pairs(ticks.read()).select(*PAIR), "pairs")
+    same_pairs = pairs.union(matched_pairs.read()).groupBy(*PAIR).count().where("count = 1").isEmpty()
+    dates |= _next_to(dates, ticks) if same_pairs else ticks.partitions()
+    if not (progress / "opportunities").exists():
+        replace_opportunities(_spreads_on(ticks, dates, pairs), dates, output)
+        (progress / "opportunities").create()
+
+    days = daily_stats(OPPORTUNITIES.at(spark, output).read(dates)).withColumn("id", F.lit(None).cast("long"))
+    daily.replace_partitions(days, covering=dates)
+    matched_pairs.replace(pairs)
+    (progress / _LAST_STAGE).create()
+    log.info("rebuilt %d dates", len(dates))
+    return daily.read()
 
 
 def _progress_folder(spark: SparkSession, output: str, resume: bool) -> Folder:
     runs = Folder(spark, output) / "checkpoints" / "backfill"
     previous = runs.last_numbered()
-    if resume and previous is not None and not (previous / _STAGES[-1]).exists():
+    if resume and previous is not None and not (previous / _LAST_STAGE).exists():
         return previous
     return runs.next_numbered().create()
 
 
-def _rebuild_ticks(frames: DataFrame, output: str, dates: Collection[date]) -> None:
+def _rebuild_ticks(frames: DataFrame, table: Table, dates: set[str], output: str) -> None:
     spark = frames.sparkSession
+    table.recover()
     parsed = materialize(without_sound_payloads(parse_frames(frames)), "frames")
-    changes = price_changes(frame_ticks(parsed)).withColumn("date", utc_date("timestamp"))
+    known = frame_ticks(parsed).withColumn("date", utc_date("timestamp"))
+    if other_dates := table.partitions() - dates:
+        first, last = known.agg(F.min("seq"), F.max("seq")).first()
+        stored, seq = table.read(other_dates).drop("date"), F.col("seq")
+        for earlier in (last_prices(stored.where(seq < first)), stored.where(seq.between(first, last))):
+            known = known.unionByName(earlier, allowMissingColumns=True)
+    changes = price_changes(known).where(F.col("date").isNotNull())
     run_together(
         spark,
-        lambda: TICKS.at(spark, output).replace_partitions(changes, covering=dates),
+        lambda: table.replace_partitions(changes, covering=dates),
         lambda: REJECTED_FRAMES.at(spark, output).append_missing(frame_rejects(parsed)),
     )
 
 
-def _rebuild_opportunities(spark: SparkSession, output: str, dates: Collection[date]) -> None:
-    spreads = detect_spreads(TICKS.at(spark, output).read(dates))
-    candidates = materialize(opportunity_candidates(spreads), "candidates")
-    run_together(
-        spark,
-        lambda: OPPORTUNITIES.at(spark, output).replace_partitions(storable(candidates), covering=dates),
-        lambda: UNSTORABLE_OPPORTUNITIES.at(spark, output).append_missing(unstorable(candidates)),
-    )
+def _next_to(dates: Collection[str], table: Table) -> set[str]:
+    """The table's dates that are the day before or after one of ``dates``."""
+    wanted = {date.fromisoformat(day).toordinal() + step for day in dates for step in (-1, 1)}
+    return {day for day in table.partitions() if date.fromisoformat(day).toordinal() in wanted}
 
 
-def _rebuild_daily_stats(spark: SparkSession, output: str, dates: Collection[date]) -> None:
-    days = daily_stats(OPPORTUNITIES.at(spark, output).read(dates)).withColumn("id", F.lit(None).cast("long"))
-    DAILY_STATS.at(spark, output).replace_partitions(days, covering=dates)
+def _spreads_on(ticks: Table, dates: set[str], pairs: DataFrame) -> DataFrame:
+    """The spreads of the left ticks of ``dates``, whose partners may lie just across midnight."""
+    days = list(map(date.fromisoformat, dates))
+    before, on, after = (utc_date(shifted("timestamp", side * TOLERANCE_SECONDS)).isin(days) for side in (-1, 0, 1))
+    return detect_spreads(ticks.read(dates | _next_to(dates, ticks)).where(before | after), pairs=pairs).where(on)

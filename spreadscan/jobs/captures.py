@@ -1,6 +1,7 @@
 """Record ticks into CSV captures, and analyse such captures."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -9,16 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spreadscan.analytics import reports
-from spreadscan.analytics.spreads import detect_spreads, exchange_pairs
+from spreadscan.analytics.spreads import detect_spreads, exchange_currencies, pairs_among
 from spreadscan.functions.time import shifted
 from spreadscan.market import CAPTURE_SECONDS, THRESHOLD_PCT, TOLERANCE_SECONDS
 from spreadscan.session import run_together
 from spreadscan.sinks.csv import write_spreads_csv, write_ticks_csv
 from spreadscan.sinks.table import TableSpec
 from spreadscan.sources.captures import capture_line_ticks, parse_capture_lines
-from spreadscan.sources.records import tick_records
-from spreadscan.sources.schemas import SPREAD_FIELDS
-from spreadscan.workspace import Folder, materialize
+from spreadscan.sources.records import decode_records
+from spreadscan.sources.schemas import SPREAD_FIELDS, TICK_FIELDS
+from spreadscan.workspace import Folder, materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -26,21 +27,34 @@ BAD_LINES = TableSpec(
     "quarantine/capture_lines", "file_id bigint, line_no bigint, status string, line string", ("file_id", "line_no")
 )
 
+RECORD_COUNTS = TableSpec("record_counts", "decodable boolean, exchange string, records bigint")
+REPORTS = {
+    name: TableSpec(f"reports/{name}", f"file_id bigint, {columns}")
+    for name, columns in {
+        "summary": "usd_krw double, tolerance_seconds int, total_ticks bigint, total_matches bigint, "
+        "total_opportunities bigint",
+        "tick_counts": "exchange string, currency string, first_seq bigint, appearance int, tick_count bigint, "
+        "total_ticks bigint",
+        "pair_stats": "exchange_left string, exchange_right string, pair_kind string, ticks_left bigint, "
+        "ticks_right bigint, matches bigint, opportunities bigint, avg_pct double",
+        "top_symbols": "place int, symbol string, avg_pct double, max_pct double, min_pct double, spread_count bigint",
+        "top_opportunities": "place int, seq_left bigint, symbol string, buy_exchange string, sell_exchange string, "
+        "abs_spread_pct double, abs_spread_krw double",
+    }.items()
+}
+
 _PER_CAPTURE = ("file_id",)
 
 
 @dataclass(frozen=True)
 class Capture:
-    """What a capture collected. Nothing was written to ``path`` if there were no ticks."""
+    """What a capture collected, with its ``RECORD_COUNTS``. Nothing was written to ``path`` if there were no ticks."""
 
     path: str
-    ticks_per_exchange: dict[str | None, int]
+    record_counts: DataFrame
+    total_ticks: int
     undecodable_records: int
 
-    @property
-    def total_ticks(self) -> int:
-        return sum(self.ticks_per_exchange.values())
-
 
 @dataclass(frozen=True)
 class Analysis:
@@ -51,36 +65,39 @@ class Analysis:
     reports: dict[str, DataFrame]
 
 
+@scratch_scope()
 def capture_ticks(
-    records: DataFrame, output: str, start: datetime | None = None, seconds: int = CAPTURE_SECONDS
+    records: DataFrame,
+    output: str,
+    start: datetime | None = None,
+    seconds: int = CAPTURE_SECONDS,
+    order: Sequence[str] = ("record_id",),
 ) -> Capture:
     """Save the ticks appended to the topics in ``seconds`` from ``start`` as CSV, the end excluded.
 
     Without a start, the capture begins with the earliest record. Each capture gets a new numbered
-    folder in ``<output>/captures``.
+    folder in ``<output>/captures``, and its counts one in ``<output>/capture_reports``. Where ids don't
+    rise with arrival, as across Kafka's partitions, put ``appended_at`` first in the ``order`` of lines.
     """
     if start is None:
         begin = F.timestamp_micros(F.lit(records.agg(F.unix_micros(F.min("appended_at"))).first()[0]).cast("long"))
     else:
         begin = F.lit(start)
     in_period = (F.col("appended_at") >= begin) & (F.col("appended_at") < shifted(begin, seconds))
-    decoded = materialize(tick_records(records.where(in_period)), "records")
-
-    path = (Folder(records.sparkSession, output) / "captures").next_numbered().path
-    write_ticks_csv(decoded.where("decodable"), path, order="record_id")
-    counts = decoded.groupBy("decodable", "exchange").agg(F.count("*").alias("records")).collect()
-    capture = Capture(
-        path,
-        {row.exchange: row.records for row in sorted(counts, key=lambda row: row.exchange or "") if row.decodable},
-        sum(row.records for row in counts if not row.decodable),
-    )
-    log.info(
-        "captured %d ticks %s and skipped %d undecodable records",
-        capture.total_ticks,
-        capture.ticks_per_exchange,
-        capture.undecodable_records,
+    columns = ("record_id", "appended_at", "decodable", *TICK_FIELDS)
+    decoded = materialize(decode_records(records.where(in_period)).select(*columns).distinct(), "records")
+
+    spark, root = records.sparkSession, Folder(records.sparkSession, output)
+    number = max((root / name).next_numbered().name for name in ("captures", "capture_reports"))
+    path, counts = f"{root.path}/captures/{number}", RECORD_COUNTS.at(spark, f"{root.path}/capture_reports/{number}")
+    totals, *_ = run_together(
+        spark,
+        decoded.agg(F.count_if("decodable"), F.count_if(~F.col("decodable"))).first,
+        lambda: write_ticks_csv(decoded.where("decodable"), path, order),
+        lambda: counts.replace(decoded.groupBy("decodable", "exchange").agg(F.count("*").alias("records"))),
     )
-    return capture
+    log.info("captured %d ticks and skipped %d undecodable records; see %s", *totals, counts.folder.path)
+    return Capture(path, counts.read(), *totals)
 
 
 def import_captures(lines: DataFrame, output: str) -> DataFrame:
@@ -105,22 +122,29 @@ def analyze_captures(
     """
     spark = lines.sparkSession
     ticks = capture_line_ticks(import_captures(lines, output))
-    pairs = materialize(exchange_pairs(ticks, _PER_CAPTURE), "pairs")
-    found = detect_spreads(ticks, tolerance_seconds, usd_krw, pairs, _PER_CAPTURE)
-    spreads = materialize(found.select("file_id", "seq_left", "seq_right", "usd_krw", *SPREAD_FIELDS), "spreads")
-
-    figures = {
-        "summary": reports.run_summary(ticks, spreads, usd_krw, tolerance_seconds, threshold_pct, _PER_CAPTURE),
-        "tick_counts": reports.tick_counts(ticks, _PER_CAPTURE),
-        "pair_stats": reports.pair_stats(spreads, pairs, _PER_CAPTURE),
-        "top_symbols": reports.top_symbols(spreads, scope=_PER_CAPTURE),
-        "top_opportunities": reports.top_opportunities(spreads, threshold_pct=threshold_pct, scope=_PER_CAPTURE),
-    }
+    spreads, figures = analyze_capture_ticks(ticks, usd_krw, tolerance_seconds, threshold_pct)
     path = (Folder(spark, output) / "analyses").next_numbered().path
-    tables = {name: TableSpec(f"reports/{name}", rows.schema.toDDL()).at(spark, path) for name, rows in figures.items()}
+    tables = {name: spec.at(spark, path) for name, spec in REPORTS.items()}
     run_together(
         spark,
         partial(write_spreads_csv, spreads, f"{path}/spreads", _PER_CAPTURE),
         *[partial(tables[name].replace, rows) for name, rows in figures.items()],
     )
     return Analysis(path, spreads, {name: table.read() for name, table in tables.items()})
+
+
+def analyze_capture_ticks(
+    ticks: DataFrame, usd_krw: float, tolerance_seconds: int, threshold_pct: float
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The spreads within each ``file_id``, and the rows of the ``REPORTS``."""
+    exchanges = materialize(exchange_currencies(ticks, _PER_CAPTURE), "exchanges")
+    pairs = pairs_among(exchanges, _PER_CAPTURE)
+    found = detect_spreads(ticks, tolerance_seconds, usd_krw, pairs, _PER_CAPTURE)
+    spreads = materialize(found.select("file_id", "seq_left", "seq_right", "usd_krw", *SPREAD_FIELDS), "spreads")
+    return spreads, {
+        "summary": reports.run_summary(exchanges, spreads, usd_krw, tolerance_seconds, threshold_pct, _PER_CAPTURE),
+        "tick_counts": reports.tick_counts(exchanges, _PER_CAPTURE),
+        "pair_stats": reports.pair_figures(spreads, pairs, exchanges, threshold_pct, _PER_CAPTURE),
+        "top_symbols": reports.top_symbols(spreads, scope=_PER_CAPTURE),
+        "top_opportunities": reports.top_opportunities(spreads, threshold_pct=threshold_pct, scope=_PER_CAPTURE),
+    }

@@ -10,7 +10,7 @@ from spreadscan.market import EXCHANGES, UNIVERSE_LIMIT
 from spreadscan.session import run_together
 from spreadscan.sinks.table import TableSpec
 from spreadscan.sources.listings import parse_listings
-from spreadscan.workspace import materialize
+from spreadscan.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +25,7 @@ LISTING_HISTORY = TableSpec(
 )
 
 
+@scratch_scope()
 def publish_subscriptions(snapshots: DataFrame, output: str, limit: int = UNIVERSE_LIMIT) -> DataFrame:
     """Write the one table of subscriptions that all feeds share, and return it.
 
@@ -50,6 +51,7 @@ def subscriptions_in_force(spark: SparkSession, output: str) -> DataFrame | None
     return None if newest is None else published.where(F.col("run_id") == newest)
 
 
+@scratch_scope()
 def update_listing_history(snapshots: DataFrame, output: str) -> DataFrame:
     """Extend the history of when each symbol was tradable with the runs it has not seen, and return it.
 

@@ -1,5 +1,7 @@
 """Fill the opportunity table, repair it, and refresh the table that the dashboard reads."""
 
+from collections.abc import Collection
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -10,11 +12,12 @@ from spreadscan.analytics.rates import with_rate_in_force
 from spreadscan.functions.decimals import from_units, rounded_quotient, to_units
 from spreadscan.functions.time import utc_date
 from spreadscan.market import BINANCE, FALLBACK_USD_KRW, THRESHOLD_PCT
+from spreadscan.operators.ordered import with_places
 from spreadscan.session import run_together
-from spreadscan.sinks.catalog import BY_DATE, OPPORTUNITIES, UNSTORABLE_OPPORTUNITIES
+from spreadscan.sinks.catalog import BY_DATE, OPPORTUNITIES, OPPORTUNITY_LOG, UNSTORABLE_OPPORTUNITIES
 from spreadscan.sinks.table import TableSpec
 from spreadscan.sources import schemas
-from spreadscan.workspace import materialize
+from spreadscan.workspace import materialize, scratch_scope
 
 OPPORTUNITY_HISTORY = TableSpec("opportunity_history", f"id bigint, {schemas.OPPORTUNITY}, date date", ("id",), BY_DATE)
 RECENT_OPPORTUNITIES = TableSpec(
@@ -23,14 +26,51 @@ RECENT_OPPORTUNITIES = TableSpec(
     "spread_pct decimal(8,4), detected_at timestamp, copies bigint",
 )
 
+_ID_BITS_PER_BATCH = 36
 
-def store_opportunities(spreads: DataFrame, output: str, threshold_pct: float = THRESHOLD_PCT) -> None:
-    """Append the opportunities among ``spreads`` that the table lacks. Those it can't hold go to quarantine."""
+
+def tick_dates(ticks: DataFrame) -> set[date]:
+    """The UTC dates that have a tick."""
+    return {day for (day,) in ticks.select(utc_date("timestamp")).distinct().collect()} - {None}
+
+
+@scratch_scope()
+def replace_opportunities(
+    spreads: DataFrame, dates: Collection[date | str], output: str, threshold_pct: float = THRESHOLD_PCT
+) -> None:
+    """Make the opportunities among ``spreads`` all that their dates and ``dates`` hold.
+
+    So a match that a late tick or a new rate has changed leaves nothing behind. Those that the table can't
+    hold go to quarantine.
+    """
     spark = spreads.sparkSession
     candidates = materialize(opportunity_candidates(spreads, threshold_pct), "candidates")
     run_together(
         spark,
-        lambda: OPPORTUNITIES.at(spark, output).append_missing(storable(candidates)),
+        lambda: OPPORTUNITIES.at(spark, output).replace_partitions(storable(candidates), covering=dates),
+        lambda: UNSTORABLE_OPPORTUNITIES.at(spark, output).append_missing(unstorable(candidates)),
+    )
+
+
+@scratch_scope()
+def log_opportunities(spreads: DataFrame, output: str, number: int, threshold_pct: float = THRESHOLD_PCT) -> None:
+    """Add the opportunities among final ``spreads`` to the table, and to its log as batch ``number``.
+
+    Ids rise with the number, and within a batch with time. Repeating a batch adds nothing.
+    """
+    spark = spreads.sparkSession
+    candidates = materialize(opportunity_candidates(spreads, threshold_pct), "candidates")
+    rows = storable(candidates)
+
+    def write_log() -> None:
+        numbered = with_places(rows, [], F.unix_micros("detected_at"), ["seq_left", "seq_right"], "id")
+        logged = numbered.withColumn("id", F.col("id") + (number << _ID_BITS_PER_BATCH))
+        OPPORTUNITY_LOG.at(spark, output).append_batch(logged, number)
+
+    run_together(
+        spark,
+        write_log,
+        lambda: OPPORTUNITIES.at(spark, output).append_missing(rows),
         lambda: UNSTORABLE_OPPORTUNITIES.at(spark, output).append_missing(unstorable(candidates)),
     )
 

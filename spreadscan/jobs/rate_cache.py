@@ -9,7 +9,7 @@ from spreadscan.session import run_together
 from spreadscan.sinks.table import TableSpec
 from spreadscan.sources import schemas
 from spreadscan.sources.rate_service import parse_rate_responses
-from spreadscan.workspace import materialize
+from spreadscan.workspace import materialize, scratch_scope
 
 RATE_CACHE = TableSpec(
     "rate_cache", f"origin string, source_id bigint, {schemas.RATE}", ("fetched_at", "base_currency", "target_currency")
@@ -19,6 +19,7 @@ UNUSABLE_RESPONSES = TableSpec(
 )
 
 
+@scratch_scope()
 def refresh_rate_cache(responses: DataFrame, cached: DataFrame, output: str) -> DataFrame:
     """Append one rate for every second that has a usable response and no cached rate; return the cache.
 

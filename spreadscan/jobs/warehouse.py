@@ -2,26 +2,35 @@
 
 from pyspark.sql import DataFrame
 
+from spreadscan.analytics.opportunities import daily_stats
 from spreadscan.analytics.rates import spreads_at_cached_rate
 from spreadscan.analytics.spreads import nearest_matches, usable_ticks
-from spreadscan.functions.time import utc_date
-from spreadscan.jobs.daily import upsert_daily_stats
-from spreadscan.jobs.opportunities import store_opportunities
+from spreadscan.jobs.opportunities import replace_opportunities, tick_dates
 from spreadscan.jobs.rate_cache import refresh_rate_cache
 from spreadscan.market import STANDARD_PAIRS
-from spreadscan.sinks.catalog import OPPORTUNITIES
+from spreadscan.sinks.catalog import DAILY_STATS, OPPORTUNITIES
+from spreadscan.workspace import materialize, scratch_scope
 
 
+@scratch_scope()
 def write_tables(
     ticks: DataFrame, responses: DataFrame, cached_rates: DataFrame, stored_days: DataFrame, output: str
 ) -> DataFrame:
-    """Cache the new rates, store the ticks' opportunities at those rates, and recompute their days.
+    """Cache the new rates, and replace the opportunities and daily figures of the dates that ``ticks`` cover.
 
-    ``cached_rates`` and ``stored_days`` are what the first run starts from. Returns the daily table.
+    ``ticks`` must hold those dates in full. ``cached_rates`` and ``stored_days`` are what the tables start
+    from, so a rerun after late ticks or new rates gives what a first run would. Returns the daily table.
     """
+    spark, key = ticks.sparkSession, list(DAILY_STATS.key)
     rates = refresh_rate_cache(responses, cached_rates, output).withColumnRenamed("source_id", "id")
     used = usable_ticks(ticks)
-    store_opportunities(spreads_at_cached_rate(nearest_matches(used, STANDARD_PAIRS), rates), output)
-    opportunities = OPPORTUNITIES.at(ticks.sparkSession, output)
-    dates = opportunities.partitions_of(used.select(utc_date("timestamp").alias("date")))
-    return upsert_daily_stats(opportunities.read(dates), stored_days, output)
+    dates = tick_dates(used)
+    replace_opportunities(spreads_at_cached_rate(nearest_matches(used, STANDARD_PAIRS), rates), dates, output)
+
+    table = DAILY_STATS.at(spark, output)
+    table.seed(stored_days)
+    computed = materialize(daily_stats(OPPORTUNITIES.at(spark, output).read(dates)), "days")
+    earlier = stored_days.where(stored_days.date.isin(*dates))
+    days = computed.join(earlier.select(*key, "id"), key, "left").unionByName(earlier.join(computed, key, "left_anti"))
+    table.replace_partitions(days, covering=dates)
+    return table.read()

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RANGE = "_range"
+ONE_RANGE = 0
 
 _RANGES_PER_PARTITION = 4
 _ROWS_WORTH_A_RANGE = 10_000
@@ -33,8 +34,8 @@ def with_ranges(
     """
     order = [position] if tie_break is None else [position, tie_break]
     population = (rows if like is None else like).select([column.cast("double") for column in order])
-    size, partitions = population.count(), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = max(_MIN_RANGES, min(_RANGES_PER_PARTITION * partitions, size // _ROWS_WORTH_A_RANGE, _MAX_RANGES))
+    size = population.count()
+    ranges = max(_MIN_RANGES, _range_count(rows, size))
     fraction = min(1.0, ranges * _SAMPLES_PER_RANGE / max(size, 1))
     sample = sorted(row for row in population.sample(fraction, seed=1).collect() if math.isfinite(row[0]))
     cuts = sample[:: max(1, len(sample) // ranges)] or [(0.0, 0.0)]
@@ -48,6 +49,23 @@ def with_ranges(
     return minor.withColumn(RANGE, F.col(RANGE) * (len(cuts) + 1) + F.col(RANGE) % 2 * F.col("_tie")).drop("_tie")
 
 
+def even_ranges(rows: DataFrame, position: str) -> Column | int:
+    """``ranges`` of equal width over whole numbers that rise fairly evenly, such as a micro-batch's arrival numbers.
+
+    This takes one pass and no sample. Smaller positions than those of ``rows`` fall into the first range.
+    """
+    first, last, size = rows.agg(F.min(position), F.max(position), F.count("*")).first()
+    ranges = _range_count(rows, size)
+    if ranges <= 1:
+        return ONE_RANGE
+    return F.width_bucket(F.col(position).cast("double") - first, F.lit(0), F.lit(last - first + 1.0), ranges)
+
+
+def _range_count(rows: DataFrame, size: int) -> int:
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(_RANGES_PER_PARTITION * partitions, size // _ROWS_WORTH_A_RANGE, _MAX_RANGES)
+
+
 def _with_bucket(rows: DataFrame, name: str, value: Column, edges: Sequence[float]) -> DataFrame:
     splits = [-math.inf, *sorted(set(edges)), math.inf]
     buckets = Bucketizer(splits=splits, inputCol="_value", outputCol="_bucket", handleInvalid="keep")
@@ -95,7 +113,7 @@ def with_preceding(
     keys: Sequence[str],
     position: Column,
     columns: Mapping[str, Running],
-    ranges: Column | None = None,
+    ranges: Column | int | None = None,
 ) -> DataFrame:
     """Add aggregates over the rows of the same ``keys`` that come strictly earlier by ``position``.
 
@@ -103,14 +121,32 @@ def with_preceding(
     is read more than once, so materialize it first if it is costly to compute.
 
     Pass ``ranges`` to skip the sampling where a bound is known, such as the hour of rows that are
-    already reduced to one per second. It must never fall as the position rises.
+    already reduced to one per second. It must never fall as the position rises. With ``ONE_RANGE``, for
+    rows known to be few, this is a plain window.
     """
-    ranged = with_ranges(rows, position) if ranges is None else rows.withColumn(RANGE, ranges)
+    ranged = with_ranges(rows, position) if ranges is None else rows.withColumn(RANGE, F.lit(ranges))
+    if ranges is ONE_RANGE:
+        ranged = ranged.withColumns({f"_before_{name}": F.lit(None) for name in columns})
+    else:
+        ranged = ranged.join(_before_each_range(ranged, keys, position, columns), [*keys, RANGE], "left")
+    earlier_rows = Window.partitionBy(*keys, RANGE).orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
+    return ranged.select(
+        *rows.columns,
+        *[
+            running.combine(running.over_window(running.value).over(earlier_rows), F.col(f"_before_{name}")).alias(name)
+            for name, running in columns.items()
+        ],
+    )
+
+
+def _before_each_range(
+    ranged: DataFrame, keys: Sequence[str], position: Column, columns: Mapping[str, Running]
+) -> DataFrame:
     summaries = ranged.groupBy(*keys, RANGE).agg(
         *[running.over_group(running.value, position).alias(name) for name, running in columns.items()]
     )
     earlier_ranges = Window.partitionBy(*keys).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = summaries.select(
+    return summaries.select(
         *keys,
         RANGE,
         *[
@@ -118,11 +154,10 @@ def with_preceding(
             for name, running in columns.items()
         ],
     )
-    earlier_rows = Window.partitionBy(*keys, RANGE).orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
-    return ranged.join(carried, [*keys, RANGE], "left").select(
-        *rows.columns,
-        *[
-            running.combine(running.over_window(running.value).over(earlier_rows), F.col(f"_before_{name}")).alias(name)
-            for name, running in columns.items()
-        ],
-    )
+
+
+def with_places(rows: DataFrame, keys: Sequence[str], position: Column, ties: Sequence[str], name: str) -> DataFrame:
+    """Number each key's rows from 1, by ``position`` and then ``ties``, the first of which can cut a crowd."""
+    ranged = with_ranges(rows, position, F.col(ties[0]))
+    counted = with_preceding(ranged, keys, F.struct(position, *ties), {name: total(F.lit(1))}, F.col(RANGE))
+    return counted.withColumn(name, F.col(name) + 1).drop(RANGE)

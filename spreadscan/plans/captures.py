@@ -13,7 +13,7 @@ from spreadscan.workspace import new_output
 
 def capture_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capture the topics' first minute as CSV, and read the files back."""
-    records = read_table(spark, data_dir, "topic_records", for_parsing=False)
+    records = read_table(spark, data_dir, "topic_records")
     capture = captures.capture_ticks(records, new_output(spark, "capture"))
     return csv.read_written_csv(spark, capture.path, schemas.TICK)
 

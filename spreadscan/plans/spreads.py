@@ -58,7 +58,7 @@ def interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tick_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticks per exchange and in total, with each exchange's currency and order of appearance."""
-    return reports.tick_counts(read_table(spark, data_dir, "ticks"))
+    return reports.tick_counts(core.exchange_currencies(read_table(spark, data_dir, "ticks")))
 
 
 def pair_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def symbol_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row with the rate, the tolerance and the numbers of ticks, matches and opportunities."""
     ticks = read_table(spark, data_dir, "ticks")
-    return reports.run_summary(ticks, core.detect_spreads(ticks))
+    return reports.run_summary(core.exchange_currencies(ticks), core.detect_spreads(ticks))
 
 
 def top_symbols(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The streaming jobs, each run over a stored table to its end. They return the table that the job kept."""
 
 from collections.abc import Sequence
-from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +13,22 @@ from spreadscan.sinks.catalog import OPPORTUNITIES
 from spreadscan.sinks.delivery import DeliveryPolicy, FolderDestination, RecordedRefusals
 from spreadscan.sinks.topics import TopicFolders
 from spreadscan.sources.listings import parse_listings
+from spreadscan.sources.rate_service import current_rate
 from spreadscan.sources.records import decode_records
 from spreadscan.sources.schemas import TICK_FIELDS
-from spreadscan.sources.tables import read_table, stream_backlog
-from spreadscan.streaming import alerts, archive, conversion, dashboards, ingest, monitors, relay, spreads
+from spreadscan.sources.tables import read_table, stream_backlog, stream_table
+from spreadscan.streaming import (
+    alerts,
+    archive,
+    captures,
+    chains,
+    conversion,
+    dashboards,
+    ingest,
+    monitors,
+    relay,
+    spreads,
+)
 from spreadscan.streaming.runtime import BACKLOG
 from spreadscan.workspace import Folder, materialize, new_output
 
@@ -30,7 +42,7 @@ def _published(spark: SparkSession, data_dir: str, exchanges: Sequence[str]) ->
     frames = stream_backlog(spark, data_dir, "feed_frames", order="seq")
     ingest.start_ingest(frames, _subscriptions(spark, data_dir), output, exchanges, settings=BACKLOG).finish()
     records = decode_records(TopicFolders(spark, output).read())
-    return records.select("seq", "topic", F.col("record_key").cast("string"), *TICK_FIELDS)
+    return records.select(F.col("record_id").alias("seq"), "topic", F.col("record_key").cast("string"), *TICK_FIELDS)
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +79,8 @@ def stream_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     policy = DeliveryPolicy(first_wait_seconds=0)
     answers = materialize(refusal_answers(read_table(spark, data_dir, "put_refusals"), policy.max_attempts), "answers")
     destination = RecordedRefusals(FolderDestination((Folder(spark, output) / "downstream").create().uri))
-    settings = replace(relay.RELAY_SETTINGS, lateness_seconds=BACKLOG.lateness_seconds)
-    records = stream_backlog(spark, data_dir, "topic_records")
-    relay.start_relay(records, destination, output, policy, answers, settings).finish()
+    records = stream_table(spark, data_dir, "topic_records")
+    relay.start_relay(records, destination, output, policy, answers, BACKLOG).finish()
     outcomes = relay.OUTCOMES.at(spark, output).read()
     return outcomes.select("record_id", "partition_key", "data", "status", "attempts", "error_code")
 
@@ -77,28 +88,28 @@ def stream_relay(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the topics, each record once, and summarise the archive per topic, symbol and day."""
     output = new_output(spark, "archive")
-    archive.start_archive(stream_backlog(spark, data_dir, "topic_records"), output, BACKLOG).finish()
+    archive.start_archive(stream_table(spark, data_dir, "topic_records"), output, BACKLOG).finish()
     return archive.archive_summary(archive.ARCHIVE.at(spark, output).read())
 
 
 def stream_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the feeds on symbol within three seconds either way, and price every pair."""
     output = new_output(spark, "interval_join")
-    spreads.start_interval_join(stream_backlog(spark, data_dir, "ticks"), output, settings=BACKLOG).finish()
+    spreads.start_interval_join(stream_table(spark, data_dir, "ticks"), output, settings=BACKLOG).finish()
     return spreads.INTERVAL_MATCHES.at(spark, output).read()
 
 
 def stream_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match ticks to their nearest counterpart and keep the spreads of at least one percent."""
     output = new_output(spark, "spreads")
-    spreads.start_spreads(stream_backlog(spark, data_dir, "ticks"), output, settings=BACKLOG).finish()
+    spreads.start_spreads(stream_table(spark, data_dir, "ticks"), output, settings=BACKLOG).finish()
     return spreads.LIVE_OPPORTUNITIES.at(spark, output).read()
 
 
 def stream_feeds_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run raw frames through the tick topics into the opportunity table, at the cached rates."""
     output = new_output(spark, "live")
-    spreads.start_feeds_to_gold(
+    chains.start_feeds_to_gold(
         stream_backlog(spark, data_dir, "feed_frames", order="seq"),
         _subscriptions(spark, data_dir),
         lambda session: read_table(session, data_dir, "exchange_rates"),
@@ -108,10 +119,38 @@ def stream_feeds_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return OPPORTUNITIES.at(spark, output).read().drop("date")
 
 
+def stream_feeds_to_relay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run raw frames through the tick topics to a downstream folder, and list what arrived there."""
+    output = new_output(spark, "collection")
+    frames, downstream = stream_backlog(spark, data_dir, "feed_frames", "seq"), Folder(spark, output) / "downstream"
+    destination = FolderDestination(downstream.create().uri)
+    chains.start_feeds_to_relay(frames, _subscriptions(spark, data_dir), destination, output, settings=BACKLOG).finish()
+    received = spark.read.schema("record_id bigint, partition_key string, data string").parquet(downstream.path)
+    arrived = decode_records(received.distinct().withColumnRenamed("data", "record_value"))
+    envelopes = TopicFolders(spark, output).read().drop("record_key", "record_value")
+    return envelopes.join(arrived.select("record_id", "partition_key", *TICK_FIELDS), "record_id")
+
+
+def stream_feeds_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run raw frames through the tick topics into a CSV capture per minute, and report on each capture's pairs."""
+    output, usd_krw = new_output(spark, "rehearsal"), current_rate(read_table(spark, data_dir, "rate_responses"))
+    frames = stream_backlog(spark, data_dir, "feed_frames", order="seq")
+    chains.start_feeds_to_report(frames, _subscriptions(spark, data_dir), usd_krw, output, settings=BACKLOG).finish()
+    return captures.pair_report(spark, output)
+
+
+def stream_topics_to_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detect opportunities live on the tick topics, and keep the daily figures and the alerts from them."""
+    output, rates = new_output(spark, "detection"), partial(read_table, data_dir=data_dir, name="exchange_rates")
+    records = stream_table(spark, data_dir, "topic_records")
+    chains.start_topics_to_daily(records, rates, output, settings=BACKLOG).finish()
+    return chains.daily_report(spark, output)
+
+
 def stream_ticks_to_krw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert a stream of ticks to KRW against a stream of rates, by event time."""
     output = new_output(spark, "conversion")
-    ticks, rates = (stream_backlog(spark, data_dir, name) for name in ("ticks", "exchange_rates"))
+    ticks, rates = (stream_table(spark, data_dir, name) for name in ("ticks", "exchange_rates"))
     conversion.start_ticks_to_krw(ticks, rates, output, BACKLOG).finish()
     converted = conversion.KRW_TICKS.at(spark, output).read()
     return converted.select("seq", "exchange", "symbol", "timestamp", "rate_id", "usd_krw", "price_krw")
@@ -120,21 +159,21 @@ def stream_ticks_to_krw(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_spread_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one-minute candles of the spread per symbol and pair."""
     output = new_output(spark, "candles")
-    dashboards.start_spread_candles(stream_backlog(spark, data_dir, "ticks"), output, settings=BACKLOG).finish()
-    return dashboards.SPREAD_CANDLES.at(spark, output).read().drop("date")
+    dashboards.start_spread_candles(stream_table(spark, data_dir, "ticks"), output, settings=BACKLOG).finish()
+    return dashboards.SPREAD_CANDLES.at(spark, output).read().drop("hour")
 
 
 def stream_price_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a board of each market's latest price and premium."""
     output = new_output(spark, "board")
-    dashboards.start_price_board(stream_backlog(spark, data_dir, "ticks"), output, settings=BACKLOG).finish()
+    dashboards.start_price_board(stream_table(spark, data_dir, "ticks"), output, settings=BACKLOG).finish()
     return dashboards.PRICE_BOARD.at(spark, output).read().drop("shard")
 
 
 def stream_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the opportunity figures per symbol and Korean calendar day."""
     output = new_output(spark, "daily")
-    opportunities = stream_backlog(spark, data_dir, "stored_opportunities")
+    opportunities = stream_table(spark, data_dir, "stored_opportunities")
     dashboards.start_daily_stats(opportunities, output, settings=BACKLOG).finish()
     return dashboards.LOCAL_DAILY_STATS.at(spark, output).read()
 
@@ -142,7 +181,7 @@ def stream_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_opportunity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group opportunities into sessions per symbol and route, which a quiet minute ends."""
     output = new_output(spark, "sessions")
-    opportunities = stream_backlog(spark, data_dir, "stored_opportunities")
+    opportunities = stream_table(spark, data_dir, "stored_opportunities")
     alerts.start_opportunity_sessions(opportunities, output, settings=BACKLOG).finish()
     return alerts.SESSIONS.at(spark, output).read()
 
@@ -158,12 +197,12 @@ def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticks, active symbols and bad prices per feed over a minute that slides every 15 seconds."""
     output = new_output(spark, "feed_rates")
-    monitors.start_feed_rates(stream_backlog(spark, data_dir, "ticks"), output, settings=BACKLOG).finish()
+    monitors.start_feed_rates(stream_table(spark, data_dir, "ticks"), output, settings=BACKLOG).finish()
     return monitors.FEED_RATES.at(spark, output).read()
 
 
 def stream_stale_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warn of markets that have gone over a minute without a tick, and note when they resume."""
     output = new_output(spark, "stale_symbols")
-    monitors.start_stale_symbols(stream_backlog(spark, data_dir, "ticks"), output, settings=BACKLOG).finish()
+    monitors.start_stale_symbols(stream_table(spark, data_dir, "ticks"), output, settings=BACKLOG).finish()
     return monitors.stale_warnings(monitors.MARKET_ACTIVITY.at(spark, output).read())

@@ -16,10 +16,6 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "topic_records")
 
 
-def _envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "topic_records", for_parsing=False)
-
-
 def read_tick_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each broker record once, decoded into a tick and labelled with its feed."""
     return tick_records(_records(spark, data_dir))
@@ -30,23 +26,25 @@ def write_tick_records(spark: SparkSession, data_dir: str) -> DataFrame:
     folders = TopicFolders(spark, new_output(spark, "replay"))
     folders.publish(read_table(spark, data_dir, "ticks"), batch_id=0)
     return folders.read().select(
-        "seq", "topic", *[F.col(name).cast("string") for name in ("record_key", "record_value")]
+        F.col("record_id").alias("seq"),
+        "topic",
+        *[F.col(name).cast("string") for name in ("record_key", "record_value")],
     )
 
 
 def offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost and twice-read records per topic partition."""
-    return topics.offset_audit(_envelopes(spark, data_dir))
+    return topics.offset_audit(_records(spark, data_dir))
 
 
 def peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily volume, busiest second and worst single-key burst, for sizing the downstream stream."""
-    return topics.peak_load(_envelopes(spark, data_dir))
+    return topics.peak_load(_records(spark, data_dir))
 
 
 def hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that carry at least two percent of their topic."""
-    return topics.hot_keys(_envelopes(spark, data_dir))
+    return topics.hot_keys(_records(spark, data_dir))
 
 
 def delivery_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +57,8 @@ def deliver_records(spark: SparkSession, data_dir: str) -> DataFrame:
     policy = delivery.DeliveryPolicy(first_wait_seconds=0)
     answers = topics.refusal_answers(read_table(spark, data_dir, "put_refusals"), policy.max_attempts)
     messages = relay_messages(_records(spark, data_dir)).where(F.col("data").isNotNull())
-    offered = messages.select("record_id", "partition_key", "data").distinct().join(answers, "record_id", "left")
+    once = materialize(messages.select("record_id", "partition_key", "data").distinct(), "messages")
+    offered = once.join(answers, "record_id", "left")
     folder = delivery.FolderDestination(Folder(spark, new_output(spark, "downstream")).create().uri)
     outcomes = delivery.deliver_records(offered, delivery.RecordedRefusals(folder), policy)
     return materialize(outcomes.select("record_id", "partition_key", "status", "attempts", "error_code"), "outcomes")

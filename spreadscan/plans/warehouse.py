@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from spreadscan.analytics import opportunities as summaries
 from spreadscan.analytics.spreads import detect_spreads
-from spreadscan.jobs import daily, opportunities, warehouse
+from spreadscan.jobs import daily, index, opportunities, warehouse
 from spreadscan.jobs.backfill import backfill
+from spreadscan.operators.ordered import with_places
 from spreadscan.sinks.catalog import OPPORTUNITIES
 from spreadscan.sources.tables import read_table
 from spreadscan.workspace import new_output
@@ -19,7 +20,7 @@ def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the opportunity table from the tick history, and read it back."""
     output = new_output(spark, "opportunities")
-    opportunities.store_opportunities(detect_spreads(read_table(spark, data_dir, "ticks")), output)
+    opportunities.replace_opportunities(detect_spreads(read_table(spark, data_dir, "ticks")), (), output)
     return OPPORTUNITIES.at(spark, output).read().drop("date")
 
 
@@ -66,6 +67,14 @@ def recent_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     return opportunities.publish_recent_opportunities(_stored(spark, data_dir), new_output(spark, "serving"))
 
 
+def index_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the stored opportunities out for lookups, and read them back with each one's place in its symbol's day."""
+    copy = index.index_opportunities(_stored(spark, data_dir), new_output(spark, "index"))
+    placed = with_places(copy, ["date", "symbol"], F.unix_micros("detected_at"), ["id"], "place")
+    leading = ["id", "date", "symbol", "place"]
+    return placed.select(*leading, *placed.drop(*leading).columns)
+
+
 def route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opportunity totals by symbol, route and hour of day, with all subtotals."""
     return summaries.route_summary(_stored(spark, data_dir))

@@ -4,6 +4,8 @@ from spreadscan.sinks.table import TableSpec
 from spreadscan.sources import schemas
 
 BY_DATE = ("date",)
+BY_HOUR = ("hour",)
+BY_SYMBOL_AND_TIME = ("symbol", "detected_at")
 
 TICKS = TableSpec("ticks", f"{schemas.TICKS}, date date", ("seq",), BY_DATE)
 
@@ -12,6 +14,12 @@ OPPORTUNITIES = TableSpec(
     f"seq_left bigint, seq_right bigint, {schemas.OPPORTUNITY}, date date",
     ("seq_left", "seq_right"),
     BY_DATE,
+    BY_SYMBOL_AND_TIME,
+)
+
+# What live jobs add to the opportunity table, in order of time and ``id``. It only grows, so others can follow it.
+OPPORTUNITY_LOG = TableSpec(
+    "opportunity_log", schemas.INPUT_TABLES["stored_opportunities"], ("id",), sort_by=("id",), sort_across_files=True
 )
 
 DAILY_STATS = TableSpec("daily_stats", f"{schemas.DAILY_STATS}, id bigint", ("symbol", "date"), BY_DATE)

@@ -17,11 +17,16 @@ from spreadscan.workspace import Folder
 _OPTIONS = {**CSV_DIALECT, "header": "true", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ssX"}
 
 
-def write_ticks_csv(ticks: DataFrame, path: str, order: str = "seq") -> None:
+def write_ticks_csv(ticks: DataFrame, path: str, order: Sequence[str] = ("seq",)) -> None:
     """Write a capture. Its part files, taken in name order, hold the ticks in ``order``."""
-    ordered = ticks.withColumn("price", finite_or_null(F.col("price"))).orderBy(order)
     if not ticks.isEmpty():
-        _write(ordered.select(*schemas.TICK_FIELDS), path)
+        _write(_in_order(ticks, order).select(*schemas.TICK_FIELDS), path)
+
+
+def write_captures_csv(ticks: DataFrame, path: str, order: Sequence[str]) -> None:
+    """Write one capture for each ``file_id``, into a folder ``file_id=N`` each."""
+    if not ticks.isEmpty():
+        _write(_in_order(ticks, ["file_id", *order]).select("file_id", *schemas.TICK_FIELDS), path, "file_id")
 
 
 def write_spreads_csv(spreads: DataFrame, path: str, leading: Sequence[str] = ()) -> None:
@@ -37,5 +42,9 @@ def read_written_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).options(**_OPTIONS, multiLine="true").csv(path)
 
 
-def _write(rows: DataFrame, path: str) -> None:
-    rows.write.options(**_OPTIONS).csv(path)
+def _in_order(ticks: DataFrame, order: Sequence[str]) -> DataFrame:
+    return ticks.withColumn("price", finite_or_null(F.col("price"))).orderBy(*order)
+
+
+def _write(rows: DataFrame, path: str, *folders: str) -> None:
+    rows.write.partitionBy(*folders).options(**_OPTIONS).csv(path)

@@ -4,8 +4,8 @@ import importlib
 import sys
 import time
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Any, Protocol
 
@@ -17,9 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spreadscan.operators.keyed import MAX_ROWS_PER_KEY, in_key_order
+
 # Tasks receive this module's code, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# How much a task holds back, for one file or for one round of resending.
+_HELD_BYTES = 32 << 20
+
 
 @dataclass(frozen=True)
 class DeliveryPolicy:
@@ -28,10 +33,14 @@ class DeliveryPolicy:
     chunk_size: int = 100
     max_attempts: int = 3
     first_wait_seconds: float = 0.2
+    max_rows_per_key: int = MAX_ROWS_PER_KEY
 
 
 class Destination(Protocol):
-    """A downstream service. It is called on executors, so it must be picklable."""
+    """A downstream service. It is called on executors, so it must be picklable.
+
+    If it has a method ``flush``, every task calls that before it ends and its outcomes are committed.
+    """
 
     def __call__(self, chunk: pa.RecordBatch, attempt: int) -> Sequence[str | None]:
         """Offer each row's ``data`` under its ``partition_key``; return its error code, None if accepted.
@@ -40,21 +49,30 @@ class Destination(Protocol):
         """
 
 
-@dataclass(frozen=True)
+@dataclass
 class FolderDestination:
-    """Accepts everything, and keeps each call as a Parquet file in the existing folder ``uri``."""
+    """Accepts everything, and keeps each task's calls in as few Parquet files as possible in the folder ``uri``."""
 
     uri: str
+    _held: list[pa.RecordBatch] = field(default_factory=list, init=False, repr=False)
+    _held_bytes: int = field(default=0, init=False, repr=False)
 
     def __call__(self, chunk: pa.RecordBatch, attempt: int) -> list[None]:
-        filesystem, folder = pyarrow.fs.FileSystem.from_uri(self.uri)
-        name = f"{uuid.uuid4().hex}.parquet"
-        records = pa.table(chunk.select(["record_id", "partition_key", "data"]))
-        # Readers skip the hidden name, so they never meet a file that a lost executor left unfinished.
-        pq.write_table(records, f"{folder}/.{name}", filesystem=filesystem)
-        filesystem.move(f"{folder}/.{name}", f"{folder}/{name}")
+        self._held.append(chunk.select(["record_id", "partition_key", "data"]))
+        self._held_bytes += self._held[-1].nbytes
+        if self._held_bytes > _HELD_BYTES:
+            self.flush()
         return [None] * chunk.num_rows
 
+    def flush(self) -> None:
+        if self._held:
+            filesystem, folder = pyarrow.fs.FileSystem.from_uri(self.uri)
+            name = f"{uuid.uuid4().hex}.parquet"
+            # Readers skip the hidden name, so they never meet a file that a lost executor left unfinished.
+            pq.write_table(pa.Table.from_batches(self._held), f"{folder}/.{name}", filesystem=filesystem)
+            filesystem.move(f"{folder}/.{name}", f"{folder}/{name}")
+            self._held, self._held_bytes = [], 0
+
 
 class KinesisDestination:
     """An Amazon Kinesis stream. Executors need ``boto3``, which finds region and credentials by itself."""
@@ -96,40 +114,58 @@ class RecordedRefusals:
                 codes[row] = code
         return codes
 
+    def flush(self) -> None:
+        _flush(self.destination)
+
 
 def deliver_records(
     records: DataFrame, destination: Destination, policy: DeliveryPolicy = DeliveryPolicy()
 ) -> DataFrame:
     """Add each record's ``attempts``, last ``error_code`` and ``status``, ``delivered`` or ``failed``.
 
-    Computing the result is what sends the records, so run exactly one action on it. Delivery is at
-    least once. A key's records are offered by one task in ``record_id`` order, unless the key is too
-    large for one task; a resent record arrives after its successors in the same chunk.
+    Computing the result is what sends the records, so run exactly one action on it. ``records`` is read
+    twice. Delivery is at least once. A key's records are offered by one task in ``record_id`` order, unless
+    it has more than the policy's ``max_rows_per_key``. The refusals of many chunks are resent together after
+    one wait, and so arrive after their successors.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, policy.chunk_size):
-                yield _send_chunk(batch.slice(start, policy.chunk_size), destination, policy)
+        yield from _attempt(batches, destination, policy)
+        _flush(destination)
 
-    order = ("partition_key", "record_id")
     schema = StructType([*records.schema]).add("attempts", "integer").add("error_code", "string")
-    outcomes = records.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(send, schema)
-    return outcomes.withColumn("status", F.when(F.col("error_code").isNull(), "delivered").otherwise("failed"))
-
-
-def _send_chunk(chunk: pa.RecordBatch, destination: Destination, policy: DeliveryPolicy) -> pa.RecordBatch:
-    outcomes = {}
-    waiting = list(range(chunk.num_rows))
-    for attempt in range(1, policy.max_attempts + 1):
-        if attempt > 1:
-            time.sleep(policy.first_wait_seconds * 2 ** (attempt - 2))
-        codes = dict(zip(waiting, destination(chunk.take(waiting), attempt), strict=True))
-        outcomes.update((row, (attempt, code)) for row, code in codes.items())
-        waiting = [row for row, code in codes.items() if code is not None]
-        if not waiting:
-            break
-    attempts, last_codes = zip(*outcomes.values())
-    return chunk.append_column("attempts", pa.array(attempts, pa.int32())).append_column(
-        "error_code", pa.array(last_codes, pa.string())
-    )
+    ordered = in_key_order(records, ["partition_key"], "record_id", policy.max_rows_per_key)
+    status = F.when(F.col("error_code").isNull(), "delivered").otherwise("failed")
+    return ordered.mapInArrow(send, schema).withColumn("status", status)
+
+
+def _attempt(
+    batches: Iterable[pa.RecordBatch], destination: Destination, policy: DeliveryPolicy, attempt: int = 1
+) -> Iterator[pa.RecordBatch]:
+    """Offer all records once, and go on to the next attempt with those refused. Yields the final outcomes."""
+    refused = []
+
+    def resend() -> Iterator[pa.RecordBatch]:
+        if (waiting := pa.concat_batches(refused)).num_rows:
+            time.sleep(policy.first_wait_seconds * 2 ** (attempt - 1))
+            yield from _attempt([waiting], destination, policy, attempt + 1)
+        refused.clear()
+
+    for batch in batches:
+        chunks = (batch.slice(start, policy.chunk_size) for start in range(0, batch.num_rows, policy.chunk_size))
+        codes = pa.array([code for chunk in chunks for code in destination(chunk, attempt)], pa.string())
+        attempts = pa.repeat(pa.scalar(attempt, pa.int32()), batch.num_rows)
+        outcomes = batch.append_column("attempts", attempts).append_column("error_code", codes)
+        if attempt < policy.max_attempts:
+            refused.append(batch.filter(codes.is_valid()))
+            outcomes = outcomes.filter(codes.is_null())
+        yield outcomes
+        if sum(part.nbytes for part in refused) > _HELD_BYTES:
+            yield from resend()
+    if refused:
+        yield from resend()
+
+
+def _flush(destination: Destination) -> None:
+    if hasattr(destination, "flush"):
+        destination.flush()

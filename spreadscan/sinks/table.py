@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spreadscan.session import no_rows
+from spreadscan.sources.tables import stream_files
 from spreadscan.workspace import Folder, ScratchFolder, materialize
 
 BATCH_ID = "batch_id"
@@ -27,12 +28,18 @@ _written_by_this_run: set[str] = set()
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, its columns as DDL, the columns that identify a row, and its layout."""
+    """A table's name, its columns as DDL, the columns that identify a row, and its layout.
+
+    Each file is sorted by ``sort_by``. ``sort_across_files`` extends that order over the files of a write,
+    for which the rows are read twice.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
+    sort_across_files: bool = False
 
     def at(self, spark: SparkSession, root: str) -> "Table":
         return Table(self, Folder(spark, root))
@@ -69,6 +76,12 @@ class Table:
             folders = [self._partition(value) for value in sorted(self.partitions() & set(map(str, partitions)))]
         return self._read(self.folder, folders) if folders else no_rows(self._spark, self.spec.schema)
 
+    def stream_batches(self, batch_bytes: int | None = None) -> DataFrame:
+        """Follow a table that grows by ``append_batch``. If it is sorted across files, rows come in that order."""
+        self.claim()
+        schema = f"{self.spec.schema}, {BATCH_ID} bigint"
+        return stream_files(self._spark, self.folder.create().path, schema, batch_bytes).drop(BATCH_ID)
+
     def partitions(self) -> set[str]:
         """The partitions that exist, as text."""
         prefix = f"{self.spec.partition_by[0]}="
@@ -111,13 +124,16 @@ class Table:
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add a micro-batch as a whole, unless it is there already, and return it as stored."""
+
+        def write(staged: Folder) -> None:
+            batch = rows.select([name for name in self.columns if name != BATCH_ID])
+            self._sorted(batch).write.partitionBy(*self.spec.partition_by).parquet(staged.path, mode="append")
+            if self.spec.sort_across_files:
+                staged.age_in_name_order()
+
+        self.claim()
         target = self.folder / f"{BATCH_ID}={batch_id}"
-        if not target.exists():
-            self.claim()
-            staged = ScratchFolder(self.folder, "_batch")
-            columns = [name for name in self.columns if name != BATCH_ID]
-            rows.select(columns).write.partitionBy(*self.spec.partition_by).parquet(staged.path, mode="append")
-            staged.move_to(target)
+        target.fill_once(write)
         return self._read(target).drop(BATCH_ID)
 
     def merge(self, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
@@ -184,7 +200,14 @@ class Table:
         self.claim()
         typed = rows.select(self.columns).to(self._schema)
         layout = self.spec.partition_by
-        return typed.hint("rebalance", *layout).write.partitionBy(*layout) if layout else typed.write
+        gathered = typed.hint("rebalance", *layout) if layout and not self.spec.sort_across_files else typed
+        return self._sorted(gathered).write.partitionBy(*layout)
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        order = (*self.spec.partition_by, *self.spec.sort_by)
+        if self.spec.sort_across_files:
+            return rows.orderBy(*order)
+        return rows.sortWithinPartitions(*order) if self.spec.sort_by else rows
 
 
 def _visible(folder: Folder) -> list[str]:

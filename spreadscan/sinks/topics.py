@@ -2,20 +2,28 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadscan.functions.prices import finite_or_null
 from spreadscan.functions.time import format_instant
 from spreadscan.market import TOPIC_PREFIX
+from spreadscan.operators.keyed import MAX_ROWS_PER_KEY, in_key_order
 from spreadscan.sinks.table import BATCH_ID, TableSpec
+from spreadscan.sources.kafka import SEQ_HEADER
+from spreadscan.sources.tables import stream_files
 from spreadscan.workspace import Folder
 
-_RECORD = "seq bigint, record_key binary, record_value binary"
+PARTITIONS = 3
+
+_RECORD = (
+    "record_id bigint, partition_no int, offset_no bigint, appended_at timestamp, record_key binary, record_value binary"
+)
 _STORED = f"{_RECORD}, publisher string, {BATCH_ID} bigint, topic string"
+_RECORD_COLUMNS = ("record_id", "topic", "partition_no", "offset_no", "appended_at", "record_key", "record_value")
 
 
-def encode_ticks(ticks: DataFrame) -> DataFrame:
+def encode_ticks(ticks: DataFrame, *further: Column) -> DataFrame:
     """``seq``, ``topic``, and the UTF-8 bytes of ``record_key`` (the symbol) and ``record_value``.
 
     The value always has all five fields. An empty symbol gives a null key, and a price that JSON can't
@@ -33,14 +41,15 @@ def encode_ticks(ticks: DataFrame) -> DataFrame:
         F.concat(F.lit(TOPIC_PREFIX), "exchange").alias("topic"),
         F.nullif("symbol", F.lit("")).cast("binary").alias("record_key"),
         F.to_json(message, {"ignoreNullFields": "false"}).cast("binary").alias("record_value"),
+        *further,
     )
 
 
 class TopicFolders:
     """Topics as folders: ``<root>/topics/publisher=P/batch_id=N/topic=T``. Readers see all publishers.
 
-    A batch appears only once, and in all its topics at the same instant. Otherwise a reader's watermark
-    could run ahead on one exchange's ticks and make the others' count as late.
+    Records have the columns of ``topic_records``, so every job that reads a broker's topics reads these too.
+    A batch appears only once, and in all its topics at the same instant.
     """
 
     def __init__(self, spark: SparkSession, root: str, publisher: str = "replay"):
@@ -50,13 +59,19 @@ class TopicFolders:
         self._batches = spec.at(spark, root)
 
     def publish(self, ticks: DataFrame, batch_id: int) -> None:
-        self._batches.append_batch(encode_ticks(ticks), batch_id)
+        """A record's id and offset are its tick's ``seq``. It counts as appended at ``received_at``, or else now."""
+        appended_at = F.col("received_at") if "received_at" in ticks.columns else F.current_timestamp()
+        partition_no = F.pmod(F.hash("record_key"), F.lit(PARTITIONS))
+        records = encode_ticks(ticks, appended_at.alias("appended_at")).withColumns(
+            {"record_id": F.col("seq"), "offset_no": F.col("seq"), "partition_no": partition_no}
+        )
+        self._batches.append_batch(records, batch_id)
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema(_STORED).parquet(self.folder.path)
+        return self._spark.read.schema(_STORED).parquet(self.folder.path).select(*_RECORD_COLUMNS)
 
-    def stream(self) -> DataFrame:
-        return self._spark.readStream.schema(_STORED).parquet(self.folder.path)
+    def stream(self, batch_bytes: int | None = None) -> DataFrame:
+        return stream_files(self._spark, self.folder.path, _STORED, batch_bytes).select(*_RECORD_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -73,18 +88,12 @@ class KafkaTopics:
         kafka_messages(ticks).write.format("kafka").options(**options).save()
 
 
-def kafka_messages(ticks: DataFrame) -> DataFrame:
+def kafka_messages(ticks: DataFrame, max_rows_per_key: int = MAX_ROWS_PER_KEY) -> DataFrame:
     """The connector's columns. A key is sent by one task in ``seq`` order, unless it is too large for one."""
-    order = ("topic", "record_key", "seq")
-    header = F.struct(F.lit("seq").alias("key"), F.col("seq").cast("string").cast("binary").alias("value"))
-    return (
-        encode_ticks(ticks)
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .select(
-            "topic",
-            F.col("record_key").alias("key"),
-            F.col("record_value").alias("value"),
-            F.array(header).alias("headers"),
-        )
+    header = F.struct(F.lit(SEQ_HEADER).alias("key"), F.col("seq").cast("string").cast("binary").alias("value"))
+    return in_key_order(encode_ticks(ticks), ["topic", "record_key"], "seq", max_rows_per_key).select(
+        "topic",
+        F.col("record_key").alias("key"),
+        F.col("record_value").alias("value"),
+        F.array(header).alias("headers"),
     )

@@ -20,14 +20,15 @@ _NO_PRICE = "nan"
 
 
 def read_capture_files(spark: SparkSession, path: str, per_file: bool = True) -> DataFrame:
-    """Read CSV files as ``(file_id, line_no, line)``; ``file_id`` is a hash of the path.
+    """Read CSV files as ``(file_id, line_no, line)``. The id is that of a folder ``file_id=N``, or the path's hash.
 
     With ``per_file`` off, the files of each folder are the parts of one capture, in name order.
     Lines are numbered within each split of a file, so a large file is read by many tasks.
     """
     file = F.col("_metadata.file_path")
-    lines = spark.read.text(path).select(
-        F.xxhash64(file if per_file else F.regexp_replace(file, "/[^/]*$", "")).alias("file_id"),
+    texts, path_hash = spark.read.text(path), F.xxhash64(file if per_file else F.regexp_replace(file, "/[^/]*$", ""))
+    lines = texts.select(
+        (F.col("file_id").cast("long") if "file_id" in texts.columns else path_hash).alias("file_id"),
         file.alias("file"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("place"),

@@ -66,9 +66,9 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     )
 
 
-def frame_ticks(parsed: DataFrame) -> DataFrame:
+def frame_ticks(parsed: DataFrame, *further: str) -> DataFrame:
     """The ticks among parsed frames, timed by receipt in whole seconds."""
-    return parsed.where(F.col("price").isNotNull()).select(*TICK_COLUMNS)
+    return parsed.where(F.col("price").isNotNull()).select(*TICK_COLUMNS, *further)
 
 
 def frame_rejects(parsed: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Read the tick topics from Kafka. Needs Spark's ``spark-sql-kafka`` connector on the class path."""
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,9 @@ from spreadscan.market import EXCHANGES, TOPIC_PREFIX
 
 TICK_TOPICS = tuple(TOPIC_PREFIX + exchange for exchange in EXCHANGES)
 
+SEQ_HEADER = "seq"
+
+_BATCH_RECORDS_PER_CORE = 500_000
 _MAX_TOPICS = 64
 _MAX_PARTITIONS = 16_384
 
@@ -17,20 +21,30 @@ def stream_kafka_records(
     spark: SparkSession, bootstrap_servers: str, topics: Sequence[str] = TICK_TOPICS, starting_offsets: str = "latest"
 ) -> DataFrame:
     """The topics as one stream in the shape of ``topic_records``. A checkpoint overrides the start."""
-    options = _options(bootstrap_servers, topics, starting_offsets)
+    limit = _BATCH_RECORDS_PER_CORE * spark.sparkContext.defaultParallelism
+    options = _options(bootstrap_servers, topics) | {"startingOffsets": starting_offsets, "maxOffsetsPerTrigger": limit}
     return as_topic_records(spark.readStream.format("kafka").options(**options).load(), topics)
 
 
-def read_kafka_records(spark: SparkSession, bootstrap_servers: str, topics: Sequence[str] = TICK_TOPICS) -> DataFrame:
-    """Everything that the topics still hold, in the shape of ``topic_records``."""
-    options = _options(bootstrap_servers, topics, "earliest")
+def read_kafka_records(
+    spark: SparkSession, bootstrap_servers: str, start: datetime, seconds: int, topics: Sequence[str] = TICK_TOPICS
+) -> DataFrame:
+    """What was appended in ``seconds`` from ``start``, in the shape of ``topic_records``. No more is fetched."""
+    options = _options(bootstrap_servers, topics) | period_options(start, seconds)
     return as_topic_records(spark.read.format("kafka").options(**options).load(), topics)
 
 
+def period_options(start: datetime, seconds: int) -> dict[str, str]:
+    """The connector's settings for one period. A partition without a record since ``start`` gives nothing."""
+    first, stop = (str(int(moment.timestamp() * 1000)) for moment in (start, start + timedelta(seconds=seconds)))
+    return {"startingTimestamp": first, "endingTimestamp": stop, "startingOffsetsByTimestampStrategy": "latest"}
+
+
 def as_topic_records(messages: DataFrame, topics: Sequence[str] = TICK_TOPICS) -> DataFrame:
     """Rename the connector's columns, and pack offset, topic and partition into one ``record_id``.
 
-    The id is the same whenever a record is read, and rises within each partition and so for each key.
+    The id is the same whenever a record is read, and rises within each partition and so for each key. If
+    ``headers`` were read, ``seq`` is added: the tick's arrival number, or null from other producers.
     """
     if len(topics) > _MAX_TOPICS:
         raise ValueError(f"at most {_MAX_TOPICS} topics fit into a record id")
@@ -38,6 +52,8 @@ def as_topic_records(messages: DataFrame, topics: Sequence[str] = TICK_TOPICS) -
     partition_no = F.when(F.col("partition") < _MAX_PARTITIONS, F.col("partition")).otherwise(
         F.raise_error(f"at most {_MAX_PARTITIONS} partitions fit into a record id")
     )
+    numbers = F.filter("headers", lambda header: header["key"] == SEQ_HEADER)["value"]
+    seq = F.try_element_at(numbers, F.lit(-1)).cast("string").try_cast("long").alias("seq")
     return messages.select(
         ((F.col("offset") * _MAX_TOPICS + topic_no) * _MAX_PARTITIONS + partition_no).alias("record_id"),
         "topic",
@@ -46,12 +62,9 @@ def as_topic_records(messages: DataFrame, topics: Sequence[str] = TICK_TOPICS) -
         F.col("timestamp").alias("appended_at"),
         F.col("key").alias("record_key"),
         F.col("value").alias("record_value"),
+        *([seq] if "headers" in messages.columns else []),
     )
 
 
-def _options(bootstrap_servers: str, topics: Sequence[str], starting_offsets: str) -> dict[str, str]:
-    return {
-        "kafka.bootstrap.servers": bootstrap_servers,
-        "subscribe": ",".join(topics),
-        "startingOffsets": starting_offsets,
-    }
+def _options(bootstrap_servers: str, topics: Sequence[str]) -> dict[str, str]:
+    return {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": ",".join(topics), "includeHeaders": "true"}

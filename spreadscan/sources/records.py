@@ -30,6 +30,12 @@ def decode_records(records: DataFrame) -> DataFrame:
     )
 
 
+def record_ticks(decoded: DataFrame) -> DataFrame:
+    """The ticks among decoded records. ``seq`` is the publisher's where it came along, or else the record's id."""
+    seq = F.coalesce("seq", "record_id") if "seq" in decoded.columns else F.col("record_id")
+    return decoded.where("decodable").select(seq.alias("seq"), *TICK_FIELDS)
+
+
 def tick_records(records: DataFrame) -> DataFrame:
     """One decoded row per broker record, labelled with its ``feed``.
 

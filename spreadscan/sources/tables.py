@@ -4,65 +4,64 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spreadscan.sources.schemas import INPUT_TABLES
-from spreadscan.workspace import Folder
-
-# Tables of raw text take far longer to parse than to read.
-_RAW_TABLES = ("feed_frames", "topic_records", "capture_lines", "listing_snapshots")
-_WORTH_SPREADING_BYTES = range(256 << 10, 32 << 20)
-_MAX_SPREAD_TASKS = 64
+from spreadscan.workspace import Folder, new_output
 
 _BATCH_BYTES_PER_CORE = 64 << 20
+_SORTED_FILES_PER_BATCH = 4
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, for_parsing: bool = True) -> DataFrame:
-    """A table with its declared schema. Turn ``for_parsing`` off if its payloads will not be parsed."""
-    table = Folder(spark, f"{data_dir}/{name}.parquet")
-    rows = spark.read.schema(INPUT_TABLES[name]).parquet(table.path)
-    return _on_all_cores(rows, table) if for_parsing and name in _RAW_TABLES else rows
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with its declared schema."""
+    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None) -> DataFrame:
-    """Follow a table as files are added to it, oldest file first.
+def stream_files(spark: SparkSession, path: str, schema: str, batch_bytes: int | None = None) -> DataFrame:
+    """Follow Parquet files as they are added, oldest first, in micro-batches of at most ``batch_bytes``.
 
-    ``batch_bytes`` bounds a micro-batch. Without it, all waiting files form one.
+    By default that is sized for the cluster. A larger file is a micro-batch of its own.
     """
-    reader = spark.readStream.schema(INPUT_TABLES[name])
-    if batch_bytes is not None:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", _limit(spark, batch_bytes)).parquet(path)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None) -> DataFrame:
+    """Follow a table, like ``stream_files``."""
     # The file source accepts a single file only if its path is written as a pattern.
-    rows = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
-    return _on_all_cores(rows, Folder(spark, f"{data_dir}/{name}.parquet")) if name in _RAW_TABLES else rows
+    return stream_files(spark, f"{data_dir}/{{{name}.parquet}}", INPUT_TABLES[name], batch_bytes)
 
 
 def stream_backlog(
-    spark: SparkSession, data_dir: str, name: str, order: str | None = None, batch_bytes: int | None = None
+    spark: SparkSession, data_dir: str, name: str, order: str, batch_bytes: int | None = None, work_dir: str = ""
 ) -> DataFrame:
-    """A stored table as a stream, in micro-batches sized for the cluster.
+    """A complete table as a stream whose bounded micro-batches follow one another by the column ``order``.
 
-    A job that depends on arrival ``order`` names that column. If the files were not written in that
-    order, they all form one micro-batch, within which the job sorts in parallel.
+    Unless its files allow that as they are, the table is first sorted into small files in ``work_dir``,
+    by default a new shared folder. A job that is to resume must name the same one again.
     """
-    limit = batch_bytes or _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    fits = Folder(spark, f"{data_dir}/{name}.parquet").total_bytes() <= limit
-    at_once = fits or (order is not None and not _written_in_order(spark, data_dir, name, order))
-    return stream_table(spark, data_dir, name, None if at_once else limit)
+    limit, size = _limit(spark, batch_bytes), Folder(spark, f"{data_dir}/{name}.parquet").total_bytes()
+    work_dir = work_dir or new_output(spark, "backlog")
+    copy = Folder(spark, work_dir) / f"{name}.parquet"
+    if not copy.exists() and (size <= limit or _streams_in_order(read_table(spark, data_dir, name), order, limit)):
+        return stream_table(spark, data_dir, name, limit)
+
+    def write_sorted(staged: Folder) -> None:
+        files = size // min(_BATCH_BYTES_PER_CORE, limit // _SORTED_FILES_PER_BATCH + 1) + 1
+        read_table(spark, data_dir, name).repartitionByRange(files, order).write.parquet(staged.path, mode="append")
+        staged.age_in_name_order()
 
+    copy.fill_once(write_sorted)
+    return stream_table(spark, work_dir, name, limit)
 
-def _written_in_order(spark: SparkSession, data_dir: str, name: str, order: str) -> bool:
-    """Whether every file is newer than the one before it and starts behind that one's last row."""
+
+def _limit(spark: SparkSession, batch_bytes: int | None) -> int:
+    return batch_bytes or _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+def _streams_in_order(rows: DataFrame, order: str, limit: int) -> bool:
+    """Whether every file fits a micro-batch, is newer than the one before and starts behind that one's last row."""
     written_at = F.unix_millis("_metadata.file_modification_time").alias("written_at")
-    files = (
-        read_table(spark, data_dir, name, for_parsing=False)
-        .groupBy("_metadata.file_path", written_at)
-        .agg(F.min(order).alias("first"), F.max(order).alias("last"))
+    files = rows.groupBy("_metadata.file_path", "_metadata.file_size", written_at).agg(
+        F.min(order).alias("first"), F.max(order).alias("last")
     )
     by_age = Window.orderBy("written_at")
     clash = (F.lag("written_at").over(by_age) == F.col("written_at")) | (F.lag("last").over(by_age) >= F.col("first"))
-    return files.withColumn("clash", clash).where("clash").isEmpty()
-
-
-def _on_all_cores(rows: DataFrame, table: Folder) -> DataFrame:
-    """Spark reads a single small file in very few tasks, which would then do all the parsing."""
-    if table.file_bytes() in _WORTH_SPREADING_BYTES:
-        return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_SPREAD_TASKS))
-    return rows
+    return files.withColumn("clash", clash | (F.col("file_size") > limit)).where("clash").isEmpty()

@@ -1,15 +1,17 @@
 """Condense the flood of opportunity rows into alerts and sessions."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadscan.analytics.opportunities import SYMBOL_AND_ROUTE
+from spreadscan.functions.time import DAY, MICROS, period_index, seconds_between
 from spreadscan.market import THRESHOLD_PCT
 from spreadscan.operators.cooldown import with_cooldown
-from spreadscan.operators.ordered import highest, total, with_preceding
+from spreadscan.operators.ordered import even_ranges, highest, total, with_preceding
 from spreadscan.session import run_together
 from spreadscan.sinks.table import TableSpec
 from spreadscan.streaming.runtime import Memory, Stage, StreamJob, StreamSettings
+from spreadscan.streaming.settling import Settler, Stretch
 from spreadscan.workspace import materialize
 
 _ROUTE = "symbol string, buy_exchange string, sell_exchange string"
@@ -63,7 +65,7 @@ def _raised(batch: DataFrame, last_alerts: DataFrame, cooldown_seconds: int) ->
     per route and instant for the one step that has to go through a route in order.
     """
     before = {"number": total(F.lit(1)), "latest": highest(F.col("detected_at"))}
-    numbered = with_preceding(batch, SYMBOL_AND_ROUTE, F.col("id"), before)
+    numbered = with_preceding(batch, SYMBOL_AND_ROUTE, F.col("id"), before, even_ranges(batch, "id"))
     advancing = numbered.where(F.col("latest").isNull() | (F.col("detected_at") > F.col("latest"))).drop("latest")
     candidates = advancing.unionByName(last_alerts, allowMissingColumns=True)
     return with_cooldown(candidates, SYMBOL_AND_ROUTE, "number", "detected_at", cooldown_seconds)
@@ -82,17 +84,52 @@ def start_opportunity_sessions(
 ) -> StreamJob:
     """Append each symbol and route's sessions once they are final. A gap over ``quiet_seconds`` ends one.
 
-    Every task merges its own rows into sessions before the shuffle, so a busy route sends few rows.
+    Sessions that are still open are handed from each stretch of time to the next.
     """
     stage = Stage(opportunities.sparkSession, output, "opportunity_sessions", settings)
-    sessions = (
-        stage.with_closing_watermark(opportunities, "detected_at")
-        .groupBy(*SYMBOL_AND_ROUTE, F.session_window("detected_at", f"{quiet_seconds} seconds"))
+    stage.require_unchanged(quiet_seconds=quiet_seconds)
+    still_open = Memory(stage, SESSIONS.schema)
+
+    def write(stretch: Stretch) -> None:
+        spark = stretch.rows.sparkSession
+        sessions = materialize(_sessions(stretch.rows, still_open.read(spark, stretch.number), quiet_seconds), "sessions")
+        is_final = F.unix_micros("ended_at") < stretch.end - quiet_seconds * MICROS
+        run_together(
+            spark,
+            lambda: SESSIONS.at(spark, output).append_batch(sessions.where(is_final), stretch.number),
+            lambda: still_open.write(sessions.where(~is_final), stretch.number),
+        )
+
+    settler = Settler(stage, f"{_ROUTE}, spread_pct decimal(8,4), detected_at timestamp", "detected_at", write)
+    timed = opportunities.where(F.col("detected_at").isNotNull())
+    return settler.start(timed.select(*SYMBOL_AND_ROUTE, "spread_pct", "detected_at"))
+
+
+def _sessions(rows: DataFrame, still_open: DataFrame, quiet_seconds: int) -> DataFrame:
+    """No gap fits inside a period of its own length, so a busy route's rows are summed by period, then by day."""
+    periods = rows.groupBy(*SYMBOL_AND_ROUTE, period_index("detected_at", quiet_seconds)).agg(
+        F.min("detected_at").alias("started_at"),
+        F.max("detected_at").alias("ended_at"),
+        F.count("*").alias("opportunity_count"),
+        F.max("spread_pct").alias("max_spread_pct"),
+    )
+    by_day = _join_sessions(periods, period_index("started_at", DAY), quiet_seconds)
+    return _join_sessions(by_day.unionByName(still_open), F.lit(0), quiet_seconds)
+
+
+def _join_sessions(parts: DataFrame, within: Column, quiet_seconds: int) -> DataFrame:
+    in_order = Window.partitionBy(*SYMBOL_AND_ROUTE, "within").orderBy("started_at")
+    after_quiet = seconds_between(F.lag("ended_at").over(in_order), "started_at") > quiet_seconds
+    return (
+        parts.withColumn("within", within)
+        .withColumn("after_quiet", after_quiet)
+        .withColumn("session", F.count_if("after_quiet").over(in_order))
+        .groupBy(*SYMBOL_AND_ROUTE, "within", "session")
         .agg(
-            F.min("detected_at").alias("started_at"),
-            F.max("detected_at").alias("ended_at"),
-            F.count("*").alias("opportunity_count"),
-            F.max("spread_pct").alias("max_spread_pct"),
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("opportunity_count").alias("opportunity_count"),
+            F.max("max_spread_pct").alias("max_spread_pct"),
         )
+        .drop("within", "session")
     )
-    return stage.append_to(sessions, SESSIONS.at(opportunities.sparkSession, output), large_state=True)

@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from spreadscan.analytics.rates import ticks_to_krw, usd_krw_rows
 from spreadscan.analytics.spreads import usable_ticks
-from spreadscan.functions.time import utc_date
+from spreadscan.functions.time import HOUR, period_index
 from spreadscan.market import KRW
-from spreadscan.sinks.catalog import BY_DATE
+from spreadscan.sinks.catalog import BY_HOUR
 from spreadscan.sinks.table import Table, TableSpec
 from spreadscan.sources import schemas
 from spreadscan.streaming.runtime import EVERY_MINUTE, Stage, StreamJob, StreamSettings
 
 KRW_TICKS = TableSpec(
-    "krw_ticks", f"{schemas.TICKS}, rate_id bigint, usd_krw double, price_krw double, date date", ("seq",), BY_DATE
+    "krw_ticks", f"{schemas.TICKS}, rate_id bigint, usd_krw double, price_krw double, hour bigint", ("seq",), BY_HOUR
 )
 RECEIVED_RATES = TableSpec("received_rates", schemas.INPUT_TABLES["exchange_rates"])
 
@@ -24,7 +24,8 @@ def start_ticks_to_krw(
     """Keep a table of the usable non-KRW ticks, priced at the rate in force at each tick's own time.
 
     Ticks don't wait for rates, which come only about hourly. They are converted at once with the rates
-    known so far, and a rate that arrives after ticks it applies to reprices those ticks.
+    known so far, and a rate that arrives after ticks it applies to reprices those ticks. The table
+    is laid out by hour, and only the hours of such ticks are rewritten.
     """
     foreign = usable_ticks(ticks).where(~F.col("currency").eqNullSafe(KRW))
     arrivals = foreign.unionByName(usd_krw_rows(rates), allowMissingColumns=True)
@@ -44,14 +45,17 @@ def start_ticks_to_krw(
 
 
 def _convert(ticks: DataFrame, rates: DataFrame) -> DataFrame:
-    return ticks_to_krw(ticks, rates).withColumn("date", utc_date("timestamp"))
+    return ticks_to_krw(ticks, rates).withColumn("hour", period_index("timestamp", HOUR))
 
 
 def _reprice(converted: Table, rates: DataFrame, new_rates: DataFrame) -> None:
+    """New rates can matter from the earliest of them until the first rate in force after the latest."""
     if converted.is_new():
         return
-    earliest = F.min("fetched_at")
-    first_day, since = new_rates.agg(utc_date(earliest), F.unix_micros(earliest)).first()
-    exposed = converted.read_since(first_day).where(F.col("timestamp") >= F.timestamp_micros(F.lit(since)))
+    hour, fetched = period_index("fetched_at", HOUR), F.unix_micros("fetched_at")
+    first, latest = new_rates.agg(F.min(hour), F.max(fetched)).first()
+    (last,) = rates.where((fetched > latest) & (F.col("rate") > 0)).agg(F.min(hour)).first()
+    stored = map(int, converted.partitions())
+    exposed = converted.read([number for number in stored if first <= number and (last is None or number <= last)])
     again = _convert(exposed.select(*schemas.TICK_COLUMNS, F.col("rate_id").alias("old_rate_id")), rates)
     converted.merge(again.where(~F.col("rate_id").eqNullSafe(F.col("old_rate_id"))))

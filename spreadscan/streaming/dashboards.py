@@ -7,9 +7,9 @@ from spreadscan.analytics.feeds import MARKET
 from spreadscan.analytics.opportunities import daily_stats
 from spreadscan.analytics.spreads import SYMBOL_AND_PAIR, is_opportunity, spreads_around, standard_spreads, usable_ticks
 from spreadscan.functions.prices import percent_above, tick_price_krw
-from spreadscan.functions.time import MINUTE, period_start, shifted, utc_date
+from spreadscan.functions.time import HOUR, MINUTE, period_index, period_start, shifted
 from spreadscan.market import BINANCE, FALLBACK_USD_KRW, THRESHOLD_PCT, TOLERANCE_SECONDS
-from spreadscan.sinks.catalog import BY_DATE
+from spreadscan.sinks.catalog import BY_DATE, BY_HOUR
 from spreadscan.sinks.table import Table, TableSpec
 from spreadscan.sources import schemas
 from spreadscan.streaming.runtime import EVERY_MINUTE, Stage, StreamJob, StreamSettings
@@ -25,11 +25,12 @@ LOCAL_DAILY_STATS = TableSpec("local_daily_stats", schemas.DAILY_STATS, ("symbol
 SPREAD_CANDLES = TableSpec(
     "spread_candles",
     "symbol string, exchange_left string, exchange_right string, minute_start timestamp, open_pct double, "
-    "high_pct double, low_pct double, close_pct double, matches bigint, opportunities bigint, date date",
+    "high_pct double, low_pct double, close_pct double, matches bigint, opportunities bigint, hour bigint",
     key=(*SYMBOL_AND_PAIR, "minute_start"),
-    partition_by=BY_DATE,
+    partition_by=BY_HOUR,
+    sort_by=("symbol", "minute_start"),
 )
-CANDLE_TICKS = TableSpec("candle_ticks", f"{schemas.TICKS}, date date", ("seq",), BY_DATE)
+CANDLE_TICKS = TableSpec("candle_ticks", f"{schemas.TICKS}, hour bigint", ("seq",), BY_HOUR, ("symbol", "timestamp"))
 
 KRW_EXCHANGE_ZONE = "+09:00"
 
@@ -102,31 +103,26 @@ def start_spread_candles(
     """Keep one-minute spread candles current, the running minute included.
 
     Ticks are kept in a table. Each micro-batch rebuilds the candles of just those symbols and minutes
-    in which its ticks can have changed a match.
+    in which its ticks can have changed a match, and touches only their hours in either table.
     """
 
     def write(batch: DataFrame, _: int) -> None:
         spark = batch.sparkSession
         history = CANDLE_TICKS.at(spark, output)
         is_first = history.is_new()
-        history.append_missing(batch.withColumn("date", utc_date("timestamp")))
+        history.append_missing(batch.withColumn("hour", period_index("timestamp", HOUR)))
         if is_first:
             spreads = standard_spreads(batch, tolerance_seconds, usd_krw)
         else:
             nearby = _around(history, batch, MINUTE + 2 * tolerance_seconds)
             spreads = spreads_around(nearby, batch, MINUTE, tolerance_seconds, usd_krw)
         candles = spread_candles(spreads, threshold_pct)
-        SPREAD_CANDLES.at(spark, output).merge(candles.withColumn("date", utc_date("minute_start")))
+        SPREAD_CANDLES.at(spark, output).merge(candles.withColumn("hour", period_index("minute_start", HOUR)))
 
     return Stage(ticks.sparkSession, output, "spread_candles", settings).for_each_batch(usable_ticks(ticks), write)
 
 
 def _around(history: Table, batch: DataFrame, seconds: int) -> DataFrame:
-    """A superset of the stored ticks within ``seconds`` of the batch's, chosen so that files are skipped."""
-    first, last = batch.agg(F.unix_micros(F.min("timestamp")), F.unix_micros(F.max("timestamp"))).first()
-    bounds = [
-        shifted(F.timestamp_micros(F.lit(end).cast("long")), by) for end, by in ((first, -seconds), (last, seconds))
-    ]
-    dates = F.array(*[utc_date(shifted("timestamp", by)) for by in (-seconds, seconds)])
-    touched = history.partitions_of(batch.select(F.explode(dates).alias("date")))
-    return history.read(touched).where(F.col("timestamp").between(*bounds))
+    """The stored ticks of the hours that come within ``seconds`` of one of the batch's ticks."""
+    hours = F.sequence(*[period_index(shifted("timestamp", by), HOUR) for by in (-seconds, seconds)])
+    return history.read(history.partitions_of(batch.select(F.explode(hours).alias("hour"))))

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spreadscan.analytics.feeds import MARKET, is_price_change, priced_ticks, with_previous_price
+from spreadscan.analytics.feeds import MARKET, is_price_change, last_prices, priced_ticks, with_previous_price
 from spreadscan.market import EXCHANGES
+from spreadscan.operators.ordered import even_ranges
 from spreadscan.session import run_together
 from spreadscan.sinks.catalog import REJECTED_FRAMES
 from spreadscan.sinks.table import TableSpec
@@ -33,15 +34,15 @@ def start_price_changes(ticks: DataFrame, output: str, settings: StreamSettings
     last price is never forgotten, not even over a restart.
     """
     stage = Stage(ticks.sparkSession, output, "price_changes", settings)
-    last_prices = Memory(stage, _LAST_PRICES)
+    memory = Memory(stage, _LAST_PRICES)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        known = _with_remembered(batch, last_prices.read(spark, batch_id))
+        known = _with_remembered(batch, memory.read(spark, batch_id))
         run_together(
             spark,
-            lambda: PRICE_CHANGES.at(spark, output).append_batch(_new_changes(known), batch_id),
-            lambda: last_prices.write(_last_ticks(known), batch_id),
+            lambda: PRICE_CHANGES.at(spark, output).append_batch(_new_changes(known, batch), batch_id),
+            lambda: memory.write(last_prices(known), batch_id),
         )
 
     return stage.for_each_batch(priced_ticks(ticks), write)
@@ -62,17 +63,17 @@ def start_ingest(
     Without a ``broker``, the topics are folders under ``output``.
     """
     stage = Stage(frames.sparkSession, output, f"ingest/{_job_name(exchanges)}", settings)
-    last_prices = Memory(stage, _LAST_PRICES)
+    memory = Memory(stage, _LAST_PRICES)
     wanted = materialize(subscriptions.select(*MARKET).distinct(), "subscriptions").withColumn("wanted", F.lit(True))
     topics = broker or TopicFolders(frames.sparkSession, output, publisher=_job_name(exchanges))
 
     def write(parsed: DataFrame, batch_id: int) -> None:
         spark = parsed.sparkSession
-        known = _with_remembered(frame_ticks(parsed.where("wanted")), last_prices.read(spark, batch_id))
+        known = _with_remembered(frame_ticks(parsed.where("wanted"), "received_at"), memory.read(spark, batch_id))
         run_together(
             spark,
-            lambda: topics.publish(_new_changes(known), batch_id),
-            lambda: last_prices.write(_last_ticks(known), batch_id),
+            lambda: topics.publish(_new_changes(known, parsed), batch_id),
+            lambda: memory.write(last_prices(known), batch_id),
             lambda: rejected_frames_of(exchanges).at(spark, output).append_batch(frame_rejects(parsed), batch_id),
         )
 
@@ -89,9 +90,6 @@ def _with_remembered(ticks: DataFrame, last_ticks: DataFrame) -> DataFrame:
     return ticks.unionByName(last_ticks.withColumn("remembered", F.lit(True)), allowMissingColumns=True)
 
 
-def _new_changes(known: DataFrame) -> DataFrame:
-    return with_previous_price(known).where(is_price_change() & F.col("remembered").isNull()).drop("remembered")
-
-
-def _last_ticks(known: DataFrame) -> DataFrame:
-    return known.groupBy(*MARKET).agg(F.max("seq").alias("seq"), F.max_by("price", "seq").alias("price"))
+def _new_changes(known: DataFrame, batch: DataFrame) -> DataFrame:
+    compared = with_previous_price(known, even_ranges(batch, "seq"))
+    return compared.where(is_price_change() & F.col("remembered").isNull()).drop("remembered")

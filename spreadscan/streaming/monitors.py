@@ -11,6 +11,7 @@ from spreadscan.functions.prices import is_tradable
 from spreadscan.functions.time import DAY, MICROS, period_index, seconds_between, utc_date
 from spreadscan.sinks.table import TableSpec
 from spreadscan.streaming.runtime import Stage, StreamJob, StreamSettings
+from spreadscan.streaming.settling import Settler, Stretch
 
 FEED_RATES = TableSpec(
     "feed_rates", "exchange string, window_start timestamp, tick_count bigint, symbols bigint, bad_prices bigint"
@@ -35,32 +36,35 @@ def start_feed_rates(
 ) -> StreamJob:
     """Append each exchange's ticks, distinct symbols and bad prices per sliding window, once it is final.
 
-    Ticks are first summed into panes of one slide, and the windows are put together from those, so no
-    tick is handled more than once. A pane's set of symbols is no larger than the exchange's listing.
+    Each market's ticks are first summed into panes of one slide, and the windows are put together from
+    those, so no tick is copied into several.
     """
     if window_seconds % slide_seconds:
         raise ValueError("the window must be a whole number of slides")
     stage = Stage(ticks.sparkSession, output, "feed_rates", settings)
     stage.require_unchanged(window_seconds=window_seconds, slide_seconds=slide_seconds)
-    panes = (
-        stage.with_closing_watermark(ticks.where(F.col("timestamp").isNotNull()), "timestamp")
-        .groupBy(F.window("timestamp", f"{slide_seconds} seconds"), "exchange")
-        .agg(
-            F.count("*").alias("ticks"),
-            F.count_if(is_tradable(F.col("price"))).alias("sound"),
-            F.collect_set("symbol").alias("symbols"),
+
+    def write(stretch: Stretch) -> None:
+        panes = stretch.rows.groupBy(period_index("timestamp", slide_seconds).alias("pane"), *MARKET).agg(
+            F.count("*").alias("ticks"), F.count_if(is_tradable(F.col("price"))).alias("sound")
         )
-    )
-    rates = (
-        panes.groupBy(F.window("window", f"{window_seconds} seconds", f"{slide_seconds} seconds"), "exchange")
-        .agg(
-            F.sum("ticks").alias("tick_count"),
-            F.size(F.array_distinct(F.flatten(F.collect_list("symbols")))).cast("long").alias("symbols"),
-            F.sum(F.col("ticks") - F.col("sound")).alias("bad_prices"),
+        first_panes = F.explode(F.sequence(F.col("pane") - window_seconds // slide_seconds + 1, "pane"))
+        rates = (
+            panes.withColumn("first_pane", first_panes)
+            .groupBy("exchange", F.timestamp_seconds(F.col("first_pane") * slide_seconds).alias("window_start"))
+            .agg(
+                F.sum("ticks").alias("tick_count"),
+                F.count_distinct("symbol").alias("symbols"),
+                F.sum(F.col("ticks") - F.col("sound")).alias("bad_prices"),
+            )
+            .where(stretch.covers("window_start"))
         )
-        .withColumn("window_start", F.col("window.start"))
-    )
-    return stage.append_to(rates, FEED_RATES.at(ticks.sparkSession, output), large_state=True)
+        FEED_RATES.at(rates.sparkSession, output).append_batch(rates, stretch.number)
+
+    schema = "exchange string, symbol string, price double, timestamp timestamp"
+    ahead = window_seconds - slide_seconds
+    settler = Settler(stage, schema, "timestamp", write, look_ahead=ahead, unit_seconds=slide_seconds)
+    return settler.start(ticks.where(F.col("timestamp").isNotNull()).select(*MARKET, "price", "timestamp"))
 
 
 def start_stale_symbols(

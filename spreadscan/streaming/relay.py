@@ -7,12 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadscan.functions.json import utf8_text
-from spreadscan.functions.time import DAY
-from spreadscan.operators.copies import drop_nearby_copies
 from spreadscan.sinks.delivery import DeliveryPolicy, Destination, deliver_records
 from spreadscan.sinks.table import BATCH_ID, TableSpec
 from spreadscan.sources.records import decode_records
-from spreadscan.streaming.runtime import Stage, StreamJob, StreamSettings
+from spreadscan.streaming.runtime import Bookmark, Stage, StreamJob, StreamSettings
+from spreadscan.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -24,9 +23,6 @@ OUTCOMES = TableSpec(
 
 NO_SYMBOL_KEY = "unknown"
 
-# A broker keeps records for a week by default, so none can be read, or read again, later than that.
-RELAY_SETTINGS = StreamSettings(trigger_seconds=1, lateness_seconds=7 * DAY)
-
 
 def relay_messages(records: DataFrame) -> DataFrame:
     """Each record's JSON text as ``data``, under its symbol as ``partition_key``.
@@ -36,7 +32,8 @@ def relay_messages(records: DataFrame) -> DataFrame:
     decodable = F.col("decodable")
     return decode_records(records).select(
         "record_id",
-        "appended_at",
+        "topic",
+        "partition_no",
         F.when(decodable, F.coalesce("symbol", F.lit(NO_SYMBOL_KEY))).alias("partition_key"),
         F.when(decodable, utf8_text(F.col("record_value"))).alias("data"),
         F.when(~decodable, F.col("record_value")).alias("undecodable_value"),
@@ -49,20 +46,33 @@ def start_relay(
     output: str,
     policy: DeliveryPolicy = DeliveryPolicy(),
     attachments: DataFrame | None = None,
-    settings: StreamSettings = RELAY_SETTINGS,
+    settings: StreamSettings = StreamSettings(),
 ) -> StreamJob:
     """Send every record to ``destination`` at least once, and keep one outcome row per record.
 
-    Each trigger flushes what has arrived, full chunk or not. A record that is read again is recognised
-    for the allowed lateness, which must cover the time that the topics retain records. ``attachments``
-    holds further columns by ``record_id`` for the destination to see.
+    Each trigger flushes what has arrived, full chunk or not. The outcome table says which records are
+    known, so one that is read again is recognised after any length of time. It is consulted only for ids up
+    to the highest that their partition has had. ``attachments`` holds further columns by ``record_id`` for
+    the destination to see.
     """
     stage = Stage(records.sparkSession, output, "relay", settings)
-    totals = Counter()
+    bookmark = Bookmark(stage.folder / "highest_ids")
+    highest, totals = bookmark.read(), Counter()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.count() == 0:
+        table = OUTCOMES.at(batch.sparkSession, output)
+        partition = F.concat_ws("/", "topic", "partition_no")
+        bounds = batch.groupBy(partition).agg(F.min("record_id"), F.max("record_id")).collect()
+        if not bounds:
             return
+        batch = batch.drop("topic", "partition_no").distinct()
+        if doubtful := [end for name, *ends in bounds if name in highest and ends[0] <= highest[name] for end in ends]:
+            known = table.read().where(F.col("record_id").between(min(doubtful), max(doubtful)))
+            batch = batch.join(known, "record_id", "left_anti")
+        highest.update({name: max(last, highest.get(name, last)) for name, _, last in bounds})
+        bookmark.write(highest)
+
+        batch = materialize(batch, "records")
         messages = batch.where(F.col("data").isNotNull()).select("record_id", "partition_key", "data")
         if attachments is not None:
             messages = messages.join(attachments, "record_id", "left")
@@ -70,17 +80,14 @@ def start_relay(
             {"status": F.lit("undecodable"), "attempts": F.lit(0)}
         )
         outcomes = deliver_records(messages, destination, policy).unionByName(skipped, allowMissingColumns=True)
-        stored = OUTCOMES.at(batch.sparkSession, output).append_batch(outcomes, batch_id)
-        counts = stored.agg(*_counts()).first()
+        counts = table.append_batch(outcomes, batch_id).agg(*_counts()).first()
         totals.update(counts.asDict())
         log.info(
             "batch %d: sent %d of %d; since the start %d of %d",
             *(batch_id, counts.sent, counts.offered, totals["sent"], totals["offered"]),
         )
 
-    thinned = drop_nearby_copies(records.select("record_id", "appended_at", "record_value"), "record_id")
-    fresh = stage.with_watermark(relay_messages(thinned), "appended_at").dropDuplicates(["record_id", "appended_at"])
-    return stage.for_each_batch(fresh, write, large_state=True)
+    return stage.for_each_batch(relay_messages(records), write)
 
 
 def relay_report(spark: SparkSession, output: str) -> DataFrame:

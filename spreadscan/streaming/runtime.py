@@ -1,22 +1,22 @@
 """What all streaming jobs share: settings, checkpoints, the end of the input, starting and stopping."""
 
+import json
 import threading
 import time
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spreadscan.functions.time import DAY
 from spreadscan.session import is_local, temporary_settings
 from spreadscan.sinks.table import Table, TableSpec
-from spreadscan.workspace import Folder, scratch_scope
+from spreadscan.workspace import Folder, ScratchFolder, scratch_scope
 
 _STARTING = threading.Lock()
 _POLL_SECONDS = 0.2
-_END_OF_TIME = "+100000-01-01T00:00:00Z"
 _ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,14 +30,16 @@ _ROCKSDB = {
 class StreamSettings:
     """How often a job looks for input, and how long it waits for rows that are behind in event time.
 
-    Jobs that wait for results to become final may drop rows later than ``lateness_seconds``. Jobs that
-    revise their tables take any row, however late. Ticks are matched in slices of ``slice_seconds``:
-    short ones give results sooner, long ones cost less. A resumed job keeps the length it began with.
+    Jobs that wait for results to become final may put rows later than ``lateness_seconds`` in quarantine.
+    Jobs that revise their tables take any row, however late. Time becomes final in slices of ``slice_seconds``:
+    short ones give results sooner, long ones cost less. About ``stretch_rows`` final rows are worked on at
+    a time; by default that is sized for the cluster.
     """
 
     trigger_seconds: float = 1
     lateness_seconds: int = 10
     slice_seconds: int = 10
+    stretch_rows: int | None = None
 
 
 # For jobs whose every micro-batch adds files to a table that they also read.
@@ -53,9 +55,10 @@ class Stage:
     def __init__(self, spark: SparkSession, output: str, name: str, settings: StreamSettings):
         self.folder = Folder(spark, output) / "checkpoints" / name
         self.query: StreamingQuery | None = None
-        self._spark = spark
+        self.output = output
         self.settings = settings
-        self._end_marks: Folder | None = None
+        self.end_input: Callable[[], None] = lambda: None
+        self._spark = spark
 
     def first_value(self, setting: str, value: int) -> int:
         """What ``setting`` was when this checkpoint began, for settings that shape its state."""
@@ -72,41 +75,30 @@ class Stage:
                     f"{self.folder.path} was started with {setting} {first}; use a new output to change it"
                 )
 
-    def with_watermark(self, rows: DataFrame, event_time: str) -> DataFrame:
-        return rows.withWatermark(event_time, f"{self.settings.lateness_seconds} seconds")
-
-    def with_closing_watermark(self, rows: DataFrame, event_time: str) -> DataFrame:
-        """A watermark that ``end_input`` can move past everything, which releases all open windows.
-
-        The end arrives as one row of nulls far in the future. Its own window never closes, so it
-        appears in no result.
-        """
-        self._end_marks = (self.folder / "end_of_input").create()
-        marks = self._spark.readStream.schema("at timestamp").parquet(self._end_marks.path)
-        return self.with_watermark(rows.unionByName(marks.toDF(event_time), allowMissingColumns=True), event_time)
-
-    def end_input(self) -> None:
-        if self._end_marks is not None:
-            mark = self._spark.range(1, numPartitions=1).select(F.lit(_END_OF_TIME).cast("timestamp").alias("at"))
-            mark.write.parquet(self._end_marks.path, mode="append")
+    def catch_up(self) -> None:
+        """The first wait can end with a look for files that began before it, and so have missed the newest."""
+        for _ in range(2):
+            self.query.processAllAvailable()
 
-    def append_to(self, rows: DataFrame, table: Table, large_state: bool = False) -> "StreamJob":
-        """Start appending ``rows`` to ``table``, exactly once."""
+    def append_to(self, rows: DataFrame, table: Table) -> "StreamJob":
+        """Start appending ``rows`` to ``table``, exactly once, with the stream's state on disk."""
         table.claim()
         writer = rows.select(table.columns).writeStream.format("parquet").option("path", table.folder.path)
-        return self._start(writer, large_state)
+        return self._start(writer, large_state=True)
 
     def for_each_batch(
         self,
         rows: DataFrame,
         write: Callable[[DataFrame, int], None],
         mode: str = "append",
-        large_state: bool = False,
+        at_end: Callable[[], None] | None = None,
     ) -> "StreamJob":
         """Start calling ``write`` with each micro-batch and its id. After a failure a batch comes again.
 
         The batch is cached for the call, and what the call materializes is removed when it returns.
+        ``at_end`` is called if the input is declared to be complete.
         """
+        self.end_input = at_end or self.end_input
         batch_settings = _batch_settings(self._spark)
 
         def write_once_computed(batch: DataFrame, batch_id: int) -> None:
@@ -117,15 +109,14 @@ class Stage:
             finally:
                 batch.unpersist()
 
-        return self._start(rows.writeStream.outputMode(mode).foreachBatch(write_once_computed), large_state)
+        return self._start(rows.writeStream.outputMode(mode).foreachBatch(write_once_computed))
 
-    def _start(self, writer: DataStreamWriter, large_state: bool) -> "StreamJob":
+    def _start(self, writer: DataStreamWriter, large_state: bool = False) -> "StreamJob":
         """Start with defaults for what the session leaves unset. A query keeps its own copy of them."""
         # State keeps its number of partitions for life, and a cluster may still be starting its executors.
         partitions = max(self._spark.sparkContext.defaultParallelism, 1 if is_local(self._spark) else 200)
         defaults = {
             "spark.sql.shuffle.partitions": str(partitions),
-            "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
             **(_ROCKSDB if large_state else {}),
         }
         writer = writer.option("checkpointLocation", (self.folder / "query").path)
@@ -166,7 +157,7 @@ class StreamJob:
     def catch_up(self) -> None:
         """Wait until everything that has arrived so far has passed all stages."""
         for stage in self.stages:
-            stage.query.processAllAvailable()
+            stage.catch_up()
 
     def finish(self) -> None:
         """Declare that no more input will ever come, write what was held back, and stop.
@@ -175,9 +166,8 @@ class StreamJob:
         """
         with self:
             for stage in self.stages:
-                stage.query.processAllAvailable()
+                stage.catch_up()
                 stage.end_input()
-                stage.query.processAllAvailable()
 
     def run_until(self, should_stop: Callable[[], bool], grace_seconds: float = 30) -> None:
         """Run until asked to stop, and raise as soon as a stage fails.
@@ -201,6 +191,36 @@ class StreamJob:
             stage.query.stop()
 
 
+def start_all(*starts: Callable[[], StreamJob]) -> StreamJob:
+    """Start jobs, upstream first, as one. If one can't start, those before it are stopped again."""
+    with ExitStack() as started:
+        jobs = [started.enter_context(start()) for start in starts]
+        started.pop_all()
+    return StreamJob([stage for job in jobs for stage in job.stages])
+
+
+class Bookmark:
+    """A small JSON object that outlives restarts. Each version is complete before the one before it goes."""
+
+    def __init__(self, folder: Folder):
+        self._folder = folder
+        self._versions = len(names := folder.children()) and int(names[-1].partition("-")[0])
+        self._previous: ScratchFolder | None = None
+
+    def read(self) -> dict:
+        files = (self._folder / name / "value.json" for name in reversed(self._folder.children()))
+        return next((json.loads(file.read_bytes()) for file in files if file.exists()), {})
+
+    def write(self, value: dict) -> None:
+        self._versions += 1
+        version = ScratchFolder(self._folder, f"{self._versions:012}")
+        (version / "draft").write_bytes(json.dumps(value).encode())
+        (version / "draft").move_to(version / "value.json")
+        if self._previous is not None:
+            self._previous.discard()
+        self._previous = version
+
+
 class Memory:
     """A table that each micro-batch hands to the next.
 

@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from spreadscan.analytics.rates import spreads_at_cached_rate
 from spreadscan.analytics.spreads import interval_matches, is_opportunity, nearest_matches, usable_ticks, with_spreads
-from spreadscan.functions.time import seconds_between
-from spreadscan.jobs.opportunities import store_opportunities
-from spreadscan.market import FALLBACK_USD_KRW, STANDARD_PAIRS, THRESHOLD_PCT, TOLERANCE_SECONDS
+from spreadscan.functions.time import shifted
+from spreadscan.jobs.opportunities import log_opportunities
+from spreadscan.market import EXCHANGES, FALLBACK_USD_KRW, STANDARD_PAIRS, THRESHOLD_PCT, TOLERANCE_SECONDS
 from spreadscan.sinks.table import TableSpec
-from spreadscan.sinks.topics import TopicFolders
 from spreadscan.sources import schemas
-from spreadscan.sources.records import decode_records
-from spreadscan.streaming.ingest import start_ingest
-from spreadscan.streaming.runtime import Stage, StreamJob, StreamSettings
+from spreadscan.sources.records import decode_records, record_ticks
+from spreadscan.streaming.runtime import BACKLOG, Stage, StreamJob, StreamSettings
+from spreadscan.streaming.settling import Settler, Stretch
 
 INTERVAL_MATCHES = TableSpec(
     "interval_matches",
@@ -23,9 +22,10 @@ INTERVAL_MATCHES = TableSpec(
     "timestamp_left timestamp, timestamp_right timestamp, spread_pct double",
 )
 LIVE_OPPORTUNITIES = TableSpec("live_opportunities", f"seq_left bigint, seq_right bigint, {schemas.SPREAD}")
+UNDECODABLE_RECORDS = TableSpec("quarantine/undecodable_records", schemas.INPUT_TABLES["topic_records"], ("record_id",))
 
-# ``seq`` is unique, so ticks that agree in all but this many low bits are a group of bounded size.
-_BUNDLE_BITS = 18
+# Spark's watermark starts at 1970, so times pass through its state moved this far into the future.
+_WATERMARK_SHIFT = 2 * BACKLOG.lateness_seconds
 
 
 def start_interval_join(
@@ -35,24 +35,29 @@ def start_interval_join(
     usd_krw: float = FALLBACK_USD_KRW,
     immediate: bool = False,
     settings: StreamSettings = StreamSettings(),
+    may_repeat: bool = False,
 ) -> StreamJob:
     """Append every pair of same-symbol ticks within the tolerance, priced.
 
-    Pairs are written slice by slice as the watermark passes. With ``immediate``, a stream-stream join
-    writes each as soon as both ticks have arrived. That looks up every candidate in the state store,
-    which is about ten times the work, and leaves a symbol's ticks of any one moment to a single task.
+    Pairs are written as their time becomes final. With ``immediate``, a stream-stream join writes each as
+    soon as both ticks have arrived. That keeps the allowed lateness in Spark's state, is about ten times
+    the work, and leaves a symbol's ticks of any one moment to a single task, so it suits live input only.
+    Set ``may_repeat`` if the source can deliver a tick again under the same ``seq``.
     """
     stage = Stage(ticks.sparkSession, output, "interval_join", settings)
     stage.require_unchanged(tolerance_seconds=tolerance_seconds, immediate=int(immediate))
     if immediate:
-        timely = stage.with_watermark(usable_ticks(ticks), "timestamp")
-        spreads = with_spreads(interval_matches(timely, STANDARD_PAIRS, tolerance_seconds), usd_krw)
-        return stage.append_to(spreads, INTERVAL_MATCHES.at(ticks.sparkSession, output), large_state=True)
+        moved = _matchable(ticks).withColumn("timestamp", shifted("timestamp", _WATERMARK_SHIFT))
+        timely = moved.withWatermark("timestamp", f"{settings.lateness_seconds} seconds")
+        timely = timely.dropDuplicates(["seq", "timestamp"]) if may_repeat else timely
+        restored = {name: shifted(name, -_WATERMARK_SHIFT) for name in ("timestamp_left", "timestamp_right")}
+        matches = interval_matches(timely, STANDARD_PAIRS, tolerance_seconds).withColumns(restored)
+        return stage.append_to(with_spreads(matches, usd_krw), INTERVAL_MATCHES.at(ticks.sparkSession, output))
 
-    def write(matches: DataFrame, batch_id: int) -> None:
-        INTERVAL_MATCHES.at(matches.sparkSession, output).append_batch(with_spreads(matches, usd_krw), batch_id)
+    def write(matches: DataFrame, number: int) -> None:
+        INTERVAL_MATCHES.at(matches.sparkSession, output).append_batch(with_spreads(matches, usd_krw), number)
 
-    return _start_matching(stage, ticks, interval_matches, write, tolerance_seconds)
+    return _matcher(stage, interval_matches, write, tolerance_seconds, may_repeat).start(_matchable(ticks))
 
 
 def start_spreads(
@@ -62,77 +67,71 @@ def start_spreads(
     threshold_pct: float = THRESHOLD_PCT,
     usd_krw: float = FALLBACK_USD_KRW,
     settings: StreamSettings = StreamSettings(),
+    may_repeat: bool = False,
 ) -> StreamJob:
     """Append each opportunity once no nearer tick can arrive, so that no row is ever superseded.
 
-    A row appears at most a slice plus the tolerance plus the allowed lateness after its tick.
+    A row appears at most a slice plus the tolerance plus the allowed lateness after its tick. Set
+    ``may_repeat`` if the source can deliver a tick again under the same ``seq``.
     """
 
-    def write(matches: DataFrame, batch_id: int) -> None:
+    def write(matches: DataFrame, number: int) -> None:
         found = with_spreads(matches, usd_krw).where(is_opportunity(threshold_pct))
-        LIVE_OPPORTUNITIES.at(matches.sparkSession, output).append_batch(found, batch_id)
+        LIVE_OPPORTUNITIES.at(matches.sparkSession, output).append_batch(found, number)
 
     stage = Stage(ticks.sparkSession, output, "spreads", settings)
-    return _start_matching(stage, ticks, nearest_matches, write, tolerance_seconds)
+    return _matcher(stage, nearest_matches, write, tolerance_seconds, may_repeat).start(_matchable(ticks))
 
 
-def start_feeds_to_gold(
-    frames: DataFrame,
-    subscriptions: DataFrame,
+def start_opportunities(
+    records: DataFrame,
     read_rates: Callable[[SparkSession], DataFrame],
     output: str,
     tolerance_seconds: int = TOLERANCE_SECONDS,
     threshold_pct: float = THRESHOLD_PCT,
     settings: StreamSettings = StreamSettings(),
+    may_repeat: bool = True,
 ) -> StreamJob:
-    """The whole live system: one stage feeds the tick topics, another fills the opportunity table from them.
+    """Fill the opportunity table and its log from the records of the tick topics, with final matches only.
 
-    ``read_rates`` opens the rate cache and is called for every micro-batch, so new rates apply at once.
+    ``read_rates`` opens the rate cache and is called for every write, so new rates apply at once.
+    Undecodable records go to quarantine. Turn ``may_repeat`` off if no record can be read twice.
     """
 
-    def write(matches: DataFrame, _: int) -> None:
-        store_opportunities(spreads_at_cached_rate(matches, read_rates(matches.sparkSession)), output, threshold_pct)
+    def write(matches: DataFrame, number: int) -> None:
+        spreads = spreads_at_cached_rate(matches, read_rates(matches.sparkSession))
+        log_opportunities(spreads, output, number, threshold_pct)
 
-    spark = frames.sparkSession
-    published = decode_records(TopicFolders(spark, output).stream()).select(*schemas.TICK_COLUMNS)
-    ingest = start_ingest(frames, subscriptions, output, settings=settings)
-    try:
-        stage = Stage(spark, output, "opportunities", settings)
-        detect = _start_matching(stage, published, nearest_matches, write, tolerance_seconds)
-    except BaseException:
-        ingest.stop()
-        raise
-    return StreamJob(ingest.stages + detect.stages)
+    stage = Stage(records.sparkSession, output, "opportunities", settings)
+    matcher = _matcher(stage, nearest_matches, write, tolerance_seconds, may_repeat)
 
+    def take(decoded: DataFrame, batch_id: int) -> None:
+        quarantine = UNDECODABLE_RECORDS.at(decoded.sparkSession, output)
+        undecodable = decoded.where("NOT decodable").select(quarantine.columns)
+        if not undecodable.isEmpty():
+            quarantine.append_missing(undecodable.distinct())
+        matcher.take(_matchable(record_ticks(decoded)), batch_id)
 
-def _start_matching(
+    broken_value = F.when(~F.col("decodable"), F.col("record_value"))
+    return matcher.start(decode_records(records).withColumn("record_value", broken_value), take)
+
+
+def _matchable(ticks: DataFrame) -> DataFrame:
+    return usable_ticks(ticks).where(F.col("exchange").isin(*EXCHANGES)).select(*schemas.TICK_COLUMNS)
+
+
+def _matcher(
     stage: Stage,
-    ticks: DataFrame,
     find_matches: Callable[..., DataFrame],
     write: Callable[[DataFrame, int], None],
     tolerance_seconds: int,
-) -> StreamJob:
-    """Hand the matches of each slice of event time to ``write`` once the watermark has passed it.
-
-    Ticks wait in sliding windows that reach the tolerance beyond their slice on both sides, so a closed
-    window holds every possible partner of the slice's ticks. They wait in bundles by arrival, not by
-    symbol, so a busy symbol weighs on no single task or state entry.
-    """
+    may_repeat: bool,
+) -> Settler:
+    """Hand the matches of each final stretch, found by the same joins as in batch, and its number to ``write``."""
     stage.require_unchanged(tolerance_seconds=tolerance_seconds)
-    slice_seconds = stage.first_value("slice_seconds", stage.settings.slice_seconds)
-    window = F.window("timestamp", f"{slice_seconds + 2 * tolerance_seconds} seconds", f"{slice_seconds} seconds")
-    bundles = (
-        stage.with_closing_watermark(usable_ticks(ticks), "timestamp")
-        .groupBy(F.shiftright("seq", _BUNDLE_BITS).alias("bundle"), window)
-        .agg(F.collect_list(F.struct(*schemas.TICK_COLUMNS)).alias("ticks"))
-    )
-
-    def match(closed: DataFrame, batch_id: int) -> None:
-        if closed.count() == 0:
-            return
-        settled = closed.select(F.col("window.start").alias("opened_at"), F.inline("ticks"))
-        matches = find_matches(settled, STANDARD_PAIRS, tolerance_seconds, scope=["opened_at"])
-        into_slice = seconds_between("opened_at", "timestamp_left") - tolerance_seconds
-        write(matches.where((into_slice >= 0) & (into_slice < slice_seconds)).drop("opened_at"), batch_id)
-
-    return stage.for_each_batch(bundles, match, large_state=True)
+
+    def match(stretch: Stretch) -> None:
+        matches = find_matches(stretch.rows.distinct() if may_repeat else stretch.rows, STANDARD_PAIRS, tolerance_seconds)
+        write(matches.where(stretch.covers("timestamp_left")), stretch.number)
+
+    return Settler(stage, schemas.TICKS, "timestamp", match, tolerance_seconds, tolerance_seconds, feed="exchange")

@@ -1,8 +1,9 @@
 """Folders on the storage that the whole cluster shares, and intermediate tables kept there."""
 
 import tempfile
+import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cached_property
@@ -44,10 +45,6 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._location)
 
-    def file_bytes(self) -> int:
-        """The size if the path is a single file, otherwise 0."""
-        return self._fs.getFileStatus(self._location).getLen() if self._fs.isFile(self._location) else 0
-
     def total_bytes(self) -> int:
         return self._fs.getContentSummary(self._location).getLength()
 
@@ -70,6 +67,29 @@ class Folder:
         self._fs.mkdirs(self._location)
         return self
 
+    def fill_once(self, write: Callable[["Folder"], None]) -> None:
+        """Unless the folder exists, let ``write`` fill a hidden one beside it, which then appears all at once."""
+        if not self.exists():
+            staged = ScratchFolder(Folder(self.spark, self.path.rpartition("/")[0]), "_staged")
+            write(staged)
+            staged.move_to(self)
+
+    def age_in_name_order(self) -> None:
+        """Make each file inside newer than those named before it, which is the order that streams take them in."""
+        latest = 0
+        for name in self.children():
+            file, latest = (self / name)._location, max(latest + 1, time.time_ns() // 1_000_000)
+            self._fs.setTimes(file, latest, -1)
+            if self._fs.getFileStatus(file).getModificationTime() != latest:
+                raise OSError(f"the file system of {self.path} does not keep the times of files")
+
+    def read_bytes(self) -> bytes:
+        stream = self._fs.open(self._location)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def write_bytes(self, content: bytes) -> None:
         """Make the path a new file that holds ``content``."""
         stream = self._fs.create(self._location, False)

@@ -1,5 +1,6 @@
 """Builders for small inputs, and order-free comparison of results."""
 
+import json
 import math
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime, timedelta
@@ -50,6 +51,13 @@ def tick(seq: int, exchange: str, price: float | None, second: float | None, sym
     return seq, exchange, symbol, price, "USDT" if exchange == "binance" else "KRW", at(second)
 
 
+def ticker_frame(seq: int, exchange: str, price: float, second: float) -> tuple:
+    """A row of ``feed_frames`` that parses into ``tick(seq, exchange, price, second)``."""
+    usdt = {"e": "24hrMiniTicker", "s": "AAAUSDT", "c": str(price)}
+    message = usdt if exchange == "binance" else {"type": "ticker", "code": "KRW-AAA", "trade_price": price}
+    return seq, exchange, at(second), json.dumps(message).encode()
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order, with times in UTC."""
     table = result if isinstance(result, pa.Table) else result.toArrow()

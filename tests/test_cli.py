@@ -3,6 +3,7 @@ from pathlib import Path
 import pytest
 
 from spreadscan.cli import main
+from spreadscan.jobs.captures import REPORTS
 from spreadscan.plans import named_queries
 from spreadscan.sinks.catalog import OPPORTUNITIES
 from tests.support import assert_same_rows, data_files, rows_of, run_sql
@@ -11,6 +12,10 @@ from tests.support import assert_same_rows, data_files, rows_of, run_sql
 OTHER_COMMANDS = {
     "subscribe --limit 5": "subscriptions",
     "daily --first-date 2026-02-02 --zone Asia/Seoul": "daily_stats",
+    "index": "opportunity_index",
+    "collect --destination {output}/downstream --until end": "relay_outcomes",
+    "rehearse --seconds 600 --until end": "live_captures",
+    "live-detect --until end": "alerts",
     "refresh-rates": "rate_cache",
     "write-tables": "opportunities",
     "backfill": "daily_stats",
@@ -61,7 +66,7 @@ def test_detect_takes_rate_and_pairs(spark, run, output):
 def test_a_capture_can_be_analysed(run, output, capsys):
     run("capture --start 2026-02-01T23:59:00 --seconds 120")
     run("analyze --input {output}/captures/* --per-folder --tolerance 5")
-    assert data_files(Path(output, "analyses", "000001", "spreads")) and "|1377.25|5 " in capsys.readouterr().out
+    assert data_files(Path(output, "analyses", "000001", "spreads")) and "\t1377.25\t5\t" in capsys.readouterr().out
 
 
 def test_a_stream_over_unordered_files_runs_to_its_end(spark, run, awkward_data, output):
@@ -70,6 +75,26 @@ def test_a_stream_over_unordered_files_runs_to_its_end(spark, run, awkward_data,
     assert_same_rows(found, run_sql("stream_spreads", awkward_data))
 
 
+def test_each_stage_can_read_what_the_live_system_wrote(spark, run, awkward_data, output, capsys):
+    def stored(name):
+        return spark.read.parquet(f"{output}/{name}")
+
+    run("live --until end")
+    published = run_sql("stream_ingest", awkward_data)
+    run("relay --topics {output} --destination {output}/downstream --until end")
+    assert rows_of(stored("downstream"), "record_id") == rows_of(published, "seq")
+
+    run("capture --topics {output} --seconds 99999999")
+    run("analyze --input {output}/captures/* --per-folder")
+    assert rows_of(stored("analyses/000001/reports/summary"), "total_ticks") == [(published.num_rows,)]
+    reports = [stored(f"analyses/000001/reports/{name}") for name in REPORTS]
+    assert capsys.readouterr().out.count("\n") == sum(3 + report.count() for report in reports)
+
+    run("live-daily --opportunities {output} --until caught-up")
+    counted = sum(count for (count,) in rows_of(stored("local_daily_stats"), "opportunity_count"))
+    assert counted == run_sql("stream_feeds_to_gold", awkward_data).num_rows > 0
+
+
 @pytest.mark.thorough
 @pytest.mark.parametrize("line", OTHER_COMMANDS)
 def test_other_commands(run, output, line):

@@ -9,14 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from spreadscan.analytics.spreads import detect_spreads
-from spreadscan.jobs import backfill, captures, daily, late_ticks, listings, opportunities, quality, rate_cache
+from spreadscan.jobs import backfill, captures, daily, index, late_ticks, listings, opportunities, quality, rate_cache
+from spreadscan.jobs.warehouse import write_tables
 from spreadscan.sinks import catalog
 from spreadscan.sinks.csv import read_written_csv
 from spreadscan.sources import schemas
 from spreadscan.sources.captures import HEADER
 from spreadscan.sources.tables import read_table
 from spreadscan.workspace import materialize
-from tests.support import assert_same_rows, at, data_files, frame, rows_of, run_sql
+from tests.support import assert_same_rows, at, data_files, frame, rows_of, run_sql, tick, ticker_frame
 
 
 @pytest.fixture
@@ -31,7 +32,7 @@ def stored(id_, second, pct="2", buy=("binance", "1370"), sell=("upbit", "1400")
 
 def test_every_opportunity_is_stored_or_quarantined_once(spark, given, awkward_data, output):
     for _ in range(2):
-        opportunities.store_opportunities(detect_spreads(given("ticks")), output)
+        opportunities.replace_opportunities(detect_spreads(given("ticks")), (), output)
     kept, omitted = (spec.at(spark, output) for spec in (catalog.OPPORTUNITIES, catalog.UNSTORABLE_OPPORTUNITIES))
     key = kept.spec.key
     assert sorted(rows_of(kept.read(), *key) + rows_of(omitted.read(), *key)) == rows_of(
@@ -65,7 +66,10 @@ def test_a_capture_holds_its_period_in_record_order(spark, output):
     assert nothing.total_ticks == 0 and not Path(nothing.path).exists()
 
     capture = captures.capture_ticks(records, output, start=at(10), seconds=5)
-    assert (capture.ticks_per_exchange, capture.total_ticks, capture.undecodable_records) == ({"upbit": 2}, 2, 1)
+    assert (capture.total_ticks, capture.undecodable_records) == (2, 1)
+    assert rows_of(capture.record_counts) == [(False, None, 1), (True, "upbit", 2)]
+    by_arrival = captures.capture_ticks(records, output, start=at(10), seconds=5, order=["appended_at", "record_id"])
+    assert [row.price for row in read_written_csv(spark, by_arrival.path, schemas.TICK).collect()] == [4, 2]
     (file,) = data_files(capture.path)
     assert file.read_text().splitlines() == [
         HEADER,
@@ -186,7 +190,7 @@ def test_merging_late_ticks_equals_a_full_recomputation(spark, given, awkward_da
 
 def test_backfill_resumes_after_a_failure_and_a_rerun_replaces_its_dates(spark, given, awkward_data, output, fail_once):
     frames = given("feed_frames")
-    fail_once(backfill, "opportunity_candidates")
+    fail_once(backfill, "replace_opportunities")
     with pytest.raises(RuntimeError):
         backfill.backfill(frames, output)
     tick_files = data_files(f"{output}/ticks")
@@ -203,3 +207,62 @@ def test_backfill_resumes_after_a_failure_and_a_rerun_replaces_its_dates(spark,
     assert_same_rows(
         catalog.REJECTED_FRAMES.at(spark, output).read().drop("payload"), run_sql("rejected_frames", awkward_data)
     )
+
+
+def test_backfilling_single_dates_in_any_order_equals_one_full_run(spark, tmp_path):
+    days = [
+        [("upbit", 1500, -100), ("bithumb", 1400, -100), ("binance", 1, -1), ("bithumb", 1600, -1)],
+        # Bithumb ticks first, two matches cross midnight, and binance repeats its price of the day before.
+        [("bithumb", 1450, 1), ("upbit", 1550, 2), ("binance", 1, 30), ("bithumb", 1700, 86_399)],
+        [("binance", 1.1, 86_401)],
+    ]
+    numbers = iter(range(99))
+    frames = [[ticker_frame(next(numbers), *update) for update in day] for day in days]
+
+    def run(name, *chosen):
+        output = str(tmp_path / name)
+        backfill.backfill(frame(spark, "feed_frames", [row for day in chosen for row in frames[day]]), output)
+        specs = catalog.TICKS, catalog.OPPORTUNITIES, catalog.DAILY_STATS
+        return [rows_of(spec.at(spark, output).read()) for spec in specs]
+
+    whole = run("whole", 0, 1, 2)
+    assert len(whole[0]) == 8 and {(5, 2), (4, 2), (7, 8), (5, 4)} <= {row[:2] for row in whole[1]}
+    assert run("whole", 1) == whole
+    for day in (1, 2, 0):
+        run("pieces", day)
+    assert run("pieces", 1) == whole
+
+
+def test_rewriting_the_tables_replaces_superseded_matches_and_old_rates(spark, output):
+    day, old = at(0).date(), (7, "OLD", at(0).date(), None, None, None, 4)
+    ticks, responses = [tick(1, "upbit", 1400.0, 10), tick(2, "binance", 1.0, 13)], []
+
+    def run():
+        inputs = {"ticks": ticks, "rate_responses": responses, "exchange_rates": [], "stored_daily_stats": [old]}
+        days = write_tables(*[frame(spark, name, rows) for name, rows in inputs.items()], output)
+        *found, kept = rows_of(days, "symbol", "date", "avg_spread_pct", "opportunity_count")
+        assert kept == ("OLD", day, None, 4)
+        return rows_of(catalog.OPPORTUNITIES.at(spark, output).read(), "seq_right", "exchange_rate"), found
+
+    # 30 / 1370, then 167 / 1233, and nothing at all once 0.9 dollars are 1399.5 won.
+    assert run() == ([(2, 1370)], [("AAA", day, Decimal("2.1898"), 1)])
+    ticks.append(tick(3, "binance", 0.9, 11))
+    assert run() == ([(3, 1370)], [("AAA", day, Decimal("13.5442"), 1)])
+    responses.append((1, at(0), 200, '{"rates":{"KRW":1555}}'))
+    assert run() == ([], [])
+
+
+def test_the_index_puts_late_rows_in_place_and_lookups_read_their_dates_only(spark, output):
+    rows = [stored(1, 50), stored(2, 10), stored(3, 86_400), stored(4, -1)]
+    index.index_opportunities(frame(spark, "stored_opportunities", rows), output)
+    folder = index.OPPORTUNITY_INDEX.at(spark, output).folder.path
+    next_day = data_files(f"{folder}/date=2026-02-03")
+
+    for _ in range(2):
+        index.index_opportunities(frame(spark, "stored_opportunities", [*rows, stored(5, 20)]), output)
+    assert [row.id for row in spark.read.parquet(f"{folder}/date=2026-02-02").collect()] == [2, 5, 1]
+    assert next_day and data_files(f"{folder}/date=2026-02-03") == next_day
+
+    found = index.look_up(spark, output, "A", at(20), at(86_400))
+    assert [row.id for row in found.collect()] == [5, 1] and all("02-02" in file for file in found.inputFiles())
+    assert index.look_up(spark, output, "a", at(-99), at(99)).isEmpty()

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from spreadscan.operators.asof import with_version_in_force
 from spreadscan.operators.components import connected_components
 from spreadscan.operators.cooldown import with_cooldown
-from spreadscan.operators.copies import drop_nearby_copies
 from spreadscan.operators.correlation import pairwise_correlations
 from spreadscan.operators.interval import interval_join
+from spreadscan.operators.keyed import in_key_order
 from spreadscan.operators.median import exact_median
 from spreadscan.operators.nearest import is_crowded, nearest_across_sources, nearest_join
-from spreadscan.operators.ordered import RANGE, highest, latest, total, with_preceding, with_ranges
+from spreadscan.operators.ordered import RANGE, even_ranges, highest, latest, total, with_preceding, with_ranges
 from spreadscan.operators.sizing import sized_for_join
 from spreadscan.session import temporary_settings
 from tests.support import assert_same_rows, at, frame, rows_of
@@ -186,12 +186,19 @@ def test_correlations_use_shared_slots_only_across_tiles(spark, series_per_tile)
     assert_same_rows(pairwise_correlations(points, "market", 5, series_per_tile), expected)
 
 
-def test_a_flood_of_copies_shrinks_to_one_per_batch_and_no_key_is_lost(spark):
-    rows = spark.range(30_000, numPartitions=3).select(
-        F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
-    )
-    keys = drop_nearby_copies(rows, "key").toArrow()["key"].to_pylist()
-    assert keys.count(0) == 3 and len(set(keys)) == 20_001
+def test_ordinary_keys_stay_in_one_task_and_only_a_large_one_is_split(spark):
+    rows = spark.range(30_000, numPartitions=3).selectExpr("id", "if(id % 3 = 0, null, id % 200) AS key")
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        dealt = in_key_order(rows, ["key"], "id", max_rows=500).withColumn("task", F.spark_partition_id()).toPandas()
+    assert (dealt.groupby("key").task.nunique() == 1).all() and dealt[dealt.key.isna()].task.nunique() > 4
+    assert len(dealt) == 30_000 and dealt.groupby(["task", "key"], dropna=False).id.is_monotonic_increasing.all()
+
+
+@pytest.mark.parametrize("size", [50, 50_000])
+def test_even_ranges_need_no_sample_and_give_the_same_running_totals(spark, size):
+    rows = spark.range(size).selectExpr("id * 7 + 4611686018427387904 AS seq", "id % 2 AS key", "id div 2 AS expected")
+    counted = with_preceding(rows, ["key"], F.col("seq"), {"found": total(F.lit(1))}, even_ranges(rows, "seq"))
+    assert counted.where("found = expected").count() == size
 
 
 @pytest.mark.parametrize("limit, strategy", [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])

@@ -14,10 +14,10 @@ from spreadscan.sinks.topics import encode_ticks, kafka_messages
 from spreadscan.sources import schemas
 from spreadscan.sources.captures import HEADER, capture_line_ticks, parse_capture_lines, read_capture_files
 from spreadscan.sources.frames import frame_rejects, frame_ticks, parse_frames
-from spreadscan.sources.kafka import TICK_TOPICS, as_topic_records
+from spreadscan.sources.kafka import TICK_TOPICS, as_topic_records, period_options
 from spreadscan.sources.listings import parse_listings
 from spreadscan.sources.rate_service import current_rate, parse_rate_responses
-from spreadscan.sources.records import decode_records
+from spreadscan.sources.records import decode_records, record_ticks
 from spreadscan.sources.tables import read_table
 from tests.support import assert_same_rows, at, frame, rows_of, tick
 
@@ -101,6 +101,19 @@ def test_kafka_record_ids_are_unique_and_rise_with_the_offset(spark):
     assert [row[1:] for row in by_id] == places and len({row[0] for row in by_id}) == len(places)
 
 
+def test_ticks_come_back_from_kafka_with_their_own_seq(spark):
+    sent = kafka_messages(frame(spark, "ticks", ODD_TICKS))
+    received = sent.selectExpr("*", "0 AS partition", "0L AS offset", "timestamp_seconds(0) AS timestamp")
+    assert rows_of(record_ticks(decode_records(as_topic_records(received)))) == ODD_TICKS
+    foreign = as_topic_records(received.selectExpr("* EXCEPT (headers)", "slice(headers, 1, 0) AS headers"))
+    assert rows_of(record_ticks(decode_records(foreign)), "seq") == rows_of(foreign, "record_id")
+
+
+def test_a_kafka_capture_fetches_its_period_only():
+    options = period_options(at(0.5), 60)
+    assert (options["startingTimestamp"], options["endingTimestamp"]) == ("1769990400500", "1769990460500")
+
+
 def test_capture_lines_get_their_first_fault(spark):
     time = "2026-02-02T00:00:00Z"
     cases = {

@@ -1,8 +1,10 @@
 """The streaming jobs over several micro-batches, with restarts and with batches that come twice."""
 
+import json
 import os
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from decimal import Decimal
 from functools import partial
 from pathlib import Path
 
@@ -14,18 +16,33 @@ from pyspark.sql import functions as F
 
 from spreadscan.analytics.topics import refusal_answers
 from spreadscan.plans.steps import market_codes
+from spreadscan.plans.streams import stream_feeds_to_relay
 from spreadscan.sinks.catalog import OPPORTUNITIES
 from spreadscan.sinks.delivery import DeliveryPolicy, FolderDestination, RecordedRefusals
 from spreadscan.sinks.table import Table
 from spreadscan.sinks.topics import TopicFolders
+from spreadscan.sources.rate_service import current_rate
 from spreadscan.sources.records import decode_records
 from spreadscan.sources.tables import read_table, stream_backlog, stream_table
-from spreadscan.streaming import alerts, archive, conversion, dashboards, ingest, monitors, relay, spreads
+from spreadscan.streaming import (
+    alerts,
+    archive,
+    captures,
+    chains,
+    conversion,
+    dashboards,
+    ingest,
+    monitors,
+    relay,
+    spreads,
+)
 from spreadscan.streaming.runtime import BACKLOG, StreamJob, StreamSettings
+from spreadscan.streaming.settling import late_counts
 from spreadscan.workspace import Folder
-from tests.support import assert_same_rows, at, rows_of, run_sql, tick, write_table
+from tests.support import assert_same_rows, at, data_files, frame, rows_of, run_sql, tick, ticker_frame, write_table
 
 LIVE = StreamSettings(trigger_seconds=0)
+EPOCH = -at(0).timestamp()
 
 
 class Site:
@@ -52,7 +69,7 @@ class Site:
     def forget_last_commits(self) -> None:
         """Leave every stage as if it had died after writing its last batch but before recording that."""
         for commits in Path(self.output, "checkpoints").rglob("commits"):
-            last = max(int(file.name) for file in commits.glob("[0-9]*"))
+            last = max((int(file.name) for file in commits.glob("[0-9]*")), default=0)
             for name in (str(last), f".{last}.crc"):
                 (commits / name).unlink(missing_ok=True)
 
@@ -69,10 +86,15 @@ class Case:
     result: Callable[[Site], DataFrame]
 
 
+def in_stretches(site, table: str) -> StreamSettings:
+    """Settings under which a job that waits for final results works the table off in two or three pieces."""
+    return replace(BACKLOG, stretch_rows=pq.read_table(site.static_data / f"{table}.parquet").num_rows // 3 + 1)
+
+
 def simple(start, spec, *tables, view=lambda rows: rows) -> Case:
     return Case(
         tables,
-        lambda site: start(*map(site.follow, tables), site.output, settings=BACKLOG),
+        lambda site: start(*map(site.follow, tables), site.output, settings=in_stretches(site, tables[0])),
         lambda site: view(site.read(spec)),
     )
 
@@ -86,13 +108,24 @@ def published(site):
     rejected = site.read(ingest.rejected_frames_of(["binance", "bithumb", "upbit"]))
     assert_same_rows(rejected.drop("payload"), run_sql("rejected_frames", site.static_data))
     records = decode_records(TopicFolders(site.spark, site.output).read())
-    return records.withColumn("record_key", F.col("record_key").cast("string"))
+    return records.withColumns({"seq": F.col("record_id"), "record_key": F.col("record_key").cast("string")})
 
 
 def start_feeds_to_gold(site):
     wanted = market_codes(site.spark, str(site.static_data))
     rates = partial(read_table, data_dir=str(site.static_data), name="exchange_rates")
-    return spreads.start_feeds_to_gold(site.follow("feed_frames"), wanted, rates, site.output, settings=BACKLOG)
+    return chains.start_feeds_to_gold(site.follow("feed_frames"), wanted, rates, site.output, settings=BACKLOG)
+
+
+def start_feeds_to_report(site):
+    wanted, usd_krw = market_codes(site.spark, str(site.static_data)), current_rate(site.static("rate_responses"))
+    return chains.start_feeds_to_report(site.follow("feed_frames"), wanted, usd_krw, site.output, settings=BACKLOG)
+
+
+def start_topics_to_daily(site):
+    rates = partial(read_table, data_dir=str(site.static_data), name="exchange_rates")
+    settings = in_stretches(site, "topic_records")
+    return chains.start_topics_to_daily(site.follow("topic_records"), rates, site.output, settings=settings)
 
 
 def start_relay(site):
@@ -114,6 +147,12 @@ def relayed(site):
 CASES = {
     "stream_ingest": Case(("feed_frames",), start_ingest, published),
     "stream_feeds_to_gold": Case(("feed_frames",), start_feeds_to_gold, lambda site: site.read(OPPORTUNITIES)),
+    "stream_feeds_to_report": Case(
+        ("feed_frames",), start_feeds_to_report, lambda site: captures.pair_report(site.spark, site.output)
+    ),
+    "stream_topics_to_daily": Case(
+        ("topic_records",), start_topics_to_daily, lambda site: chains.daily_report(site.spark, site.output)
+    ),
     "stream_relay": Case(("topic_records",), start_relay, relayed),
     "stream_archive_records": simple(
         archive.start_archive, archive.ARCHIVE, "topic_records", view=archive.archive_summary
@@ -160,16 +199,163 @@ def test_batches_a_restart_and_a_repeated_batch_do_not_change_the_result(site, n
     assert_same_rows(case.result(site).select(expected.column_names), expected)
 
 
-@pytest.mark.parametrize("ages, batches", [((1, 2, 3), 3), ((2, 1, 3), 1), ((1, 1, 3), 1)])
-def test_a_backlog_is_cut_into_batches_only_if_its_files_are_in_order(site, ages, batches):
-    for seq, price in enumerate([1.0, 2.0, 1.0]):
-        site.land("ticks", [tick(seq, "upbit", price, 0)])
-    for file, written_at in zip(sorted(site.landing.glob("*/*.parquet")), ages, strict=True):
+@pytest.mark.parametrize("ages, files", [((1, 2, 3), "in turn"), ((2, 1, 3), "in turn"), ((1, 1, 1), "mixed")])
+def test_a_backlog_comes_in_several_ordered_batches_however_its_files_were_written(site, ages, files):
+    ticks = [tick(seq, "upbit", float(seq // 2 + 1), 0) for seq in range(3_000)]
+    for part in range(3):
+        site.land("ticks", ticks[part::3] if files == "mixed" else ticks[1_000 * part : 1_000 * (part + 1)])
+    paths = sorted(site.landing.glob("*/*.parquet"))
+    for file, written_at in zip(paths, ages, strict=True):
         os.utime(file, (written_at, written_at))
-    backlog = stream_backlog(site.spark, str(site.landing), "ticks", order="seq", batch_bytes=1)
-    ingest.start_price_changes(backlog, site.output, BACKLOG).finish()
-    assert rows_of(site.read(ingest.PRICE_CHANGES), "seq", "previous_price") == [(0, None), (1, 1.0), (2, 2.0)]
-    assert len(ingest.PRICE_CHANGES.at(site.spark, site.output).folder.children()) == batches
+    limit = max(file.stat().st_size for file in paths)
+    for _ in range(2):
+        backlog = stream_backlog(site.spark, str(site.landing), "ticks", "seq", limit, f"{site.output}/sorted")
+        ingest.start_price_changes(backlog, site.output, BACKLOG).finish()
+    expected = [(seq, seq // 2 or None) for seq in range(0, 3_000, 2)]
+    assert rows_of(site.read(ingest.PRICE_CHANGES), "seq", "previous_price") == expected
+    sizes = batch_sizes(site, ingest.PRICE_CHANGES)
+    assert len(sizes) >= 3 and max(sizes) <= len(expected) / 2
+
+
+def batch_sizes(site, spec) -> list[int]:
+    batches = site.spark.read.parquet(spec.at(site.spark, site.output).folder.path).groupBy("batch_id").count()
+    return [size for _, size in rows_of(batches)]
+
+
+def dense_ticks(minutes: range) -> list[tuple]:
+    """An opportunity in every second, numbered without gaps."""
+    seconds = range(60 * minutes.start, 60 * minutes.stop)
+    sides = list(enumerate([("upbit", 1500.0), ("binance", 1.0)]))
+    return [tick(2 * now + side, *quote, now) for now in seconds for side, quote in sides]
+
+
+def test_a_backlog_is_matched_in_bounded_stretches_and_resumes_between_them(site, monkeypatch):
+    for first in (30, 0, 50, 10, 40, 20):
+        site.land("ticks", dense_ticks(range(first, first + 10)))
+    append, written = Table.append_batch, []
+
+    def fail_in_the_third(table, rows, number):
+        written.append(number)
+        if written == [0, 1, 2]:
+            raise RuntimeError("failure injected by the test")
+        return append(table, rows, number)
+
+    def run():
+        ticks = stream_table(site.spark, str(site.landing), "ticks", batch_bytes=1)
+        spreads.start_spreads(ticks, site.output, settings=replace(BACKLOG, stretch_rows=1_500)).finish()
+
+    monkeypatch.setattr(Table, "append_batch", fail_in_the_third)
+    with pytest.raises(RuntimeError):
+        run()
+    run()
+    assert written == [0, 1, 2, 2, 3, 4]
+    assert rows_of(site.read(spreads.LIVE_OPPORTUNITIES), "seq_left", "seq_right") == [
+        (seq, seq + 1) for seq in range(0, 7_200, 2)
+    ]
+    assert 2 * max(batch_sizes(site, spreads.LIVE_OPPORTUNITIES)) <= 1_500
+
+
+def test_a_live_matcher_keeps_only_the_rows_that_are_still_open(site):
+    site.land("ticks", [])
+    with spreads.start_spreads(site.follow("ticks"), site.output, settings=LIVE) as job:
+        for minute in range(4):
+            site.land("ticks", dense_ticks(range(minute, minute + 1)))
+            job.catch_up()
+            kept = Path(job.stages[0].folder.path)
+            (progress,) = kept.glob("progress/*/value.json")
+            assert len(data_files(kept / "waiting")) == 1 and len(json.loads(progress.read_text())["pieces"]) == 2
+            assert not (kept / "query" / "state").exists()
+
+
+def test_a_feed_that_lags_by_a_batch_holds_the_clock_back(site):
+    site.land("ticks", [tick(1, "upbit", 1500.0, 0), tick(2, "binance", 1.0, 0)])
+    with spreads.start_spreads(site.follow("ticks"), site.output, settings=LIVE) as job:
+        for ticks in ([tick(3, "upbit", 1500.0, 100), tick(4, "upbit", 1500.0, 900)], [tick(5, "binance", 1.0, 100)]):
+            job.catch_up()
+            site.land("ticks", ticks)
+        job.finish()
+    assert rows_of(site.read(spreads.LIVE_OPPORTUNITIES), "seq_left", "seq_right") == [(1, 2), (3, 5)]
+    assert late_counts(site.spark, site.output).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        *("stream_spreads", "stream_interval_join", "stream_interval_join-immediate"),
+        *("stream_feed_rates", "stream_opportunity_sessions"),
+    ],
+)
+def test_rows_from_time_zero_and_before_are_kept(site, name):
+    for number, second in enumerate([EPOCH - 86_400 * 400, EPOCH, 0]):
+        site.land("ticks", [tick(2 * number, "upbit", 1500.0, second), tick(2 * number + 1, "binance", 1.0, second)])
+        one = Decimal(1)
+        site.land("stored_opportunities", [(number, "A", "binance", one, "upbit", one, one, one, one, at(second))])
+    CASES[name].start(site).finish()
+    expected = run_sql(name.split("-")[0], site.landing)
+    assert expected.num_rows >= 3
+    assert_same_rows(CASES[name].result(site).select(expected.column_names), expected)
+
+
+def test_frames_from_time_zero_and_before_pass_both_chains(site, tmp_path):
+    for number, second in enumerate([EPOCH - 86_400, EPOCH, 0]):
+        updates = [(2 * number, "upbit", 9000 + number, second), (2 * number + 1, "binance", 1 + number, second)]
+        site.land("feed_frames", [ticker_frame(*update) for update in updates])
+    wanted = frame(site.spark, "exchange string, symbol string", [("upbit", "AAA"), ("binance", "AAA")])
+    no_rates = partial(frame, schema="exchange_rates", rows=[])
+    chains.start_feeds_to_gold(site.follow("feed_frames"), wanted, no_rates, site.output, settings=BACKLOG).finish()
+    assert rows_of(site.read(OPPORTUNITIES), "seq_left", "seq_right") == [(0, 1), (2, 3), (4, 5)]
+
+    destination = FolderDestination(Folder(site.spark, str(tmp_path / "downstream")).create().uri)
+    chains.start_feeds_to_relay(site.follow("feed_frames"), wanted, destination, site.output, settings=LIVE).finish()
+    assert rows_of(chains.collection_report(site.spark, site.output)) == [(6, 6, 6, 0)]
+
+
+def test_the_collection_chain_delivers_each_published_record_with_its_envelope(spark, awkward_data):
+    found = stream_feeds_to_relay(spark, str(awkward_data)).toArrow()
+    ticks = ["topic", "exchange", "symbol", "price", "currency", "timestamp"]
+    assert_same_rows(found.select(["record_id", *ticks]), run_sql("stream_ingest", awkward_data).select(["seq", *ticks]))
+    received = dict(rows_of(read_table(spark, str(awkward_data), "feed_frames"), "seq", "received_at"))
+    for row in found.to_pylist():
+        assert (row["appended_at"], row["partition_key"]) == (received[row["record_id"]], row["symbol"])
+    places = set(rows_of(found, "topic", "symbol", "partition_no"))
+    assert len(places) == len({place[:2] for place in places}) and {place[2] for place in places} <= {0, 1, 2}
+    offsets = [offset for _, offset in rows_of(found, "record_id", "offset_no")]
+    assert offsets == sorted(set(offsets))
+
+
+def test_live_captures_can_start_at_the_end_and_last_a_while(site):
+    topics = TopicFolders(site.spark, site.output)
+
+    def publish(batch_id, seconds):
+        ticks = frame(site.spark, "ticks", [tick(second, "upbit", 1.0, second) for second in seconds])
+        topics.publish(ticks.withColumn("received_at", F.col("timestamp")), batch_id)
+
+    publish(0, [1, 2])
+    job = captures.start_captures(topics.stream(), 1400, site.output, 10, 3, 20, topics.read(), BACKLOG)
+    publish(1, [5, 9, 10, 24, 25, 40])
+    job.finish()
+    counts = rows_of(captures.capture_report(site.spark, site.output, "summary"), "file_id", "total_ticks")
+    assert counts == [(-EPOCH, 2), (10 - EPOCH, 1), (20 - EPOCH, 1)]
+
+
+def test_a_late_rate_or_tick_leaves_the_files_of_other_hours_alone(site):
+    def rate(id_, second):
+        return id_, "USD", "KRW", Decimal(1400 + id_), at(second)
+
+    def run():
+        for name in ("stream_ticks_to_krw", "stream_spread_candles"):
+            CASES[name].start(site).finish()
+        return {file for table in Path(site.output).glob("[!_]*") for file in table.glob("hour=*/part-*")}
+
+    for hour in range(3):
+        site.land("ticks", dense_ticks(range(60 * hour + 30, 60 * hour + 31)))
+        site.land("exchange_rates", [rate(hour, 3_600 * hour)])
+    before = run()
+    site.land("exchange_rates", [rate(9, 3_700)])
+    site.land("ticks", [tick(10**6, "upbit", 1600.0, 5_430)])
+    changed = before ^ run()
+    assert {file.parent.name for file in changed} == {f"hour={int(-EPOCH) // 3_600 + 1}"}
+    assert {file.parents[1].name for file in changed} == {"krw_ticks", "candle_ticks", "spread_candles"}
 
 
 def test_last_prices_survive_a_failure_between_the_two_writes(site, fail_once):
@@ -202,9 +388,10 @@ def test_a_match_is_written_only_once_it_is_final(site):
         site.land("ticks", [beyond_the_allowed_lateness])
         job.finish()
     assert found() == [(1, 3), (4, 5)]
+    assert rows_of(late_counts(site.spark, site.output)) == [("spreads", 1)]
 
 
-def test_a_resumed_job_keeps_its_slices_and_refuses_another_tolerance(site):
+def test_a_resumed_job_may_change_its_slices_but_refuses_another_tolerance(site):
     site.land("ticks", [tick(1, "upbit", 1500.0, 14), tick(2, "binance", 1.0, 14), tick(3, "upbit", 1500.0, 20)])
     with spreads.start_spreads(site.follow("ticks"), site.output, settings=LIVE) as job:
         job.catch_up()
@@ -237,7 +424,7 @@ def test_the_relay_flushes_on_shutdown_and_skips_records_read_again(site):
 
     folder = (Folder(site.spark, site.output) / "downstream").create()
     site.land("topic_records", [record(1, b'{"symbol":""}')])
-    settings = replace(relay.RELAY_SETTINGS, trigger_seconds=0.5)
+    settings = StreamSettings(trigger_seconds=0.5)
     with relay.start_relay(
         site.follow("topic_records"), FolderDestination(folder.uri), site.output, settings=settings
     ) as job:

@@ -94,13 +94,14 @@ def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
     assert files and not any(file.exists() for file in files)
 
 
-def test_only_refused_records_are_resent_after_doubling_waits(spark, tmp_path):
+def test_only_refused_records_are_resent_together_after_doubling_waits(spark, tmp_path):
     calls = tmp_path / "calls.txt"
 
     def destination(chunk, attempt):
         with calls.open("a") as file:
             print(chunk.num_rows, attempt, time.monotonic(), file=file)
-        return ["Busy" if id_ == 7 or (id_ == 8 and attempt == 1) else None for id_ in chunk["record_id"].to_pylist()]
+        refused = (7, 8, 108, 208) if attempt == 1 else (7,)
+        return ["Busy" if id_ in refused else None for id_ in chunk["record_id"].to_pylist()]
 
     records = frame(spark, MESSAGES, [(id_, "key", "{}") for id_ in range(250)])
     outcomes = rows_of(deliver_records(records, destination), "record_id", "status", "attempts", "error_code")
@@ -108,8 +109,8 @@ def test_only_refused_records_are_resent_after_doubling_waits(spark, tmp_path):
     assert outcomes[6:9] == [(6, "delivered", 1, None), (7, "failed", 3, "Busy"), (8, "delivered", 2, None)]
     assert sum(status == "delivered" for _, status, _, _ in outcomes) == 249
     sizes, attempts, times = zip(*[map(float, line.split()) for line in calls.read_text().splitlines()])
-    assert sizes == (100, 2, 1, 100, 50) and attempts == (1, 2, 3, 1, 1)
-    assert times[1] - times[0] >= 0.2 and times[2] - times[1] >= 0.4
+    assert sizes == (100, 100, 50, 4, 1) and attempts == (1, 1, 1, 2, 3)
+    assert times[3] - times[2] >= 0.2 and times[4] - times[3] >= 0.4
 
 
 def test_kinesis_answers_become_outcomes(spark):
@@ -123,8 +124,8 @@ def test_kinesis_answers_become_outcomes(spark):
     assert rows_of(outcomes, "record_id", "error_code") == [(1, None), (2, "Busy")]
 
 
-def test_a_folder_destination_receives_every_record(spark, tmp_path):
+def test_a_folder_destination_receives_every_record_in_one_file_per_task(spark, tmp_path):
     folder = Folder(spark, str(tmp_path / "down stream")).create()
     rows = [(id_, "열쇠", '{"a":1}') for id_ in range(7)]
     deliver_records(frame(spark, MESSAGES, rows), FolderDestination(folder.uri), DeliveryPolicy(chunk_size=3)).collect()
-    assert rows_of(spark.read.parquet(folder.path)) == rows and len(folder.children()) == 3
+    assert rows_of(spark.read.parquet(folder.path)) == rows and len(folder.children()) == 1
