@@ -7,7 +7,7 @@ in the same scope: a secret for an identifier or an endpoint, and either of thos
 
 import re
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -77,20 +77,7 @@ def find_secrets(docs: DataFrame, reach: int = REACH, output: str = "spans") ->
 
     ``docs`` is scanned twice, so that only the few documents with weak parts are stored and shuffled.
     """
-    parts, row = unused_name(docs, f"{output}_parts"), unused_name(docs, f"{output}_row")
-    scanned = with_computed(docs, whole_text(), lambda texts: {parts: _find_parts(texts)}, f"{parts} array<{_PART}>")
-    is_settled = F.forall(parts, lambda part: part.strong)
-    doubtful = materialize(scanned.where(~is_settled).withColumn(row, F.monotonically_increasing_id()), "doubtful")
-
-    linked = _confirmed_parts(doubtful.select(F.col(row).alias("row"), F.explode(parts).alias("part")), reach)
-    per_row = linked.groupBy(F.col("row").alias(row)).agg(F.collect_list("part").alias(parts))
-    decided = doubtful.drop(parts).join(per_row, row, "left").drop(row)
-
-    def reported(part: Column) -> Column:
-        return F.struct(F.lit(list(KINDS))[part.kind_order].alias("kind"), part.start, part.end)
-
-    spans = F.transform(F.sort_array(F.coalesce(parts, F.array())), reported)
-    return scanned.where(is_settled).unionByName(decided).withColumn(output, spans).drop(parts)
+    return DataFrame.union(*_in_two_parts(docs, reach, output, is_settled=lambda part: part.strong))
 
 
 def redact_secrets(docs: DataFrame, reach: int = REACH, placeholder: str = PLACEHOLDER) -> DataFrame:
@@ -99,11 +86,31 @@ def redact_secrets(docs: DataFrame, reach: int = REACH, placeholder: str = PLACE
     @F.arrow_udf("string")
     def redacted(texts: pa.Array, spans: pa.Array) -> pa.Array:
         pairs = zip(texts.to_pylist(), spans.to_pylist())
-        return pa.array([text and placeholder.join(_between(text, found)) for text, found in pairs], pa.string())
+        return pa.array([placeholder.join(_between(text, found)) for text, found in pairs], pa.string())
 
     spans = unused_name(docs, "spans")
-    changed = redacted(F.when(F.size(spans) > 0, whole_text()), spans)
-    return find_secrets(docs, reach, spans).withColumn("text", F.coalesce(changed, "text")).drop(spans)
+    clean, suspect = _in_two_parts(docs, reach, spans, is_settled=lambda _: F.lit(False))
+    return clean.union(suspect.withColumn("text", redacted(whole_text(), spans))).drop(spans)
+
+
+def _in_two_parts(
+    docs: DataFrame, reach: int, output: str, is_settled: Callable[[Column], Column]
+) -> tuple[DataFrame, ...]:
+    """With their spans: the rows whose parts are all settled, straight from the scan, and the others, once linked."""
+    parts, row = unused_name(docs, f"{output}_parts"), unused_name(docs, f"{output}_row")
+    scanned = with_computed(docs, whole_text(), lambda texts: {parts: _find_parts(texts)}, f"{parts} array<{_PART}>")
+    settled, others = scanned.where(F.forall(parts, is_settled)), scanned.where(~F.forall(parts, is_settled))
+    stored = materialize(others.withColumn(row, F.monotonically_increasing_id()), "doubtful")
+
+    linked = _confirmed_parts(stored.select(F.col(row).alias("row"), F.explode(parts).alias("part")), reach)
+    per_row = linked.groupBy(F.col("row").alias(row)).agg(F.collect_list("part").alias(parts))
+    decided = stored.drop(parts).join(per_row, row, "left").drop(row)
+
+    def reported(part: Column) -> Column:
+        return F.struct(F.lit(list(KINDS))[part.kind_order].alias("kind"), part.start, part.end)
+
+    spans = F.transform(F.sort_array(F.coalesce(parts, F.array())), reported)
+    return tuple(rows.withColumn(output, spans).drop(parts) for rows in (settled, decided))
 
 
 def _confirmed_parts(parts: DataFrame, reach: int) -> DataFrame:
