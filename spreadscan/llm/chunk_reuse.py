@@ -21,9 +21,7 @@ from spreadscan.llm.ragged import Ragged, excerpts, running_total
 from spreadscan.llm.words import mixed
 
 CHUNK_BYTES = 512
-MAX_SHARED_CHUNKS = 16_384
-# Longer chunks are not shared between tasks, which bounds the broadcast.
-_MAX_SHARED_CHUNK_BYTES = 2048
+SHARED_BYTES = 8 << 20
 
 _GEAR = (mixed(np.arange(1, 257, dtype=np.uint64)) >> 48).astype(np.uint16)
 
@@ -33,15 +31,15 @@ def encode_documents(
     tokenizer_path: str,
     round_trip: bool = False,
     chunk_bytes: int = CHUNK_BYTES,
-    max_shared: int = MAX_SHARED_CHUNKS,
+    shared_bytes: int = SHARED_BYTES,
 ) -> DataFrame:
     """Add ``token_ids``, packed as little-endian 32-bit integers, ``n_tokens`` and ``n_shared_chunks``.
 
     ``round_trip`` also adds the text ``decoded`` from those ids. Null and empty texts have no tokens and
     decode to the empty text. Repeated rows stay, and like-named columns are replaced.
 
-    No text is shuffled. The ``max_shared`` chunks that save most are broadcast with their ids; tasks encode
-    the others themselves, each distinct one once per slice. That limit changes the work, never the ids.
+    No text is shuffled. The most repeated chunks, up to ``shared_bytes``, are broadcast with their ids. Tasks
+    encode the others, each distinct one once per slice. That limit changes the work, never the ids.
     """
     spark = docs.sparkSession
     definition = broadcast_byte_bpe(spark, tokenizer_path)
@@ -49,7 +47,7 @@ def encode_documents(
     def chunk_ids(chunks: pa.Array) -> dict:
         return {"ids": load_byte_bpe(definition.value).encode(Ragged.from_arrow(chunks)).to_arrow()}
 
-    known = with_computed(shared_chunks(docs, chunk_bytes, max_shared), F.col("chunk"), chunk_ids, "ids binary")
+    known = with_computed(shared_chunks(docs, chunk_bytes, shared_bytes), F.col("chunk"), chunk_ids, "ids binary")
     shared = spark.sparkContext.broadcast(
         [column.combine_chunks().cast(pa.large_binary()) for column in known.toArrow().columns]
     )
@@ -67,7 +65,7 @@ def encode_documents(
         }
 
     schema = "token_ids binary, n_tokens long, n_shared_chunks long" + (", decoded string" if round_trip else "")
-    return with_computed(docs, whole_text(), encoded, schema, scale=3)
+    return with_computed(docs, whole_text(), encoded, schema, scale=2)
 
 
 def decode_documents(rows: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -83,8 +81,8 @@ def decode_documents(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     return with_computed(rows, F.coalesce("token_ids", F.lit(b"")), decoded, "decoded string")
 
 
-def shared_chunks(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, max_shared: int = MAX_SHARED_CHUNKS) -> DataFrame:
-    """Each ``chunk`` that the corpus has more than once, up to the ``max_shared`` whose repeats hold most bytes.
+def shared_chunks(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, shared_bytes: int = SHARED_BYTES) -> DataFrame:
+    """Each ``chunk`` that the corpus has more than once, the most repeated first, up to ``shared_bytes`` in all.
 
     One scan counts digests, and a second fetches the bytes behind the best of them.
     """
@@ -95,16 +93,11 @@ def shared_chunks(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, max_shared: i
             digests = np.fromiter(map(xxh3_64_intdigest, chunks.to_arrow().to_pylist()), np.uint64)
             yield {"chunk": chunks.to_arrow(), "digest": digests.view(np.int64), "size": chunks.lengths}
 
-    best = (
-        scan_texts(docs, digested, "digest long, size long")
-        .where(F.col("size") <= _MAX_SHARED_CHUNK_BYTES)
-        .groupBy("digest")
-        .agg((F.sum("size") - F.max("size")).alias("saving"))
-        .where("saving > 0")
-        .orderBy(F.desc("saving"), "digest")
-        .limit(max_shared)
-    )
-    wanted = docs.sparkSession.sparkContext.broadcast(best.toArrow()["digest"].to_numpy())
+    counts = scan_texts(docs, digested, "digest long, size long").groupBy("digest", "size").count()
+    repeated = counts.where((F.col("count") > 1) & (F.col("size") <= shared_bytes))
+    best = repeated.orderBy(F.desc("count"), "digest").limit(2 * shared_bytes // chunk_bytes).toArrow()
+    fits = np.cumsum(best["size"].to_numpy()) <= shared_bytes
+    wanted = docs.sparkSession.sparkContext.broadcast(best["digest"].to_numpy()[fits])
 
     def fetched(slices: Iterator[pa.Array]) -> Iterator[dict]:
         missing = wanted.value
@@ -151,11 +144,12 @@ def _encode_chunks(
     tokenizer: ByteBpe, chunks: Ragged, shared: pa.Array, shared_ids: pa.Array
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all chunks one after the other, and which chunks were among the shared ones."""
-    numbered = pa.concat_arrays([shared, chunks.to_arrow()]).dictionary_encode()
-    numbers = numbered.indices[len(shared) :].to_numpy()
-    own_ids = tokenizer.encode(Ragged.from_arrow(numbered.dictionary[len(shared) :])).to_arrow()
-    ids = Ragged.from_arrow(pa.concat_arrays([shared_ids, own_ids]).take(numbers), TOKEN_ID)
-    return ids.values, numbers < len(shared)
+    distinct = chunks.to_arrow().dictionary_encode()
+    places = pc.index_in(distinct.dictionary, shared)
+    own_ids = tokenizer.encode(Ragged.from_arrow(distinct.dictionary.filter(places.is_null()))).to_arrow()
+    ids = pc.replace_with_mask(shared_ids.take(places), places.is_null(), own_ids).take(distinct.indices)
+    is_shared = places.is_valid().take(distinct.indices)
+    return Ragged.from_arrow(ids, TOKEN_ID).values, is_shared.to_numpy(zero_copy_only=False)
 
 
 def _windows(text_offsets: np.ndarray, edges: np.ndarray, joins: np.ndarray, margin: int) -> tuple[np.ndarray, ...]:

@@ -66,10 +66,10 @@ def test_a_passage_falls_into_the_same_chunks_wherever_it_stands(spark):
     assert all(reused >= len(chunks) for (reused,) in rows_of(encode_documents(docs, PATH), "n_shared_chunks"))
 
 
-@pytest.mark.parametrize("max_shared", [0, 1000])
-def test_odd_rows_encode_exactly_whatever_is_shared(spark, max_shared):
+@pytest.mark.parametrize("shared_bytes", [0, 300, 1 << 20])
+def test_odd_rows_encode_exactly_whatever_is_shared(spark, shared_bytes):
     docs = documents(spark, ODD_ROWS, "n_tokens computed")
-    encoded = encode_documents(docs, PATH, round_trip=True, chunk_bytes=64, max_shared=max_shared)
+    encoded = encode_documents(docs, PATH, round_trip=True, chunk_bytes=64, shared_bytes=shared_bytes)
     expected = [(doc_id, ids := packed(text), len(ids) // 4, text or "", "own") for doc_id, text in ODD_ROWS]
     assert_same_rows(encoded.select("doc_id", "token_ids", "n_tokens", "decoded", "computed"), expected)
 
