@@ -60,6 +60,8 @@ DETECTORS = (
     Detector("endpoint", ENDPOINT, rf"\b(?:{_SERVICES})://(?:{_LOGIN}(?::{_LOGIN})?@)?({_HOST})"),
     Detector("endpoint", ENDPOINT, rf"https?://((?:api|auth|s3)[.-]{_HOST})"),
     Detector("endpoint", ENDPOINT, rf"(?i:host|server|endpoint){_IS}(?:\w+://)?({_HOST})"),
+    Detector("account", IDENTIFIER, r"\b[\w.+-]{1,64}@[\w-]+(?:\.[\w-]+)+"),
+    Detector("endpoint", ENDPOINT, r"\b\d{1,3}(?:\.\d{1,3}){3}(?::\d+)?\b"),
 )
 KINDS = tuple(dict.fromkeys(detector.kind for detector in DETECTORS))
 STRONG_KINDS = tuple(detector.kind for detector in DETECTORS if detector.strong)
@@ -146,12 +148,12 @@ def _find_parts(texts: pa.Array) -> list[list[tuple]]:
 
 
 def _parts_of(text: str, detectors: list[Detector]) -> Iterator[tuple]:
-    """A weak match is left out if earlier detectors have claimed all of its characters."""
+    """A weak match is left out if it begins inside the match of an earlier detector."""
     breaks = [match.end() for match in _SCOPE_BREAK.finditer(text)]
     claimed = bytearray(len(text))
     for detector in detectors:
         for start, end in detector.spans(text):
-            if detector.strong or 0 in claimed[start:end]:
+            if detector.strong or not claimed[start]:
                 claimed[start:end] = b"\1" * (end - start)
                 scope = bisect_right(breaks, start)
                 yield start, KINDS.index(detector.kind), end, detector.role, scope, detector.strong

@@ -30,6 +30,12 @@ REPORTED = {
         ("endpoint", "db.example.test:5432"),
     ],
     f'https://api.example.test Token = "{HEX}"': [("endpoint", "api.example.test"), ("assign", HEX), ("hex", HEX)],
+    "write to ann@example.test or ping 192.0.2.7": [],
+    "ann@example.test pwd=1234 at 192.0.2.7:22": [
+        ("account", "ann@example.test"),
+        ("passcode", "1234"),
+        ("endpoint", "192.0.2.7:22"),
+    ],
     "login: ann password=longenough": [("account", "ann"), ("assign", "longenough")],
 }
 
