@@ -27,7 +27,7 @@ CONTEXT_TOKENS = 2048
 
 
 def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's measurements and verdict. If one rule alone rejects it: that rule, and how many it costs."""
+    """Each document's measurements and fate. If one rule alone rejects it: that rule, and how many it costs."""
     ledger = quality.store_ledger(_documents(spark, data_dir))
     # One row for each rule.
     costs = quality.ablations(ledger, [quality.STANDARD]).select(

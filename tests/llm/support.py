@@ -17,9 +17,10 @@ from tests.support import frame
 _SYLLABLES = "ba ko mi ru te sa lo ne vi du ga po fe zu ri an el or".split()
 _PIECES = [
     *("the", " the", " tokenization", "aaaa", "a", "b", "s", "t", "r", "e", "v", "l", "A", "S", "1", "234"),
-    *(" ", "  ", "\n", "\n\n", "\r\n", "\t", "\x0b", "\x1c", "\x00", "\x85", "\xa0", " ", "　", "​"),
+    *(" ", "  ", "\n", "\n\n", "\r\n", "\t", "\x0b", "\x1c", "\x00", "\x85", "\xa0", "\u2028", "\u3000", "\u200b"),
     *("'", "'s", "'re", "'ll", ".", "...", "!", "-", "<", "|>", "</w>", "<|endoftext|>", "<|startoftext|>"),
-    *("é", "é", "à", "ß", "İ", "Σ", "ς", "ж", "中", "文", "한", "하", "²", "٣", "🙂", "K", "Ᲊ"),
+    *("é", "e\u0301", "à", "ß", "İ", "Σ", "ς", "ж", "中", "文"),
+    *("한", "\u1112\u1161", "²", "٣", "🙂", "\u212a", "\u1c89"),
 ]
 
 tricky_texts = st.lists(st.sampled_from(_PIECES) | st.text(max_size=2), max_size=40).map("".join)
@@ -51,7 +52,7 @@ ODD_ROWS = [
 
 def documents(spark: SparkSession, rows: Iterable[tuple], clashing: str = "") -> DataFrame:
     """Rows of ``(doc_id, text)``, with a further column for each of the ``clashing`` names."""
-    return frame(spark, "doc_id long, text string", rows).select("*", *[F.lit("own").alias(n) for n in clashing.split()])
+    return frame(spark, "doc_id long, text string", rows).withColumns(dict.fromkeys(clashing.split(), F.lit("own")))
 
 
 def sample_rows(data_root: Path, table: str = "documents", scale: str = "sf0.01") -> list[dict]:

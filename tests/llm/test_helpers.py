@@ -41,6 +41,7 @@ def test_samples_are_bounded_distinct_and_independent_of_partitioning(spark):
 def test_the_rows_of_a_hot_group_stay_spread_over_tasks(spark):
     rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, -1, id) AS key")
     groups = rows.groupBy("key").agg(F.count("*").alias("members"))
-    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with temporary_settings(spark, unaided):
         tasks = Counter(join_groups(rows, groups, "key").select(F.spark_partition_id()).toArrow()[0].to_pylist())
     assert tasks.total() == 90_000 and max(tasks.values()) < 10_000

@@ -2,6 +2,10 @@ import random
 import re
 from collections import Counter
 
+import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from spreadscan.llm import queries
 from spreadscan.llm.quality import (
     BASE,
@@ -14,8 +18,9 @@ from spreadscan.llm.quality import (
     store_ledger,
     with_ledger,
 )
+from spreadscan.llm.quality_sql import QUALITY_LEDGER_SQL
 from tests.llm.support import ODD_ROWS, documents, prose, sample_rows
-from tests.support import assert_same_rows, rows_of
+from tests.support import arrow_table, assert_same_rows, rows_of
 
 BASE_COLUMNS = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -94,3 +99,15 @@ def test_the_query_rejects_labelled_junk_and_keeps_the_rest(spark, data_root):
     judged = [(verdicts[row["doc_id"]], row["quality"]) for row in sample_rows(data_root, "labels")]
     wrong = [row for row, quality in judged if not row["base_failed"] and row["kept"] != quality]
     assert len(wrong) <= 0.01 * len(judged)
+
+
+def test_the_query_equals_its_sql(spark, data_root, tmp_path):
+    sample = [(row["doc_id"], row["text"]) for row in sample_rows(data_root)]
+    table = arrow_table("doc_id long, text string", [*ODD_ROWS, *enumerate(JUNK.values()), *sample])
+    pq.write_table(table, tmp_path / "documents.parquet")
+    with duckdb.connect() as database:
+        database.register("documents", table)
+        expected = pa.table(database.sql(QUALITY_LEDGER_SQL))
+    result = queries.quality_ledger(spark, str(tmp_path))
+    assert result.columns == expected.column_names
+    assert_same_rows(result, expected)

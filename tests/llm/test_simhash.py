@@ -69,12 +69,14 @@ def test_tiles_connect_what_all_pairs_connect(spark, tile_size, lane_size, links
 @pytest.mark.parametrize("count", [0, 10**4, 10**6, 10**9, 10**11])
 def test_close_fingerprints_always_share_a_lane_and_lanes_stay_small(count):
     draw, masks = random.Random(count), lane_masks(count, 4)
-    assert all(any(not difference & mask for mask in masks) for difference in (flipped(draw, 0, 4) for _ in range(3000)))
+    differences = [flipped(draw, 0, 4) for _ in range(3000)]
+    assert all(any(not difference & mask for mask in masks) for difference in differences)
     assert len(masks) <= 35 and all(count >> mask.bit_count() <= 4 * 4096 for mask in masks)
 
 
 def test_tiles_whose_population_counts_are_too_far_apart_never_meet(spark):
-    tiles = frame(spark, "lane long, ones int, split long", [(0, 30, 0), (0, 30, 1), (0, 34, 0), (0, 35, 0), (1, 30, 0)])
+    names = [(0, 30, 0), (0, 30, 1), (0, 34, 0), (0, 35, 0), (1, 30, 0)]
+    tiles = frame(spark, "lane long, ones int, split long", names)
     pairs = tile_pairs(tiles.selectExpr("struct(*) AS tile"), 4).where("first != second")
     assert rows_of(pairs.selectExpr("first.ones AS a", "second.ones AS b")) == [(30, 30), (30, 34), (30, 34), (34, 35)]
 
