@@ -13,7 +13,7 @@ from spreadscan.functions.prices import finite_or_null, is_tradable, percent_abo
 from spreadscan.market import FALLBACK_USD_KRW, KRW, STANDARD_PAIRS, THRESHOLD_PCT, TOLERANCE_SECONDS, USDT
 from spreadscan.operators.blocks import BLOCK, in_own_block, with_blocks
 from spreadscan.operators.interval import interval_join
-from spreadscan.operators.nearest import is_crowded, nearest_across_sources, nearest_join
+from spreadscan.operators.nearest import is_crowded, nearest_across_sources, nearest_join, sampled_block, shows_crowd
 from spreadscan.session import run_together
 from spreadscan.workspace import materialize
 
@@ -51,20 +51,24 @@ def pairs_among(exchanges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     Each KRW exchange stands left of every USDT exchange (``cross_currency``) and of every KRW exchange
     that appeared after it (``domestic``). Exchanges in other currencies are not compared.
     """
-    quoted = exchanges.where(F.col("currency").isin(KRW, USDT))
-    lists = quoted.groupBy(*scope).agg(F.collect_list(F.struct("exchange", "currency", "first_seq")).alias("all"))
-    lefts = F.filter("all", lambda exchange: exchange["currency"] == KRW)
-    rights = F.filter("all", lambda other: (other["currency"] == USDT) | (other["first_seq"] > F.col("left.first_seq")))
-    return (
-        lists.withColumn("left", F.explode(lefts))
-        .withColumn("right", F.explode(rights))
-        .select(
-            *scope,
-            F.col("left.exchange").alias("exchange_left"),
-            F.col("right.exchange").alias("exchange_right"),
-            F.when(F.col("right.currency") == USDT, "cross_currency").otherwise("domestic").alias("pair_kind"),
-        )
-    )
+    lists = exchanges.groupBy(*scope).agg(F.collect_list(_quoted()).alias("all"))
+    return lists.select(*scope, F.inline(_pairs(F.col("all"))))
+
+
+def _quoted() -> Column:
+    return F.when(F.col("currency").isin(KRW, USDT), F.struct("exchange", "currency", "first_seq"))
+
+
+def _pairs(exchanges: Column) -> Column:
+    def led_by(left: Column) -> Column:
+        def pair(right: Column) -> Column:
+            kind = F.when(right.currency == USDT, "cross_currency").otherwise("domestic").alias("pair_kind")
+            return F.struct(left.exchange.alias("exchange_left"), right.exchange.alias("exchange_right"), kind)
+
+        rights = F.filter(exchanges, lambda other: (other.currency == USDT) | (other.first_seq > left.first_seq))
+        return F.transform(rights, pair)
+
+    return F.flatten(F.transform(F.filter(exchanges, lambda exchange: exchange.currency == KRW), led_by))
 
 
 def listed_if_few(pairs: Pairs) -> Pairs:
@@ -88,10 +92,13 @@ def nearest_matches(
     they are found in the ticks themselves.
     """
     key = [*scope, "symbol"]
-    pairs = exchange_pairs(ticks, scope) if pairs is None else pairs
-    listed, crowded = run_together(
-        ticks.sparkSession, lambda: listed_if_few(pairs), lambda: is_crowded(ticks, key, tolerance_seconds)
-    )
+    if pairs is None and not scope:
+        listed, crowded = _pairs_and_crowding(ticks, tolerance_seconds)
+    else:
+        pairs = exchange_pairs(ticks, scope) if pairs is None else pairs
+        listed, crowded = run_together(
+            ticks.sparkSession, lambda: listed_if_few(pairs), lambda: is_crowded(ticks, key, tolerance_seconds)
+        )
     vary_by_scope = bool(scope) and isinstance(pairs, DataFrame)
     if crowded or isinstance(listed, DataFrame) or not listed:
         left, right = _sides(ticks, pairs if vary_by_scope else listed, scope)
@@ -105,6 +112,24 @@ def nearest_matches(
     return matches if keep_unmatched else matches.where(F.col("price_right").isNotNull())
 
 
+def _pairs_and_crowding(ticks: DataFrame, tolerance_seconds: int) -> tuple[Pairs, bool]:
+    """The ``exchange_pairs``, listed if they are few, and whether the ticks are crowded, from a single scan."""
+    block = F.col("block")
+    cells = (
+        ticks.withColumn("block", sampled_block(ticks, ["symbol"], tolerance_seconds))
+        .groupBy("exchange", "currency", block)
+        .agg(F.min("seq").alias("seq"), F.count(block).alias("drawn"))
+    )
+    totals = cells.groupingSets([["exchange"], ["block"]], "exchange", "block").agg(
+        F.min_by("currency", "seq").alias("currency"), F.min("seq").alias("first_seq"), F.sum("drawn").alias("drawn")
+    )
+    pairs = F.slice(_pairs(F.collect_list(F.when(F.col("exchange").isNotNull(), _quoted()))), 1, _MAX_LISTED_PAIRS + 1)
+    drawn = F.when(block.isNotNull(), F.col("drawn"))
+    found, *counts = totals.agg(pairs, F.max(drawn), F.sum(drawn)).first()
+    listed = sorted(tuple(pair[:2]) for pair in found) if len(found) <= _MAX_LISTED_PAIRS else exchange_pairs(ticks)
+    return listed, shows_crowd(ticks, *counts)
+
+
 def interval_matches(
     ticks: DataFrame, pairs: Pairs, tolerance_seconds: int = TOLERANCE_SECONDS, scope: Sequence[str] = ()
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadscan.functions.columns import one_row_each
-from spreadscan.functions.time import MICROS
+from spreadscan.functions.time import MICROS, period_index
 from spreadscan.operators.blocks import BLOCK, in_own_block, with_blocks
 
 CROWDED_ROWS_SETTING = "spark.spreadscan.crowdedBlockRows"
@@ -103,15 +103,33 @@ def is_crowded(rows: DataFrame, on: Sequence[str], tolerance_seconds: int) -> bo
     That takes more rows than ``CROWDED_ROWS_SETTING``, and more than a tenth of an average task's.
     Where data is known to be dense, a setting of 0 saves the look.
     """
-    settings = rows.sparkSession.conf
-    limit = int(settings.get(CROWDED_ROWS_SETTING, str(_CROWDED_ROWS)))
-    if limit <= 0:
+    if _crowd_limit(rows) <= 0:
         return True
-    fraction = min(1.0, _SAMPLED_ROWS_PER_CROWD / limit)
-    sample = _without_nulls(rows, [*on, "timestamp"]).select(*on, "timestamp").sample(fraction, seed=1)
-    sizes = with_blocks(sample, "timestamp", _block_seconds(tolerance_seconds)).groupBy(*on, BLOCK).count()
-    largest, sampled = (size or 0 for size in sizes.agg(F.max("count"), F.sum("count")).first())
-    return largest > max(limit * fraction, 0.1 * sampled / int(settings.get("spark.sql.shuffle.partitions")))
+    sample = rows.select(sampled_block(rows, on, tolerance_seconds).alias("block")).where("block IS NOT NULL")
+    return shows_crowd(rows, *sample.groupBy("block").count().agg(F.max("count"), F.sum("count")).first())
+
+
+def sampled_block(rows: DataFrame, on: Sequence[str], tolerance_seconds: int) -> Column:
+    """A hash of key and time block on a random share of ``rows``, and null on the others.
+
+    Count these in a pass that is made anyway, and ``shows_crowd`` gives the answer of ``is_crowded``.
+    """
+    is_drawn = (F.rand(seed=1) < _sampled_share(rows)) & _has_no_null([*on, "timestamp"])
+    return F.when(is_drawn, F.xxhash64(*on, period_index("timestamp", _block_seconds(tolerance_seconds))))
+
+
+def shows_crowd(rows: DataFrame, largest: int | None, sampled: int | None) -> bool:
+    """Judge the count of the ``largest`` of the ``sampled_block`` values against that of all."""
+    limit, tasks = _crowd_limit(rows), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return limit <= 0 or (largest or 0) > max(limit * _sampled_share(rows), 0.1 * (sampled or 0) / tasks)
+
+
+def _crowd_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(_CROWDED_ROWS)))
+
+
+def _sampled_share(rows: DataFrame) -> float:
+    return min(1.0, _SAMPLED_ROWS_PER_CROWD / max(_crowd_limit(rows), 1))
 
 
 def _block_seconds(tolerance_seconds: int) -> int:
@@ -123,7 +141,11 @@ def _block_seconds(tolerance_seconds: int) -> int:
 
 def _without_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Unlike ``dropna``, this condition is pushed down to the scan."""
-    return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
+    return rows.where(_has_no_null(columns))
+
+
+def _has_no_null(columns: Sequence[str]) -> Column:
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
 def _merge(
