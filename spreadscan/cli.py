@@ -207,8 +207,7 @@ def _analyze(spark, args):
         lines = read_capture_files(spark, args.input, per_file=not args.per_folder)
     else:
         lines = read_table(spark, args.data, "capture_lines")
-    usd_krw = args.fixed_rate or current_rate(read_table(spark, args.data, "rate_responses"))
-    analysis = captures.analyze_captures(lines, usd_krw, args.output, args.tolerance, args.threshold)
+    analysis = captures.analyze_captures(lines, _usd_krw(spark, args), args.output, args.tolerance, args.threshold)
     for name, report in analysis.reports.items():
         print(f"\n{name}")
         _print(report.orderBy(report.columns[:3]))

@@ -74,7 +74,8 @@ def price_discovery_shares(
         .otherwise("no_variation")
     )
     figures = {"observations": observations, **{name: own[name] for name in _SHARES}, "reason": reason}
-    return markets.withColumn("venues", venues).join(best, "symbol", "left").withColumns(figures).drop("venues", "model")
+    with_models = markets.withColumn("venues", venues).join(best, "symbol", "left")
+    return with_models.withColumns(figures).drop("venues", "model")
 
 
 def _fitted(

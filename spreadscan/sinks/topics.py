@@ -17,7 +17,8 @@ from spreadscan.workspace import Folder
 PARTITIONS = 3
 
 _RECORD = (
-    "record_id bigint, partition_no int, offset_no bigint, appended_at timestamp, record_key binary, record_value binary"
+    "record_id bigint, partition_no int, offset_no bigint, appended_at timestamp, "
+    "record_key binary, record_value binary"
 )
 _STORED = f"{_RECORD}, publisher string, {BATCH_ID} bigint, topic string"
 _RECORD_COLUMNS = ("record_id", "topic", "partition_no", "offset_no", "appended_at", "record_key", "record_value")

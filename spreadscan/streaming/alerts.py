@@ -92,7 +92,8 @@ def start_opportunity_sessions(
 
     def write(stretch: Stretch) -> None:
         spark = stretch.rows.sparkSession
-        sessions = materialize(_sessions(stretch.rows, still_open.read(spark, stretch.number), quiet_seconds), "sessions")
+        carried = still_open.read(spark, stretch.number)
+        sessions = materialize(_sessions(stretch.rows, carried, quiet_seconds), "sessions")
         is_final = F.unix_micros("ended_at") < stretch.end - quiet_seconds * MICROS
         run_together(
             spark,

@@ -131,7 +131,8 @@ def _matcher(
     stage.require_unchanged(tolerance_seconds=tolerance_seconds)
 
     def match(stretch: Stretch) -> None:
-        matches = find_matches(stretch.rows.distinct() if may_repeat else stretch.rows, STANDARD_PAIRS, tolerance_seconds)
+        ticks = stretch.rows.distinct() if may_repeat else stretch.rows
+        matches = find_matches(ticks, STANDARD_PAIRS, tolerance_seconds)
         write(matches.where(stretch.covers("timestamp_left")), stretch.number)
 
     return Settler(stage, schemas.TICKS, "timestamp", match, tolerance_seconds, tolerance_seconds, feed="exchange")

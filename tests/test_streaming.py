@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spreadscan.analytics.topics import refusal_answers
+from spreadscan.plans import named_queries
 from spreadscan.plans.steps import market_codes
 from spreadscan.plans.streams import stream_feeds_to_relay
 from spreadscan.sinks.catalog import OPPORTUNITIES
@@ -36,7 +37,7 @@ from spreadscan.streaming import (
     relay,
     spreads,
 )
-from spreadscan.streaming.runtime import BACKLOG, StreamJob, StreamSettings
+from spreadscan.streaming.runtime import BACKLOG, Memory, StreamJob, StreamSettings
 from spreadscan.streaming.settling import late_counts
 from spreadscan.workspace import Folder
 from tests.support import assert_same_rows, at, data_files, frame, rows_of, run_sql, tick, ticker_frame, write_table
@@ -217,6 +218,25 @@ def test_a_backlog_comes_in_several_ordered_batches_however_its_files_were_writt
     assert len(sizes) >= 3 and max(sizes) <= len(expected) / 2
 
 
+@pytest.mark.parametrize(
+    "name, table",
+    [
+        ("stream_alerts", "stored_opportunities"),
+        pytest.param("stream_price_changes", "ticks", marks=pytest.mark.thorough),
+        *[
+            pytest.param(f"stream_{name}", "feed_frames", marks=pytest.mark.thorough)
+            for name in ("ingest", "ingest_binance", "ingest_upbit", "ingest_bithumb", "feeds_to_gold")
+        ],
+    ],
+)
+def test_queries_that_need_order_cut_unordered_files_into_batches(spark, awkward_data, monkeypatch, name, table):
+    size, remember, batches = Folder(spark, f"{awkward_data}/{table}.parquet").total_bytes(), Memory.write, []
+    monkeypatch.setattr("spreadscan.sources.tables._limit", lambda *_: size // 5)
+    monkeypatch.setattr(Memory, "write", lambda *arguments: batches.append(remember(*arguments)))
+    assert_same_rows(named_queries()[name](spark, str(awkward_data)), run_sql(name, awkward_data))
+    assert len(batches) >= 3
+
+
 def batch_sizes(site, spec) -> list[int]:
     batches = site.spark.read.parquet(spec.at(site.spark, site.output).folder.path).groupBy("batch_id").count()
     return [size for _, size in rows_of(batches)]
@@ -313,7 +333,8 @@ def test_frames_from_time_zero_and_before_pass_both_chains(site, tmp_path):
 def test_the_collection_chain_delivers_each_published_record_with_its_envelope(spark, awkward_data):
     found = stream_feeds_to_relay(spark, str(awkward_data)).toArrow()
     ticks = ["topic", "exchange", "symbol", "price", "currency", "timestamp"]
-    assert_same_rows(found.select(["record_id", *ticks]), run_sql("stream_ingest", awkward_data).select(["seq", *ticks]))
+    expected = run_sql("stream_ingest", awkward_data)
+    assert_same_rows(found.select(["record_id", *ticks]), expected.select(["seq", *ticks]))
     received = dict(rows_of(read_table(spark, str(awkward_data), "feed_frames"), "seq", "received_at"))
     for row in found.to_pylist():
         assert (row["appended_at"], row["partition_key"]) == (received[row["record_id"]], row["symbol"])
