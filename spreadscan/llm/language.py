@@ -39,6 +39,7 @@ SAMPLE_BYTES = 8 << 20
 
 _FEATURE_BITS = 13
 _FEATURES = 1 << _FEATURE_BITS
+_BYTES_AT_ONCE = 2 * SLICE_BYTES
 _GOLDEN_RATIO_BITS = np.uint32(0x9E3779B1)
 _LETTERS_ONLY = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else 0x20 for byte in range(256))
 
@@ -99,7 +100,7 @@ def fit_language_model(
         for language in side
     ]
     quotas = F.broadcast(spark.createDataFrame(sides, "machine int, lang string, sign int, quota int"))
-    examples = sample.join(quotas, "lang").where("rank <= quota")
+    examples = sample.join(quotas, "lang").where("rank <= quota").repartitionById(max(len(contests), 1), "machine")
     machines = examples.groupBy("machine").applyInArrow(_train_machine, "machine int, weights array<float>").toArrow()
     weights = np.zeros((len(contests), _FEATURES + 1), np.float32)
     for machine, row in zip(machines["machine"].to_pylist(), machines["weights"]):
@@ -111,7 +112,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``family``, ``lang_pred`` and a ``score`` from 0 to 1, from the text alone, in one scan.
 
     A text without a letter, null included, gets ``und`` and 0, as does every text if the model has learned
-    nothing. Ties go to the first language by name. Repeated rows stay, and like-named columns are replaced.
+    nothing. Long texts count whole, and ties go to the first language by name. Repeated rows stay, like-named
+    columns are replaced, and an empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = "family string, lang_pred string, score double"
@@ -121,15 +123,16 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def _features(texts: pa.Array) -> np.ndarray:
     """Square roots of the shares of hashed byte pairs and triples, which make a unit vector, and a constant."""
     spaced = Ragged.from_arrow(pc.binary_join_element_wise("", pc.utf8_lower(texts.cast(pa.string())), "", "  "))
-    letters = np.frombuffer(spaced.values.tobytes().translate(_LETTERS_ONLY) + b"  ", np.uint8).astype(np.uint32)
-    pairs = letters[:-2] << 8 | letters[1:-1]
-    row_starts = spaced.owners * (_FEATURES + 1)
-    blank = np.flatnonzero(pairs == 0x2020)
+    letters = np.frombuffer(spaced.values.tobytes().translate(_LETTERS_ONLY) + b"  ", np.uint8)
     counts = np.zeros((len(texts), _FEATURES + 1), np.float32)
-    for grams in (pairs, pairs << 8 | letters[2:]):
-        columns = grams * _GOLDEN_RATIO_BITS >> (32 - _FEATURE_BITS)
-        columns[blank] = _FEATURES
-        counts += np.bincount(row_starts + columns, minlength=counts.size).reshape(counts.shape)
+    for start in range(0, len(spaced.values), _BYTES_AT_ONCE):
+        block = letters[start : start + _BYTES_AT_ONCE + 2].astype(np.uint32)
+        pairs = Ragged(block[:-2] << 8 | block[1:-1], np.clip(spaced.offsets - start, 0, len(block) - 2))
+        row_starts, blank = pairs.owners * (_FEATURES + 1), np.flatnonzero(pairs.values == 0x2020)
+        for grams in (pairs.values, pairs.values << 8 | block[2:]):
+            columns = grams * _GOLDEN_RATIO_BITS >> (32 - _FEATURE_BITS)
+            columns[blank] = _FEATURES
+            counts += np.bincount(row_starts + columns, minlength=counts.size).reshape(counts.shape)
     counts[:, -1] = np.maximum(counts[:, :-1].sum(1), 1)
     return np.sqrt(counts / counts[:, -1:])
 
