@@ -32,7 +32,10 @@ _PASSAGES_AT_ONCE = 256
 
 @dataclass(frozen=True)
 class Passages:
-    """Texts as lines of hashed terms. Passage ``i`` is lines ``i`` and ``i + 1``; an empty line ends each text."""
+    """Texts as lines of hashed terms. Passage ``i`` is lines ``i`` and ``i + 1``; an empty line ends each text.
+
+    A term counts once per line, so that a word which is repeated over and over can't drown out the others.
+    """
 
     lines: Ragged
 
@@ -41,6 +44,8 @@ class Passages:
         offsets = running_total(-(-words.lengths // stride) + 1)
         lines = np.full((offsets[-1], stride), _NO_TERM, np.int32)
         lines.ravel()[ranges(offsets[:-1] * stride, words.lengths)] = buckets(words.values, _TERM_BITS)
+        lines.sort()
+        lines[:, 1:][lines[:, 1:] == lines[:, :-1]] = _NO_TERM
         return cls(Ragged(lines, offsets))
 
     @property

@@ -81,9 +81,10 @@ def test_the_answer_decides_a_loose_match_and_a_long_excerpt_needs_none(spark):
 
 
 def test_odd_rows_on_both_sides(spark):
-    item, nameless = prose(1000, 30), prose(1001, 30)
+    item, nameless = prose(1000, 30), prose(1001, 6)
     benchmark = frame(spark, ITEMS, [(1, item), (1, item), (2, None), (3, ""), (4, "ba ko"), (None, nameless)])
     leaking = [(7, item), (None, inside(5, nameless)), (40, f"{prose(40, 200_000)} {item}")] * 2
+    leaking.append((41, f"{'spam ' * 50}{nameless}{' spam' * 50}"))
     docs = documents(spark, ODD_ROWS + leaking, "identity summary")
     assert_same_rows(drop_contaminated(docs, benchmark), [(*row, "own", "own") for row in ODD_ROWS])
     expected = [(*row, row in leaking, int(row in leaking)) for row in ODD_ROWS + leaking]
