@@ -20,7 +20,9 @@ def stream_files(spark: SparkSession, path: str, schema: str, batch_bytes: int |
 
     By default that is sized for the cluster. A larger file is a micro-batch of its own.
     """
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", _limit(spark, batch_bytes)).parquet(path)
+    # By default Spark ignores a file that lands with a time over a week behind the newest one.
+    options = {"maxBytesPerTrigger": _limit(spark, batch_bytes), "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None) -> DataFrame:

@@ -237,6 +237,15 @@ def test_queries_that_need_order_cut_unordered_files_into_batches(spark, awkward
     assert len(batches) >= 3
 
 
+def test_a_file_that_lands_with_an_old_time_is_still_read(site):
+    for seq in range(2):
+        site.land("ticks", [tick(seq, "upbit", 1.0 + seq, 0)])
+        if seq:
+            os.utime(max(site.landing.glob("*/*.parquet")), (1, 1))
+        ingest.start_price_changes(site.follow("ticks"), site.output, LIVE).finish()
+    assert rows_of(site.read(ingest.PRICE_CHANGES), "seq") == [(0,), (1,)]
+
+
 def batch_sizes(site, spec) -> list[int]:
     batches = site.spark.read.parquet(spec.at(site.spark, site.output).folder.path).groupBy("batch_id").count()
     return [size for _, size in rows_of(batches)]
