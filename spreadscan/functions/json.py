@@ -17,7 +17,7 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # What the text of an object, array, number or boolean can start with. An infinite number is quoted.
 _NON_STRING_STARTS = '{[-0123456789tf"'
 # Drawn anew by every process, so that no input can imitate the mark.
-_END_KEY = f"end_{secrets.token_hex(12)}"
+_END_KEY = f"end_{secrets.token_hex(8)}"
 _END_MARK = f'{{"{_END_KEY}":true}}'
 
 
