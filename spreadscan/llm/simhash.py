@@ -33,6 +33,7 @@ TILE_SIZE = 1024
 # In a lane of this size, comparing a fingerprint costs about as much as shuffling it.
 LANE_SIZE = 4096
 LINKS_PER_GROUP = 250_000
+_HELD_LINKS = 1 << 20
 _SHINGLES_AT_ONCE = 1 << 15
 
 
@@ -56,7 +57,8 @@ def near_duplicate_groups(
     """Each row's ``doc_id``, ``fingerprint`` and ``component_id``: the smallest id that its links reach.
 
     Fingerprints link if they differ in at most ``max_distance`` bits. Null and empty texts link with each
-    other. Repeated rows stay, null ids link like any other but name no component, and other columns are ignored.
+    other, and long ones count whole. Repeated rows stay, null ids link like any other but name no component,
+    other columns are ignored, and an empty table stays empty.
     """
     members = _members(docs, shingle_words, max_distance)
     return members.select("identity.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"))
@@ -84,25 +86,24 @@ def close_links(
 ) -> DataFrame:
     """Links ``(a, b)`` that connect exactly what all close pairs of the distinct ``fingerprints`` connect.
 
-    A pair of tiles gives a spanning forest of its close pairs, so dense groups are never listed in full.
+    Each task keeps only a spanning forest of its close pairs, so dense groups are never listed in full.
     """
     tiles = materialize(_tiles(fingerprints, max_distance, tile_size, lane_size), "tiles")
 
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
             for left, right in zip(batch["left"], batch["right"]):
                 left, right = (tile.values.to_numpy().view(np.uint64) for tile in (left, right))
                 close = np.flatnonzero(np.bitwise_count(left[:, None] ^ right) <= max_distance)
-                a, b = left[close // len(right)].view(np.int64), right[close % len(right)].view(np.int64)
-                if (a != b).any():
-                    yield spanning_forest(a, b)
+                if len(close):
+                    yield np.stack([left[close // len(right)], right[close % len(right)]]).view(np.int64)
 
     pairs = (
         tile_pairs(tiles, max_distance)
         .join(tiles.toDF("first", "left"), "first")
         .join(tiles.toDF("second", "right").hint("merge"), "second")
     )
-    return map_batches(pairs.select("left", "right"), compared, "a long, b long")
+    return map_batches(pairs.select("left", "right"), lambda batches: _thinned(compared(batches)), "a long, b long")
 
 
 def tile_pairs(tiles: DataFrame, max_distance: int) -> DataFrame:
@@ -156,6 +157,21 @@ def link_components(links: DataFrame, links_per_group: int = LINKS_PER_GROUP) ->
     return connected_components(links.groupBy(group).applyInArrow(flattened, links.schema), "a", "b")
 
 
+def _thinned(found: Iterator[np.ndarray]) -> Iterator[dict[str, np.ndarray]]:
+    """Reduce links to a forest whenever many have gathered, and pass that on only if it stays large."""
+    held, size = [], 0
+    for links in found:
+        held.append(links)
+        if (size := size + links.shape[1]) > _HELD_LINKS:
+            forest = spanning_forest(*np.hstack(held))
+            held, size = [np.stack(list(forest.values()))], len(forest["a"])
+            if 2 * size > _HELD_LINKS:
+                yield forest
+                held, size = [], 0
+    if held:
+        yield spanning_forest(*np.hstack(held))
+
+
 def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's ``identity`` and ``fingerprint``, and the identity of its group's ``keeper``."""
     fingerprinted = with_fingerprint(docs.select(identity().alias("identity"), "text"), shingle_words)

@@ -66,6 +66,14 @@ def test_tiles_connect_what_all_pairs_connect(spark, tile_size, lane_size, links
     assert_same_rows(found, [(signed(value), min(map(signed, group))) for value, group in linked.items()])
 
 
+def test_a_dense_group_gives_few_links(spark):
+    centre = 0x0F0F_3333_5555_00FF
+    values = [centre ^ sum(1 << bit for bit in bits) for bits in combinations(range(64), 2)]
+    links = close_links(frame(spark, "fingerprint long", [(signed(value),) for value in values]))
+    assert links.count() < 10 * len(values)
+    assert link_components(links).groupBy("component").count().first()["count"] == len(values)
+
+
 @pytest.mark.parametrize("count", [0, 10**4, 10**6, 10**9, 10**11])
 def test_close_fingerprints_always_share_a_lane_and_lanes_stay_small(count):
     draw, masks = random.Random(count), lane_masks(count, 4)
