@@ -78,7 +78,9 @@ def with_ledger(docs: DataFrame) -> DataFrame:
     Words are parted by ASCII white space, and lines, which need a word, by line feeds. ``n_repeat_words``
     counts the words inside five-word windows that the text has more than once, ``n_doubled_words`` those
     equal to the word before, and ``n_dup_lines`` the lines equal to an earlier one. A null or empty text
-    measures zero everywhere and fails ``too_few_words`` alone. Repeated rows stay; like-named columns are replaced.
+    measures zero everywhere and fails ``too_few_words`` alone; one of any length is measured whole. A value
+    exactly on a rule's limit passes. Repeated rows stay, like-named columns are replaced, and an empty table
+    stays empty.
     """
     schema = ", ".join(f"{name} long" for name in MEASUREMENTS)
     bits = sum(F.expr(RULES[name]).cast("long") * bit for name, bit in RULE_BITS.items())
@@ -180,13 +182,15 @@ def _in_repeated_window(words: np.ndarray, owners: np.ndarray) -> np.ndarray:
     hashes = owners[:count].astype(np.uint64)
     for shift in range(WINDOW_WORDS):
         hashes = mixed(hashes) + words[shift : shift + count].astype(np.uint64)
-    kinds = pa.array(hashes).dictionary_encode().indices.to_numpy()
-    suspects = np.flatnonzero((np.bincount(kinds)[kinds] > 1) & (owners[:count] == owners[WINDOW_WORDS - 1 :]))
-
-    places = suspects[:, None] + np.arange(WINDOW_WORDS)
-    windows = np.column_stack([owners[suspects], words[places]]).astype(np.int32)
-    spelled = Ragged(windows.ravel(), np.arange(len(windows) + 1) * windows.shape[1]).to_arrow()
-    kinds = spelled.dictionary_encode().indices.to_numpy()
-    covered = np.zeros(len(words), bool)
-    covered[places[np.bincount(kinds)[kinds] > 1]] = True
+    ordered = np.sort(hashes)
+    is_repeated = pc.is_in(hashes, pa.array(ordered[1:][ordered[1:] == ordered[:-1]])).to_numpy(zero_copy_only=False)
+    suspects = np.flatnonzero(is_repeated & (owners[:count] == owners[WINDOW_WORDS - 1 :]))
+
+    # Two suspects keep the same number only while they agree in text and in every word so far.
+    kinds = owners[suspects]
+    for shift in range(WINDOW_WORDS):
+        kinds = np.unique(kinds << 32 | words[suspects + shift], return_inverse=True)[1]
+    confirmed, covered = suspects[np.bincount(kinds)[kinds] > 1], np.zeros(len(words), bool)
+    for shift in range(WINDOW_WORDS):
+        covered[confirmed + shift] = True
     return covered
