@@ -36,7 +36,8 @@ def encode_documents(
     """Add ``token_ids``, packed as little-endian 32-bit integers, ``n_tokens`` and ``n_shared_chunks``.
 
     ``round_trip`` also adds the text ``decoded`` from those ids. Null and empty texts have no tokens and
-    decode to the empty text. Repeated rows stay, and like-named columns are replaced.
+    decode to the empty text; long ones are never truncated. Repeated rows stay, like-named columns are
+    replaced, and an empty table stays empty.
 
     No text is shuffled. The most repeated chunks, up to ``shared_bytes``, are broadcast with their ids. Tasks
     encode the others, each distinct one once per slice. That limit changes the work, never the ids.

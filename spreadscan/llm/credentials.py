@@ -75,7 +75,8 @@ def find_secrets(docs: DataFrame, reach: int = REACH, output: str = "spans") ->
     """Add the array ``output`` of ``(kind, start, end)``, ordered by start and then as in ``KINDS``.
 
     Places count code points and ends are exclusive. Parts are linked across at most ``reach`` characters.
-    Null and empty texts get an empty array, repeated rows one each, and a like-named column is replaced.
+    Texts of any length are searched whole, and null and empty ones get an empty array. Ids play no part, so
+    they may be null or repeated. A like-named column is replaced, and an empty table stays empty.
 
     ``docs`` is scanned twice, so that only the few documents with weak parts are stored and shuffled.
     """
@@ -83,7 +84,10 @@ def find_secrets(docs: DataFrame, reach: int = REACH, output: str = "spans") ->
 
 
 def redact_secrets(docs: DataFrame, reach: int = REACH, placeholder: str = PLACEHOLDER) -> DataFrame:
-    """Put ``placeholder`` in the place of each stretch that ``find_secrets`` reports. All else stays as it is."""
+    """Put ``placeholder`` in the place of each stretch that ``find_secrets`` reports; overlapping spans are one.
+
+    All rows stay, and so do null texts and every other column.
+    """
 
     @F.arrow_udf("string")
     def redacted(texts: pa.Array, spans: pa.Array) -> pa.Array:

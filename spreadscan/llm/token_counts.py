@@ -51,8 +51,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``n_bytes`` and ``n_tokens``, as the ``tokenizers`` library counts without adding special tokens.
 
     The file must hold a lower-casing byte-level BPE with word ends. A special token's string inside a text
-    counts as one token. Null, empty and blank texts have none. This is one scan and no shuffle; repeated
-    rows are counted each, and columns with the two names are replaced.
+    counts as one token. Null, empty and blank texts have none, and long ones are never truncated. Repeated
+    rows stay, like-named columns are replaced, and an empty table stays empty. This is one scan and no shuffle.
     """
     definition = read_definition(tokenizer_path)
     _check_compilable(json.loads(definition))

@@ -56,8 +56,8 @@ def score_toxicity(
 
     ``labels`` has ``doc_id`` and ``toxic``; nulls in it are ignored, and an id is toxic if any of its rows
     says so. Scores are shifted so that ``cutoff`` falls on each language's threshold. Null and empty texts
-    are scored as texts without words. Repeated rows stay, other columns are ignored, and without any
-    labels every text gets a low score from the untrained network.
+    are scored as texts without words, and long ones to their end. Repeated rows and null ids stay, other
+    columns are ignored, and an empty table stays empty. Without any labels, every text gets a low score.
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.max(F.col("toxic") != 0).alias("toxic"))
     set_aside = F.pmod(F.hash("doc_id"), F.lit(_CALIBRATION_EVERY)) == 0

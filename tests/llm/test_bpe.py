@@ -30,7 +30,7 @@ def packed(text):
     return np.array(library_ids(BYTE_BPE, text), "<u4").tobytes()
 
 
-@settings(max_examples=500, deadline=None)
+@settings(max_examples=500)
 @given(st.lists(tricky_texts, max_size=6))
 def test_remembered_words_give_the_librarys_ids(texts):
     assert listed(load_byte_bpe(DEFINITION).encode(ragged(texts))) == [library_ids(BYTE_BPE, text) for text in texts]
@@ -42,7 +42,7 @@ def test_a_full_memo_changes_nothing():
         assert listed(tokenizer.encode(ragged([text]))) == [library_ids(BYTE_BPE, text)]
 
 
-@settings(max_examples=1000, deadline=None)
+@settings(max_examples=1000)
 @given(st.lists(tricky_texts, min_size=1, max_size=4), st.sampled_from([1, 2, 5, 20]))
 def test_repaired_joins_give_the_ids_of_the_whole_text(texts, chunk_bytes):
     tokenizer, whole = load_byte_bpe(DEFINITION), ragged(texts)
@@ -51,7 +51,7 @@ def test_repaired_joins_give_the_ids_of_the_whole_text(texts, chunk_bytes):
     assert listed(ids) == [library_ids(BYTE_BPE, text) for text in texts]
 
 
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=300)
 @given(st.lists(st.integers(0, 300) | st.integers(50_200, 50_300), max_size=12))
 def test_any_ids_decode_as_in_the_library(ids):
     decoded = load_byte_bpe(DEFINITION).decode(Ragged(np.array(ids, "<u4"), np.array([0, len(ids)])))

@@ -19,7 +19,7 @@ def assert_counts_as_the_library(texts, chunk_bytes=127, counter=None):
     assert dict(zip(texts, counts.tolist())) == {text: len(library_ids(WORD_BPE, text)) for text in texts}
 
 
-@settings(max_examples=600, deadline=None)
+@settings(max_examples=600)
 @given(st.lists(tricky_texts, min_size=1, max_size=6), st.sampled_from([2, 7, 31]))
 def test_composed_chunks_count_as_the_library_does(texts, chunk_bytes):
     assert_counts_as_the_library(texts, chunk_bytes)

@@ -22,7 +22,7 @@ def stream(text, end=END):
     return np.array([*library_ids(BYTE_BPE, text), end], "<u4")
 
 
-@settings(max_examples=500, deadline=None)
+@settings(max_examples=500)
 @given(st.lists(st.tuples(st.lists(st.integers(0, 3), max_size=4), st.integers(1, 12)), max_size=12), st.data())
 def test_any_stretch_of_a_grammar_decodes_exactly(runs, data):
     ids = np.array([value * 30_000 for pattern, times in runs for value in pattern * times], "<u4")
