@@ -61,6 +61,7 @@ def with_computed(
     def computed(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for part in slices(arrays, scale):
             yield record_batch(compute(part), fields).to_struct_array()
+        _release_memory()
 
     # Catalyst would evaluate a deterministic function again for every filter on its result.
     function = F.arrow_udf(computed, struct).asNondeterministic()
@@ -82,7 +83,12 @@ def map_batches(
     """``mapInArrow`` for a function that yields plain columns."""
     supply_library(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return rows.mapInArrow(lambda batches: (record_batch(made, fields) for made in transform(batches)), schema)
+
+    def transformed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (record_batch(made, fields) for made in transform(batches))
+        _release_memory()
+
+    return rows.mapInArrow(transformed, schema)
 
 
 def record_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
@@ -117,6 +123,13 @@ def supply_library(spark: SparkSession) -> None:
     _supplied_contexts.add(context)
 
 
+def _release_memory() -> None:
+    """Hand back what a task has freed. Its worker lives on, and would otherwise stay at its largest size."""
+    # The system pool is the C heap, which numpy and the tokenizers use.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
     for entry in folder.iterdir():
         if entry.is_dir():
