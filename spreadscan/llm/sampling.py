@@ -14,18 +14,19 @@ def class_sample(rows: DataFrame, label: str, value: str, max_rows: int, max_byt
 
     Values are taken in the order of their hashes, so the sample does not depend on partitioning. With
     ``max_bytes``, a label's values also end before they exceed that size, and none may take over a tenth of
-    it. Rows are thinned before they are shuffled, so no task meets much more than one label's sample.
+    it. Rows are thinned before they are shuffled, so no task meets much more than one label's sample. The
+    thinning goes by a label's distinct values, so copies of one value take nothing from the others.
     """
-    rows = rows.where(F.col(label).isNotNull()).select(label, value)
-    counts = rows.groupBy(label).count().limit(MAX_CLASSES + 1).toArrow()
+    size = F.octet_length(F.col(value).cast("string"))
+    rows = rows.select(label, value).dropna()
+    rows = rows if max_bytes is None else rows.where(size <= max_bytes // 10)
+    counts = rows.groupBy(label).agg(F.approx_count_distinct(value).alias("count")).limit(MAX_CLASSES + 1).toArrow()
     if len(counts) > MAX_CLASSES:
         raise ValueError(f"{label} has more than {MAX_CLASSES} values")
-    size = F.octet_length(F.col(value).cast("string"))
     thinned = (
         rows.join(F.broadcast(rows.sparkSession.createDataFrame(counts)), label)
         .withColumn("draw", F.pmod(F.xxhash64(value), F.lit(_DRAWS)) / _DRAWS)
         .where(F.col("draw") * F.col("count") < _OVERDRAW * max_rows)
-        .where(size.isNotNull() if max_bytes is None else size <= max_bytes // 10)
         .distinct()
     )
     so_far = Window.partitionBy(label).orderBy("draw", value).rowsBetween(Window.unboundedPreceding, 0)

@@ -34,10 +34,16 @@ def test_samples_are_bounded_distinct_and_independent_of_partitioning(spark):
     sample = rows_of(class_sample(rows, "label", "text", 100))
     assert sample == rows_of(class_sample(rows.repartition(3), "label", "text", 100))
     assert len({row[:2] for row in sample}) == len(sample)
-    assert [70 <= count <= 100 for count in Counter(label for label, *_ in sample).values()] == [True, True]
+    assert Counter(label for label, *_ in sample) == {0: 100, 1: 100}
     assert sum(len(text) for _, text, _ in rows_of(class_sample(rows, "label", "text", 100, 60))) in range(100, 121)
 
 
+def test_copies_of_one_text_do_not_crowd_the_others_out_of_a_sample(spark):
+    rows = spark.range(200_000).selectExpr("'rare' AS label", "if(id < 300, string(id), 'copy') AS text")
+    assert class_sample(rows, "label", "text", 100).count() == 100
+    assert class_sample(rows, "label", "text", 1000).count() == 301
+
+
 def test_the_rows_of_a_hot_group_stay_spread_over_tasks(spark):
     rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, -1, id) AS key")
     groups = rows.groupBy("key").agg(F.count("*").alias("members"))
