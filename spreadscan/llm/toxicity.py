@@ -1,8 +1,8 @@
 """Score texts for toxicity with a convolutional classifier whose threshold is calibrated for each language.
 
 The network is fitted on a bounded sample of labelled texts and scores the corpus in one scan. The
-thresholds come from all labelled rows that were set aside for them. A text's language is read from its
-function words, so a score depends on nothing but the text.
+thresholds come from all labelled texts that were set aside for them. Copies of a text count once in both.
+A text's language is read from its function words, so a score depends on nothing but the text.
 """
 
 import math
@@ -62,8 +62,10 @@ def score_toxicity(
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.max(F.col("toxic") != 0).alias("toxic"))
     set_aside = F.pmod(F.hash("doc_id"), F.lit(_CALIBRATION_EVERY)) == 0
     network = fit_network(docs, known.where(~set_aside), sample_docs, sample_bytes)
-    scored = materialize(with_logit(docs, network).select("doc_id", "language", "logit"), "logits")
-    thresholds = calibrate(scored.join(known.where(set_aside), "doc_id"), cutoff)
+    logits = with_logit(docs, network).select("doc_id", F.xxhash64("text").alias("hash"), "language", "logit")
+    scored = materialize(logits, "logits")
+    texts = scored.join(known.where(set_aside), "doc_id").groupBy("hash", "language", "toxic")
+    thresholds = calibrate(texts.agg(F.max("logit").alias("logit")), cutoff)
     score = calibrated_score(thresholds, cutoff)
     return scored.select("doc_id", "language", score.alias("score"), (score >= cutoff).cast("int").alias("predicted"))
 
@@ -71,9 +73,14 @@ def score_toxicity(
 def fit_network(
     docs: DataFrame, known: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_bytes: int = SAMPLE_BYTES
 ) -> TextCnn:
-    """Train on at most ``sample_docs`` distinct whole texts and ``sample_bytes`` bytes of each class."""
-    chosen = F.broadcast(class_sample(known, "toxic", "doc_id", sample_docs))
-    texts = materialize(docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id"), "texts")
+    """Train on at most ``sample_docs`` distinct whole texts and ``sample_bytes`` bytes of each class.
+
+    Texts are chosen by their hashes, so copies count once and only the chosen ones are shuffled.
+    """
+    hashed = docs.select("doc_id", whole_text().alias("text"), F.xxhash64("text").alias("hash"))
+    labelled = materialize(hashed.join(known, "doc_id").select("toxic", "hash"), "labelled")
+    chosen = F.broadcast(class_sample(labelled, "toxic", "hash", sample_docs))
+    texts = materialize(hashed.join(chosen, "hash").select("toxic", "text").distinct(), "texts")
     sample = class_sample(texts, "toxic", "text", sample_docs, sample_bytes).toArrow()
     sample = sample.sort_by([("toxic", "ascending"), ("rank", "ascending")])
     parts = [embedding_rows(Words.of(part)) for part in chain([pa.array([], "string")], slices(sample["text"].chunks))]

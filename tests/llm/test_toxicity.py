@@ -86,6 +86,14 @@ def test_odd_rows_and_odd_labels(spark):
     assert [verdicts[n] for n in (1, 2, *range(200, 220))] == [0, 0, *[0, 1] * 10]
 
 
+def test_a_flood_of_one_toxic_text_does_not_hide_the_other_insults(spark):
+    rows = [(n, with_phrase(n, "zork" * (n % 2)) if n < 220 else "you blarg") for n in range(20_000)]
+    labels = [(n, n % 2 if n < 200 else 1) for n, _ in rows if n not in range(200, 220)]
+    scored = score_toxicity(documents(spark, rows), frame(spark, LABELS, labels), sample_docs=100)
+    unlabelled = scored.where("doc_id BETWEEN 200 AND 219")
+    assert rows_of(unlabelled, "doc_id", "predicted") == [(n, n % 2) for n in range(200, 220)]
+
+
 def test_empty_tables(spark):
     assert score_toxicity(documents(spark, []), frame(spark, LABELS, [(1, 1)])).collect() == []
     assert set(rows_of(score_toxicity(documents(spark, ODD_ROWS), frame(spark, LABELS, [])), "predicted")) == {(0,)}
