@@ -123,13 +123,21 @@ class LatentIndex:
         places = (starts - passages.lines.offsets[texts]) * BENCHMARK_STRIDE
         return cls(weights, columns, term_vectors, np.ascontiguousarray(targets.T), texts, places)
 
-    def search(self, words: Ragged, min_cosine: float) -> Iterator[tuple[int, int, int, float]]:
-        """Every text, word place of a passage, benchmark passage and cosine of at least ``min_cosine``."""
+    def search(self, words: Ragged, min_cosine: float, also: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+        """Every text, word place of a passage, benchmark passage and cosine of at least ``min_cosine``.
+
+        Each column of ``also`` is a text, place and benchmark passage that is listed whatever its cosine.
+        """
         passages = Passages.of(words, TEXT_STRIDE)
         owners = passages.lines.owners
+        numbers = np.searchsorted(passages.starts, passages.lines.offsets[also[0]] + also[1] // TEXT_STRIDE)
+        wanted, done = np.sort(numbers * self.targets.shape[1] + also[2]), 0
         for starts, folded in _fold(passages, self.weights, self.columns, self.term_vectors):
             cosines = (folded @ self.targets).ravel()
-            hits = np.flatnonzero(cosines >= min_cosine)
+            chosen = cosines >= min_cosine
+            first, stop = np.searchsorted(wanted, [done, done + len(cosines)])
+            chosen[wanted[first:stop] - done] = True
+            hits, done = np.flatnonzero(chosen), done + len(cosines)
             rows, targets = np.divmod(hits, self.targets.shape[1])
             texts = owners[starts[rows]]
             places = (starts[rows] - passages.lines.offsets[texts]) * TEXT_STRIDE

@@ -80,6 +80,20 @@ def test_the_answer_decides_a_loose_match_and_a_long_excerpt_needs_none(spark):
     assert rows_of(judged, "doc_id", "item_id", "answer_found") == [(1, 7, True), (4, 7, False)]
 
 
+@pytest.mark.parametrize("copies", [0, 3000])
+def test_thirteen_words_of_a_long_item_leak_however_often_it_is_copied(spark, copies):
+    items = [(n, prose(1000 + n, 150)) for n in range(20)]
+
+    def excerpt(n, length):
+        return inside(n, " ".join(items[n % 20][1].split()[n : n + length]))
+
+    rows = [(n, excerpt(n, 13)) for n in range(138)] + [(200 + n, excerpt(n, 12)) for n in range(100)]
+    rows += [(1000 + n, items[0][1]) for n in range(copies)]
+    leaks = find_leaks(documents(spark, rows), frame(spark, ITEMS, items))
+    expected = [(n, n % 20) for n in range(138)] + [(1000 + n, 0) for n in range(copies)]
+    assert rows_of(leaks.select("identity.doc_id", "item_id")) == expected
+
+
 def test_odd_rows_on_both_sides(spark):
     item, nameless = prose(1000, 30), prose(1001, 6)
     benchmark = frame(spark, ITEMS, [(1, item), (1, item), (2, None), (3, ""), (4, "ba ko"), (None, nameless)])
