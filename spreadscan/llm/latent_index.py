@@ -123,6 +123,9 @@ class LatentIndex:
         places = (starts - passages.lines.offsets[texts]) * BENCHMARK_STRIDE
         return cls(weights, columns, term_vectors, np.ascontiguousarray(targets.T), texts, places)
 
+    def rarest_first(self, words: np.ndarray) -> np.ndarray:
+        return words[np.argsort(-self.weights[buckets(words, _TERM_BITS)], kind="stable")]
+
     def search(self, words: Ragged, min_cosine: float, also: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
         """Every text, word place of a passage, benchmark passage and cosine of at least ``min_cosine``.
 

@@ -16,6 +16,9 @@ Hits = tuple[np.ndarray, np.ndarray]
 
 _BUCKET_BITS = 17
 _WORDS_AT_ONCE = 1 << 16
+_PAIRS_AT_ONCE = 4096
+_ROW_BITS = 64
+_WITNESSES = 4
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -50,6 +53,91 @@ class RunIndex:
             yield first + places[equal], self.targets[entries[equal]]
 
 
+@dataclass(frozen=True)
+class Subsequences:
+    """Passages of at most 64 words as rows of 16-bit terms. Words that share a term can only lengthen a match."""
+
+    terms: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, passages: list[np.ndarray]) -> "Subsequences":
+        terms = np.zeros((len(passages), _ROW_BITS), np.uint16)
+        for row, passage in zip(terms, passages):
+            row[: len(passage)] = buckets(passage, 16)
+        return cls(terms, np.array([len(passage) for passage in passages]))
+
+    def bounds(self, words: np.ndarray, starts: np.ndarray, stops: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """At least the longest common subsequence of each target and its ``words[start:stop]`` (Hyyrö, 2004)."""
+        starts = np.maximum(starts, 0)
+        sizes, common = np.minimum(stops, len(words)) - starts, np.zeros(len(starts), np.int64)
+        longest_first = np.argsort(-sizes)
+        for first in range(0, len(starts), _PAIRS_AT_ONCE):
+            some = longest_first[first : first + _PAIRS_AT_ONCE]
+            terms, places, rows = self.terms[targets[some]], starts[some], np.full(len(some), ~np.uint64(0))
+            for step, active in enumerate(np.searchsorted(-sizes[some], -np.arange(sizes[some[0]])).tolist()):
+                equal = terms[:active] == buckets(words[places[:active] + step], 16).astype(np.uint16)[:, None]
+                row = rows[:active]
+                matched = row & np.packbits(equal, bitorder="little").view("<u8")
+                rows[:active] = row + matched | row - matched
+            common[some] = np.bitwise_count(~rows << (_ROW_BITS - self.lengths[targets[some]]).astype(np.uint64))
+        return common
+
+
+@dataclass(frozen=True)
+class OrderIndex:
+    """Finds a place in every stretch of ``spans`` words that has ``needed`` words of a passage in order.
+
+    Such a stretch lacks at most ``length - needed`` of the passage's words. Of any choice of that many and
+    ``witnesses`` more, it must have ``witnesses``. Choosing the rarest words only saves time.
+    """
+
+    passages: Subsequences
+    rare_words: RunIndex
+    needed: np.ndarray
+    witnesses: np.ndarray
+    spans: np.ndarray
+
+    @classmethod
+    def of(
+        cls, passages: Subsequences, rarest_first: list[np.ndarray], needed: np.ndarray, spans: np.ndarray
+    ) -> "OrderIndex":
+        witnesses = np.minimum(needed, _WITNESSES)
+        counts = np.where(needed <= passages.lengths, passages.lengths - needed + witnesses, 0)
+        rare = [(n, (word,)) for n, words in enumerate(rarest_first) for word in set(words[: counts[n]].tolist())]
+        return cls(passages, RunIndex.of(rare, 1), needed, witnesses, spans)
+
+    def find(self, words: np.ndarray) -> Iterator[Hits]:
+        # Hits of different targets are set further apart than any span.
+        apart = len(words) + int(self.spans.max())
+        for places, targets in self.rare_words.find(words, overlap=int(self.spans.max())):
+            keys = np.sort(targets * apart + places)
+            targets = keys // apart
+            padded = np.append(keys, [len(self.spans) * apart] * _WITNESSES)
+            slack = self.spans[targets] - (padded[np.arange(len(keys)) + self.witnesses[targets] - 1] - keys + 1)
+            close = np.flatnonzero(slack >= 0)
+            places, targets = keys[close] % apart, targets[close]
+            common = self.passages.bounds(words, places - slack[close], places + self.spans[targets], targets)
+            enough = common >= self.needed[targets]
+            yield places[enough], targets[enough]
+
+
+@dataclass(frozen=True)
+class AnswerIndex:
+    """Finds the ``openings`` of answers that have ``needed`` words of their passage in order within ``reaches``."""
+
+    passages: Subsequences
+    openings: RunIndex
+    needed: np.ndarray
+    reaches: np.ndarray
+
+    def find(self, words: np.ndarray) -> Iterator[Hits]:
+        for places, targets in self.openings.find(words):
+            reach = self.reaches[targets]
+            enough = self.passages.bounds(words, places - reach, places + reach, targets) >= self.needed[targets]
+            yield places[enough], targets[enough]
+
+
 def _run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     hashes = words[: max(len(words) - length + 1, 0)].copy()
     for shift in range(1, length):

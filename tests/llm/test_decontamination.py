@@ -94,6 +94,34 @@ def test_thirteen_words_of_a_long_item_leak_however_often_it_is_copied(spark, co
     assert rows_of(leaks.select("identity.doc_id", "item_id")) == expected
 
 
+def test_items_with_their_rare_words_replaced_are_found_as_by_checking_every_passage(spark):
+    draw = random.Random(0)
+
+    def common(count):
+        return [f"common{draw.randrange(150)}" for _ in range(count)]
+
+    items, rows = [], []
+    for n in range(40):
+        words = common(draw.choice([6, 15, 40, 64, 100]))
+        words = [f"rare{n}x{at}" if at % 3 == 1 and len(words) > 6 else word for at, word in enumerate(words)]
+        answer = common(n % 5)
+        items.append((n, " ".join(words), " ".join(answer)))
+        plain = [word.replace("rare", "other") for word in words]
+        loose = [[word if draw.random() < kept else "gap" for word in plain] + answer for kept in (0.55, 0.65, 0.75)]
+        for kind, planted in enumerate([plain, *loose]):
+            rows.append((100 * kind + n, " ".join(common(n % 3 * 25) + planted + common(n % 4 * 15))))
+    docs, benchmark = documents(spark, rows), frame(spark, f"{ITEMS}, answer string", items)
+
+    def leaks(settings):
+        found = find_leaks(docs, benchmark, settings)
+        return rows_of(found.select("identity.doc_id", "item_id", "lcs_share", "answer_found"))
+
+    found = leaks(Settings())
+    assert [row[:2] for row in found if row[0] < 100] == [(n, n) for n in range(40)]
+    assert any(share < 0.5 and answer_found for *_, share, answer_found in found)
+    assert found == leaks(Settings(min_cosine=-np.inf))
+
+
 def test_odd_rows_on_both_sides(spark):
     item, nameless = prose(1000, 30), prose(1001, 6)
     benchmark = frame(spark, ITEMS, [(1, item), (1, item), (2, None), (3, ""), (4, "ba ko"), (None, nameless)])
