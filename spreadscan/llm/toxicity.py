@@ -1,7 +1,7 @@
 """Score texts for toxicity with a convolutional classifier whose threshold is calibrated for each language.
 
 The network is fitted on a bounded sample of labelled texts and scores the corpus in one scan. The
-thresholds come from all labelled texts that were set aside for them. Copies of a text count once in both.
+thresholds come from all labelled texts outside that sample. Copies of a text count once in both.
 A text's language is read from its function words, so a score depends on nothing but the text.
 """
 
@@ -60,20 +60,23 @@ def score_toxicity(
     columns are ignored, and an empty table stays empty. Without any labels, every text gets a low score.
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.max(F.col("toxic") != 0).alias("toxic"))
+    # Some ids are never trained on, so that even a small corpus leaves texts to calibrate with.
     set_aside = F.pmod(F.hash("doc_id"), F.lit(_CALIBRATION_EVERY)) == 0
-    network = fit_network(docs, known.where(~set_aside), sample_docs, sample_bytes)
-    logits = with_logit(docs, network).select("doc_id", F.xxhash64("text").alias("hash"), "language", "logit")
+    sample = training_sample(docs, known.where(~set_aside), sample_docs, sample_bytes)
+    text_hash = F.xxhash64(whole_text()).alias("hash")
+    logits = with_logit(docs, fit_network(sample)).select("doc_id", text_hash, "language", "logit")
     scored = materialize(logits, "logits")
-    texts = scored.join(known.where(set_aside), "doc_id").groupBy("hash", "language", "toxic")
+    unseen = scored.join(F.broadcast(sample.select(text_hash)), "hash", "left_anti")
+    texts = unseen.join(known, "doc_id").groupBy("hash", "language", "toxic")
     thresholds = calibrate(texts.agg(F.max("logit").alias("logit")), cutoff)
     score = calibrated_score(thresholds, cutoff)
     return scored.select("doc_id", "language", score.alias("score"), (score >= cutoff).cast("int").alias("predicted"))
 
 
-def fit_network(
+def training_sample(
     docs: DataFrame, known: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_bytes: int = SAMPLE_BYTES
-) -> TextCnn:
-    """Train on at most ``sample_docs`` distinct whole texts and ``sample_bytes`` bytes of each class.
+) -> DataFrame:
+    """At most ``sample_docs`` distinct whole texts and ``sample_bytes`` bytes of each class.
 
     Texts are chosen by their hashes, so copies count once and only the chosen ones are shuffled.
     """
@@ -81,8 +84,12 @@ def fit_network(
     labelled = materialize(hashed.join(known, "doc_id").select("toxic", "hash"), "labelled")
     chosen = F.broadcast(class_sample(labelled, "toxic", "hash", sample_docs))
     texts = materialize(hashed.join(chosen, "hash").select("toxic", "text").distinct(), "texts")
-    sample = class_sample(texts, "toxic", "text", sample_docs, sample_bytes).toArrow()
-    sample = sample.sort_by([("toxic", "ascending"), ("rank", "ascending")])
+    return materialize(class_sample(texts, "toxic", "text", sample_docs, sample_bytes), "sample")
+
+
+def fit_network(texts: DataFrame) -> TextCnn:
+    """Train on the rows of a ``training_sample``."""
+    sample = texts.toArrow().sort_by([("toxic", "ascending"), ("rank", "ascending")])
     parts = [embedding_rows(Words.of(part)) for part in chain([pa.array([], "string")], slices(sample["text"].chunks))]
     lengths = np.concatenate([part.lengths for part in parts])
     examples = Ragged(np.concatenate([part.values for part in parts]), running_total(lengths))

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from spreadscan.llm import queries
+from spreadscan.llm import queries, toxicity
 from spreadscan.llm.text_cnn import TextCnn, embedding_rows
 from spreadscan.llm.toxicity import CUTOFF, calibrate, calibrated_score, score_toxicity
 from spreadscan.llm.words import Words
@@ -94,6 +94,20 @@ def test_a_flood_of_one_toxic_text_does_not_hide_the_other_insults(spark):
     assert rows_of(unlabelled, "doc_id", "predicted") == [(n, n % 2) for n in range(200, 220)]
 
 
+def test_every_labelled_text_outside_the_training_sample_calibrates_once(spark, monkeypatch):
+    counts = []
+
+    def counting(labelled, cutoff):
+        counts.extend(rows_of(labelled.groupBy("toxic").count()))
+        return calibrate(labelled, cutoff)
+
+    monkeypatch.setattr(toxicity, "calibrate", counting)
+    # Each made-up text stands under two ids.
+    rows = [(n, with_phrase(n % 400, "zork" * (n % 2))) for n in range(800)]
+    score_toxicity(documents(spark, rows), frame(spark, LABELS, [(n, n % 2) for n, _ in rows]), sample_docs=30)
+    assert counts == [(False, 170), (True, 170)]
+
+
 def test_empty_tables(spark):
     assert score_toxicity(documents(spark, []), frame(spark, LABELS, [(1, 1)])).collect() == []
     assert set(rows_of(score_toxicity(documents(spark, ODD_ROWS), frame(spark, LABELS, [])), "predicted")) == {(0,)}
