@@ -1,7 +1,7 @@
 """Find secrets, and link the parts of credentials that only mean something together.
 
 A strong match, such as an assigned password, is always reported. A weak one, such as a user name, a
-database address or a random-looking string, is reported only if a complementary part stands close by
+database address or a random-looking string, is reported only if a complementary part stands anywhere
 in the same scope: a secret for an identifier or an endpoint, and either of those for a secret.
 """
 
@@ -12,14 +12,13 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadscan.llm.batches import unused_name, whole_text, with_computed
 from spreadscan.workspace import materialize
 
 SECRET, IDENTIFIER, ENDPOINT = "secret", "identifier", "endpoint"
-REACH = 200
 PLACEHOLDER = "[SECRET]"
 
 
@@ -71,10 +70,11 @@ _SCOPE_BREAK = re.compile(r"\n[ \t]*(?:(?:\[[\w .-]+\]|---)[ \t]*)?\r?(?=\n)")
 _PART = "struct<start int, kind_order int, end int, role string, scope int, strong boolean>"
 
 
-def find_secrets(docs: DataFrame, reach: int = REACH, output: str = "spans") -> DataFrame:
+def find_secrets(docs: DataFrame, reach: int | None = None, output: str = "spans") -> DataFrame:
     """Add the array ``output`` of ``(kind, start, end)``, ordered by start and then as in ``KINDS``.
 
-    Places count code points and ends are exclusive. Parts are linked across at most ``reach`` characters.
+    Places count code points and ends are exclusive. Parts are linked over their whole scope, however long,
+    unless a ``reach`` is given: then they are linked across at most that many characters.
     Texts of any length are searched whole, and null and empty ones get an empty array. Ids play no part, so
     they may be null or repeated. A like-named column is replaced, and an empty table stays empty.
 
@@ -83,7 +83,7 @@ def find_secrets(docs: DataFrame, reach: int = REACH, output: str = "spans") ->
     return DataFrame.union(*_in_two_parts(docs, reach, output, is_settled=lambda part: part.strong))
 
 
-def redact_secrets(docs: DataFrame, reach: int = REACH, placeholder: str = PLACEHOLDER) -> DataFrame:
+def redact_secrets(docs: DataFrame, reach: int | None = None, placeholder: str = PLACEHOLDER) -> DataFrame:
     """Put ``placeholder`` in the place of each stretch that ``find_secrets`` reports; overlapping spans are one.
 
     All rows stay, and so do null texts and every other column.
@@ -100,7 +100,7 @@ def redact_secrets(docs: DataFrame, reach: int = REACH, placeholder: str = PLACE
 
 
 def _in_two_parts(
-    docs: DataFrame, reach: int, output: str, is_settled: Callable[[Column], Column]
+    docs: DataFrame, reach: int | None, output: str, is_settled: Callable[[Column], Column]
 ) -> tuple[DataFrame, ...]:
     """With their spans: the rows whose parts are all settled, straight from the scan, and the others, once linked."""
     parts, row = unused_name(docs, f"{output}_parts"), unused_name(docs, f"{output}_row")
@@ -108,7 +108,8 @@ def _in_two_parts(
     settled, others = scanned.where(F.forall(parts, is_settled)), scanned.where(~F.forall(parts, is_settled))
     stored = materialize(others.withColumn(row, F.monotonically_increasing_id()), "doubtful")
 
-    linked = _confirmed_parts(stored.select(F.col(row).alias("row"), F.explode(parts).alias("part")), reach)
+    found = stored.select(F.col(row).alias("row"), F.explode(parts).alias("part"))
+    linked = _confirmed_in_scope(found) if reach is None else _confirmed_in_reach(found, reach)
     per_row = linked.groupBy(F.col("row").alias(row)).agg(F.collect_list("part").alias(parts))
     decided = stored.drop(parts).join(per_row, row, "left").drop(row)
 
@@ -119,7 +120,15 @@ def _in_two_parts(
     return tuple(rows.withColumn(output, spans).drop(parts) for rows in (settled, decided))
 
 
-def _confirmed_parts(parts: DataFrame, reach: int) -> DataFrame:
+def _confirmed_in_scope(parts: DataFrame) -> DataFrame:
+    """The strong parts, and the weak ones whose scope has both a secret and an identifier or endpoint."""
+    part, scope = F.col("part"), Window.partitionBy("row", "scope")
+    is_complete = F.bool_or(part.role == SECRET).over(scope) & F.bool_or(part.role != SECRET).over(scope)
+    judged = parts.withColumn("scope", part.scope).withColumn("complete", is_complete)
+    return judged.where(part.strong | F.col("complete")).select("row", "part")
+
+
+def _confirmed_in_reach(parts: DataFrame, reach: int) -> DataFrame:
     """The strong parts, and the weak ones within ``reach`` of a complement.
 
     This interval join goes by cells of the text. A cell has room for only so many parts, so the work stays

@@ -20,7 +20,7 @@ REPORTED = {
     "see https://www.example.test/page, pin: 1234": [],
     f"{ACCESS} {OPAQUE}": [("access", ACCESS), ("opaque", OPAQUE)],
     f"{OPAQUE}{' ' * 200}{ACCESS}": [("opaque", OPAQUE), ("access", ACCESS)],
-    f"{OPAQUE}{' ' * 201}{ACCESS}": [("access", ACCESS)],
+    f"{OPAQUE}{' ' * 201}{ACCESS}": [("opaque", OPAQUE), ("access", ACCESS)],
     f"{ACCESS}\n\n{OPAQUE}": [("access", ACCESS)],
     "[one]\nuser=ann\n[two]\npwd=1234\n": [],
     "🙂 user=ann\r\npwd=1234": [("account", "ann"), ("passcode", "1234")],
@@ -63,6 +63,19 @@ def test_weak_parts_count_only_beside_a_complement_in_their_scope(spark):
     assert {text: [(kind, text[start:end]) for kind, start, end in spans] for text, spans in found.items()} == REPORTED
 
 
+def test_a_weak_secret_is_redacted_however_long_its_section_is(spark):
+    filler = "retries=3\n" * 500
+    text = f"[one]\n{ACCESS}\n{filler}{OPAQUE}\n{filler}pwd=wxyz\n[two]\npwd=5678\n"
+    cleaned = f"[one]\n[SECRET]\n{filler}[SECRET]\n{filler}pwd=[SECRET]\n[two]\npwd=5678\n"
+    assert rows_of(redact_secrets(documents(spark, [(1, text)]))) == [(1, cleaned)]
+
+
+def test_a_given_reach_holds_to_the_character(spark):
+    near, far = (f"{OPAQUE}{' ' * gap}{ACCESS}" for gap in (200, 201))
+    found = spans_by_text(documents(spark, [(1, near), (2, far)]), reach=200)
+    assert [[kind for kind, *_ in found[text]] for text in (near, far)] == [["opaque", "access"], ["access"]]
+
+
 def test_strong_spans_equal_the_plain_patterns(spark):
     draw = random.Random(0)
     pieces = ["token", "PassWd", "apiKey", "ſecret", "=", ": ", '"', " ", "é", "abc", "AKIA", "A1" * 4, HEX[:12]]
