@@ -33,11 +33,12 @@ class Detector:
     min_length: int = 1
     needs: tuple[str, ...] = ()
 
-    def spans(self, text: str) -> Iterator[tuple[int, int]]:
+    def spans(self, text: str) -> Iterator[tuple[int, int, int]]:
+        """The start and end of each value, and the start of its whole match."""
         for match in re.finditer(self.pattern, text, re.ASCII):
             value = match[match.re.groups]
             if len(value) >= self.min_length and all(re.search(need, value) for need in self.needs):
-                yield match.span(match.re.groups)
+                yield *match.span(match.re.groups), match.start()
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
@@ -67,12 +68,16 @@ STRONG_KINDS = tuple(detector.kind for detector in DETECTORS if detector.strong)
 
 # A scope ends at a blank line, a ``[section]`` line or a ``---`` line.
 _SCOPE_BREAK = re.compile(r"\n[ \t]*(?:(?:\[[\w .-]+\]|---)[ \t]*)?\r?(?=\n)")
-_PART = "struct<start int, kind_order int, end int, role string, scope int, strong boolean>"
+_PART = "struct<start int, kind_order int, end int, role string, scope int, strong boolean, match_start int>"
 
 
-def find_secrets(docs: DataFrame, reach: int | None = None, output: str = "spans") -> DataFrame:
+def find_secrets(
+    docs: DataFrame, reach: int | None = None, output: str = "spans", whole_matches: bool = False
+) -> DataFrame:
     """Add the array ``output`` of ``(kind, start, end)``, ordered by start and then as in ``KINDS``.
 
+    A span is the value alone. With ``whole_matches``, a strong span is all that its pattern matched, so that
+    an assignment begins at its name.
     Places count code points and ends are exclusive. Parts are linked over their whole scope, however long,
     unless a ``reach`` is given: then they are linked across at most that many characters.
     Texts of any length are searched whole, and null and empty ones get an empty array. Ids play no part, so
@@ -80,7 +85,7 @@ def find_secrets(docs: DataFrame, reach: int | None = None, output: str = "spans
 
     ``docs`` is scanned twice, so that only the few documents with weak parts are stored and shuffled.
     """
-    return DataFrame.union(*_in_two_parts(docs, reach, output, is_settled=lambda part: part.strong))
+    return DataFrame.union(*_in_two_parts(docs, reach, output, lambda part: part.strong, whole_matches))
 
 
 def redact_secrets(docs: DataFrame, reach: int | None = None, placeholder: str = PLACEHOLDER) -> DataFrame:
@@ -100,7 +105,7 @@ def redact_secrets(docs: DataFrame, reach: int | None = None, placeholder: str =
 
 
 def _in_two_parts(
-    docs: DataFrame, reach: int | None, output: str, is_settled: Callable[[Column], Column]
+    docs: DataFrame, reach: int | None, output: str, is_settled: Callable[[Column], Column], whole_matches: bool = False
 ) -> tuple[DataFrame, ...]:
     """With their spans: the rows whose parts are all settled, straight from the scan, and the others, once linked."""
     parts, row = unused_name(docs, f"{output}_parts"), unused_name(docs, f"{output}_row")
@@ -113,10 +118,14 @@ def _in_two_parts(
     per_row = linked.groupBy(F.col("row").alias(row)).agg(F.collect_list("part").alias(parts))
     decided = stored.drop(parts).join(per_row, row, "left").drop(row)
 
+    def placed(part: Column) -> Column:
+        start = F.when(part.strong, part.match_start).otherwise(part.start) if whole_matches else part.start
+        return F.struct(start.alias("start"), part.kind_order, part.end)
+
     def reported(part: Column) -> Column:
         return F.struct(F.lit(list(KINDS))[part.kind_order].alias("kind"), part.start, part.end)
 
-    spans = F.transform(F.sort_array(F.coalesce(parts, F.array())), reported)
+    spans = F.transform(F.sort_array(F.transform(F.coalesce(parts, F.array()), placed)), reported)
     return tuple(rows.withColumn(output, spans).drop(parts) for rows in (settled, decided))
 
 
@@ -165,11 +174,11 @@ def _parts_of(text: str, detectors: list[Detector]) -> Iterator[tuple]:
     breaks = [match.end() for match in _SCOPE_BREAK.finditer(text)]
     claimed = bytearray(len(text))
     for detector in detectors:
-        for start, end in detector.spans(text):
+        for start, end, match_start in detector.spans(text):
             if detector.strong or not claimed[start]:
                 claimed[start:end] = b"\1" * (end - start)
                 scope = bisect_right(breaks, start)
-                yield start, KINDS.index(detector.kind), end, detector.role, scope, detector.strong
+                yield start, KINDS.index(detector.kind), end, detector.role, scope, detector.strong, match_start
 
 
 def _between(text: str, spans: list[dict]) -> Iterator[str]:

@@ -4,10 +4,12 @@ import hashlib
 import random
 import re
 
+import pyarrow.parquet as pq
+
 from spreadscan.llm import queries
 from spreadscan.llm.credentials import STRONG_KINDS, find_secrets, redact_secrets
 from tests.llm.support import ODD_ROWS, documents, sample_rows
-from tests.support import assert_same_rows, rows_of
+from tests.support import arrow_table, assert_same_rows, rows_of
 
 ACCESS = "AKIA" + "MADEUP0123456789"
 OPAQUE = "made/Up+0" * 4 + "zzzz"
@@ -40,11 +42,11 @@ REPORTED = {
 }
 
 
-def strong_spans(text):
+def strong_spans(text, whole_matches=False):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [(f"(?ai){assign}", 2, 6), ("AKIA[A-Z0-9]+", 0, 20), ("[0-9a-f]+", 0, 24)]
     found = [
-        (match.start(group), order, match.end(group))
+        (match.start(0 if whole_matches else group), order, match.end(group))
         for order, (pattern, group, least) in enumerate(rules)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -114,7 +116,7 @@ def test_redaction_replaces_overlapping_spans_once_and_leaves_the_rest(spark):
 
 def test_the_query_digests_the_strong_spans(spark, data_root):
     def expected(row):
-        spans = strong_spans(row["text"])
+        spans = strong_spans(row["text"], whole_matches=True)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in STRONG_KINDS]
         return row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest()
@@ -122,3 +124,22 @@ def test_the_query_digests_the_strong_spans(spark, data_root):
     result = queries.secret_spans(spark, str(data_root / "sf0.01")).toArrow()
     assert_same_rows(result.drop_columns("spans"), map(expected, sample_rows(data_root)))
     assert any(spans for (spans,) in rows_of(result, "spans"))
+
+
+def test_the_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    cases = [
+        ('🙂 Token = "madeup"', 1, 0, 0, "assign:2:17", ""),
+        (f"api_key={ACCESS}", 1, 1, 0, "assign:0:28,access:8:28", ""),
+        (f"{HEX}apikey:{HEX}", 1, 0, 2, "hex:0:33,assign:32:71,hex:39:71", ""),
+        ("my_password=madeup user=ann", 1, 0, 0, "assign:3:18", ",account:24:27"),
+        ("secret=short", 0, 0, 0, "", ""),
+        ("token=token :madeup", 0, 0, 0, "", ""),
+        (None, 0, 0, 0, "", ""),
+    ]
+    rows = [(n, text) for n, (text, *_) in enumerate(cases)]
+    pq.write_table(arrow_table("doc_id long, text string", rows), tmp_path / "documents.parquet")
+    expected = [
+        (n, *counts, hashlib.sha256(strong.encode()).hexdigest(), strong + weak)
+        for n, (_, *counts, strong, weak) in enumerate(cases)
+    ]
+    assert rows_of(queries.secret_spans(spark, str(tmp_path))) == expected
