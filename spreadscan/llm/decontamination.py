@@ -19,7 +19,6 @@ from spreadscan.llm.batches import SLICE_BYTES, SLICE_ROWS, map_batches, slice_b
 from spreadscan.llm.latent_index import BENCHMARK_STRIDE, TEXT_STRIDE, LatentIndex, inverse_frequencies
 from spreadscan.llm.overlap_index import AnswerIndex, OrderIndex, RunIndex, Subsequences
 from spreadscan.llm.ragged import Ragged, ranges, running_total
-from spreadscan.llm.sampling import class_sample
 from spreadscan.llm.tables import identity
 from spreadscan.llm.words import Words
 from spreadscan.operators.ordered import total, with_preceding
@@ -38,8 +37,8 @@ _HASH_RANGE_BITS = 8
 class Settings:
     """How to search, and what counts as a leak.
 
-    The latent space has ``rank`` dimensions and is fitted on the benchmark and at most ``sample_docs`` texts
-    and ``sample_bytes`` of the corpus. A benchmark is searched for in blocks of ``block_bytes``.
+    The latent space has ``rank`` dimensions and is fitted on every passage of the benchmark and of the corpus.
+    A benchmark is searched for in blocks of ``block_bytes``.
 
     The latent search proposes passages with a cosine of ``min_cosine``, and the exact one all others that may
     leak. Whatever its cosine, a passage is a leak if it has ``copied_words`` of the item in a row,
@@ -48,8 +47,6 @@ class Settings:
     """
 
     rank: int = 192
-    sample_docs: int = 256
-    sample_bytes: int = 1 << 20
     block_bytes: int = 512 << 10
     min_cosine: float = 0.25
     copied_words: int = 13
@@ -64,19 +61,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Setti
 
     ``benchmark`` has ``item_id``, ``text`` and perhaps ``answer``; where there is none, an item's last three
     words stand for it. Case and punctuation don't matter. Null and empty texts match nothing on either side.
-    Term frequencies and the search cover every passage of ``docs``, and no text of it is shuffled.
+    Term frequencies, the latent space and the search cover every passage of ``docs``, and no text of it is shuffled.
     """
     items = _in_blocks(benchmark, settings.block_bytes)
     weights = inverse_frequencies(docs)
-    texts = docs.select(F.lit(0).alias("all"), "text")
-    background = materialize(class_sample(texts, "all", "text", settings.sample_docs, settings.sample_bytes), "sample")
     found = [no_rows(docs.sparkSession, _LEAKS)]
     for (number,) in sorted(items.select("block").distinct().collect()):
         block = items.where(F.col("block") == number)
         table = block.toArrow().sort_by("place").combine_chunks()
         words, answers = (Words.of(table[name].chunk(0)).by_text for name in ("text", "answer"))
         if len(words.values):
-            index = LatentIndex.fit(block, words, background, weights, settings.rank)
+            index = LatentIndex.fit(block, words, docs, weights, settings.rank)
             found.append(_search(docs, _Block(index, table["item_id"].to_pylist(), words, answers, settings)))
     return reduce(DataFrame.union, found)
 

@@ -1,7 +1,7 @@
 """Latent semantic retrieval: which passages of a text resemble a passage of a benchmark?
 
-Passages are bags of hashed words with TF-IDF weights. A randomised SVD of the benchmark's passages and a
-sample of the corpus's gives a space of few dimensions. Every passage of every text is then folded into
+Passages are bags of hashed words with TF-IDF weights. A randomised SVD of all passages of the benchmark
+and of the corpus gives a space of few dimensions. Every passage of every text is then folded into
 that space and compared with the benchmark by cosine (Berry, Drmač and Jessup, 1999).
 """
 
@@ -11,11 +11,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spreadscan.llm.batches import scan_texts, slices, whole_text
 from spreadscan.llm.ragged import Ragged, ranges, running_total
-from spreadscan.llm.svd import randomized_svd, sum_over_tasks
+from spreadscan.llm.svd import gram_times, randomized_svd, single_pass_svd, sum_over_tasks
 from spreadscan.llm.words import Words, buckets
 from spreadscan.workspace import materialize
 
@@ -28,6 +27,7 @@ _NO_TERM = 1 << _TERM_BITS
 _COMMON_TERMS = 1024
 _MAX_COLUMNS = 32_768
 _PASSAGES_AT_ONCE = 256
+_SUMMED_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -90,31 +90,28 @@ class LatentIndex:
     target_places: np.ndarray
 
     @classmethod
-    def fit(
-        cls, benchmark: DataFrame, words: Ragged, background: DataFrame, weights: np.ndarray, rank: int
-    ) -> "LatentIndex":
-        """Index the texts of ``benchmark``, whose ``words`` are given. ``background`` texts weigh as much in all.
+    def fit(cls, benchmark: DataFrame, words: Ragged, docs: DataFrame, weights: np.ndarray, rank: int) -> "LatentIndex":
+        """Index the texts of ``benchmark``, whose ``words`` are given. All ``docs`` together weigh as much at most.
 
         The space is over the benchmark's terms and the corpus's commonest; other terms only lengthen a passage.
+        The fit starts from the benchmark's own vectors, so that one scan of ``docs`` is enough.
         """
         passages = Passages.of(words, BENCHMARK_STRIDE)
         starts = passages.starts
         known = np.union1d(passages.lines.values, np.argsort(weights, kind="stable")[:_COMMON_TERMS])[:-1]
         columns = np.zeros(_NO_TERM + 1, np.uint16)
         columns[known] = 1 + np.arange(len(known)) % _MAX_COLUMNS
-
-        own, other = (
-            _unit_rows(texts, stride, weights, columns).withColumn("own", F.lit(texts is benchmark))
-            for texts, stride in ((benchmark, BENCHMARK_STRIDE), (background, TEXT_STRIDE))
-        )
-        rows = materialize(own.union(other), "passages")
-        scale = F.when(F.col("own"), 1.0).otherwise(min(len(starts) / max(rows.count() - len(starts), 1), 1) ** 0.5)
-        matrix = rows.select("columns", F.transform("weights", lambda weight: weight * scale).alias("weights"))
-        _, vectors = randomized_svd(matrix, int(columns.max()) + 1, rank)
-        vectors[0] = 0
-
-        column_weights = np.zeros(len(vectors), np.float32)
+        column_weights = np.zeros(int(columns.max()) + 1, np.float32)
         np.maximum.at(column_weights, columns[known], weights[known])
+
+        own = materialize(_unit_rows(benchmark, BENCHMARK_STRIDE, weights, columns), "passages")
+
+        def multiply(basis: np.ndarray) -> np.ndarray:
+            sums, count = _sums_by_term(docs, weights, columns, np.ascontiguousarray(basis * column_weights[:, None]))
+            return gram_times(own, basis) + min(len(starts) / max(count, 1), 1) * column_weights[:, None] * sums
+
+        _, guess = randomized_svd(own, len(column_weights), min(rank, len(starts)))
+        _, vectors = single_pass_svd(multiply, guess, rank)
         term_vectors = np.ascontiguousarray(vectors * column_weights[:, None])
         folded = np.vstack([part for _, part in _fold(passages, weights, columns, term_vectors)])
         # Scaled so that a passage scores 1 against itself, however much of it the space has lost.
@@ -161,13 +158,74 @@ def _fold(
     starts = passages.starts
     for first in range(0, len(starts), _PASSAGES_AT_ONCE):
         some = starts[first : first + _PASSAGES_AT_ONCE]
-        lines = columns.take(passages.lines.values[some[0] : some[-1] + 2].T)
-        sums = term_vectors.take(lines[0], axis=0)
-        for place in lines[1:]:
-            sums += term_vectors.take(place, axis=0)
+        sums = _line_sums(columns.take(passages.lines.values[some[0] : some[-1] + 2]), term_vectors)
         yield some, (sums[some - some[0]] + sums[some - some[0] + 1]) / _norms(passages.terms(some), weights)[:, None]
 
 
+def _line_sums(lines: np.ndarray, term_vectors: np.ndarray) -> np.ndarray:
+    sums = term_vectors.take(lines[:, 0], axis=0)
+    for place in lines.T[1:]:
+        sums += term_vectors.take(place, axis=0)
+    return sums
+
+
+def _sums_by_term(
+    docs: DataFrame, weights: np.ndarray, columns: np.ndarray, term_vectors: np.ndarray
+) -> tuple[np.ndarray, int]:
+    """Project every passage of ``docs``, add that to each of its terms over the passage's length, and count them.
+
+    Times the terms' weights, this is ``gram_times`` for the corpus's matrix, which is never stored.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((weights, columns, term_vectors))
+
+    def summed(batch: pa.RecordBatch) -> np.ndarray:
+        total = np.zeros(shared.value[-1].shape)
+        for texts in slices([batch["text"]]):
+            passages = Passages.of(Words.of(texts).by_text, TEXT_STRIDE)
+            starts = passages.starts
+            for first in range(0, len(starts), _SUMMED_AT_ONCE):
+                _add_passages(total, passages, starts[first : first + _SUMMED_AT_ONCE], *shared.value)
+            total[0, 0] += len(starts)
+        return total
+
+    try:
+        sums = sum_over_tasks(docs.select(whole_text().alias("text")), summed, term_vectors.shape, np.float64)
+    finally:
+        shared.destroy()
+    # The row of the unknown terms holds the number of passages.
+    count, sums[0, 0] = int(sums[0, 0]), 0
+    return sums, count
+
+
+def _add_passages(
+    total: np.ndarray,
+    passages: Passages,
+    starts: np.ndarray,
+    weights: np.ndarray,
+    columns: np.ndarray,
+    term_vectors: np.ndarray,
+) -> None:
+    """Each line first gathers its two passages. Terms that stand in equally many lines are then summed together."""
+    lines = columns.take(passages.lines.values[starts[0] : starts[-1] + 2])
+    scales = np.zeros((len(lines) - 1, 1), np.float32)
+    scales[starts - starts[0], 0] = _norms(passages.terms(starts), weights) ** -2
+    gathered = np.zeros((len(lines), total.shape[1]), np.float32)
+    for first in range(0, len(scales), _PASSAGES_AT_ONCE):
+        stop = min(first + _PASSAGES_AT_ONCE, len(scales))
+        sums = _line_sums(lines[first : stop + 1], term_vectors)
+        folded = (sums[:-1] + sums[1:]) * scales[first:stop]
+        gathered[first:stop] += folded
+        gathered[first + 1 : stop + 1] += folded
+
+    by_term = np.argsort(lines.ravel(), kind="stable") // lines.shape[1]
+    counts = np.bincount(lines.ravel())
+    offsets = running_total(counts)
+    counts[0] = 0
+    for count in np.unique(counts)[1:]:
+        terms = np.flatnonzero(counts == count)
+        total[terms] += gathered.take(by_term[offsets[terms] + np.arange(count)[:, None]], axis=0).sum(0)
+
+
 def _unit_rows(texts: DataFrame, stride: int, weights: np.ndarray, columns: np.ndarray) -> DataFrame:
     """A sparse matrix row for each passage of ``texts``."""
     shared = texts.sparkSession.sparkContext.broadcast((weights, columns))

@@ -12,6 +12,7 @@ from spreadscan.llm.batches import map_batches
 _PIECE_VALUES = 4096
 _DENSE_ROWS = 256
 _OVERSAMPLING = 16
+_ROUNDING = 1e-6
 
 
 def sum_over_tasks(
@@ -53,13 +54,35 @@ def randomized_svd(
     product = np.random.default_rng(seed).standard_normal((width, size), np.float32)
     for _ in range(passes):
         basis = np.linalg.qr(product).Q
-        product = _gram_times(matrix, basis)
+        product = gram_times(matrix, basis)
     squares, rotation = np.linalg.eigh(basis.T @ product)
     largest = np.argsort(-squares)[:rank]
     return np.sqrt(np.maximum(squares[largest], 0)), basis @ rotation[:, largest]
 
 
-def _gram_times(matrix: DataFrame, basis: np.ndarray) -> np.ndarray:
+def single_pass_svd(
+    multiply: Callable[[np.ndarray], np.ndarray], guess: np.ndarray, rank: int, seed: int = 0
+) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``randomized_svd``, for a matrix that is read only once, by a ``multiply`` that acts as ``gram_times``.
+
+    The basis is a ``guess`` at up to ``rank`` of the vectors, filled up with random ones. The result is that of
+    the Nyström approximation from its product (Tropp, Yurtsever, Udell and Cevher, 2017).
+    """
+    width, guessed = guess.shape
+    size = min(rank + _OVERSAMPLING, width)
+    filling = np.random.default_rng(seed).standard_normal((width, size - guessed), np.float32)
+    basis = np.linalg.qr(np.hstack([guess, filling])).Q
+    product = multiply(basis).astype(np.float64)
+    # The shift keeps rounding errors from being blown up in directions that the matrix lacks.
+    shift = _ROUNDING * (np.linalg.norm(product) or 1)
+    product += shift * basis
+    squares, rotation = np.linalg.eigh(basis.T @ product)
+    vectors, values, _ = np.linalg.svd(product @ (rotation / np.sqrt(np.maximum(squares, shift))), full_matrices=False)
+    return np.sqrt(np.maximum(values[:rank] ** 2 - shift, 0)), vectors[:, :rank].astype(np.float32)
+
+
+def gram_times(matrix: DataFrame, basis: np.ndarray) -> np.ndarray:
+    """``basis`` multiplied by the matrix and then by its transpose."""
     shared = matrix.sparkSession.sparkContext.broadcast(basis)
 
     def product(batch: pa.RecordBatch) -> np.ndarray:

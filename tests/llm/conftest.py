@@ -1,5 +1,21 @@
+import pytest
 from hypothesis import settings
 
+from spreadscan.llm.latent_index import LatentIndex
+
 # Spark shares the machine with these tests, so no example has a deadline.
 settings.register_profile("repeatable", deadline=None, derandomize=True)
 settings.load_profile("repeatable")
+
+
+@pytest.fixture
+def fitted_indexes(monkeypatch) -> list[LatentIndex]:
+    """The latent indexes that have been fitted during the test, in order."""
+    fit, indexes = LatentIndex.fit, []
+
+    def recorded(*arguments) -> LatentIndex:
+        indexes.append(fit(*arguments))
+        return indexes[-1]
+
+    monkeypatch.setattr(LatentIndex, "fit", recorded)
+    return indexes

@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -16,7 +17,9 @@ from spreadscan.llm.decontamination import (
     find_leaks,
     with_contamination,
 )
+from spreadscan.llm.latent_index import BENCHMARK_STRIDE, TEXT_STRIDE, Passages
 from spreadscan.llm.svd import randomized_svd
+from spreadscan.llm.words import Words
 from tests.llm.support import ODD_ROWS, documents, prose, sample_rows
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -56,6 +59,34 @@ def test_the_distributed_svd_equals_the_exact_one(spark):
     assert np.allclose(np.abs(exact.Vh[:5] @ vectors), np.eye(5), atol=1e-2)
 
 
+@pytest.mark.parametrize("vocabulary, least_share", [(30, 0.99999), (600, 0.97)])
+def test_the_latent_space_is_that_of_all_passages(spark, fitted_indexes, vocabulary, least_share):
+    draw, rank = random.Random(0), 24
+
+    def text(count):
+        topic = draw.randrange(vocabulary // 30) * 30
+        return " ".join(f"word{topic + draw.randrange(30)}" for _ in range(count))
+
+    items = [text(40) for _ in range(60)]
+    texts = [text(draw.randrange(120)) for _ in range(900)] + ["found in one long text " * 20_000]
+    docs = documents(spark, enumerate(texts)).repartition(3)
+    find_leaks(docs, frame(spark, ITEMS, enumerate(items)), Settings(rank=rank))
+    (index,) = fitted_indexes
+
+    def mean_gram(some, stride):
+        passages = Passages.of(Words.of(pa.array(some)).by_text, stride)
+        terms = passages.terms(passages.starts)
+        rows = np.zeros((len(terms), len(index.term_vectors)))
+        np.add.at(rows, (np.arange(len(terms))[:, None], index.columns[terms]), index.weights[terms])
+        rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+        return rows.T @ rows / len(rows)
+
+    gram = (mean_gram(items, BENCHMARK_STRIDE) + mean_gram(texts, TEXT_STRIDE))[1:, 1:]
+    vectors = index.term_vectors[1:] / index.weights[index.columns > 0, None]
+    assert np.allclose(vectors.T @ vectors, np.eye(rank), atol=1e-3)
+    assert np.trace(vectors.T @ gram @ vectors) / np.linalg.eigvalsh(gram)[-rank:].sum() >= least_share
+
+
 @pytest.mark.parametrize("settings", [Settings(), Settings(block_bytes=100_000)])
 def test_copied_and_reworded_items_are_recalled_with_more_items_than_dimensions(spark, settings):
     draw = random.Random(0)
