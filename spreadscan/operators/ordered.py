@@ -18,6 +18,7 @@ ONE_RANGE = 0
 
 _RANGES_PER_PARTITION = 4
 _ROWS_WORTH_A_RANGE = 10_000
+_ROWS_PER_TASK = 500_000
 _MIN_RANGES = 32
 _MAX_RANGES = 20_000
 _SAMPLES_PER_RANGE = 20
@@ -49,20 +50,31 @@ def with_ranges(
     return minor.withColumn(RANGE, F.col(RANGE) * (len(cuts) + 1) + F.col(RANGE) % 2 * F.col("_tie")).drop("_tie")
 
 
-def even_ranges(rows: DataFrame, position: str) -> Column | int:
+@dataclass(frozen=True)
+class SizedRanges:
+    """Each row's range, and the number of tasks that the rows are known to need."""
+
+    number: Column
+    tasks: int
+
+
+def even_ranges(rows: DataFrame, position: str) -> SizedRanges | Column | int:
     """``ranges`` of equal width over whole numbers that rise fairly evenly, such as a micro-batch's arrival numbers.
 
     This takes one pass and no sample. Smaller positions than those of ``rows`` fall into the first range.
+    Rows that are too many for one task get tasks by their count, however few partitions the session has.
     """
     first, last, size = rows.agg(F.min(position), F.max(position), F.count("*")).first()
-    ranges = _range_count(rows, size)
+    tasks = math.ceil(size / _ROWS_PER_TASK)
+    ranges = _range_count(rows, size, tasks)
     if ranges <= 1:
         return ONE_RANGE
-    return F.width_bucket(F.col(position).cast("double") - first, F.lit(0), F.lit(last - first + 1.0), ranges)
+    number = F.width_bucket(F.col(position).cast("double") - first, F.lit(0), F.lit(last - first + 1.0), ranges)
+    return number if tasks == 1 else SizedRanges(number, max(tasks, rows.sparkSession.sparkContext.defaultParallelism))
 
 
-def _range_count(rows: DataFrame, size: int) -> int:
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _range_count(rows: DataFrame, size: int, tasks: int = 1) -> int:
+    partitions = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), tasks)
     return min(_RANGES_PER_PARTITION * partitions, size // _ROWS_WORTH_A_RANGE, _MAX_RANGES)
 
 
@@ -113,7 +125,7 @@ def with_preceding(
     keys: Sequence[str],
     position: Column,
     columns: Mapping[str, Running],
-    ranges: Column | int | None = None,
+    ranges: SizedRanges | Column | int | None = None,
 ) -> DataFrame:
     """Add aggregates over the rows of the same ``keys`` that come strictly earlier by ``position``.
 
@@ -124,11 +136,14 @@ def with_preceding(
     already reduced to one per second. It must never fall as the position rises. With ``ONE_RANGE``, for
     rows known to be few, this is a plain window.
     """
-    ranged = with_ranges(rows, position) if ranges is None else rows.withColumn(RANGE, F.lit(ranges))
+    number, tasks = (ranges.number, ranges.tasks) if isinstance(ranges, SizedRanges) else (ranges, None)
+    ranged = with_ranges(rows, position) if ranges is None else rows.withColumn(RANGE, F.lit(number))
     if ranges is ONE_RANGE:
         ranged = ranged.withColumns({f"_before_{name}": F.lit(None) for name in columns})
     else:
-        ranged = ranged.join(_before_each_range(ranged, keys, position, columns), [*keys, RANGE], "left")
+        # The join and the window share this shuffle. Spark does not merge partitions whose number was asked for.
+        dealt = ranged if tasks is None else ranged.repartition(tasks, *keys, RANGE)
+        ranged = dealt.join(_before_each_range(ranged, keys, position, columns), [*keys, RANGE], "left")
     earlier_rows = Window.partitionBy(*keys, RANGE).orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
     return ranged.select(
         *rows.columns,

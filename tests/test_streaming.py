@@ -237,6 +237,17 @@ def test_queries_that_need_order_cut_unordered_files_into_batches(spark, awkward
     assert len(batches) >= 3
 
 
+def test_a_large_batch_of_one_market_is_compared_in_tasks_of_bounded_size(site, monkeypatch):
+    monkeypatch.setattr("spreadscan.operators.ordered._ROWS_PER_TASK", 1_000, raising=False)
+    monkeypatch.setattr("spreadscan.operators.ordered._ROWS_WORTH_A_RANGE", 20)
+    site.land("ticks", [tick(seq, "upbit", 1.0 + seq, 0) for seq in range(40_000)])
+    ingest.start_price_changes(site.follow("ticks"), site.output, LIVE).finish()
+    expected = [(seq, seq or None) for seq in range(40_000)]
+    assert rows_of(site.read(ingest.PRICE_CHANGES), "seq", "previous_price") == expected
+    files = data_files(ingest.PRICE_CHANGES.at(site.spark, site.output).folder.path)
+    assert max(pq.read_metadata(file).num_rows for file in files) <= 3_000
+
+
 def test_a_file_that_lands_with_an_old_time_is_still_read(site):
     for seq in range(2):
         site.land("ticks", [tick(seq, "upbit", 1.0 + seq, 0)])
