@@ -5,12 +5,14 @@ import io
 import json
 import math
 from decimal import Decimal
+from pathlib import Path
+from time import monotonic, sleep
 
 from spreadscan.analytics.universe import lookup_runs, subscriptions
 from spreadscan.plans.topics import write_tick_records
 from spreadscan.session import temporary_settings
 from spreadscan.sinks.csv import read_written_csv, write_ticks_csv
-from spreadscan.sinks.topics import encode_ticks, kafka_messages
+from spreadscan.sinks.topics import TopicFolders, encode_ticks, kafka_messages
 from spreadscan.sources import schemas
 from spreadscan.sources.captures import HEADER, capture_line_ticks, parse_capture_lines, read_capture_files
 from spreadscan.sources.frames import frame_rejects, frame_ticks, parse_frames
@@ -82,6 +84,30 @@ def test_every_replayed_tick_reads_back_with_a_plain_json_parser(spark, awkward_
         assert list(json.loads(value).items()) == list(zip(schemas.TICK_FIELDS, fields)) and "\\u" not in value
 
 
+def test_a_task_writes_to_every_topic_before_its_input_ends(spark, output):
+    def end_once_written(batches):
+        yield from batches
+        deadline = monotonic() + 30
+        while len(list(Path(output).rglob("part-*"))) < 3:
+            if monotonic() > deadline:
+                raise TimeoutError("the task holds its records back")
+            sleep(0.05)
+
+    ticks = frame(spark, "ticks", [tick(seq, f"feed{seq % 3}", 1.0, 0) for seq in range(30_000)]).repartition(1)
+    folders = TopicFolders(spark, output)
+    folders.publish(ticks.mapInArrow(end_once_written, ticks.schema), batch_id=0)
+    assert folders.read().count() == 30_000
+
+
+def test_publishing_takes_more_topics_than_open_files_and_leaves_the_settings_alone(spark, output):
+    ticks = frame(spark, "ticks", [tick(seq, f"feed{seq % 40}", 1.0, 0) for seq in range(200)]).coalesce(1)
+    folders, settings = TopicFolders(spark, output), spark.conf.getAll
+    folders.publish(ticks, batch_id=0)
+    expected = [(seq, f"crypto-prices-feed{seq % 40}") for seq in range(200)]
+    assert rows_of(folders.read(), "offset_no", "topic") == expected
+    assert spark.conf.getAll == settings
+
+
 def test_kafka_messages_carry_seq_and_keep_a_keys_order(spark):
     ticks = frame(spark, "ticks", [tick(seq, "upbit", 1.0, 0) for seq in (30, 4, 100)])
     messages = kafka_messages(ticks).collect()
