@@ -1,11 +1,14 @@
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from spreadscan.llm.latent_index import Passages
 from spreadscan.llm.tables import CORPUS_TABLES, read_corpus_table
 from spreadscan.llm.vocabulary import BYTE_BPE
+from spreadscan.llm.words import Words
 from spreadscan.workspace import materialize
-from tests.llm.support import library_ids, prose
+from tests.llm.support import documents, library_ids, prose
 from tests.support import arrow_table, assert_same_rows, rows_of
 
 ITEM = prose(1000, 30)
@@ -43,6 +46,19 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert_same_rows(encoded, expected)
 
 
+def test_decontamination_learns_from_a_long_text_among_many(spark, tmp_path, fitted_indexes):
+    write_corpus(tmp_path, [], [(1, ITEM)])
+    rows = [(n, ITEM if n % 50 == 0 else prose(2000 + n, 40)) for n in range(600)] + [(600, "left right " * 20_000)]
+    kept = corpus_pipeline.decontaminate(spark, documents(spark, rows), str(tmp_path))
+    assert_same_rows(kept, [row for row in rows if row[1] != ITEM])
+
+    # Two words that always stand together make one direction of the space, and share it in halves.
+    (index,) = fitted_indexes
+    terms = Passages.of(Words.of(pa.array(["left right"])).by_text, 2).lines.values[0]
+    vectors = index.term_vectors[index.columns[terms]] / index.weights[terms, None]
+    assert np.allclose(vectors @ vectors.T, 0.5, atol=0.01)
+
+
 def test_an_empty_corpus_gives_an_empty_result(spark, tmp_path):
     write_corpus(tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
