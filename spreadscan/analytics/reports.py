stream_feeds_to_report: stop repeating scans between frames and reports

Symptom: Frames were parsed again, and the saved CSV files, their ticks and their spreads were each scanned twice for one result.
Evidence: On 900,000 frames, writes racing to fill the batch cache read 337,503 frames again, line numbering read 1,065,304 rows for 532,652 lines, pairs that go both ways read 530,169 ticks twice, and pair figures read 242,970 spreads twice.
Fix: Share each pass: fill the cache before the writes start, count lines from the shuffle that numbers them, match both directions of a pair in one merge, and count opportunities in the pair aggregate.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1939 -> 1528 s, shuffle 1.36 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 3.34 GB, longest task 46 -> 37 s, peak JVM execution memory of a task 219 -> 219 MB; at 6 GB of input CPU 6875 -> 5139 s, shuffle 10.74 -> 10.31 GB, spill 0.00 -> 0.00 GB, read 32.90 -> 24.30 GB, longest task 78 -> 61 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 1951 -> 2029 s, shuffle 1.36 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 3.34 GB, longest task 45 -> 66 s, peak JVM execution memory of a task 219 -> 219 MB.

@@ -23,20 +23,22 @@ def tick_counts(exchanges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def pair_stats(spreads: DataFrame, pairs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Matches and mean signed spread of each pair. A pair that never matched shows 0 and no mean."""
+def pair_stats(spreads: DataFrame, pairs: DataFrame, scope: Sequence[str] = (), **counted: Column) -> DataFrame:
+    """Matches and mean signed spread of each pair. A pair that never matched shows 0 and no mean.
+
+    Each condition in ``counted`` adds a column of that name, with the number of matches that meet it.
+    """
     key = [*scope, *PAIR]
-    figures = spreads.groupBy(*key).agg(F.count("*").alias("matches"), F.avg("spread_pct").alias("avg_pct"))
-    return pairs.join(figures, key, "left").fillna(0, "matches")
+    counts = [F.count_if(condition).alias(name) for name, condition in counted.items()]
+    figures = spreads.groupBy(*key).agg(F.count("*").alias("matches"), F.avg("spread_pct").alias("avg_pct"), *counts)
+    return pairs.join(figures, key, "left").fillna(0, ["matches", *counted])
 
 
 def pair_figures(
     spreads: DataFrame, pairs: DataFrame, exchanges: DataFrame, threshold_pct: float, scope: Sequence[str] = ()
 ) -> DataFrame:
     """``pair_stats`` with each pair's ``opportunities`` and the ticks of both its exchanges."""
-    key = [*scope, *PAIR]
-    found = spreads.where(is_opportunity(threshold_pct)).groupBy(*key).agg(F.count("*").alias("opportunities"))
-    figures = pair_stats(spreads, pairs, scope).join(found, key, "left").fillna(0, "opportunities")
+    figures = pair_stats(spreads, pairs, scope, opportunities=is_opportunity(threshold_pct))
     for side in ("left", "right"):
         counts = exchanges.select(*scope, "exchange", "tick_count").toDF(*scope, f"exchange_{side}", f"ticks_{side}")
         figures = figures.join(counts, [*scope, f"exchange_{side}"])

@@ -66,29 +66,25 @@ def nearest_across_sources(
         raise ValueError("a source can't be paired with itself")
     rights_of = {left: [right for other, right in pairs if other == left] for left, _ in pairs}
     try:
-        rights_first = list(TopologicalSorter(rights_of).static_order())
+        sources, rights_first = list(TopologicalSorter(rights_of).static_order()), True
     except CycleError:
-        halves = [pair for pair in pairs if pair[0] < pair[1]], [pair for pair in pairs if pair[0] > pair[1]]
-        one, other = (
-            nearest_across_sources(rows, source, half, on, tolerance_seconds, keep_unmatched) for half in halves
-        )
-        return one.unionByName(other)
+        sources, rights_first = sorted({name for pair in pairs for name in pair}), False
 
     # A source travels as its place in that order, which also sorts the rows of an instant.
-    names, place = F.lit(rights_first).cast("array<string>"), F.col("_place")
+    names, place = F.lit(sources).cast("array<string>"), F.col("_place")
     offered = rows.drop(*on, source).columns
     placed = (
         _without_nulls(rows, [*on, "timestamp"])
-        .where(F.col(source).isin(rights_first))
+        .where(F.col(source).isin(sources))
         .select(*on, *offered, F.array_position(names, F.col(source)).cast("int").alias("_place"))
     )
-    places = {right: rights_first.index(right) + 1 for _, right in pairs}
+    places = {right: sources.index(right) + 1 for _, right in pairs}
     offers = {f"_nearest_{number}": F.when(place == number, F.struct(*offered)) for number in places.values()}
-    merged = _merge(placed, on, tolerance_seconds, [place, F.col("seq")], offers)
+    merged = _merge(placed, on, tolerance_seconds, [place, F.col("seq")], offers, rights_first)
 
     partner = f"{source}_right"
     nearest = {right: F.col(f"_nearest_{number}") for right, number in places.items()}
-    candidates = merged.where(place.isin([rights_first.index(left) + 1 for left in rights_of])).select(
+    candidates = merged.where(place.isin([sources.index(left) + 1 for left in rights_of])).select(
         *on, *offered, F.element_at(names, place).alias(source), one_row_each(nearest, partner, "_match")
     )
     is_pair = F.lit(False)
@@ -149,12 +145,17 @@ def _has_no_null(columns: Sequence[str]) -> Column:
 
 
 def _merge(
-    rows: DataFrame, on: Sequence[str], tolerance_seconds: int, ties: Sequence[Column], offers: Mapping[str, Column]
+    rows: DataFrame,
+    on: Sequence[str],
+    tolerance_seconds: int,
+    ties: Sequence[Column],
+    offers: Mapping[str, Column],
+    rights_first: bool = True,
 ) -> DataFrame:
     """For each named offer, a struct on the right rows, give every row the nearest one or null.
 
-    ``ties`` orders an instant. Its right rows must come by ``seq`` and before the rows that look for
-    them, so that they count as earlier.
+    ``ties`` orders an instant. Its right rows must come by ``seq``, and count as earlier. ``rights_first`` says
+    that they also come before the rows that look for them, which saves looking at the rest of the instant.
     """
     block_seconds = _block_seconds(tolerance_seconds)
     blocks = with_blocks(rows, "timestamp", block_seconds, tolerance_seconds, tolerance_seconds)
@@ -163,7 +164,14 @@ def _merge(
 
     in_order = Window.partitionBy(BLOCK, *on).orderBy("timestamp", *ties)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    earlier = {f"{name}_earlier": F.last(name, ignorenulls=True).over(so_far) for name in offers}
+    through_instant = Window.partitionBy(BLOCK, *on).orderBy("timestamp").rangeBetween(Window.unboundedPreceding, 0)
+
+    def latest(offer: Column) -> Column:
+        if rights_first:
+            return F.last(offer, ignorenulls=True).over(so_far)
+        return F.max_by(offer, F.when(offer.isNotNull(), F.struct("timestamp", *ties))).over(through_instant)
+
+    earlier = {f"{name}_earlier": latest(F.col(name)) for name in offers}
     later = {f"{name}_later": F.expr(f"lead({name}) IGNORE NULLS").over(in_order) for name in offers}
     nearest = {name: _nearer(F.col(f"{name}_earlier"), F.col(f"{name}_later"), tolerance_seconds) for name in offers}
     return ordered.withColumns(earlier | later).where(in_own_block("timestamp", block_seconds)).withColumns(nearest)

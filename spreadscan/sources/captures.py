@@ -35,10 +35,13 @@ def read_capture_files(spark: SparkSession, path: str, per_file: bool = True) ->
         F.col("value").alias("line"),
     )
     split = ["file_id", "file", "split_start"]
+    by_split = lines.repartition(*split)
+    # The count names all columns so that it can reuse the shuffle of the lines, and the files are read only once.
+    sizes = by_split.groupBy(*split).agg(F.expr("count(place, line)").alias("count"))
     so_far = F.sum("count").over(Window.partitionBy("file_id").orderBy("file", "split_start"))
-    offsets = lines.groupBy(*split).count().select(*split, (so_far - F.col("count")).alias("lines_before"))
+    offsets = sizes.select(*split, (so_far - F.col("count")).alias("lines_before"))
     line_no = F.col("lines_before") + F.row_number().over(Window.partitionBy(*split).orderBy("place"))
-    return lines.join(offsets, split).select("file_id", line_no.alias("line_no"), "line")
+    return by_split.join(offsets, split).select("file_id", line_no.alias("line_no"), "line")
 
 
 def parse_capture_lines(lines: DataFrame) -> DataFrame:

@@ -70,9 +70,11 @@ def start_ingest(
     def write(parsed: DataFrame, batch_id: int) -> None:
         spark = parsed.sparkSession
         known = _with_remembered(frame_ticks(parsed.where("wanted"), "received_at"), memory.read(spark, batch_id))
+        # Sizing the batch fills its cache. Writes that start before that would each parse frames again.
+        changes = _new_changes(known, parsed)
         run_together(
             spark,
-            lambda: topics.publish(_new_changes(known, parsed), batch_id),
+            lambda: topics.publish(changes, batch_id),
             lambda: memory.write(last_prices(known), batch_id),
             lambda: rejected_frames_of(exchanges).at(spark, output).append_batch(frame_rejects(parsed), batch_id),
         )

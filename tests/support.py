@@ -9,7 +9,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -47,6 +49,16 @@ def data_files(folder: Path | str) -> set[Path]:
     return set(Path(folder).rglob("part-*"))
 
 
+def counting_reads(rows: DataFrame, reads: Accumulator) -> DataFrame:
+    """The same rows, each of which adds one to ``reads`` whenever it is computed."""
+
+    def count() -> bool:
+        reads.add(1)
+        return True
+
+    return rows.where(F.udf(count, "boolean").asNondeterministic()())
+
+
 def tick(seq: int, exchange: str, price: float | None, second: float | None, symbol: str | None = "AAA") -> tuple:
     return seq, exchange, symbol, price, "USDT" if exchange == "binance" else "KRW", at(second)
 

@@ -6,9 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from spreadscan.analytics.feeds import price_changes
-from spreadscan.analytics.spreads import detect_spreads
+from spreadscan.analytics.reports import pair_figures
+from spreadscan.analytics.spreads import detect_spreads, nearest_matches
 from spreadscan.plans import named_queries
 from spreadscan.session import temporary_settings
+from spreadscan.sources.captures import HEADER, capture_line_ticks, parse_capture_lines, read_capture_files
+from spreadscan.workspace import materialize
+from tests.support import frame, rows_of, tick
 
 
 @pytest.fixture
@@ -20,6 +24,16 @@ def plan_of(spark, awkward_data, capsys):
     return explain
 
 
+@pytest.fixture
+def file_scans(capsys):
+    def run_and_count(rows) -> int:
+        rows.collect()
+        rows.explain()
+        return capsys.readouterr().out.partition("== Initial Plan ==")[0].count("FileScan")
+
+    return run_and_count
+
+
 def operators(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
@@ -32,6 +46,47 @@ def test_spread_detection_is_one_scan_and_one_shuffle_by_symbol_and_time_block(p
     assert all("In(exchange" in filters for filters in re.findall("PushedFilters: .*", plan))
 
 
+def test_pairs_that_go_both_ways_are_matched_in_one_scan(spark, file_scans):
+    one_instant = [tick(seq, exchange, 1.0, 0) for seq, exchange in enumerate(["upbit", "bithumb"] * 2, start=1)]
+    around = [tick(5, "upbit", 1.0, -2), tick(6, "bithumb", 1.0, 3), tick(7, "upbit", 1.0, 60)]
+    incomplete = [tick(8, "upbit", 1.0, None), tick(9, "bithumb", 1.0, 0, None), tick(10, "bithumb", None, 60)]
+    ticks = materialize(frame(spark, "ticks", [*one_instant, one_instant[-1], *around, *incomplete]), "ticks")
+    both_ways = [("upbit", "bithumb"), ("bithumb", "upbit")]
+    matches = nearest_matches(ticks, both_ways)
+    expected = [(1, 4), (2, 3), (3, 4), (4, 3), (4, 3), (5, 2), (6, 3), (10, 7)]
+    assert rows_of(matches, "seq_left", "seq_right") == expected
+    assert nearest_matches(ticks.limit(0), both_ways).isEmpty()
+    assert file_scans(matches) == 1
+
+
+def test_capture_files_are_numbered_in_one_scan(spark, tmp_path, file_scans):
+    # The captures, with their blank, broken and repeated lines, are made up for the test.
+    line = "upbit,A,1.0,KRW,2026-02-02T00:00:00Z"
+    files = {"1/a": [HEADER, line, "", "broken", line], "1/b": [], "1/c": [HEADER, "upbit,,,,"], "2/a": [HEADER, line]}
+    for name, lines in files.items():
+        file = tmp_path / f"file_id={name}.csv"
+        file.parent.mkdir(exist_ok=True)
+        file.write_text("\n".join(lines))
+    ticks = capture_line_ticks(parse_capture_lines(read_capture_files(spark, str(tmp_path))))
+    assert rows_of(ticks, "file_id", "seq", "symbol") == [(1, 2, "A"), (1, 5, "A"), (1, 7, None), (2, 2, "A")]
+    assert file_scans(ticks) == 1
+
+
+def test_pair_figures_take_one_scan_of_the_spreads(spark, file_scans):
+    pair = "exchange_left string, exchange_right string"
+    matches = [("a", "b", -3.0), ("a", "b", -3.0), ("a", "b", 0.0), ("a", "b", None), ("a", "c", None)]
+    spreads = materialize(frame(spark, f"{pair}, spread_pct double", matches), "spreads")
+    pairs = frame(spark, pair, [("a", "b"), ("a", "c"), ("b", "c")])
+    exchanges = frame(spark, "exchange string, tick_count bigint", [("a", 5), ("b", 2), ("c", 1)])
+    figures = pair_figures(spreads, pairs, exchanges, threshold_pct=1.0)
+    assert set(rows_of(figures, "exchange_left", "exchange_right", "matches", "opportunities", "avg_pct")) == {
+        ("a", "b", 4, 2, -2.0),
+        ("a", "c", 1, 0, None),
+        ("b", "c", 0, 0, None),
+    }
+    assert file_scans(figures) == 1
+
+
 @pytest.mark.parametrize("name", ["interval_join", "best_route", "round_trip_cycles", "lead_lag", "opportunity_decay"])
 def test_no_nested_loops(plan_of, name):
     assert not {"BroadcastNestedLoopJoin", "CartesianProduct"} & set(operators(plan_of(name)))

@@ -40,7 +40,18 @@ from spreadscan.streaming import (
 from spreadscan.streaming.runtime import BACKLOG, Memory, StreamJob, StreamSettings
 from spreadscan.streaming.settling import late_counts
 from spreadscan.workspace import Folder
-from tests.support import assert_same_rows, at, data_files, frame, rows_of, run_sql, tick, ticker_frame, write_table
+from tests.support import (
+    assert_same_rows,
+    at,
+    counting_reads,
+    data_files,
+    frame,
+    rows_of,
+    run_sql,
+    tick,
+    ticker_frame,
+    write_table,
+)
 
 LIVE = StreamSettings(trigger_seconds=0)
 EPOCH = -at(0).timestamp()
@@ -248,6 +259,21 @@ def test_a_large_batch_of_one_market_is_compared_in_tasks_of_bounded_size(site,
     assert max(pq.read_metadata(file).num_rows for file in files) <= 3_000
 
 
+def test_frames_are_read_once_and_before_the_writes_that_share_them(site, monkeypatch):
+    reads, run_together, read_by_then = site.spark.sparkContext.accumulator(0), ingest.run_together, []
+
+    def note_reads(*arguments):
+        read_by_then.append(reads.value)
+        return run_together(*arguments)
+
+    monkeypatch.setattr(ingest, "run_together", note_reads)
+    site.land("feed_frames", [ticker_frame(seq, "upbit", 1.0 + seq, seq) for seq in range(5)])
+    wanted = frame(site.spark, "exchange string, symbol string", [("upbit", "AAA")])
+    ingest.start_ingest(counting_reads(site.follow("feed_frames"), reads), wanted, site.output, settings=LIVE).finish()
+    assert TopicFolders(site.spark, site.output).read().count() == 5
+    assert read_by_then == [5] and reads.value == 5
+
+
 def test_a_file_that_lands_with_an_old_time_is_still_read(site):
     for seq in range(2):
         site.land("ticks", [tick(seq, "upbit", 1.0 + seq, 0)])
