@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from spreadscan.analytics.spreads import detect_spreads
 from spreadscan.jobs import backfill, captures, daily, index, late_ticks, listings, opportunities, quality, rate_cache
 from spreadscan.jobs.warehouse import write_tables
+from spreadscan.operators.nearest import CROWDED_ROWS_SETTING
+from spreadscan.session import temporary_settings
 from spreadscan.sinks import catalog
 from spreadscan.sinks.csv import read_written_csv
 from spreadscan.sources import schemas
 from spreadscan.sources.captures import HEADER
 from spreadscan.sources.tables import read_table
 from spreadscan.workspace import materialize
-from tests.support import assert_same_rows, at, data_files, frame, rows_of, run_sql, tick, ticker_frame
+from tests.support import assert_same_rows, at, counting_reads, data_files, frame, rows_of, run_sql, tick, ticker_frame
 
 
 @pytest.fixture
@@ -188,6 +190,26 @@ def test_merging_late_ticks_equals_a_full_recomputation(spark, given, awkward_da
     assert data_files(table.folder.path) == files
 
 
+@pytest.mark.parametrize("settings", [{}, {CROWDED_ROWS_SETTING: "0"}], ids=["sparse", "crowded"])
+def test_merging_late_ticks_searches_the_history_once(spark, output, settings):
+    punctual = [tick(1, "upbit", 1500.0, 14), tick(2, "binance", 1.0, 12), tick(3, "upbit", 1500.0, 100)]
+    punctual += [tick(4, "upbit", 1500.0, 15, None), tick(5, "binance", None, 14)]
+    late = [tick(6, "binance", 1.0, 15), tick(7, "bithumb", 1500.0, 18), tick(7, "bithumb", 1500.0, 18)]
+    late += [tick(8, "binance", 1.0, None), tick(9, "binance", 1.0, 15, None)]
+    late_ticks.load_spreads(frame(spark, "ticks", punctual), output)
+    ticks, reads = frame(spark, "ticks", punctual + late), spark.sparkContext.accumulator(0)
+
+    with temporary_settings(spark, settings):
+        assert late_ticks.merge_late_ticks(ticks, frame(spark, "ticks", []), output).isEmpty()
+        corrections = late_ticks.merge_late_ticks(counting_reads(ticks, reads), frame(spark, "ticks", late), output)
+    assert rows_of(corrections, "seq_left", "action", "old_seq_right", "seq_right") == [
+        (1, "updated", 2, 6),
+        (7, "inserted", None, 6),
+        (7, "inserted", None, 6),
+    ]
+    assert reads.value == len(punctual + late)
+
+
 def test_backfill_resumes_after_a_failure_and_a_rerun_replaces_its_dates(spark, given, awkward_data, output, fail_once):
     frames = given("feed_frames")
     fail_once(backfill, "replace_opportunities")
