@@ -59,6 +59,8 @@ class Settler:
     A stretch sees ``look_back`` and ``look_ahead`` seconds beyond itself, and ends at a multiple of
     ``unit_seconds``. The clock is that of the slowest ``feed``, a column with few values, among those heard
     in the last two micro-batches. A row that would change a finished stretch goes to quarantine.
+
+    With ``feeds_apart``, each file of waiting rows is sorted by ``feed``, so a filter on it skips other feeds' pages.
     """
 
     def __init__(
@@ -71,8 +73,10 @@ class Settler:
         look_ahead: int = 0,
         unit_seconds: int = 1,
         feed: str | None = None,
+        feeds_apart: bool = False,
     ):
         self._stage, self._time, self._process, self._feed = stage, time, process, feed
+        self._order = ["_day", feed, "_micros"] if feeds_apart else ["_day", "_micros"]
         self._spark = stage.folder.spark
         self._schema = f"{schema}, _micros bigint"
         self._back, self._ahead, self._unit = look_back * MICROS, look_ahead * MICROS, unit_seconds * MICROS
@@ -116,7 +120,7 @@ class Settler:
 
         folder, heard = ScratchFolder(self._waiting, "batch"), {}
         self._landed.append(folder)
-        by_day = timed.where("NOT _late").drop("_late").hint("rebalance", "_day").sortWithinPartitions("_day", micros)
+        by_day = timed.where("NOT _late").drop("_late").hint("rebalance", "_day").sortWithinPartitions(self._order)
         by_day.write.partitionBy("_day").parquet(folder.path, mode="append")
         for day, name, first, last, rows in timely:
             progress.pieces.append({"batch": folder.name, "day": day, "first": first, "last": last, "rows": rows})

@@ -57,7 +57,9 @@ def start_interval_join(
     def write(matches: DataFrame, number: int) -> None:
         INTERVAL_MATCHES.at(matches.sparkSession, output).append_batch(with_spreads(matches, usd_krw), number)
 
-    return _matcher(stage, interval_matches, write, tolerance_seconds, may_repeat).start(_matchable(ticks))
+    # Each side of the join scans the waiting ticks, but needs those of its own exchanges only.
+    matcher = _matcher(stage, interval_matches, write, tolerance_seconds, may_repeat, feeds_apart=True)
+    return matcher.start(_matchable(ticks))
 
 
 def start_spreads(
@@ -126,6 +128,7 @@ def _matcher(
     write: Callable[[DataFrame, int], None],
     tolerance_seconds: int,
     may_repeat: bool,
+    feeds_apart: bool = False,
 ) -> Settler:
     """Hand the matches of each final stretch, found by the same joins as in batch, and its number to ``write``."""
     stage.require_unchanged(tolerance_seconds=tolerance_seconds)
@@ -135,4 +138,5 @@ def _matcher(
         matches = find_matches(ticks, STANDARD_PAIRS, tolerance_seconds)
         write(matches.where(stretch.covers("timestamp_left")), stretch.number)
 
-    return Settler(stage, schemas.TICKS, "timestamp", match, tolerance_seconds, tolerance_seconds, feed="exchange")
+    reach = tolerance_seconds
+    return Settler(stage, schemas.TICKS, "timestamp", match, reach, reach, feed="exchange", feeds_apart=feeds_apart)

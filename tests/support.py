@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spreadscan.plans.sql import statement
+from spreadscan.session import temporary_settings
 from spreadscan.sources.schemas import INPUT_TABLES
 
 START = datetime(2026, 2, 2, tzinfo=UTC)
@@ -59,6 +60,15 @@ def counting_reads(rows: DataFrame, reads: Accumulator) -> DataFrame:
     return rows.where(F.udf(count, "boolean").asNondeterministic()())
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """Compute ``rows``, and count the rows of their files that the scans could not skip."""
+    with temporary_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        plan = rows.select("*")._jdf.queryExecution().executedPlan()
+        plan.execute().count()
+    scans = plan.collectLeaves()
+    return sum(scans.apply(index).longMetric("numOutputRows").value() for index in range(scans.size()))
+
+
 def tick(seq: int, exchange: str, price: float | None, second: float | None, symbol: str | None = "AAA") -> tuple:
     return seq, exchange, symbol, price, "USDT" if exchange == "binance" else "KRW", at(second)
 

@@ -47,6 +47,7 @@ from tests.support import (
     data_files,
     frame,
     rows_of,
+    rows_scanned,
     run_sql,
     tick,
     ticker_frame,
@@ -321,6 +322,25 @@ def test_a_backlog_is_matched_in_bounded_stretches_and_resumes_between_them(site
     assert 2 * max(batch_sizes(site, spreads.LIVE_OPPORTUNITIES)) <= 1_500
 
 
+def test_each_side_of_the_interval_join_skips_the_ticks_of_other_exchanges(site, monkeypatch):
+    ticks = [tick(seq, "upbit" if seq % 2 else "binance", 1.0, seq // 200, f"S{seq // 2}") for seq in range(120_000)]
+    ticks += [tick(-1, "bithumb", 1500.0, 3, "S0"), tick(-1, "bithumb", 1500.0, 3, "S0"), tick(-2, "other", 1.0, 0)]
+    ticks += [tick(-3, "upbit", 1.0, 0, None), tick(-4, "binance", 1.0, 0, None), tick(-5, "binance", 1.0, -1, "S0")]
+    ticks += [tick(-6, "binance", None, 0, "S0"), tick(-7, "binance", 1.0, None, "S0")]
+    site.land("ticks", [])
+    site.land("ticks", ticks)
+    append, scanned = Table.append_batch, []
+
+    def note_scans(table, rows, number):
+        scanned.append(rows_scanned(rows))
+        return append(table, rows, number)
+
+    monkeypatch.setattr(Table, "append_batch", note_scans)
+    spreads.start_interval_join(site.follow("ticks"), site.output, settings=BACKLOG).finish()
+    assert_same_rows(site.read(spreads.INTERVAL_MATCHES), run_sql("stream_interval_join", site.landing))
+    assert 120_000 <= sum(scanned) < 1.5 * len(ticks)
+
+
 def test_a_live_matcher_keeps_only_the_rows_that_are_still_open(site):
     site.land("ticks", [])
     with spreads.start_spreads(site.follow("ticks"), site.output, settings=LIVE) as job:
